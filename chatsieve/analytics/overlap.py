@@ -1,0 +1,171 @@
+"""Overlaps between block lists, exact and without pairing up everything that shares a key.
+
+Both jobs use prefix filtering: if two sets share k elements, then under any common order they share
+one that is not among the last k - 1 of either. Putting the most crowded elements last keeps them
+out of the search for candidates (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008).
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chatsieve.analytics.blocks import LONG_LIST
+from chatsieve.functions import named
+from chatsieve.functions.lists import listed_names
+from chatsieve.operators.blocking import block_edges
+from chatsieve.operators.joins import join_skewed, join_tiled
+from chatsieve.operators.ordering import top_per_group
+from chatsieve.sources.scratch import materialize
+
+_AUTHORS = ["author", "degree", "partner", "partner_degree"]
+
+
+def co_blocked_authors(
+    block_table: DataFrame, partners: int = 5, min_shared: int = 3, long_list: int = LONG_LIST
+) -> DataFrame:
+    """For each author, the `partners` names that share the most blockers with them.
+
+    Names on a short list are counted together directly, at a bounded cost per name. On long lists,
+    authors who are on exactly the same ones form a cohort, and only cohorts are compared. A partner
+    who shares no short list with an author can then only be among the first names of a cohort.
+    """
+    edges = block_edges(block_table)
+    degrees = edges.groupBy("author").agg(F.count("*").alias("degree")).where(f"degree >= {min_shared}")
+    # A group here is one list, which arrived as one record.
+    lists = materialize(
+        join_skewed(edges, degrees, ["author"])
+        .groupBy("user_name")
+        .agg(*named(size="count(*)", members="collect_list(struct(author, degree))")),
+        "lists",
+    )
+    shared = (
+        lists.where(f"size <= {long_list}")
+        .selectExpr("inline(members)", "members")
+        .selectExpr("author", "degree", "inline(members) AS (partner, partner_degree)")
+        .where("author <> partner")
+        .groupBy(*_AUTHORS)
+        .agg(F.count("*").alias("n_shared"))
+    )
+    long_entries = lists.where(f"size > {long_list}").selectExpr("user_name", "size", "inline(members)")
+    if not long_entries.isEmpty():
+        shared = _add_long_lists(shared, long_entries, partners, min_shared)
+    best = top_per_group(shared.where(f"n_shared >= {min_shared}"), ["author"], "n_shared DESC, partner", partners)
+    return best.selectExpr(
+        "author", "partner", "place", "n_shared", "n_shared / (degree + partner_degree - n_shared) AS overlap"
+    )
+
+
+def _add_long_lists(short: DataFrame, entries: DataFrame, partners: int, min_shared: int) -> DataFrame:
+    """Complete the counts from short lists, and add the best partners from long lists alone."""
+    # A cohort is named by its number of lists and a 128-bit digest of them.
+    cohort = """struct(count(*) AS n_lists, bit_xor(xxhash64(user_name)) AS low,
+                       bit_xor(xxhash64(1, user_name)) AS high)"""
+    cohorts = materialize(entries.groupBy("author", "degree").agg(*named(cohort=cohort)), "cohorts")
+    as_partners = cohorts.selectExpr("author AS partner", "degree AS partner_degree", "cohort AS other")
+    seats = join_skewed(entries, cohorts, ["author", "degree"]).select("cohort", "user_name", "size")
+    seats = materialize(seats.distinct(), "seats")
+
+    short = join_skewed(short, cohorts, ["author", "degree"], "left")
+    short = join_skewed(short, as_partners, ["partner", "partner_degree"], "left")
+    at_most = "least(coalesce(cohort.n_lists, 0), coalesce(other.n_lists, 0))"
+    short = materialize(short.where(f"n_shared + {at_most} >= {min_shared}"), "pairs")
+
+    longest = top_per_group(seats, ["cohort"], "size DESC, user_name", min_shared - 1)
+    prefix = seats.join(longest, ["cohort", "user_name"], "left_anti").drop("size")
+    near = join_tiled(prefix, prefix.withColumnRenamed("cohort", "other"), "user_name", "cohort")
+    asked = near.select("cohort", "other").union(short.select("cohort", "other").dropna())
+    overlaps = _shared_lists(asked, seats)
+
+    # One name more than needed, since an author may find themselves among the best of their cohort.
+    first_names = top_per_group(as_partners, ["other"], "partner", partners + 1)
+    offers = join_skewed(overlaps.where(f"n_long >= {min_shared}"), first_names, ["other"])
+    best_offers = top_per_group(offers, ["cohort"], "n_long DESC, partner", partners + 1)
+    return (
+        join_skewed(short, overlaps, ["cohort", "other"], "left")
+        .selectExpr(*_AUTHORS, "n_shared + coalesce(n_long, 0) AS n_shared")
+        .union(join_skewed(cohorts, best_offers, ["cohort"]).select(*_AUTHORS, "n_long"))
+        .where("author <> partner")
+        .groupBy(*_AUTHORS)
+        .agg(F.max("n_shared").alias("n_shared"))
+    )
+
+
+def _shared_lists(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """n_long for pairs of cohorts, in both directions. The one with fewer lists probes the other."""
+    ordered = pairs.selectExpr("least(cohort, other) AS cohort", "greatest(cohort, other) AS other")
+    counts = (
+        join_skewed(ordered.distinct(), seats, ["cohort"])
+        .join(seats.selectExpr("cohort AS other", "user_name"), ["other", "user_name"], "left_semi")
+        .groupBy("cohort", "other")
+        .agg(F.count("*").alias("n_long"))
+    )
+    counts = materialize(counts, "overlaps")
+    return counts.union(counts.where("cohort <> other").select("other", "cohort", "n_long"))
+
+
+def similar_block_lists(
+    block_table: DataFrame, threshold: Fraction = Fraction(7, 10), min_names: int = 5
+) -> DataFrame:
+    """All pairs of users whose sets of names have a Jaccard similarity of at least `threshold`.
+
+    Copies of a list are compared once, and their owners are paired up only for the result.
+    """
+    owners = materialize(
+        block_table.select("rule_key", F.sort_array(listed_names("rule_value")).alias("names"))
+        .where(f"size(names) >= {min_names}")
+        .selectExpr("*", "unhex(sha2(array_join(names, ';'), 256)) AS set_id"),
+        "owners",
+    )
+    sets = owners.select("set_id", "names").distinct()
+    others = sets.selectExpr("set_id AS other_id", "names AS other_names")
+    candidates = _candidate_sets(sets, threshold).union(sets.select("set_id", "set_id"))
+    similar = (
+        join_skewed(join_skewed(candidates, sets, ["set_id"]), others, ["other_id"])
+        .selectExpr("*", "bigint(size(array_intersect(names, other_names))) AS n_shared")
+        .selectExpr("set_id", "other_id", "n_shared", "size(names) + size(other_names) - n_shared AS n_either")
+        .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
+    )
+    ones = join_skewed(owners.selectExpr("rule_key AS one", "set_id"), similar, ["set_id"])
+    other_owners = owners.selectExpr("rule_key AS other", "set_id AS other_id")
+    return (
+        join_tiled(materialize(ones, "similar"), other_owners, "other_id", "one")
+        .where("set_id <> other_id OR one < other")
+        .selectExpr(
+            "least(one, other) AS user_a",
+            "greatest(one, other) AS user_b",
+            "n_shared",
+            "n_shared / n_either AS similarity",
+        )
+    )
+
+
+def _candidate_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different sets that share a name rare enough for them to be similar.
+
+    With each set's rarest names first, `rest` counts its names from one name on. From their first
+    common name on, both sets must still have as many names as they need to share.
+    """
+    entries = sets.selectExpr("set_id", "explode(names) AS name")
+    popularity = entries.groupBy("name").agg(F.count("*").alias("n_sets"))
+    top, bottom = threshold.numerator, threshold.denominator
+    prefixes = materialize(
+        join_skewed(entries, popularity, ["name"])
+        .groupBy("set_id")
+        .agg(*named(size="count(*)", ranked="sort_array(collect_list(struct(n_sets, name)))"))
+        .selectExpr("set_id", "size", "posexplode(ranked) AS (at, entry)")
+        .where("entry.n_sets > 1")
+        .selectExpr("set_id", "size", "size - at AS rest", "entry.name")
+        .where(f"rest * {bottom} >= size * {top}"),
+        "prefixes",
+    )
+    smaller = prefixes.where(f"rest * {top + bottom} >= size * {2 * top}")
+    larger = prefixes.selectExpr("set_id AS other_id", "size AS other_size", "rest AS other_rest", "name")
+    return (
+        join_tiled(smaller, larger, "name", "set_id")
+        .where("size < other_size OR (size = other_size AND set_id < other_id)")
+        .where(f"least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}")
+        .select("set_id", "other_id")
+        .distinct()
+    )
