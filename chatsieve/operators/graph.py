@@ -16,6 +16,26 @@ from chatsieve.sources.scratch import materialize
 _STEPS_PER_JOB = 7
 
 
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The links (a, b) with each end replaced by the `component` that its `node` merged into."""
+    for end in "ab":
+        links = join_skewed(links, merges.toDF(end, f"new_{end}"), [end], "left")
+    ends = "coalesce(new_a, a), coalesce(new_b, b)"
+    contracted = links.withColumns({"a": F.expr(f"least({ends})"), "b": F.expr(f"greatest({ends})")})
+    return contracted.drop("new_a", "new_b")
+
+
+def _follow(merges: list[DataFrame]) -> DataFrame:
+    """The `component` that each `node` of the first merges ends up in after all later ones."""
+    *earlier, components = merges
+    for merged in reversed(earlier):
+        later = components.toDF("component", "final")
+        components = join_skewed(merged, later, ["component"], "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
+        )
+    return components
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected links (a, b), named by one of its nodes.
 
@@ -24,28 +44,51 @@ def connected_components(links: DataFrame) -> DataFrame:
     expected steps (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     merges = []
-    while True:
-        nearest = ", ".join(f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS node)" for end in "ab")
-        merged = materialize(
-            links.selectExpr("explode(array(a, b)) AS node", f"least({nearest}) AS nearest")
+    while not merges or not links.isEmpty():
+        ends = ", ".join(f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS node)" for end in "ab")
+        merged = (
+            links.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS nearest")
             .groupBy("node")
-            .agg(F.expr("min(nearest).node AS component")),
-            "merges",
+            .agg(F.expr("min(nearest).node AS component"))
         )
-        merges.append(merged)
-        for end in "ab":
-            links = join_skewed(links, merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end])
-        links = links.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        links = materialize(links.distinct(), "links")
-        if links.isEmpty():
-            break
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = join_skewed(merged, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+        merges.append(materialize(merged, "merges"))
+        links = materialize(_contract(links, merges[-1]).where("a <> b").distinct(), "links")
+    return materialize(_follow(merges), "components")
+
+
+def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+    """The `component` of each `node` of the undirected links (a, b, weight), by greedy merging.
+
+    At each level every community turns to the neighbour that it is tied to most beyond chance, and
+    joins the lesser of that neighbour and the neighbour's own choice. The graph of communities then
+    shrinks severalfold. Levels are added while they raise the modularity by at least `min_gain`.
+    """
+    merges, best = [], None
+    while True:
+        links = materialize(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")), "links")
+        ties = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+        volumes = materialize(
+            ties.groupBy("node").agg(*named(volume="double(sum(weight))", own="sum(if(node = other, weight, 0))")),
+            "volumes",
         )
-    return materialize(components, "components")
+        total, modularity = volumes.selectExpr(
+            "sum(volume)", "sum(own) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
+        ).first()
+        alone = volumes.selectExpr("node", "node AS component")
+        if not total:
+            return alone
+        if best is not None and modularity < best + min_gain:
+            return _follow(merges if modularity > best else merges[:-1])
+        merges, best = merges or [alone], modularity
+
+        ties = ties.where("node <> other").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+        ties = join_skewed(ties, volumes, ["node"])
+        ties = join_skewed(ties, volumes.selectExpr("node AS other", "volume AS other_volume"), ["other"])
+        excess = f"(weight - volume * other_volume / {total!r}D) / sqrt(volume * other_volume)"
+        choices = ties.where(f"{excess} > 0").groupBy("node").agg(F.expr(f"max(({excess}, other)).other AS choice"))
+        merged = join_skewed(choices, choices.toDF("choice", "onward"), ["choice"])
+        merges.append(materialize(merged.selectExpr("node", "least(choice, onward) AS component"), "merges"))
+        links = _contract(links, merges[-1])
 
 
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatsieve.sources.scratch import materialize
 
 RANGE_SLICES = 1 << 16
+_SALTS = 256
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,11 +25,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each key by an SQL sort order, numbered from 1.
 
-    Spark applies such a limit in every task before the shuffle, so a hot key sends only `count`
-    rows per task.
+    Spark applies a small limit in every task before the shuffle, so a hot key sends only `count` rows
+    per task. For a larger limit, salted shares of each key are cut down first.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{place} AS {into}").where(f"{into} <= {count}")
+
+    def first(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {order})"
+        return rows.withColumn(into, F.expr(place)).where(f"{into} <= {count}")
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows, [*keys, f"pmod(hash({', '.join(rows.columns)}), {_SALTS})"]).drop(into)
+    return first(rows, keys)
 
 
 def range_slice(rows: DataFrame, column: str) -> Column:
