@@ -28,7 +28,7 @@ BROADCAST_ENTRY_BYTES = 1024
 BROADCAST_BYTES = 16 << 20
 
 # Beyond this many bytes of words, RE2 runs out of memory for its automaton and becomes slow.
-_SCREEN_BYTES = 40_000
+SCREEN_BYTES = 40_000
 
 # The join looks entries up by this many leading characters, then checks the whole entry.
 _ANCHOR_LENGTH = 8
@@ -75,7 +75,7 @@ def _screen(needles: list[str]) -> Callable[[pa.Array], pa.Array] | None:
     """A test of a whole batch for holding any needle, or None if there are too many needles."""
     if not needles:
         return lambda texts: pa.repeat(False, len(texts))
-    if sum(len(needle.encode()) for needle in needles) > _SCREEN_BYTES:
+    if sum(len(needle.encode()) for needle in needles) > SCREEN_BYTES:
         return None
     pattern = "|".join(
         "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in needle)

@@ -84,7 +84,7 @@ class FolderTopic:
             self.create()
             return
         newest = self._table.version()
-        start = self._table.notes(newest).get("next_offset", 0)
+        start = self._table.notes(newest)["next_offset"] if newest else self._offset_after_files()
         end = start + high - low
         if end > _HIGHEST_OFFSET:
             raise OverflowError(f"positions {low} to {high} do not fit into the offsets of {self.path}")
@@ -102,6 +102,12 @@ class FolderTopic:
     def last_batch(self, writer: str) -> int | None:
         return self._table.last_batch(writer)
 
+    def _offset_after_files(self) -> int:
+        """Where the first append begins, since the folder may hold records that others wrote."""
+        if not self._table.folder.names():
+            return 0
+        return self.read().selectExpr("coalesce(max(log_offset) + 1, 0)").first()[0]
+
 
 class KafkaTopic:
     """A Kafka topic, written at least once. Needs the spark-sql-kafka package.
