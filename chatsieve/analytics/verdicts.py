@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chatsieve.functions import named
 from chatsieve.functions.clock import MICROS, utc_day
 from chatsieve.operators.blocking import PAIR, blocked_pairs, drop_blocked, mark_blocked
-from chatsieve.operators.history import block_history, in_force, word_history
+from chatsieve.operators.history import block_history, in_force, unblocked_periods, word_history
+from chatsieve.operators.intervals import IntervalLookup
 from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.masking import banned_index, mask_words
 from chatsieve.operators.moderation import complete_messages, judge, judge_as_of
@@ -59,6 +60,25 @@ def blocked_attempts(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     )
 
 
+def unblock_outcomes(messages: DataFrame, block_log: DataFrame, word_log: DataFrame) -> DataFrame:
+    """What each author sent a user after that user lifted a block, until it was renewed, if ever.
+
+    A message is flagged if it holds one of today's banned words.
+    """
+    reprieves = materialize(unblocked_periods(block_log), "reprieves").selectExpr(
+        "*", "valid_from AS unblocked_ts"
+    )
+    sent = complete_messages(messages).selectExpr("recipient AS user_name", "author", "ts", "message")
+    during = IntervalLookup(reprieves, ["user_name", "author"]).attach(sent).where("unblocked_ts IS NOT NULL")
+    key = ["user_name", "author", "unblocked_ts"]
+    counts = named(n_messages="count(*)", n_flagged="count_if(flagged)", relapse_ts="min(if(flagged, ts, NULL))")
+    return (
+        reprieves.selectExpr(*key, "valid_to AS reblocked_ts")
+        .join(banned_index(word_log).flag(during).groupBy(*key).agg(*counts), key, "left")
+        .fillna(0)
+    )
+
+
 def staleness_cost(
     messages: DataFrame,
     block_log: DataFrame,

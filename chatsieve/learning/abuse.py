@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from chatsieve.analytics.words import review_labels
 from chatsieve.functions.text import tokens
 from chatsieve.operators.matching import WordIndex
+from chatsieve.sources.scratch import materialize
 
-# The weight of the L2 penalty, in training rows, so that it fades as labels accumulate.
-_PENALTY_ROWS = 10.0
-
-# The first and the last two letters of each word, which outlast most misspellings.
-_WORD_ENDS = r"(?:^|\s)\p{L}{2}|\p{L}{2}(?=\P{L}|$)"
+# The model has a weight for each of the most common terms that enough training texts hold.
+_VOCABULARY_SIZE = 1 << 16
+_MIN_TEXTS_PER_TERM = 10
 
 
 def with_labels(messages: DataFrame, reviews: DataFrame, test_one_in: int = 5) -> DataFrame:
@@ -27,38 +26,31 @@ def with_labels(messages: DataFrame, reviews: DataFrame, test_one_in: int = 5) -
 
 
 def _with_terms(rows: DataFrame, banned: WordIndex) -> DataFrame:
-    """Add `flagged` and `terms`: tokens, word ends, and a mark for each of up to three banned words."""
-    ends = F.regexp_extract_all("_lowered", F.lit(_WORD_ENDS), 0)
+    """Add `flagged` and `terms`: the tokens, and a mark for each of up to three banned words."""
     marks = F.expr("slice(array('#1', '#2', '#3'), 1, size(found))")
-    return (
-        banned.find(rows)
-        .withColumn("_lowered", F.lower("message"))
-        .select(
-            *rows.columns,
-            F.expr("size(found) > 0 AS flagged"),
-            F.concat(tokens("_lowered"), ends, marks).alias("terms"),
-        )
+    return banned.find(rows).select(
+        *rows.columns,
+        F.expr("size(found) > 0 AS flagged"),
+        F.concat(tokens("lower(message)"), marks).alias("terms"),
     )
 
 
 def train_abuse_model(labelled: DataFrame, banned: WordIndex) -> PipelineModel:
-    """Fit a logistic regression on hashed terms to rows with a `message` and a boolean `label`."""
-    # One empty example of each label keeps the model defined when the data has only one, or none.
-    smoothing = labelled.sparkSession.range(0, 2, 1, 1).selectExpr("array() AS terms", "double(id)")
-    examples = _with_terms(labelled, banned).selectExpr("terms", "double(label) AS target").union(smoothing)
-    examples.persist()
-    try:
-        n_examples = examples.count()
-        n_features = 1 << min(max((8 * n_examples).bit_length(), 14), 20)
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
-            LogisticRegression(
-                labelCol="target", regParam=_PENALTY_ROWS / n_examples, standardization=False, tol=1e-4
-            ),
-        ]
-        return Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
+    """Fit a logistic regression on the terms of rows with a `message` and a boolean `label`."""
+    # A few blank examples of both labels keep the model defined when the data has only one, or none.
+    blanks = labelled.sparkSession.range(0, _MIN_TEXTS_PER_TERM, 1, 1).selectExpr("array('')", "id % 2")
+    examples = _with_terms(labelled, banned).selectExpr("terms", "double(label) AS target").union(blanks)
+    stages = [
+        CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            vocabSize=_VOCABULARY_SIZE,
+            minDF=_MIN_TEXTS_PER_TERM,
+            binary=True,
+        ),
+        LogisticRegression(labelCol="target", regParam=0.1, tol=1e-3),
+    ]
+    return Pipeline(stages=stages).fit(materialize(examples.hint("rebalance"), "examples"))
 
 
 def score_abuse(rows: DataFrame, banned: WordIndex, model: PipelineModel) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.functions.clock import DAY, HOUR, MICROS, MINUTE, slot
+from chatsieve.operators.ordering import in_ranges
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 STRIKE_SECONDS = DAY
@@ -49,64 +50,74 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _first_alert(unused: str, hour: str) -> str:
-    """SQL for the place in an hour of the strike that would raise its first alert."""
-    return f"""CASE WHEN {unused} = 2 AND {hour}.opener_1 IS NOT NULL THEN 1
-                    WHEN {unused} >= 1 AND {hour}.opener_2 IS NOT NULL THEN 2 ELSE 3 END"""
-
-
 def third_strikes(strikes: DataFrame) -> DataFrame:
     """Alerts for strikes (author, ts, seq): three unused ones in a row within a day are used up.
 
-    Whether a strike alerts depends on all strikes before it. But within one hour, every third strike
-    after the hour's first alert does, and that first alert depends only on how many unused strikes
-    (0, 1 or 2) the hour begins with. So just that number is carried from hour to hour.
+    Whether a strike alerts depends on all strikes before it. But within a stretch of an hour or less,
+    every third strike after the first alert does, and that first alert depends only on how many unused
+    strikes (0, 1 or 2) the stretch begins with. So just that number is carried through an author's
+    stretches, and the strikes themselves stay spread out.
     """
-    in_hour = "PARTITION BY author, hour ORDER BY ts, seq"
-    placed = strikes.select("author", "ts", "seq", slot("ts", HOUR).alias("hour")).selectExpr(
-        "*",
-        f"row_number() OVER ({in_hour}) AS place",
-        f"lag(seq, 2) OVER ({in_hour}) AS two_back",
-        f"lead(seq, 2) OVER ({in_hour}) AS two_ahead",
+    stretch = F.struct(slot("ts", HOUR).alias("hour"), "_range")
+    in_stretch = "PARTITION BY author, stretch ORDER BY ts, seq"
+    placed = (
+        in_ranges(strikes.select("author", "ts", "seq"), ["author", "ts", "seq"])
+        .select("author", "ts", "seq", stretch.alias("stretch"))
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({in_stretch}) AS place",
+            f"lag(seq, 2) OVER ({in_stretch}) AS two_back",
+            f"lead(seq, 2) OVER ({in_stretch}) AS two_ahead",
+        )
+    )
+    return (
+        placed.join(_alerting_stretches(_stretches(placed)), ["author", "stretch"])
+        .where("place >= first_alert AND (place - first_alert) % 3 = 0")
+        .selectExpr(
+            "seq",
+            "author",
+            "ts",
+            "CASE place WHEN 1 THEN opener_1 WHEN 2 THEN opener_2 ELSE two_back END AS first_seq",
+            "alerts_before + (place - first_alert) div 3 + 1 AS alert_no",
+        )
     )
 
-    # An opener is the strike two before an hour's first or second, if it is recent enough.
+
+def _stretches(placed: DataFrame) -> DataFrame:
+    """The number `n` of strikes in each stretch, and the openers of its first and second strike.
+
+    A strike's opener is the seq of the strike two before it, if that is recent enough to count. Only
+    the first two and the last two strikes of each stretch are needed to find them.
+    """
     earlier = "lag(struct(ts, seq), 2) OVER (PARTITION BY author ORDER BY ts, seq)"
     recent = f"unix_micros(ts) - unix_micros(earlier.ts) <= {STRIKE_SECONDS * MICROS}"
-    hours = (
+    openers = {f"opener_{place}": f"max(if(place = {place} AND {recent}, earlier.seq, NULL))" for place in (1, 2)}
+    return (
         placed.where("two_back IS NULL OR two_ahead IS NULL")
         .selectExpr("*", f"{earlier} AS earlier")
-        .groupBy("author", "hour")
-        .agg(
-            *named(
-                n="max(place)",
-                opener_1=f"max(if(place = 1 AND {recent}, earlier.seq, NULL))",
-                opener_2=f"max(if(place = 2 AND {recent}, earlier.seq, NULL))",
-            )
-        )
+        .groupBy("author", "stretch")
+        .agg(*named(n="max(place)", **openers))
     )
 
+
+def _alerting_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches that raise an alert, with the place of the `first_alert` and the alerts_before."""
+
+    def first_alert(unused: str) -> str:
+        return f"""CASE WHEN {unused} = 2 AND s.opener_1 IS NOT NULL THEN 1
+                        WHEN {unused} >= 1 AND s.opener_2 IS NOT NULL THEN 2 ELSE 3 END"""
+
     unused = "element_at(carried, -1)"
-    first = _first_alert(unused, "h")
-    left_over = f"if(h.n < {first}, least({unused} + h.n, 2), (h.n - {first}) % 3)"
-    carry = f"aggregate(hours, array(0), (carried, h) -> concat(carried, array({left_over})))"
-    plans = (
-        hours.groupBy("author")
-        .agg(F.expr("sort_array(collect_list(struct(hour, n, opener_1, opener_2))) AS hours"))
-        .selectExpr("author", f"inline(arrays_zip(hours, {carry})) AS (h, unused)")
-        .selectExpr("author", "h.*", f"{_first_alert('unused', 'h')} AS first_alert")
+    first = first_alert(unused)
+    left_over = f"if(s.n < {first}, least({unused} + s.n, 2), (s.n - {first}) % 3)"
+    carry = f"aggregate(line, array(0), (carried, s) -> concat(carried, array({left_over})))"
+    so_far = "sum(alerts) OVER (PARTITION BY author ORDER BY stretch)"
+    return (
+        stretches.groupBy("author")
+        .agg(F.expr("sort_array(collect_list(struct(stretch, n, opener_1, opener_2))) AS line"))
+        .selectExpr("author", f"inline(arrays_zip(line, {carry})) AS (s, unused)")
+        .selectExpr("author", "s.*", f"{first_alert('unused')} AS first_alert")
         .where("n >= first_alert")
         .selectExpr("*", "(n - first_alert) div 3 + 1 AS alerts")
-        .selectExpr("*", "sum(alerts) OVER (PARTITION BY author ORDER BY hour) - alerts AS before")
-    )
-    return (
-        placed.join(plans, ["author", "hour"])
-        .where("place >= first_alert AND (place - first_alert) % 3 = 0")
-        .selectExpr(
-            "seq",
-            "author",
-            "ts",
-            "CASE place WHEN 1 THEN opener_1 WHEN 2 THEN opener_2 ELSE two_back END AS first_seq",
-            "before + (place - first_alert) div 3 + 1 AS alert_no",
-        )
+        .selectExpr("*", f"{so_far} - alerts AS alerts_before")
     )

@@ -90,12 +90,20 @@ def block_list_changes(block_log: DataFrame) -> DataFrame:
     )
 
 
+def _pair_periods(block_log: DataFrame, change: str) -> DataFrame:
+    """The time from each `change` between a user_name and an author until the opposite one."""
+    events = _real_changes(block_log).select(F.expr("rule_key AS user_name"), "ts", _list_differences())
+    return _until_next(events, ["user_name", "author"]).where(f"change = '{change}'").drop("change")
+
+
 def block_periods(block_log: DataFrame) -> DataFrame:
     """Each unbroken stretch of time in which a user_name blocks an author."""
-    events = _real_changes(block_log).select(
-        F.expr("rule_key AS user_name"), "ts", _list_differences()
-    )
-    return _until_next(events, ["user_name", "author"]).where("change = 'block'").drop("change")
+    return _pair_periods(block_log, "block")
+
+
+def unblocked_periods(block_log: DataFrame) -> DataFrame:
+    """Each stretch from the lifting of a block until its renewal, which may never come."""
+    return _pair_periods(block_log, "unblock")
 
 
 def ban_periods(word_log: DataFrame) -> DataFrame:

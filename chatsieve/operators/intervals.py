@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named
+from chatsieve.operators.joins import join_skewed
 from chatsieve.sources.scratch import materialize
 
 # A key with more intervals than this gets a time grid with about this many intervals per cell.
@@ -31,7 +32,6 @@ class IntervalLookup:
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._values = [c for c in intervals.columns if c not in (*keys, "valid_from", "valid_to")]
         intervals = materialize(intervals, "intervals")
         grids = (
             intervals.groupBy(*keys)
@@ -46,20 +46,16 @@ class IntervalLookup:
             .selectExpr("*", "(_grid_end - _grid_start) div _cells + 1 AS _cell_width")
         )
         self._grids = materialize(grids, "grids")
-        self._cells = intervals.join(self._grids, self._keys, "left").selectExpr(
-            *(f"{key} AS _{key}" for key in keys),
-            f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell",
-            "valid_from AS _from",
-            "valid_to AS _to",
-            *self._values,
+        self._cells = join_skewed(intervals, self._grids, keys, "left").select(
+            *intervals.columns,
+            F.expr(f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell"),
         )
 
     def attach(self, rows: DataFrame, at: str = "ts") -> DataFrame:
         """Add the values of the interval that holds at the instant `at`; null if none does."""
-        conditions = [f"{key} = _{key}" for key in self._keys]
-        conditions += ["_at_cell = _cell", f"_from <= {at}", f"(_to IS NULL OR {at} < _to)"]
-        located = rows.join(self._grids, self._keys, "left").select(
-            *rows.columns, F.expr(f"{_cell(at)} AS _at_cell")
+        located = join_skewed(rows, self._grids, self._keys, "left").select(
+            *rows.columns, F.expr(f"{_cell(at)} AS _cell")
         )
-        matched = located.join(self._cells, F.expr(" AND ".join(conditions)), "left")
-        return matched.select(*rows.columns, *self._values)
+        holds = f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)"
+        matched = join_skewed(located, self._cells, [*self._keys, "_cell"], "left", where=holds)
+        return matched.drop("_cell", "valid_from", "valid_to")

@@ -10,20 +10,21 @@ ROWS_PER_TILE = 512
 
 
 def join_skewed(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
     """An inner or left join in which Spark is free to split a hot key of `left` over many tasks.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for that join alone. It
     does not if one side was just grouped by the keys, or if the result is grouped by them next.
-    Joining on a struct of the keys gives the join its own partitioning, so the split always applies.
-    A right side that is measured to be small is still broadcast.
+    Leading the keys with their hash gives the join its own partitioning, so the split always applies,
+    and lets the sort compare numbers rather than names. A right side that is measured to be small is
+    still broadcast. `where` is a further join condition in SQL.
     """
     twins = [f"_right_{key}" for key in keys]
-    right = right.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(twins)})"]
+    conditions += [*(f"{key} = {twin}" for key, twin in zip(keys, twins)), f"({where})"]
     right = right.withColumnsRenamed(dict(zip(keys, twins)))
-    same = F.expr(f"struct({', '.join(keys)}) = struct({', '.join(twins)})")
-    return left.join(right, same, how).drop(*twins)
+    return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*twins)
 
 
 def join_tiled(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:

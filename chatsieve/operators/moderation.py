@@ -1,10 +1,9 @@
 """Moderation proper: drop the messages that their recipient blocks, then mask the rest."""
 
-from typing import Literal, get_args
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.errors import BadRecordError, OnError, check_on_error
 from chatsieve.functions import named
 from chatsieve.operators.blocking import drop_blocked, mark_blocked
 from chatsieve.operators.history import block_history, in_force, word_history
@@ -14,8 +13,6 @@ from chatsieve.operators.rules import rule_table
 from chatsieve.schemas import MESSAGE_FIELDS
 from chatsieve.sources.versioned import VersionedTable
 
-OnError = Literal["quarantine", "fail"]
-
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in MESSAGE_FIELDS)
 
 _NULL_FIELDS = ", ".join(f"if({name} IS NULL, 'null {name}', NULL)" for name in MESSAGE_FIELDS)
@@ -25,11 +22,6 @@ _VERDICT = f"""CASE WHEN NOT ({IS_COMPLETE}) THEN 'rejected' WHEN blocked THEN '
                     WHEN flagged THEN 'masked' ELSE 'clean' END"""
 
 
-def check_on_error(on_error: str) -> None:
-    if on_error not in get_args(OnError):
-        raise ValueError(f"on_error is one of {get_args(OnError)}, not {on_error!r}")
-
-
 def complete_messages(messages: DataFrame, on_error: OnError = "quarantine") -> DataFrame:
     """The messages that have an author, a text and a recipient.
 
@@ -40,7 +32,7 @@ def complete_messages(messages: DataFrame, on_error: OnError = "quarantine") ->
         return messages.where(IS_COMPLETE)
     bad = incomplete_messages(messages).select("seq", "reason").first()
     if bad:
-        raise ValueError(f"message {bad.seq} cannot be moderated: {bad.reason}")
+        raise BadRecordError(f"message {bad.seq} cannot be moderated: {bad.reason}")
     return messages
 
 

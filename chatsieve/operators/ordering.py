@@ -1,6 +1,7 @@
 """Order-dependent steps that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from chatsieve.sources.scratch import materialize
 
 RANGE_SLICES = 1 << 16
+_QUANTILES = 32
 _SALTS = 256
 
 
@@ -39,10 +41,31 @@ def top_per_group(
 
 
 def range_slice(rows: DataFrame, column: str) -> Column:
-    """A number up to `RANGE_SLICES` that never falls as the integer `column` rises."""
-    low, high = rows.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
-    width = (high - low) // RANGE_SLICES + 1
-    return F.expr(f"floor((double({column}) - ({low}D)) / {width}D)")
+    """A number up to `RANGE_SLICES` that never falls as the integer `column` rises.
+
+    Quantiles make the coarse cuts and equal steps the fine ones, so wide gaps between the values do
+    not crowd the rows into a few slices.
+    """
+    shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    (cuts,) = rows.agg(F.percentile_approx(F.expr(f"double({column})"), shares, 1000)).first()
+    steps = RANGE_SLICES // _QUANTILES
+    ranges = [
+        f"WHEN {column} < {high!r}D THEN {i * steps} + width_bucket({column}, {low!r}D, {high!r}D, {steps})"
+        for i, (low, high) in enumerate(pairwise(sorted(set(cuts or []))))
+    ]
+    return F.expr(f"CASE {' '.join(ranges)} ELSE {RANGE_SLICES} END") if ranges else F.lit(0)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with `_range`, which cuts them into even, consecutive shares of a unique `order`.
+
+    `_id` rises by one from row to row within a range. The cuts come from a sample, so the result is
+    stored to give every reader the same ones.
+    """
+    ranges = rows.orderBy(*order).selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+    )
+    return materialize(ranges, "ranges")
 
 
 def with_previous(
@@ -102,12 +125,7 @@ def numbered(rows: DataFrame, order: str, into: str) -> DataFrame:
     The rows are sorted into ranges and counted within each. Only one count per range is summed up
     in one place.
     """
-    ranges = materialize(
-        rows.orderBy(order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
-        ),
-        "ranges",
-    )
+    ranges = in_ranges(rows, [order])
     shifts = (
         ranges.groupBy("_range")
         .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))

@@ -70,7 +70,7 @@ def publish_banned_words(requests: DataFrame, sink: Topic, batch: Batch | None =
 def write_filtered(
     delivered: DataFrame, sink: Topic, batch: Batch | None = None, span: Span | None = None
 ) -> None:
-    """Append moderated records under their own keys, keeping the order of each source partition.
+    """Append moderated records with their keys, times and headers, in each source partition's order.
 
     The new records name their source as source_partition and source_offset.
     """
@@ -82,6 +82,6 @@ def write_filtered(
         F.expr("log_offset AS position"),
         F.expr("log_partition AS source_partition"),
         F.expr("log_offset AS source_offset"),
-        *({"source_id"} & set(delivered.columns)),
+        *(name for name in ("source_id", "headers") if name in delivered.columns),
     )
     sink.append(records, batch, span)

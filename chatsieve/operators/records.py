@@ -5,10 +5,12 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.errors import BAD_RECORD, OnError, check_on_error
 from chatsieve.functions import named, once
 from chatsieve.functions.wire import key_bytes, key_number, payload_bytes
 from chatsieve.schemas import MESSAGE_FIELDS, POSITION
 
+_KNOWN = ", ".join(f"'{name}'" for name in MESSAGE_FIELDS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Patterns over the JSON text. They are possessive, so their cost is linear in its length.
@@ -32,7 +34,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
+def _with_pairs(records: DataFrame) -> DataFrame:
+    """Add the value as _text, and as _pairs its names and values, repeats included, if it is an object."""
+    pairs = F.from_json("_text", "map<string, string>", _STRICT_JSON)
+    return records.withColumn("_text", F.expr(_READABLE_TEXT)).withColumn("_pairs", pairs)
+
+
+def _last_value(name: str) -> str:
+    place = f"array_position(reverse(map_keys(_pairs)), '{name}')"
+    return f"get(map_values(_pairs), size(_pairs) - int({place}))"
+
+
+def decode_messages(records: DataFrame, on_error: OnError = "quarantine") -> DataFrame:
     """Add msg_key, author, message, recipient and `status` to raw records, batch or streaming.
 
     Only the first JSON value of a record counts. A repeated name keeps its last value, and numbers
@@ -46,27 +59,30 @@ def decode_messages(records: DataFrame) -> DataFrame:
     null_field     one of the three fields is null or missing
     ok             none of the above
 
-    The three fields are filled in only for the last two.
+    The three fields are filled in only for the last two. Under "fail", any status but 'ok' fails the
+    job that reads the result.
     """
-    known = ", ".join(f"'{name}'" for name in MESSAGE_FIELDS)
-    parsed = (
-        records.withColumn("_text", F.expr(_READABLE_TEXT))
-        .withColumn("_pairs", once(F.from_json("_text", "map<string, string>", _STRICT_JSON)))
-        .selectExpr("*", "reverse(map_keys(_pairs)) AS _names", "reverse(map_values(_pairs)) AS _values")
-        .selectExpr(
-            "*",
-            *(f"get(_values, int(array_position(_names, '{f}')) - 1) AS _{f}" for f in MESSAGE_FIELDS),
-        )
-    )
+    check_on_error(on_error)
+    parsed = _with_pairs(records).selectExpr("*", f"map_keys(_pairs) = array({_KNOWN}) AS _standard")
+    # Most records have just the three names in order, and are spared the search for the last value.
+    fields = {
+        f"_{name}": f"if(_standard, map_values(_pairs)[{place}], {_last_value(name)})"
+        for place, name in enumerate(MESSAGE_FIELDS)
+    }
+    # The parser returns a nested value as its text, which only the source tells from a string.
+    bracketed = " OR ".join(f"startswith({field}, '{bracket}')" for field in fields for bracket in "{[")
     status = f"""CASE
         WHEN length(record_key) <> 4 THEN 'bad_key'
         WHEN record_value IS NULL THEN 'null_payload'
         WHEN _pairs IS NULL THEN if(_text RLIKE r'{_IS_NULL}', 'null_payload', 'malformed')
-        WHEN size(array_except(_names, array({known}))) > 0 THEN 'unknown_field'
-        WHEN concat_ws('', _values) LIKE ANY ('%{{%', '%[%') AND _text RLIKE r'{_HAS_NESTED_VALUE}'
-            THEN 'nested_field'
+        WHEN NOT _standard AND size(array_except(map_keys(_pairs), array({_KNOWN}))) > 0 THEN 'unknown_field'
+        WHEN (NOT _standard OR {bracketed}) AND _text RLIKE r'{_HAS_NESTED_VALUE}' THEN 'nested_field'
         WHEN _author IS NULL OR _message IS NULL OR _recipient IS NULL THEN 'null_field'
         ELSE 'ok' END"""
+    if on_error == "fail":
+        error = f"printf('{BAD_RECORD}', log_partition, log_offset, {status})"
+        status = f"if({status} = 'ok', 'ok', raise_error({error}))"
+    parsed = parsed.select("*", *named(**fields))
     return parsed.withColumn("status", once(F.expr(status))).select(
         *records.columns,
         key_number().alias("msg_key"),
@@ -95,11 +111,9 @@ def salvage_messages(records: DataFrame) -> DataFrame:
     Adds msg_key, the three fields and `recovered`; the fields are null unless that is true.
     """
     fields = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
-    known = ", ".join(f"'{name}'" for name in MESSAGE_FIELDS)
-    parsed = records.withColumn("_text", F.expr(_READABLE_TEXT)).withColumns(
+    parsed = _with_pairs(records).withColumns(
         {
             "_fields": F.from_json("_text", fields, _STRICT_JSON),
-            "_pairs": F.from_json("_text", "map<string, string>", _STRICT_JSON),
             # With a letter in front of every string, only a nested value starts with a bracket.
             "_marked": F.from_json(
                 F.regexp_replace("_text", r'"((?:[^"\\]++|\\.)*+)"', '"s$1"'), "map<string, string>"
@@ -107,7 +121,7 @@ def salvage_messages(records: DataFrame) -> DataFrame:
         }
     )
     nested = f"""exists(map_entries(_marked), pair ->
-        substr(pair.key, 2) IN ({known}) AND (left(pair.value, 1) IN ('{{', '[')) IS TRUE)"""
+        substr(pair.key, 2) IN ({_KNOWN}) AND (left(pair.value, 1) IN ('{{', '[')) IS TRUE)"""
     filled = " AND ".join(f"_fields.{name} IS NOT NULL" for name in MESSAGE_FIELDS)
     recovered = f"(_pairs IS NOT NULL AND {filled} AND NOT {nested}) IS TRUE"
     return parsed.withColumn("recovered", once(F.expr(recovered))).select(

@@ -1,7 +1,6 @@
 """Second thoughts about stored results: corrections to past deliveries, and quarantine replay."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.operators.blocking import mark_blocked

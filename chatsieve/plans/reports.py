@@ -39,6 +39,24 @@ FROM (SELECT *, min(ts) FILTER (blocked) OVER (PARTITION BY author, recipient) A
 WHERE first_ts IS NOT NULL GROUP BY ALL"""
 
 
+def unblock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what came of each lifted block: silence, clean messages, a relapse or a new block."""
+    return verdicts.unblock_outcomes(*Tables(spark, data_dir).archive())
+
+
+UNBLOCK_OUTCOMES_SQL = f"""{WITH},
+reprieves AS (
+    SELECT user_name, author, valid_to AS unblocked_ts,
+           lead(valid_from) OVER (PARTITION BY user_name, author ORDER BY valid_from) AS reblocked_ts
+    FROM block_periods QUALIFY valid_to IS NOT NULL
+)
+SELECT r.*, count(seq) AS n_messages, count(*) FILTER (flagged) AS n_flagged,
+       min(ts) FILTER (flagged) AS relapse_ts
+FROM reprieves r LEFT JOIN judged m ON recipient = user_name AND m.author = r.author
+    AND ts >= unblocked_ts AND ts < coalesce(reblocked_ts, 'infinity')
+GROUP BY ALL"""
+
+
 def rule_staleness_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages that are misjudged when the rule tables lag behind."""
     return verdicts.staleness_cost(*Tables(spark, data_dir).archive())

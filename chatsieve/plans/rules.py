@@ -122,14 +122,4 @@ def block_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.block_periods(Tables(spark, data_dir)["block_log"])
 
 
-BLOCK_PERIODS_SQL = f"""{WITH},
-states AS (
-    SELECT *, row_number() OVER by_time AS step, lead(ts) OVER by_time AS next_ts FROM block_states
-    WINDOW by_time AS (PARTITION BY rule_key ORDER BY ts)
-),
-runs AS (
-    SELECT *, step - row_number() OVER (PARTITION BY user_name, author ORDER BY ts) AS run
-    FROM (SELECT rule_key AS user_name, unnest({NAMES}) AS author, ts, next_ts, step FROM states)
-)
-SELECT user_name, author, min(ts) AS valid_from, arg_max_null(next_ts, step) AS valid_to
-FROM runs GROUP BY user_name, author, run"""
+BLOCK_PERIODS_SQL = f"{WITH} SELECT * FROM block_periods"

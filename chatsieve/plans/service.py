@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.analytics.logs import halt_report
+from chatsieve.errors import BadRecordError
 from chatsieve.functions.lists import list_items
 from chatsieve.operators.records import decode_messages
 from chatsieve.operators.rules import decode_changelog
@@ -18,7 +19,6 @@ from chatsieve.sources.scratch import scratch_path
 from chatsieve.sources.tables import Tables
 from chatsieve.sources.topics import OUTPUT_TOPIC, FolderTopic
 from chatsieve.sources.versioned import Batch, VersionedTable
-from chatsieve.streaming.intake import BadRecordError
 from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, store_rules
 from chatsieve.streaming.service import ModerationService, ServiceSettings
@@ -97,15 +97,19 @@ FROM (SELECT *, {in_turn("topic_words")} AS words
 
 
 def moderate_stream_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moderate until a bad record halts the stream, and report where each partition is stuck."""
+    """Moderate until a bad record halts the stream, and report where each partition is stuck.
+
+    The stream is restarted once, as a supervisor would do. It halts again and publishes nothing more.
+    """
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "moderation")
     records = tables.topic("message_topic").read(streaming=True)
     rules, outputs = _topic_rules(tables, folder), _outputs(spark, folder)
-    try:
-        moderate_stream(records, *rules, *outputs, folder, on_error="fail").awaitTermination()
-    except StreamingQueryException as error:
-        if BadRecordError.__name__ not in str(error):
-            raise
+    for _ in range(2):
+        try:
+            moderate_stream(records, *rules, *outputs, folder, on_error="fail").awaitTermination()
+        except StreamingQueryException as error:
+            if BadRecordError.__name__ not in str(error):
+                raise
     return halt_report(tables["message_topic"])
 
 
@@ -134,7 +138,7 @@ def moderate_stream_live_rules(
     words = StoredRules(spark, f"{folder}/words/table")
     output, quarantine = _outputs(spark, folder)
 
-    last_wave, at_once = len(wave_starts) + 1, "0 seconds"
+    last_wave, at_once = len(wave_starts) + 1, "100 milliseconds"
     for waves in (range(1, last_wave), [last_wave]):
         with ExitStack() as running:
             block_query = maintain_rule_table(block_log.stream, blocks, f"{folder}/blocks", at_once)

@@ -89,6 +89,16 @@ block_states AS (
     SELECT * FROM block_log WHERE rule_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY rule_key, ts ORDER BY seq DESC) = 1
 ),
+block_runs AS (
+    SELECT *, step - row_number() OVER (PARTITION BY user_name, author ORDER BY ts) AS run
+    FROM (SELECT rule_key AS user_name, unnest({NAMES}) AS author, ts, next_ts, step
+          FROM (SELECT *, row_number() OVER by_time AS step, lead(ts) OVER by_time AS next_ts
+                FROM block_states WINDOW by_time AS (PARTITION BY rule_key ORDER BY ts)))
+),
+block_periods AS (
+    SELECT user_name, author, min(ts) AS valid_from, arg_max_null(next_ts, step) AS valid_to
+    FROM block_runs GROUP BY user_name, author, run
+),
 word_spans AS (
     SELECT * FROM (
         SELECT rule_key, rule_value AS word, ts AS valid_from,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -38,6 +40,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def require(self) -> SharedPath:
         """This path, or an error if nothing is there."""
         if not self.exists():
@@ -56,11 +62,23 @@ class SharedPath:
 
     def make_temporary_folder(self) -> SharedPath:
         """Make a folder that did not exist before, and that goes when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
+        self._require_unused()
         self._files.deleteOnExit(self.make_folder()._path)
         return self
 
+    @contextmanager
+    def borrowed(self) -> Iterator[SharedPath]:
+        """Use a path at which nothing existed before, and remove what the block has put there."""
+        self._require_unused()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
+
+    def _require_unused(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to a name that must still be free."""
         moved = not target.exists() and self._files.rename(self._path, target._path)

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.sources.paths import SharedPath
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,8 +36,20 @@ def _own_folder(context: SparkContext, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that lasts as long as the Spark application."""
-    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{name}-{uuid4().hex[:12]}"
+    """An unused path that lasts as long as the Spark application, or as the `scratch_step` around it."""
+    parent = _step_folder.get() or _own_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{name}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and free it afterwards, so that endless jobs leave nothing."""
+    with SharedPath(spark, scratch_path(spark, "step")).borrowed() as folder:
+        token = _step_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatsieve import schemas
 from chatsieve.sources.files import stream_files
+from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.topics import FolderTopic
 
 SCHEMAS = {
@@ -23,6 +25,9 @@ SCHEMAS = {
 # How much of a stored table one micro-batch takes, for each core of the cluster.
 _BATCH_BYTES_PER_CORE = 1 << 30
 
+# A smaller table is read faster by one task than it is shuffled to several.
+SPREAD_BYTES = 16 << 20
+
 
 class Tables:
     """Reads tables by name with their declared schemas: `Tables(spark, folder)["messages"]`."""
@@ -30,17 +35,18 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._cores = spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._spread(name, self._scan(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, in no particular order."""
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return stream_files(self.spark, self.path(name), SCHEMAS[name], batch_bytes)
+        rows = stream_files(self.spark, self.path(name), SCHEMAS[name], _BATCH_BYTES_PER_CORE * self._cores)
+        return self._spread(name, rows)
 
     def topic(self, name: str) -> FolderTopic:
         """One of the raw logs, to be read as a topic."""
@@ -54,3 +60,16 @@ class Tables:
     def archive(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The messages, the block log and the word log, as most operators take them."""
         return self["messages"], self["block_log"], self["word_log"]
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out a table whose few, large row groups would leave most cores idle."""
+        scan = self._scan(name) if rows.isStreaming else rows
+        if len(scan.inputFiles()) >= self._cores:
+            return rows
+        if SharedPath(self.spark, self.path(name)).size() < SPREAD_BYTES:
+            return rows
+        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(self._cores, rows.columns[0]) if 4 * busy_tasks <= self._cores else rows

@@ -20,7 +20,11 @@ RETRIES = 3
 
 # Optional columns that say where a record came from: a table row, or a record of another log.
 LINEAGE = {"source_id": "bigint", "source_partition": "int", "source_offset": "bigint"}
-LOG = ", ".join([RECORDS, *(f"{name} {kind}" for name, kind in LINEAGE.items())])
+OPTIONAL = {**LINEAGE, "headers": "array<struct<key: string, value: binary>>"}
+LOG = ", ".join([RECORDS, *(f"{name} {kind}" for name, kind in OPTIONAL.items())])
+
+# Marks the Kafka headers that the library adds itself.
+_OWN_HEADER = "chatsieve."
 
 _HIGHEST_OFFSET = 2**63 - 1
 
@@ -41,7 +45,7 @@ class Topic(Protocol):
     def append(self, records: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
         """Add records behind those already there, each partition in the order of `position`.
 
-        `records` has log_partition, position, ts, record_key, record_value and any lineage columns.
+        `records` has log_partition, position, ts, record_key, record_value and any optional columns.
         Positions are unique within a partition; `span` bounds them, if the caller knows bounds.
         """
 
@@ -49,9 +53,9 @@ class Topic(Protocol):
         """The last batch that a writer appended, if the log can tell."""
 
 
-def _with_lineage(records: DataFrame) -> DataFrame:
-    absent = {name: kind for name, kind in LINEAGE.items() if name not in records.columns}
-    return records.selectExpr("*", *(f"{kind}(NULL) AS {name}" for name, kind in absent.items()))
+def _with_optional_columns(records: DataFrame) -> DataFrame:
+    absent = {name: kind for name, kind in OPTIONAL.items() if name not in records.columns}
+    return records.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in absent.items()))
 
 
 class FolderTopic:
@@ -88,14 +92,14 @@ class FolderTopic:
         end = start + high - low
         if end > _HIGHEST_OFFSET:
             raise OverflowError(f"positions {low} to {high} do not fit into the offsets of {self.path}")
-        rows = _with_lineage(records).select(
+        rows = _with_optional_columns(records).select(
             F.expr(f"position - ({low}L) + {start}L AS log_offset"),
             "log_partition",
             F.lit(self.name).alias("topic"),
             "ts",
             "record_key",
             "record_value",
-            *LINEAGE,
+            *OPTIONAL,
         )
         self._table.commit(rows, newest, batch, parent=newest, next_offset=end + 1)
 
@@ -163,18 +167,18 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     A broker orders records as they reach it, so each partition has to be sent by one task.
     """
     values = {"ts": "unix_micros(ts)", **{name: name for name in LINEAGE}}
-    headers = ", ".join(
-        f"named_struct('key', '{name}', 'value', binary(string({value})))"
+    own = ", ".join(
+        f"named_struct('key', '{_OWN_HEADER}{name}', 'value', binary(string({value})))"
         for name, value in values.items()
     )
     return (
-        _with_lineage(records)
+        _with_optional_columns(records)
         .repartition("log_partition")
         .sortWithinPartitions("log_partition", "position")
         .selectExpr(
             "record_key AS key",
             "record_value AS value",
-            f"filter(array({headers}), header -> header.value IS NOT NULL) AS headers",
+            f"concat(coalesce(headers, array()), filter(array({own}), h -> h.value IS NOT NULL)) AS headers",
         )
     )
 
@@ -183,7 +187,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as log records. Without a header, `ts` is the record's time."""
 
     def header(name: str, kind: str) -> str:
-        value = f"get(filter(headers, header -> header.key = '{name}'), 0).value"
+        value = f"get(filter(headers, h -> h.key = '{_OWN_HEADER}{name}'), 0).value"
         return f"try_cast(string({value}) AS {kind})"
 
     return rows.selectExpr(
@@ -194,6 +198,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         "key AS record_key",
         "value AS record_value",
         *(f"{header(name, kind)} AS {name}" for name, kind in LINEAGE.items()),
+        f"filter(headers, h -> NOT startswith(h.key, '{_OWN_HEADER}')) AS headers",
     )
 
 

@@ -105,12 +105,12 @@ class VersionedTable:
         """The table at a version, by default the newest."""
         return self.scan(self.parts(version))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> int:
         """Add rows as a new version, unless `batch` is stored already. Returns the version."""
         newest = self.version()
         if self.has(batch):
             return newest
-        return self.commit(rows, newest, batch, parent=newest)
+        return self.commit(rows, newest, batch, parent=newest, **notes)
 
     def replace(self, rows: DataFrame, after: int | None = None) -> int:
         """Make `rows` the whole table. Fails if `after` is given and is no longer the newest."""
@@ -176,7 +176,7 @@ class MergedTable(VersionedTable):
         parts = self.parts(version)
         return self._merge(self.scan(parts)) if len(parts) > 1 else self.scan(parts)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> int:
         newest = self.version()
         if self.has(batch):
             return newest
@@ -185,4 +185,4 @@ class MergedTable(VersionedTable):
             absorbed, kept, rank = absorbed + kept[:peers], kept[peers:], rank + 1
         if absorbed:
             rows = rows.unionByName(self.scan(absorbed))
-        return self.commit(self._merge(rows), newest, batch, kept[0] if kept else 0, rank=rank)
+        return self.commit(self._merge(rows), newest, batch, kept[0] if kept else 0, rank=rank, **notes)

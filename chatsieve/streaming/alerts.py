@@ -15,6 +15,7 @@ from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.moderation import complete_messages
 from chatsieve.operators.ordering import latest
+from chatsieve.sources.scratch import materialize
 from chatsieve.sources.versioned import Batch, MergedTable
 from chatsieve.streaming.batches import start_batches
 from chatsieve.streaming.memory import DayTable, days_around
@@ -154,42 +155,38 @@ def alert_on_repeat_offenders(
     progress: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Alert at an author's third message with banned words within a day, then count anew.
-
-    A late strike shifts the alerts after it. So an author's count resumes behind the last alert that
-    precedes all of their new strikes. More strikes never mean fewer alerts, so every outdated alert
-    is replaced by one with the same number.
-    """
+    """Alert at an author's third message with banned words within a day, then count anew."""
     strikes = DayTable(messages.sparkSession, f"{progress}/strikes")
 
     def update(rows: DataFrame, batch: Batch) -> None:
         flagged = banned.flag(complete_messages(rows)).where("flagged")
         version = strikes.append(flagged.select("author", "ts", "seq"), batch)
-        if not strikes.days(version):
-            return
         if version == 1:
             alerts.upsert(third_strikes(strikes.added(version)), batch)
-            return
-        touched = strikes.added(version).groupBy("author").agg(F.min("ts").alias("since"))
-        settled = (
-            join_skewed(alerts.read(), touched, ["author"])
-            .where("ts < since")
-            .groupBy("author")
-            .agg(*named(settled_no="max(alert_no)", settled_at="max(struct(ts, seq))"))
-        )
-        resume = touched.join(settled, "author", "left").persist()
-        first_day = strikes.days(version)[0] - 1
-        days = {day for part in strikes.parts() for day in strikes.days(part) if day >= first_day}
-        unsettled = join_skewed(strikes.on_days(days), resume, ["author"]).where(
-            f"""unix_micros(since) - unix_micros(ts) <= {STRIKE_SECONDS * MICROS}
-                AND (settled_at IS NULL OR struct(ts, seq) > settled_at)"""
-        )
-        raised = join_skewed(third_strikes(unsettled), resume, ["author"]).selectExpr(
-            "seq", "author", "ts", "first_seq", "coalesce(settled_no, 0) + alert_no AS alert_no"
-        )
-        try:
-            alerts.upsert(raised, batch)
-        finally:
-            resume.unpersist()
+        elif strikes.days(version):
+            nearby = strikes.from_day(strikes.days(version)[0] - 1)
+            alerts.upsert(_recount(strikes.added(version), nearby, alerts.read()), batch)
 
     return start_batches(messages, update, progress, interval, alerts)
+
+
+def _recount(new: DataFrame, strikes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The alerts that `new` strikes add or shift. `strikes` has all from a day before the oldest of them.
+
+    An author's count resumes behind the last alert that precedes all of their new strikes. More strikes
+    never mean fewer alerts, so every outdated alert is replaced by one with the same number.
+    """
+    touched = new.groupBy("author").agg(F.min("ts").alias("since"))
+    settled = (
+        join_skewed(alerts, touched, ["author"], where="ts < since")
+        .groupBy("author")
+        .agg(*named(settled_no="max(alert_no)", settled_at="max(struct(ts, seq))"))
+    )
+    resume = materialize(touched.join(settled, "author", "left"), "resume")
+    unsettled = join_skewed(strikes, resume, ["author"]).where(
+        f"""unix_micros(since) - unix_micros(ts) <= {STRIKE_SECONDS * MICROS}
+            AND (settled_at IS NULL OR struct(ts, seq) > settled_at)"""
+    )
+    return join_skewed(third_strikes(unsettled), resume, ["author"]).selectExpr(
+        "seq", "author", "ts", "first_seq", "coalesce(settled_no, 0) + alert_no AS alert_no"
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.sources.paths import SharedPath
+from chatsieve.sources.scratch import scratch_step
 from chatsieve.sources.versioned import Batch, VersionedTable
 
 _POLL_SECONDS = 0.1
@@ -29,7 +30,8 @@ def start_batches(
 
     def run(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(query_id, number))
+        with scratch_step(rows.sparkSession):
+            handle(rows, Batch(query_id, number))
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", str(checkpoint))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,7 +1,5 @@
 """Live counters. A batch stores only what it adds or takes away, and the table sums that up."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,12 +35,8 @@ def count_verdicts(
 ) -> StreamingQuery:
     """Count messages by UTC hour and by their verdict under the rules current at each batch."""
 
-    @lru_cache(maxsize=1)
-    def banned(version: int) -> WordIndex:
-        return WordIndex(banned_words(words.live(version)))
-
     def add(rows: DataFrame, batch: Batch) -> None:
-        judged = with_verdict(rows, blocks.live(), banned(words.version()))
+        judged = with_verdict(rows, blocks.live(), WordIndex(banned_words(words.live())))
         hour_start = slot_start("ts", HOUR).alias("hour_start")
         counts.append(judged.select(hour_start, "verdict", F.expr("1L AS n_messages")), batch)
 

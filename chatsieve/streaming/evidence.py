@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions.clock import HOUR, MICROS, slot
 from chatsieve.operators.blocking import PAIR, block_edges
+from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.moderation import complete_messages
 from chatsieve.sources.versioned import Batch, VersionedTable
 from chatsieve.streaming.batches import start_batches
@@ -31,9 +32,7 @@ def _match(blocks: DataFrame, messages: DataFrame) -> DataFrame:
         F.explode(F.array(hour - 1, hour)).alias("hour"),
     )
     return (
-        messages.where("NOT is_block")
-        .withColumn("hour", hour)
-        .join(entries, [*PAIR, "hour"])
+        join_skewed(messages.where("NOT is_block").withColumn("hour", hour), entries, [*PAIR, "hour"])
         .selectExpr("block_seq", "seq", *PAIR, "unix_micros(block_ts) - unix_micros(ts) AS lead_us")
         .where(f"lead_us BETWEEN 0 AND {HOUR * MICROS}")
     )

@@ -5,19 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.operators.moderation import OnError, check_on_error
+from chatsieve.errors import BAD_RECORD, BadRecordError, OnError, check_on_error
 from chatsieve.operators.records import decode_messages, distinct_records, first_bad_records
 from chatsieve.schemas import POSITION
+from chatsieve.sources.scratch import materialize
 from chatsieve.sources.topics import Span
 from chatsieve.sources.versioned import Batch, VersionedTable
 
+Handler = Callable[[DataFrame, Batch, Span], None]
 Ranges = dict[str, Span]
 
 
-class BadRecordError(ValueError):
-    """A record could not be decoded, and the job is set to halt rather than to quarantine."""
-
-
 class Intake:
     """Hands each distinct record to a job once, however late or often the log repeats it.
 
@@ -27,47 +25,38 @@ class Intake:
 
     def __init__(self, spark: SparkSession, progress: str, on_error: OnError = "quarantine"):
         check_on_error(on_error)
-        self._halts = on_error == "fail"
+        self._strict = on_error == "fail"
         self._seen = VersionedTable(spark, f"{progress}/seen", "log_partition int, log_offset bigint")
 
-    def process(
-        self, records: DataFrame, batch: Batch, handle: Callable[[DataFrame, Batch, Span], None]
-    ) -> None:
+    def process(self, records: DataFrame, batch: Batch, handle: Handler) -> None:
         """Call `handle` with the new records, decoded, and with bounds for their offsets.
 
-        Under "fail", a partition's first bad record and all behind it are held back. What came
-        before is handled under a batch name of its own, so that the rest can still follow once the
-        job is set to "quarantine".
+        Under "fail", a partition's first bad record and all behind it are held back. What came before
+        is handled under a batch name of its own, so that the rest can still follow once the job is
+        set to "quarantine".
         """
-        if self._seen.has(batch):
+        halted = Batch(f"{batch.writer} before a halt", batch.number)
+        if not (self._seen.has(batch) or (self._strict and self._seen.has(halted))):
+            raw_if_bad = F.expr("if(status = 'ok', NULL, record_value)")
+            decoded = decode_messages(distinct_records(records)).withColumn("record_value", raw_if_bad)
+            self._take(materialize(decoded, "decoded"), batch, halted, handle)
+        if self._strict and self._seen.has(halted):
+            raise BadRecordError(self._seen.notes(self._seen.version())["halts"])
+
+    def _take(self, decoded: DataFrame, batch: Batch, halted: Batch, handle: Handler) -> None:
+        ranges = _offset_ranges(decoded)
+        if not ranges:
             return
-        raw_if_bad = F.expr("if(status = 'ok', NULL, record_value)")
-        decoded = decode_messages(distinct_records(records)).withColumn("record_value", raw_if_bad)
-        decoded.persist()
-        try:
-            ranges = _offset_ranges(decoded)
-            if not ranges:
-                return
-            fresh = self._unseen(decoded, ranges)
-            halts = first_bad_records(fresh).collect() if self._halts else []
-            if halts:
-                batch = Batch(f"{batch.writer} before a halt", batch.number)
-                stops = ", ".join(f"{halt.log_partition}, {halt.halt_offset}L" for halt in halts)
-                fresh = fresh.where(f"(log_offset >= map({stops})[log_partition]) IS NOT TRUE")
-            if not self._seen.has(batch):
-                lows, highs = zip(*ranges.values())
-                handle(fresh, batch, (min(lows), max(highs)))
-                newest = self._seen.version()
-                self._seen.commit(fresh.select(*POSITION), newest, batch, newest, ranges=ranges)
-        finally:
-            decoded.unpersist()
+        fresh = self._unseen(decoded, ranges)
+        halts = sorted(first_bad_records(fresh).collect()) if self._strict else []
         if halts:
-            raise BadRecordError(
-                "; ".join(
-                    f"bad record in partition {partition} at offset {offset}: {status}"
-                    for partition, offset, status in sorted(halts)
-                )
-            )
+            batch = halted
+            stops = ", ".join(f"{partition}, {offset}L" for partition, offset, _ in halts)
+            fresh = fresh.where(f"(log_offset >= map({stops})[log_partition]) IS NOT TRUE")
+        lows, highs = zip(*ranges.values())
+        handle(fresh, batch, (min(lows), max(highs)))
+        report = "; ".join(BAD_RECORD % halt for halt in halts)
+        self._seen.append(fresh.select(*POSITION), batch, ranges=ranges, halts=report)
 
     def _unseen(self, records: DataFrame, ranges: Ranges) -> DataFrame:
         parts = [p for p in self._seen.parts() if _overlap(self._seen.notes(p)["ranges"], ranges)]

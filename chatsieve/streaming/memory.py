@@ -1,6 +1,7 @@
 """What a streaming job remembers of its earlier batches."""
 
 from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ class DayTable(VersionedTable):
     rows come and not on how long the job has run.
     """
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        return super().append(rows.withColumn("day", utc_day()).sortWithinPartitions("day"), batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> int:
+        return super().append(rows.withColumn("day", utc_day()).sortWithinPartitions("day"), batch, **notes)
 
     def days(self, version: int) -> list[int]:
         """The days of the rows that a version added."""
@@ -46,5 +47,9 @@ class DayTable(VersionedTable):
         dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
         return self.scan(parts).where(f"day IN ({dates or 'NULL'})").drop("day")
 
+    def from_day(self, first: int) -> DataFrame:
+        """The rows of one day and of all later ones."""
+        return self.on_days({day for part in self.parts() for day in self.days(part) if day >= first})
+
     def _describe(self, staged: SharedPath, schema: StructType) -> Notes:
         return {"days": days_of(self.spark.read.schema(schema).parquet(str(staged)))}

@@ -5,15 +5,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chatsieve.errors import OnError, check_on_error
 from chatsieve.operators.blocking import drop_blocked
-from chatsieve.operators.masking import mask_words, masking_index
-from chatsieve.operators.matching import WordIndex
-from chatsieve.operators.moderation import (
-    OnError,
-    check_on_error,
-    complete_messages,
-    incomplete_messages,
-)
+from chatsieve.operators.masking import mask_words
+from chatsieve.operators.moderation import complete_messages, incomplete_messages
 from chatsieve.operators.publishing import partition_of, write_filtered
 from chatsieve.operators.records import bad_records
 from chatsieve.sources.paths import SharedPath
@@ -36,7 +31,6 @@ class LiveRules:
         self._blocks = blocks
         self._words = words
         self._records = SharedPath(blocks.spark, progress) / "rule-versions"
-        self._indexes: dict[int, WordIndex] = {}
 
     def versions(self, batch_number: int) -> dict[str, int]:
         """The versions of the block table and the word table that a batch uses."""
@@ -49,11 +43,8 @@ class LiveRules:
 
     def moderate(self, messages: DataFrame, batch_number: int) -> DataFrame:
         versions = self.versions(batch_number)
-        words = versions["words"]
-        if words not in self._indexes:
-            self._indexes = {words: masking_index(self._words.live(words))}
         delivered = drop_blocked(messages, self._blocks.live(versions["blocks"]))
-        return mask_words(delivered, self._indexes[words])
+        return mask_words(delivered, self._words.live(versions["words"]))
 
 
 def moderate_stream(

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -74,6 +75,13 @@ def test_decoding_agrees_with_a_strict_json_parser(spark):
     assert len({row[1] for row in decoded}) == 7
 
 
+def test_decoding_can_fail_at_a_bad_record(spark):
+    log = log_of(spark, [(KEY, GOOD), (KEY, b"{bad")])
+    assert rows(decode_messages(log.where("log_offset = 0"), "fail"), "msg_key", "author") == [(7, "a")]
+    with pytest.raises(Exception, match="partition 0 at offset 1: malformed"):
+        decode_messages(log, "fail").select("author").collect()
+
+
 def test_salvage_forgives_only_bad_keys_and_unknown_names(spark):
     records = damaged_records()
     salvaged = salvage_messages(log_of(spark, records)).where("recovered")

@@ -1,5 +1,8 @@
 """Streaming moderation through rule changes, restarts, crashes and bad records (all made up)."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -205,6 +208,8 @@ def test_the_command_line_publishes_and_serves_once(spark, folders, tmp_path):
     assert sorted(rows(served, "source_id", "message")) == sorted(rows(expected, "seq", "message"))
 
 
-def test_the_command_line_lists_the_jobs(capsys):
+def test_the_command_line_lists_the_jobs_of_the_manual(capsys):
     main(["list"])
-    assert "moderate_messages" in capsys.readouterr().out
+    listed = {tuple(line.split(maxsplit=1)) for line in capsys.readouterr().out.splitlines()}
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert listed == set(re.findall(r"^\| `(\w+)` \| ([^|]+) \|$", manual, re.MULTILINE))

@@ -17,8 +17,9 @@ from chatsieve.operators.publishing import (
     read_messages,
 )
 from chatsieve.operators.rules import rule_table
-from chatsieve.sources import topics
-from chatsieve.sources.scratch import materialize, shared_folder
+from chatsieve.sources import tables, topics
+from chatsieve.sources.paths import SharedPath
+from chatsieve.sources.scratch import materialize, scratch_step, shared_folder
 from chatsieve.sources.versioned import Batch, MergedTable, VersionedTable
 from tests.support.frames import at, changelog, frame, messages, rows
 
@@ -131,17 +132,18 @@ def test_a_kafka_location_names_brokers_and_topic(spark):
     assert topics.open_topic(spark, "kafka://one:9092/other", "messages").write_options["topic"] == "other"
 
 
-def test_kafka_rows_keep_order_time_and_lineage(spark):
+def test_kafka_rows_keep_order_time_lineage_and_headers(spark):
     schema = "log_partition int, position bigint, ts timestamp, record_key binary, record_value binary"
     records = frame(spark, [(0, n, at(n), b"k", None) for n in (3, 1, 2)], schema)
-    sent = topics.to_kafka_rows(records.selectExpr("*", "position AS source_id"))
+    trace = "array(named_struct('key', 'trace', 'value', binary('t')))"
+    sent = topics.to_kafka_rows(records.selectExpr("*", "position AS source_id", f"{trace} AS headers"))
     assert sent.dtypes[2] == ("headers", "array<struct<key:string,value:binary>>")
     stored = sent.selectExpr(
         "*", "monotonically_increasing_id() AS offset", "0 AS partition", "'t' AS topic", "now() AS timestamp"
     )
-    received = topics.from_kafka_rows(stored).orderBy("log_offset")
-    assert rows(received, "source_id", "source_offset", "ts", "record_key", "record_value") == [
-        (n, None, at(n), b"k", None) for n in (1, 2, 3)
+    received = topics.from_kafka_rows(stored).orderBy("log_offset").selectExpr("*", "headers.key")
+    assert rows(received, "source_id", "source_offset", "ts", "record_key", "record_value", "key") == [
+        (n, None, at(n), b"k", None, ("trace",)) for n in (1, 2, 3)
     ]
 
 
@@ -149,6 +151,22 @@ def test_scratch_tables_are_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(changelog(spark), "x").inputFiles())
 
 
+def test_a_step_frees_only_its_own_scratch_tables(spark):
+    lasting = materialize(spark.range(1), "x")
+    with scratch_step(spark):
+        passing = materialize(spark.range(1), "x")
+    assert ids(lasting) == [0]
+    assert not any(SharedPath(spark, file).exists() for file in passing.inputFiles())
+
+
+def test_a_table_in_one_large_row_group_is_shared_out(spark, folders, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    stored = tables.Tables(spark, folders["stored"])
+    assert stored["messages"].rdd.getNumPartitions() == 1
+    monkeypatch.setattr(tables, "SPREAD_BYTES", 0)
+    assert stored["messages"].rdd.getNumPartitions() == 8
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
