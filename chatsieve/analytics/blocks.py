@@ -4,24 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named
-from chatsieve.functions.lists import listed_names
 from chatsieve.operators.blocking import block_edges
-from chatsieve.operators.history import rule_versions
-from chatsieve.operators.intervals import IntervalLookup
 from chatsieve.operators.joins import join_skewed
-from chatsieve.operators.moderation import complete_messages
 from chatsieve.operators.rules import rule_table
 from chatsieve.sources.scratch import materialize
 
-# A list with more names than this is probed for candidates, where a shorter one is expanded.
-LONG_LIST = 64
-
 _USERS = ["user_a", "user_b"]
 
 
 def block_list_faults(block_table: DataFrame, messages: DataFrame) -> DataFrame:
-    """The items of current lists that block nobody new, each with the first `fault` that applies."""
-    known = messages.selectExpr("explode(array(author, recipient)) AS name").dropna().distinct()
+    """The items of current lists that block nobody new, each with the first `fault` that applies.
+
+    A name is known if it is the author or the recipient of any message.
+    """
     items = (
         block_table.where("rule_value <> ''")
         .selectExpr("rule_key AS user_name", "posexplode(split(rule_value, ';')) AS (at, item)")
@@ -34,24 +29,27 @@ def block_list_faults(block_table: DataFrame, messages: DataFrame) -> DataFrame:
             "lower(item) AS lowered",
         )
     )
-    for form, names in (
-        ("item", known),
-        ("trimmed", known),
-        ("lowered", known.selectExpr("lower(name) AS name").distinct()),
-    ):
-        items = join_skewed(items, names.selectExpr(f"name AS {form}", f"true AS {form}_known"), [form], "left")
-    fault = """CASE WHEN item = '' THEN 'empty' WHEN repeated THEN 'repeated'
-                    WHEN item = user_name THEN 'self' WHEN item_known THEN NULL
-                    WHEN trimmed_known THEN 'padded' WHEN lowered_known THEN 'wrong_case'
+    known = messages.selectExpr("explode(array(author, recipient)) AS name").dropna().distinct()
+    known_lowered = known.selectExpr("lower(name) AS name").distinct()
+    for form, names in (("item", known), ("trimmed", known), ("lowered", known_lowered)):
+        marks = names.selectExpr(f"name AS {form}", f"true AS {form}_known")
+        items = join_skewed(items, marks, [form], "left")
+    fault = """CASE WHEN item = '' THEN 'empty'
+                    WHEN repeated THEN 'repeated'
+                    WHEN item = user_name THEN 'self'
+                    WHEN item_known THEN NULL
+                    WHEN trimmed_known THEN 'padded'
+                    WHEN lowered_known THEN 'wrong_case'
                     ELSE 'unknown' END"""
     return items.selectExpr("user_name", "item_no", "item", f"{fault} AS fault").where("fault IS NOT NULL")
 
 
 def most_blocked_authors(block_log: DataFrame, messages: DataFrame, count: int = 100) -> DataFrame:
     """The authors on the most lists, with the blockers whom they wrote to and their former ones."""
-    edges = block_edges(rule_table(block_log)).where("user_name <> author")
+    current = block_edges(rule_table(block_log)).where("user_name <> author")
+    ever = block_edges(block_log).where("user_name <> author")
     leaders = materialize(
-        edges.groupBy("author")
+        current.groupBy("author")
         .agg(F.count("*").alias("n_blockers"))
         .orderBy(F.desc("n_blockers"), "author")
         .limit(count)
@@ -59,14 +57,19 @@ def most_blocked_authors(block_log: DataFrame, messages: DataFrame, count: int =
         "leaders",
     )
     ties = (
-        edges.selectExpr("*", "'blocks' AS tie")
-        .union(block_edges(block_log).where("user_name <> author").selectExpr("*", "'named'"))
+        current.selectExpr("user_name", "author", "'blocks' AS tie")
+        .union(ever.selectExpr("user_name", "author", "'named'"))
         .union(messages.selectExpr("recipient", "author", "'contacted'"))
     )
+    per_user = named(
+        blocks="bool_or(tie = 'blocks')",
+        named="bool_or(tie = 'named')",
+        contacted="bool_or(tie = 'contacted')",
+    )
     return (
         ties.join(F.broadcast(leaders), "author")
         .groupBy(*leaders.columns, "user_name")
-        .agg(*named(**{tie: f"bool_or(tie = '{tie}')" for tie in ("blocks", "named", "contacted")}))
+        .agg(*per_user)
         .groupBy(*leaders.columns)
         .agg(*named(n_contacted="count_if(blocks AND contacted)", n_former="count_if(named AND NOT blocks)"))
     )
@@ -100,60 +103,3 @@ def mutual_blocks(block_log: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(*named(n_a_to_b="count_if(author = user_a)", n_b_to_a="count_if(author = user_b)"))
     )
     return beginnings.join(traffic, _USERS, "left").fillna(0)
-
-
-def evasion_suspects(
-    messages: DataFrame, block_log: DataFrame, min_shared: int = 3, long_list: int = LONG_LIST
-) -> DataFrame:
-    """Accounts for which at least half of their recipients had blocked one and the same other name.
-
-    The lists are taken as they stood at the account's first message. If an account's long lists are
-    too few to reach the mark by themselves, they are only asked about the names of its short ones,
-    so a popular recipient's long list is not expanded for everyone who writes to it.
-    """
-    contacts = complete_messages(messages).groupBy(F.expr("author AS suspect"), "recipient").agg(
-        F.min("ts").alias("ts")
-    )
-    accounts = (
-        contacts.groupBy("suspect")
-        .agg(*named(first_ts="min(ts)", n_recipients="count(*)"))
-        .where(f"n_recipients >= {min_shared}")
-    )
-    lists = rule_versions(block_log).select(
-        *named(recipient="rule_key", list_id="seq"),
-        F.size(listed_names("rule_value")).alias("size"),
-        "valid_from",
-        "valid_to",
-    )
-    met = IntervalLookup(lists.where("size > 0"), ["recipient"]).attach(
-        join_skewed(contacts, accounts, ["suspect"]), "first_ts"
-    )
-    met = materialize(met.where("size > 0").drop("recipient", "ts"), "lists")
-
-    needed = f"greatest({min_shared}, n_recipients / 2)"
-    counts = met.groupBy("suspect").agg(*named(n_lists="count(*)", n_long=f"count_if(size > {long_list})"))
-    met = (
-        join_skewed(met, counts, ["suspect"])
-        .where(f"n_lists >= {needed}")
-        .selectExpr("*", f"size > {long_list} AND n_long < {needed} AS probed")
-    )
-    entries = block_edges(block_log, "seq").selectExpr("seq AS list_id", "author AS blocked_author")
-    candidates = (
-        met.where("NOT probed")
-        .join(entries, "list_id")
-        .groupBy("suspect", "blocked_author", "first_ts", "n_recipients", "n_long")
-        .agg(F.count("*").alias("n_expanded"))
-        .where(f"suspect <> blocked_author AND n_expanded + n_long >= {needed}")
-    )
-    confirmed = (
-        join_skewed(met.where("probed").select("suspect", "list_id"), candidates, ["suspect"])
-        .join(entries, ["list_id", "blocked_author"], "left_semi")
-        .groupBy("suspect", "blocked_author")
-        .agg(F.count("*").alias("n_probed"))
-    )
-    return (
-        candidates.join(confirmed, ["suspect", "blocked_author"], "left")
-        .withColumn("n_shared", F.expr("n_expanded + coalesce(n_probed, 0)"))
-        .where(f"n_shared >= {needed}")
-        .select("suspect", "blocked_author", "first_ts", "n_recipients", "n_shared")
-    )

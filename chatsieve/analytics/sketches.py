@@ -14,10 +14,16 @@ from chatsieve.operators.moderation import complete_messages
 _HLL_BITS = 14
 _REACH = {"authors": "author", "recipients": "recipient", "pairs": "author, recipient"}
 
+# Phrase sketches are merged in two levels, so that no task has to read those of all others.
+SKETCHES_PER_MERGE = 512
+
 # With 6 bits for each pair and 3 pairs to a 64-bit word, about 0.15% of other pairs look blocked.
 _SCREEN_BITS = 6
 _SCREEN_PAIRS_PER_WORD = 3
 
+# In smaller files, the Parquet footers would add noticeably to the size of the screen.
+_SCREEN_WORDS_PER_FILE = 50_000
+
 
 def daily_reach_sketches(judged: DataFrame) -> DataFrame:
     """Per UTC day and verdict: the number of messages, and HyperLogLog sketches of whom they touch."""
@@ -41,20 +47,18 @@ def frequent_blocked_phrases(messages: DataFrame, block_table: DataFrame, one_in
     Each task keeps a frequent-items sketch of fixed size, so the long tail of rare phrases is never
     shuffled. An estimate is never too low, and too high by less than an eighth of the threshold.
     """
+    # The sketch errs by at most 8/3 of the total, divided by the number of items that it tracks.
     tracked = 22 * one_in
-    blocked = join_skewed(complete_messages(messages), blocked_pairs(block_table), PAIR, "left_semi")
-    phrases = blocked.select(tokens().alias("tokens"), F.spark_partition_id().alias("task")).selectExpr(
-        "task", "explode(transform(slice(tokens, 2, size(tokens)), (t, i) -> concat(tokens[i], ' ', t))) AS phrase"
-    )
-    # Sketches are merged in two levels, so that no task has to read those of all others.
-    merged = (
-        phrases.groupBy(F.expr("task div 512"))
+    neighbours = "transform(slice(tokens, 2, size(tokens)), (token, i) -> concat(tokens[i], ' ', token))"
+    return (
+        join_skewed(complete_messages(messages), blocked_pairs(block_table), PAIR, "left_semi")
+        .select(tokens().alias("tokens"), F.spark_partition_id().alias("task"))
+        .selectExpr("task", f"explode({neighbours}) AS phrase")
+        .groupBy(F.expr(f"task div {SKETCHES_PER_MERGE}"))
         .agg(*named(sketch=f"approx_top_k_accumulate(phrase, {tracked})", total="count(*)"))
         .groupBy(F.lit(True))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(total)"))
-    )
-    return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (phrase, n_estimated)")
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (phrase, n_estimated)")
         .where(f"n_estimated * {one_in} >= total")
         .drop("total")
     )
@@ -96,6 +100,7 @@ def build_block_screen(block_table: DataFrame) -> DataFrame:
         pairs.selectExpr(*_screen_place(n_words))
         .groupBy("word_no")
         .agg(*named(bits="bit_or(pair_bits)", n_words=f"{n_words}L"))
+        .coalesce(n_words // _SCREEN_WORDS_PER_FILE + 1)
     )
 
 
@@ -103,4 +108,5 @@ def held_by_screen(messages: DataFrame, screen: DataFrame) -> DataFrame:
     """The messages that may be blocked. All others certainly are not."""
     (n_words,) = screen.select("n_words").first() or (1,)
     placed = messages.selectExpr("*", *_screen_place(n_words))
-    return join_skewed(placed, screen, ["word_no"]).where("bits & pair_bits = pair_bits").select(*messages.columns)
+    held = join_skewed(placed, screen, ["word_no"], where="bits & pair_bits = pair_bits")
+    return held.select(*messages.columns)

@@ -18,13 +18,14 @@ from chatsieve.sources.scratch import materialize
 
 def overmasked_tokens(messages: DataFrame, word_table: DataFrame) -> DataFrame:
     """The longer tokens that have a banned word inside, and how much each is used."""
-    inside = "filter(words, word -> contains(token, word) AND token <> word)"
+    damages = "word -> contains(token, word) AND token <> word"
     return (
         WordIndex(banned_words(word_table))
         .find(messages)
         .where("size(found) > 0")
-        .select("seq", "author", F.expr("found.word AS words"), F.explode(tokens()).alias("token"))
-        .selectExpr("seq", "author", "token", f"explode({inside}) AS word")
+        .select("seq", "author", F.expr("found.word AS words"), once(tokens()).alias("tokens"))
+        .selectExpr("*", f"explode(filter(tokens, token -> exists(words, {damages}))) AS token")
+        .selectExpr("seq", "author", "token", f"explode(filter(words, {damages})) AS word")
         .groupBy("word", "token")
         .agg(
             *named(

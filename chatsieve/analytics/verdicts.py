@@ -1,4 +1,4 @@
-"""What moderation did: by day, by pair, by author and by recipient."""
+"""What moderation did over time: by day, and before and after each block."""
 
 from collections.abc import Sequence
 
@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.functions.clock import MICROS, utc_day
-from chatsieve.operators.blocking import PAIR, blocked_pairs, drop_blocked, mark_blocked
-from chatsieve.operators.history import block_history, in_force, unblocked_periods, word_history
+from chatsieve.operators.blocking import PAIR, blocked_pairs
+from chatsieve.operators.history import block_history, in_force, rule_histories, unblocked_periods
 from chatsieve.operators.intervals import IntervalLookup
 from chatsieve.operators.joins import join_skewed
-from chatsieve.operators.masking import banned_index, mask_words
+from chatsieve.operators.masking import banned_index
 from chatsieve.operators.moderation import complete_messages, judge, judge_as_of
 from chatsieve.operators.ordering import top_per_group
-from chatsieve.operators.rules import rule_table
 from chatsieve.sources.scratch import materialize
 
 
 def moderation_summary(messages: DataFrame, block_log: DataFrame, word_log: DataFrame) -> DataFrame:
     """Verdicts under the rules of their time, for each UTC day and for the period 'all'."""
     verdicts = ("rejected", "blocked", "masked", "clean")
+    counts = {"n_messages": "count(*)", **{f"n_{v}": f"count_if(verdict = '{v}')" for v in verdicts}}
+    offender = F.expr("if(verdict IN ('blocked', 'masked'), author, NULL) AS offender")
     by_offender = (
         judge_as_of(messages, block_log, word_log)
-        .groupBy(utc_day().alias("day"), *named(offender="if(verdict IN ('blocked', 'masked'), author, NULL)"))
-        .agg(*named(n_messages="count(*)", **{f"n_{v}": f"count_if(verdict = '{v}')" for v in verdicts}))
+        .groupBy(utc_day().alias("day"), offender)
+        .agg(*named(**counts))
         .selectExpr("*", "explode(array(string(day), 'all')) AS period")
     )
     # The overall row is there even without any message.
-    overall = messages.sparkSession.range(0, 1, 1, 1).selectExpr("'all' AS period")
-    totals = {f"n_{name}": f"coalesce(sum(n_{name}), 0)" for name in ("messages", *verdicts)}
+    overall = messages.sparkSession.sql("SELECT 'all' AS period")
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
     return (
         by_offender.unionByName(overall, allowMissingColumns=True)
         .groupBy("period")
@@ -46,8 +47,11 @@ def blocked_attempts(messages: DataFrame, block_log: DataFrame) -> DataFrame:
         .where("block_seq IS NOT NULL")
         .withColumn("day", utc_day())
         .groupBy("author", "recipient")
-        .agg(*named(n_blocked="count(*)", n_days="count(DISTINCT day)", first_ts="min(ts)", last_ts="max(ts)"))
+        .agg(
+            *named(n_blocked="count(*)", n_days="count(DISTINCT day)", first_ts="min(ts)", last_ts="max(ts)")
+        )
     )
+    # No message before first_ts is blocked, so the delivered ones are counted without a second lookup.
     return (
         join_skewed(sent, attempts, PAIR)
         .groupBy(*attempts.columns)
@@ -71,7 +75,9 @@ def unblock_outcomes(messages: DataFrame, block_log: DataFrame, word_log: DataFr
     sent = complete_messages(messages).selectExpr("recipient AS user_name", "author", "ts", "message")
     during = IntervalLookup(reprieves, ["user_name", "author"]).attach(sent).where("unblocked_ts IS NOT NULL")
     key = ["user_name", "author", "unblocked_ts"]
-    counts = named(n_messages="count(*)", n_flagged="count_if(flagged)", relapse_ts="min(if(flagged, ts, NULL))")
+    counts = named(
+        n_messages="count(*)", n_flagged="count_if(flagged)", relapse_ts="min(if(flagged, ts, NULL))"
+    )
     return (
         reprieves.selectExpr(*key, "valid_to AS reblocked_ts")
         .join(banned_index(word_log).flag(during).groupBy(*key).agg(*counts), key, "left")
@@ -91,9 +97,9 @@ def staleness_cost(
     def earlier(seconds: str) -> str:
         return f"timestamp_micros(unix_micros(ts) - {seconds} * {MICROS}L)"
 
+    blocks, words = rule_histories(block_log, word_log)
     flags = (
-        word_history(word_log)
-        .find(complete_messages(messages))
+        words.find(complete_messages(messages))
         .selectExpr(*PAIR, "ts", "filter(found, e -> contains(message, e.word)) AS present")
         .selectExpr(
             *PAIR,
@@ -107,18 +113,19 @@ def staleness_cost(
     doubtful = join_skewed(flags, ever_blocked, PAIR, "left").where(
         "ever_blocked OR array_contains(stale, NOT flagged)"
     )
-    history = block_history(block_log)
-    fresh = history.attach(doubtful).selectExpr(
+    fresh = blocks.attach(doubtful).selectExpr(
         *PAIR,
         "ts",
         "flagged",
         "block_seq IS NOT NULL AS blocked",
         f"inline(arrays_zip({lag_array}, stale)) AS (lag_seconds, was_flagged)",
     )
-    both = history.attach(fresh, earlier("lag_seconds")).selectExpr("*", "block_seq IS NOT NULL AS was_blocked")
-    every_lag = messages.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode({lag_array}) AS lag_seconds")
+    # Every lag has its row even without any message.
+    every_lag = messages.sparkSession.sql(f"SELECT explode({lag_array}) AS lag_seconds")
     return (
-        both.unionByName(every_lag, allowMissingColumns=True)
+        blocks.attach(fresh, earlier("lag_seconds"))
+        .selectExpr("*", "block_seq IS NOT NULL AS was_blocked")
+        .unionByName(every_lag, allowMissingColumns=True)
         .groupBy("lag_seconds")
         .agg(
             *named(
@@ -131,69 +138,6 @@ def staleness_cost(
     )
 
 
-def pair_traffic(messages: DataFrame, block_log: DataFrame, word_log: DataFrame) -> DataFrame:
-    """One row per author and recipient under the current rules, on which the user reports build.
-
-    Messages are summed up by pair before they meet the block lists, so no pair is hot in that join.
-    """
-    pairs = (
-        banned_index(word_log)
-        .flag(complete_messages(messages))
-        .groupBy("author", "recipient")
-        .agg(
-            *named(
-                n_messages="count(*)",
-                n_flagged="count_if(flagged)",
-                last_ts="max(ts)",
-                last_flagged_ts="max(if(flagged, ts, NULL))",
-            )
-        )
-    )
-    return mark_blocked(pairs, rule_table(block_log))
-
-
-def author_scorecard(traffic: DataFrame) -> DataFrame:
-    """What each author of a `pair_traffic` table sent, and how much of it is blocked or masked."""
-    return traffic.groupBy("author").agg(
-        *named(
-            n_sent="sum(n_messages)",
-            n_blocked="sum(if(blocked, n_messages, 0))",
-            n_masked="sum(if(blocked, 0, n_flagged))",
-            n_recipients="count(*)",
-            n_blocking_recipients="count_if(blocked)",
-            moderated_share="sum(if(blocked, n_messages, n_flagged)) / sum(n_messages)",
-            last_moderated_ts="max(if(blocked, last_ts, last_flagged_ts))",
-        )
-    )
-
-
-def recipient_exposure(traffic: DataFrame) -> DataFrame:
-    """How many messages with banned words each recipient's list stops, and who sends the others."""
-    exposing = "NOT blocked AND n_flagged > 0"
-    return (
-        traffic.groupBy("recipient")
-        .agg(
-            *named(
-                n_addressed="sum(n_messages)",
-                n_shielded="sum(if(blocked, n_flagged, 0))",
-                n_exposed="sum(if(blocked, 0, n_flagged))",
-                worst_author=f"min(if({exposing}, struct(-n_flagged, author), NULL)).author",
-                n_from_worst="max(if(blocked, 0, n_flagged))",
-            )
-        )
-        .where("n_shielded + n_exposed > 0")
-    )
-
-
-def inboxes(messages: DataFrame, block_log: DataFrame, word_log: DataFrame, size: int = 20) -> DataFrame:
-    """Each recipient's newest delivered messages. Only those that make it in are masked."""
-    delivered = drop_blocked(complete_messages(messages), rule_table(block_log))
-    newest = top_per_group(delivered, ["recipient"], "ts DESC, seq DESC", size)
-    return mask_words(
-        newest.select("recipient", "place", "seq", "ts", "author", "message"), rule_table(word_log)
-    )
-
-
 def review_sample(
     messages: DataFrame, block_log: DataFrame, word_log: DataFrame, reviews: DataFrame, size: int = 20
 ) -> DataFrame:
@@ -207,5 +151,6 @@ def review_sample(
     return (
         top_per_group(unreviewed, ["day", "verdict"], "md5(string(seq)), seq", size)
         .join(sizes, ["day", "verdict"])
-        .selectExpr("seq", "day", "verdict", "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight")
+        .select("seq", "day", "verdict", "stratum_size")
+        .withColumn("weight", F.expr(f"stratum_size / least(stratum_size, {size})"))
     )

@@ -1,6 +1,7 @@
 """Communities of users who write to each other, and how moderation differs inside and between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.operators.graph import modularity_communities
@@ -15,29 +16,40 @@ def messaging_communities(traffic: DataFrame) -> DataFrame:
     messages that members send to members, `outside` those that they send to other communities. A block
     rate is a share of all those messages, and a mask rate a share of the delivered ones.
     """
-    traffic = materialize(traffic.select("author", "recipient", "n_messages", "n_flagged", "blocked"), "traffic")
-    delivered = traffic.where("NOT blocked AND author <> recipient")
-    found = modularity_communities(delivered.selectExpr("author AS a", "recipient AS b", "n_messages AS weight"))
-    users = traffic.selectExpr("explode(array(author, recipient)) AS node").distinct()
-    members = users.join(found, "node", "left").selectExpr("node", "coalesce(component, node) AS component")
-    members = materialize(members, "members")
-
+    traffic = materialize(traffic.drop("last_ts", "last_flagged_ts"), "traffic")
+    members = materialize(_members(traffic), "members")
     sent = join_skewed(traffic, members.toDF("author", "component"), ["author"])
     sent = join_skewed(sent, members.toDF("recipient", "destination"), ["recipient"])
-    figures = {}
-    for scope, test in (("inside", "component = destination"), ("outside", "component <> destination")):
-        total = f"sum(if({test}, n_messages, 0))"
-        blocked = f"sum(if({test} AND blocked, n_messages, 0))"
-        masked = f"sum(if({test} AND NOT blocked, n_flagged, 0))"
-        figures |= {
-            f"n_{scope}": total,
-            f"{scope}_block_rate": f"try_divide({blocked}, {total})",
-            f"{scope}_mask_rate": f"try_divide({masked}, {total} - {blocked})",
-        }
+    rates = sent.groupBy("component").agg(
+        *_rates("inside", "component = destination"), *_rates("outside", "component <> destination")
+    )
     communities = (
         members.groupBy("component")
-        .agg(*named(community="min(node)", community_size="count(*)"))
-        .join(sent.groupBy("component").agg(*named(**figures)), "component", "left")
+        .agg(*named(community="min(user_name)", community_size="count(*)"))
+        .join(rates, "component", "left")
         .fillna(0, ["n_inside", "n_outside"])
     )
-    return join_skewed(members.withColumnRenamed("node", "user_name"), communities, ["component"]).drop("component")
+    return join_skewed(members, communities, ["component"]).drop("component")
+
+
+def _members(traffic: DataFrame) -> DataFrame:
+    """The `component` of each user_name. A user without delivered messages is alone in theirs."""
+    links = traffic.where("NOT blocked AND author <> recipient").selectExpr(
+        "author AS a", "recipient AS b", "n_messages AS weight"
+    )
+    users = traffic.selectExpr("explode(array(author, recipient)) AS node").distinct()
+    return users.join(modularity_communities(links), "node", "left").selectExpr(
+        "node AS user_name", "coalesce(component, node) AS component"
+    )
+
+
+def _rates(scope: str, condition: str) -> list[Column]:
+    """The number of messages, the block rate and the mask rate of the pairs that meet a condition."""
+    total = f"sum(if({condition}, n_messages, 0))"
+    blocked = f"sum(if({condition} AND blocked, n_messages, 0))"
+    masked = f"sum(if({condition} AND NOT blocked, n_flagged, 0))"
+    return [
+        F.expr(f"{total} AS n_{scope}"),
+        F.expr(f"try_divide({blocked}, {total}) AS {scope}_block_rate"),
+        F.expr(f"try_divide({masked}, {total} - {blocked}) AS {scope}_mask_rate"),
+    ]

@@ -10,66 +10,93 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named, once
 from chatsieve.functions.text import tokens
-from chatsieve.operators.joins import join_skewed
+from chatsieve.operators.joins import join_skewed, spread_by
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.ordering import top_per_group
 from chatsieve.operators.rules import banned_words
 from chatsieve.sources.scratch import materialize
 
-# A context counts if it is seen this often with a token, and this many times more than by chance.
-_MIN_TOGETHER = 2
-_MIN_LIFT = 3
+# The most common tokens are the dimensions of the vectors.
+_DIMENSIONS = 1000
 
+# A token seen with fewer contexts than this has too little evidence for a vector.
+_MIN_CONTEXTS_SEEN = 30
 
-def context_vectors(messages: DataFrame, window: int = 2) -> DataFrame:
-    """A sparse unit vector (token, context, weight) for each lower-cased token.
+# A context describes a token if they meet more than this many times as often as by chance.
+_MIN_LIFT = 2
+
+
+def _context_counts(messages: DataFrame, window: int) -> DataFrame:
+    """How often (`n`) each lower-cased `token` has another, its `context`, at most `window` tokens away.
 
     Copies of a text count once, so a flood does not teach anything.
     """
-    later = ", ".join(f"slice(tokens, {1 + step}, size(tokens))" for step in range(1, window + 1))
-    followers = ", ".join(f"next_{step}" for step in range(1, window + 1))
+    steps = range(1, window + 1)
+    shifted = ", ".join(f"slice(tokens, {1 + step}, size(tokens))" for step in steps)
+    followers = ", ".join(f"next_{step}" for step in steps)
     together = (
         messages.selectExpr("lower(message) AS message")
         .distinct()
         .select(once(tokens()).alias("tokens"))
-        .selectExpr(f"inline(arrays_zip(tokens, {later})) AS (token, {followers})")
+        .selectExpr(f"inline(arrays_zip(tokens, {shifted})) AS (token, {followers})")
         .selectExpr("token", f"explode(array({followers})) AS next")
         .where("token <> next")
         .groupBy(*named(one="least(token, next)", other="greatest(token, next)"))
         .agg(F.count("*").alias("n"))
     )
-    pairs = materialize(together, "contexts").selectExpr("stack(2, one, other, other, one) AS (token, context)", "n")
-    totals = materialize(pairs.groupBy("token").agg(F.sum("n").alias("n_token")), "totals")
-    (total,) = totals.selectExpr("coalesce(sum(n_token), 0)").first()
-
-    weights = join_skewed(pairs.where(f"n >= {_MIN_TOGETHER}"), totals, ["token"])
-    weights = (
-        join_skewed(weights, totals.toDF("context", "n_context"), ["context"])
-        .selectExpr("token", "context", f"ln(n / n_token * {total}D / n_context / {_MIN_LIFT}) * ln(n) AS weight")
+    both_ways = "stack(2, one, other, other, one) AS (token, context)"
+    return materialize(together, "contexts").selectExpr(both_ways, "n")
+
+
+def context_vectors(messages: DataFrame, window: int = 2) -> DataFrame:
+    """A sparse unit vector (token, context, weight) for each lower-cased token."""
+    counts = _context_counts(messages, window)
+    totals = materialize(counts.groupBy("token").agg(F.sum("n").alias("n_token")), "totals")
+    (total,) = totals.selectExpr("coalesce(sum(n_token), 1)").first()
+    dimensions = totals.orderBy(F.desc("n_token"), "token").limit(_DIMENSIONS).toDF("context", "n_context")
+
+    by_chance = f"n_token / {total}D * n_context"
+    counts = counts.join(F.broadcast(dimensions), "context")
+    return (
+        join_skewed(counts, totals.where(f"n_token >= {_MIN_CONTEXTS_SEEN}"), ["token"])
+        .selectExpr("token", "context", f"ln((n + 1) / ({_MIN_LIFT} * {by_chance} + 1)) AS weight")
         .where("weight > 0")
+        .groupBy("token")
+        .agg(*named(norm="sqrt(sum(weight * weight))", entries="collect_list(struct(context, weight))"))
+        .selectExpr("token", "norm", "inline(entries)")
+        .selectExpr("token", "context", "weight / norm AS weight")
     )
-    norms = weights.groupBy("token").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    return join_skewed(weights, norms, ["token"]).selectExpr("token", "context", "weight / norm AS weight")
 
 
-def word_neighbours(messages: DataFrame, word_table: DataFrame, count: int = 10) -> DataFrame:
-    """For each banned word, the `count` unmasked tokens whose contexts are most like its own.
+def word_neighbours(
+    messages: DataFrame, word_table: DataFrame, count: int = 10, min_contexts: int = 4
+) -> DataFrame:
+    """For each banned word, the `count` unmasked tokens that are used most like it.
 
-    `similarity` is the cosine of the two, and n_contexts the number of contexts that they share.
-    Words that are not one token, or too rare to have contexts, have no rows.
+    `similarity` is the cosine of the two vectors, and `typicality` the token's mean cosine with all
+    banned words. Tokens are placed by the product of both, which keeps chance likeness to one word out
+    of the top, as does asking for `min_contexts` shared contexts. Rare words and phrases have no rows.
     """
     banned = banned_words(word_table)
     vectors = materialize(context_vectors(messages), "vectors")
-    targets = vectors.join(banned.selectExpr("word", "lower(word) AS token"), "token").selectExpr(
-        "word", "context", "weight AS word_weight"
-    )
+    targets = vectors.join(banned.selectExpr("word", "lower(word) AS token"), "token")
+    targets = materialize(targets.selectExpr("word", "context", "weight AS word_weight"), "targets")
+    (n_words,) = targets.selectExpr("greatest(count(DISTINCT word), 1)").first()
+
     unmasked = WordIndex(banned).flag(vectors, "token").where("NOT flagged")
+    centre = targets.groupBy("context").agg(F.expr(f"sum(word_weight) / {n_words} AS mean_weight"))
+    typical = (
+        unmasked.join(F.broadcast(centre), "context")
+        .groupBy("token")
+        .agg(*named(typicality="bround(sum(weight * mean_weight), 6)"))
+    )
     similar = (
-        join_skewed(unmasked, targets, ["context"])
-        .where("token <> lower(word)")
-        .groupBy("word", F.expr("token AS neighbour"))
+        join_skewed(spread_by(unmasked, "token"), targets, ["context"])
+        .groupBy("word", "token")
         .agg(*named(similarity="bround(sum(weight * word_weight), 6)", n_contexts="count(*)"))
+        .where(f"n_contexts >= {min_contexts}")
+        .join(typical, "token")
     )
-    return top_per_group(similar, ["word"], "similarity DESC, neighbour", count).select(
-        "word", "place", "neighbour", "similarity", "n_contexts"
+    return top_per_group(similar, ["word"], "similarity * typicality DESC, token", count).selectExpr(
+        "word", "place", "token AS neighbour", "similarity", "typicality", "n_contexts"
     )

@@ -33,8 +33,8 @@ def _author_counts(
     messages: DataFrame, block_log: DataFrame, word_log: DataFrame, cutoffs: list[datetime]
 ) -> DataFrame:
     """What was known of each author at each cutoff, and whether the log has a new blocker after it."""
-    moments = ", ".join(f"struct({_instant(c)} AS cutoff, {_instant(c - _RECENT)} AS recent)" for c in cutoffs)
-    each_cutoff = f"inline(array({moments}))"
+    moments = ", ".join(f"{_instant(cutoff)}, {_instant(cutoff - _RECENT)}" for cutoff in cutoffs)
+    each_cutoff = f"stack({len(cutoffs)}, {moments}) AS (cutoff, recent)"
     sending = (
         banned_index(word_log)
         .flag(messages.where("author IS NOT NULL"))
@@ -90,8 +90,8 @@ def block_risk(
     model = LogisticRegression(labelCol="target", regParam=0.05).fit(examples)
 
     # Six digits are plenty, and hide the order in which the cluster happened to add things up.
-    terms = [f"({weight:.6f}D) * {feature}" for weight, feature in zip(model.coefficients.toArray(), features)]
-    logit = " + ".join([f"({model.intercept:.6f}D)", *terms])
+    weights = zip([model.intercept, *model.coefficients.toArray()], ["1", *features])
+    logit = " + ".join(f"({weight:.6f}D) * {feature}" for weight, feature in weights)
     return counts.where(f"cutoff = {_instant(cutoff)}").selectExpr(
         "author", "n_sent", f"1 / (1 + exp(-({logit}))) AS risk"
     )

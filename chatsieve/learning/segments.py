@@ -1,7 +1,5 @@
 """Clusters authors by behaviour, to tell ordinary users from bulk senders and harassers."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +8,8 @@ from pyspark.sql import functions as F
 from chatsieve.functions import named
 from chatsieve.sources.scratch import materialize
 
+_ATTEMPTS = 20
+
 FEATURES = {
     "volume": "ln(n_sent)",
     "spread": "n_recipients / n_sent",
@@ -42,8 +42,8 @@ def author_segments(scorecard: DataFrame, n_segments: int = 5) -> DataFrame:
 
 
 def _fit(points: DataFrame, n_segments: int) -> KMeansModel:
-    """Fit until no point moves. In the rare case that a segment is left empty, start elsewhere."""
-    for attempt in count():
+    """Fit until the centres rest. In the rare case that a segment is left empty, start elsewhere."""
+    for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=n_segments,
             weightCol="count",
@@ -55,3 +55,4 @@ def _fit(points: DataFrame, n_segments: int) -> KMeansModel:
         ).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_segments:
             return model
+    raise RuntimeError(f"k-means left a segment empty in {_ATTEMPTS} attempts")

@@ -21,6 +21,9 @@ _EVERYONE = -1
 # The score of an author who blocks the user, on the scale of a probability of blocking back.
 _BLOCKING_BACK = 0.3
 
+# Added to the blocks of every circle, so that the names of a tiny one do not look certain.
+_SMOOTHING = 2
+
 
 def hold_out(block_table: DataFrame, min_names: int = 3) -> DataFrame:
     """The block graph without entries for oneself, with one `hidden` entry per long enough list.
@@ -40,7 +43,8 @@ def hold_out(block_table: DataFrame, min_names: int = 3) -> DataFrame:
 def _vote(edges: DataFrame, voters: DataFrame, side: str, other_side: str) -> DataFrame:
     """Give each node of `other_side` the most common `circle` among its neighbours."""
     votes = join_skewed(edges, voters, [side]).groupBy(other_side, "circle").count()
-    return votes.groupBy(other_side).agg(*named(circle="max(struct(count, circle)).circle", degree="sum(count)"))
+    winner = named(circle="max(struct(count, circle)).circle", degree="sum(count)")
+    return votes.groupBy(other_side).agg(*winner)
 
 
 def _circles(edges: DataFrame) -> DataFrame:
@@ -49,27 +53,33 @@ def _circles(edges: DataFrame) -> DataFrame:
     return _vote(edges, _vote(edges, authors, "author", "user_name"), "user_name", "author")
 
 
-def suggest_blocks(edges: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
-    """The best `count` authors for each of `users`, among the blocked names not on their own list."""
-    members = materialize(
-        _circles(edges).selectExpr("author", "degree", f"explode(array(circle, {_EVERYONE})) AS circle"),
-        "circles",
-    )
+def _best_of_circles(own_edges: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For each user, enough of the best names of each circle that they block from, with a `score`."""
     volumes = members.groupBy("circle").agg(F.sum("degree").alias("volume"))
-    own_edges = edges.join(users, "user_name", "left_semi")
-    interests = join_skewed(own_edges, members, ["author"]).groupBy("user_name", "circle").count()
+    interests = (
+        join_skewed(own_edges, members, ["author"])
+        .groupBy("user_name", "circle")
+        .agg(F.count("*").alias("n_own"))
+    )
     interests = materialize(join_skewed(interests, volumes, ["circle"]), "interests")
 
     # Of a circle's best names, a user cannot take those on their own list, nor themselves.
-    reach = f"int(count) + {count + 1}"
+    reach = f"int(n_own) + {count + 1}"
     (deepest,) = interests.selectExpr(f"coalesce(max({reach}), 1)").first()
     ranked = top_per_group(members, ["circle"], "degree DESC, author", deepest, "rank")
     wanted = interests.selectExpr("*", f"explode(sequence(1, {reach})) AS rank")
-    by_circle = join_skewed(wanted, ranked, ["circle", "rank"]).selectExpr(
-        "user_name", "author", "count * degree / (volume + 2) AS score"
+    return join_skewed(wanted, ranked, ["circle", "rank"]).selectExpr(
+        "user_name", "author", f"n_own * degree / (volume + {_SMOOTHING}) AS score"
     )
+
+
+def suggest_blocks(edges: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
+    """The best `count` authors for each of `users`, among the blocked names not on their own list."""
+    authors = materialize(_circles(edges), "circles")
+    members = authors.selectExpr("author", "degree", f"explode(array(circle, {_EVERYONE})) AS circle")
+    by_circle = _best_of_circles(edges.join(users, "user_name", "left_semi"), members, count)
     blockers = edges.selectExpr("author AS user_name", "user_name AS author", f"{_BLOCKING_BACK}D AS score")
-    blockers = join_skewed(blockers, users, ["user_name"], "left_semi").join(members, "author", "left_semi")
+    blockers = join_skewed(blockers, users, ["user_name"], "left_semi").join(authors, "author", "left_semi")
     offers = (
         by_circle.unionByName(blockers)
         .where("author <> user_name")
@@ -77,4 +87,5 @@ def suggest_blocks(edges: DataFrame, users: DataFrame, count: int = 10) -> DataF
         .agg(F.max("score").alias("score"))
         .join(edges, ["user_name", "author"], "left_anti")
     )
-    return top_per_group(offers, ["user_name"], "score DESC, author", count).select("user_name", "place", "author")
+    best = top_per_group(offers, ["user_name"], "score DESC, author", count)
+    return best.select("user_name", "place", "author")

@@ -8,6 +8,9 @@ from chatsieve.operators.joins import join_skewed
 
 PAIR = ["recipient", "author"]
 
+# Jobs whose work on a list would grow with its length treat the lists above this length differently.
+LONG_LIST = 64
+
 
 def blocked_pairs(block_table: DataFrame, *keep: str) -> DataFrame:
     """One row for each recipient and author whom that recipient blocks.

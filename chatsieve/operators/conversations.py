@@ -91,7 +91,7 @@ def _stretches(placed: DataFrame) -> DataFrame:
     """
     earlier = "lag(struct(ts, seq), 2) OVER (PARTITION BY author ORDER BY ts, seq)"
     recent = f"unix_micros(ts) - unix_micros(earlier.ts) <= {STRIKE_SECONDS * MICROS}"
-    openers = {f"opener_{place}": f"max(if(place = {place} AND {recent}, earlier.seq, NULL))" for place in (1, 2)}
+    openers = {f"opener_{i}": f"max(if(place = {i} AND {recent}, earlier.seq, NULL))" for i in (1, 2)}
     return (
         placed.where("two_back IS NULL OR two_ahead IS NULL")
         .selectExpr("*", f"{earlier} AS earlier")

@@ -4,8 +4,10 @@ Each runs until it has converged. Between steps the state is written to the shar
 plans stay short and a lost executor costs at most one step.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named
@@ -16,26 +18,6 @@ from chatsieve.sources.scratch import materialize
 _STEPS_PER_JOB = 7
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    """The links (a, b) with each end replaced by the `component` that its `node` merged into."""
-    for end in "ab":
-        links = join_skewed(links, merges.toDF(end, f"new_{end}"), [end], "left")
-    ends = "coalesce(new_a, a), coalesce(new_b, b)"
-    contracted = links.withColumns({"a": F.expr(f"least({ends})"), "b": F.expr(f"greatest({ends})")})
-    return contracted.drop("new_a", "new_b")
-
-
-def _follow(merges: list[DataFrame]) -> DataFrame:
-    """The `component` that each `node` of the first merges ends up in after all later ones."""
-    *earlier, components = merges
-    for merged in reversed(earlier):
-        later = components.toDF("component", "final")
-        components = join_skewed(merged, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return components
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected links (a, b), named by one of its nodes.
 
@@ -52,43 +34,69 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.expr("min(nearest).node AS component"))
         )
         merges.append(materialize(merged, "merges"))
-        links = materialize(_contract(links, merges[-1]).where("a <> b").distinct(), "links")
-    return materialize(_follow(merges), "components")
+        links = materialize(_apply_merges(links, merges[-1]).where("a <> b").distinct(), "links")
+    return materialize(_follow_merges(merges), "components")
 
 
 def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """The `component` of each `node` of the undirected links (a, b, weight), by greedy merging.
 
-    At each level every community turns to the neighbour that it is tied to most beyond chance, and
-    joins the lesser of that neighbour and the neighbour's own choice. The graph of communities then
-    shrinks severalfold. Levels are added while they raise the modularity by at least `min_gain`.
+    Every level merges neighbouring communities and so shrinks the graph severalfold. Levels are added
+    for as long as they raise the modularity by at least `min_gain`.
     """
-    merges, best = [], None
+    merges, best = [], -math.inf
     while True:
         links = materialize(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")), "links")
         ties = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-        volumes = materialize(
-            ties.groupBy("node").agg(*named(volume="double(sum(weight))", own="sum(if(node = other, weight, 0))")),
-            "volumes",
-        )
+        sums = named(volume="double(sum(weight))", inside="sum(if(node = other, weight, 0))")
+        volumes = materialize(ties.groupBy("node").agg(*sums), "volumes")
         total, modularity = volumes.selectExpr(
-            "sum(volume)", "sum(own) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
+            "sum(volume)", "sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
         ).first()
-        alone = volumes.selectExpr("node", "node AS component")
+        merges = merges or [volumes.selectExpr("node", "node AS component")]
         if not total:
-            return alone
-        if best is not None and modularity < best + min_gain:
-            return _follow(merges if modularity > best else merges[:-1])
-        merges, best = merges or [alone], modularity
+            return merges[0]
+        if modularity < best + min_gain:
+            return _follow_merges(merges if modularity > best else merges[:-1])
+        best = modularity
+        merges.append(materialize(_closest_communities(ties, volumes, total), "merges"))
+        links = _apply_merges(links, merges[-1])
+
 
-        ties = ties.where("node <> other").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-        ties = join_skewed(ties, volumes, ["node"])
-        ties = join_skewed(ties, volumes.selectExpr("node AS other", "volume AS other_volume"), ["other"])
-        excess = f"(weight - volume * other_volume / {total!r}D) / sqrt(volume * other_volume)"
-        choices = ties.where(f"{excess} > 0").groupBy("node").agg(F.expr(f"max(({excess}, other)).other AS choice"))
-        merged = join_skewed(choices, choices.toDF("choice", "onward"), ["choice"])
-        merges.append(materialize(merged.selectExpr("node", "least(choice, onward) AS component"), "merges"))
-        links = _contract(links, merges[-1])
+def _closest_communities(ties: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
+    """The `component` that each `node` joins, going by the neighbour it is tied to most beyond chance.
+
+    It joins the lesser of that neighbour and the neighbour's own choice. So two nodes that choose each
+    other end up together, and with them all that choose either.
+    """
+    ties = ties.where("node <> other").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    ties = join_skewed(ties, volumes, ["node"])
+    ties = join_skewed(ties, volumes.selectExpr("node AS other", "volume AS other_volume"), ["other"])
+    excess = f"(weight - volume * other_volume / {total!r}D) / sqrt(volume * other_volume)"
+    choices = ties.where(f"{excess} > 0").groupBy("node").agg(*named(choice=f"max(({excess}, other)).other"))
+    return join_skewed(choices, choices.toDF("choice", "onward"), ["choice"]).selectExpr(
+        "node", "least(choice, onward) AS component"
+    )
+
+
+def _apply_merges(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The links (a, b) with each end replaced by the `component` that its `node` merged into."""
+    for end in "ab":
+        links = join_skewed(links, merges.toDF(end, f"new_{end}"), [end], "left")
+    ends = "coalesce(new_a, a), coalesce(new_b, b)"
+    moved = links.withColumns({"a": F.expr(f"least({ends})"), "b": F.expr(f"greatest({ends})")})
+    return moved.drop("new_a", "new_b")
+
+
+def _follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """The `component` that each `node` of the first merges ends up in after all later ones."""
+    *earlier, components = merges
+    for merged in reversed(earlier):
+        later = components.toDF("component", "final")
+        components = join_skewed(merged, later, ["component"], "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
+        )
+    return components
 
 
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
@@ -122,7 +130,9 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     return reach.drop("settled")
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
     """The `rank` of each `node` over distinct links (source, target) between different nodes.
 
     Ranks average 1, and a node without links gives its rank to all. They are then proportional to the
@@ -130,39 +140,54 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     of x by more than e, then every value is within a share e of the solution; scaling at most doubles
     that error. So the result is proven to be within `tolerance` for every node.
     """
-    degrees = links.groupBy("source").agg(F.expr(f"{damping}D / count(*) AS share"))
-    # A link from each node to itself carries its constant and its earlier values through a step.
-    flows = join_skewed(links, degrees, ["source"]).select("source", "target", "share")
+    shares = links.groupBy("source").agg(F.expr(f"{damping}D / count(*) AS share"))
+    flows = join_skewed(links, shares, ["source"]).select("source", "target", "share")
+    # An empty link from each node to itself keeps the node, and its earlier values, through a step.
     flows = materialize(flows.union(nodes.selectExpr("node", "node", "0D")), "flows")
-    values = flows.where("source = target").selectExpr("source", "1D AS x0")
+    start = flows.where("source = target").selectExpr("source", "1D AS x0")
+    last, plain_bound = f"x{_STEPS_PER_JOB}", math.inf
     while True:
-        for step in range(_STEPS_PER_JOB):
-            kept = {f"x{i}": f"max(if(source = target, x{i}, NULL))" for i in range(step + 1)}
-            values = (
-                join_skewed(flows, values, ["source"])
-                .groupBy("target")
-                .agg(*named(**kept, **{f"x{step + 1}": f"1 + sum(share * x{step})"}))
-                .withColumnRenamed("target", "source")
-            )
-        values = materialize(values, "ranks")
-        changes = [f"(x{i + 1} - x{i})" for i in range(_STEPS_PER_JOB)]
-        products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
-        last = f"x{_STEPS_PER_JOB}"
-        change, mean, gram = values.selectExpr(
-            f"coalesce(max(abs{changes[-1]}), 0)", f"coalesce(avg({last}), 1)", f"array({products})"
-        ).first()
-        if change <= tolerance / 2.5:
-            return values.selectExpr("source AS node", f"{last} / {mean!r}D AS rank")
-        mix = " + ".join(f"({weight!r}D) * x{i + 1}" for i, weight in enumerate(_least_change_mix(gram)))
-        values = values.selectExpr("source", f"{mix} AS x0")
+        values = materialize(_rank_steps(flows, start), "ranks")
+        changes = _rank_changes(values)
+        if changes.largest <= tolerance / 2.5:
+            return values.selectExpr("source AS node", f"{last} / {changes.mean_value!r}D AS rank")
+        # Plain steps are certain to shrink the total change, so they take over whenever a mix lags.
+        mix = _least_change_mix(changes.products) if changes.total <= plain_bound else last
+        plain_bound = min(plain_bound, changes.total) * damping**_STEPS_PER_JOB
+        start = values.selectExpr("source", f"{mix} AS x0")
+
+
+def _rank_steps(flows: DataFrame, values: DataFrame) -> DataFrame:
+    """The values x1, x2, ... that follow from the value x0 of each `source`."""
+    for step in range(_STEPS_PER_JOB):
+        kept = {f"x{i}": f"max(if(source = target, x{i}, NULL))" for i in range(step + 1)}
+        values = (
+            join_skewed(flows, values, ["source"])
+            .groupBy("target")
+            .agg(*named(**kept), F.expr(f"1 + sum(share * x{step}) AS x{step + 1}"))
+            .withColumnRenamed("target", "source")
+        )
+    return values
+
+
+def _rank_changes(values: DataFrame) -> Row:
+    """The largest and the total change of the last step, and the inner products of all steps' changes."""
+    changes = [f"(x{i + 1} - x{i})" for i in range(_STEPS_PER_JOB)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    summary = named(
+        largest=f"coalesce(max(abs({changes[-1]})), 0)",
+        total=f"sum(abs({changes[-1]}))",
+        products=f"array({products})",
+        mean_value=f"coalesce(avg(x{_STEPS_PER_JOB}), 1)",
+    )
+    return values.agg(*summary).first()
 
 
-def _least_change_mix(gram: list[float]) -> list[float]:
-    """The weights, summing to 1, under which the changes of the last steps cancel best.
+def _least_change_mix(products: list[float]) -> str:
+    """SQL for the weighted mean of the last steps under which their changes cancel best.
 
-    Going on from that mix of the steps (reduced rank extrapolation) saves most of the remaining ones.
+    Going on from that mix (reduced rank extrapolation) saves about half of all steps.
     """
-    products = np.reshape(gram, (_STEPS_PER_JOB, _STEPS_PER_JOB))
-    ridge = 1e-12 * np.diag(np.diag(products))
-    weights = np.linalg.solve(products + ridge, np.ones(_STEPS_PER_JOB))
-    return (weights / weights.sum()).tolist()
+    gram = np.reshape(products, (_STEPS_PER_JOB, _STEPS_PER_JOB))
+    weights = np.linalg.solve(gram + 1e-12 * np.diag(np.diag(gram)), np.ones(_STEPS_PER_JOB))
+    return " + ".join(f"({w!r}D) * x{i}" for i, w in enumerate((weights / weights.sum()).tolist(), 1))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.functions.clock import MINUTE, next_monday, slot
 from chatsieve.functions.lists import listed_names
 from chatsieve.operators.blocking import PAIR, blocked_pairs
@@ -59,6 +60,12 @@ def word_history(word_log: DataFrame) -> WordIndex:
     )
 
 
+def rule_histories(block_log: DataFrame, word_log: DataFrame) -> tuple[IntervalLookup, WordIndex]:
+    """The `block_history` and the `word_history`."""
+    blocks, words = side_by_side(lambda: block_history(block_log), lambda: word_history(word_log))
+    return blocks, words
+
+
 def in_force(entries: str, at: str = "ts") -> str:
     """SQL for those of an array of `word_history` entries that hold at an instant."""
     now = f"unix_micros({at})"

@@ -9,53 +9,57 @@ from chatsieve.functions import named
 from chatsieve.operators.joins import join_skewed
 from chatsieve.sources.scratch import materialize
 
-# A key with more intervals than this gets a time grid with about this many intervals per cell.
-INTERVALS_PER_CELL = 16
+# A key with more intervals than this gets a time grid, with about the second number in each cell.
+MAX_SCANNED_INTERVALS = 64
+_INTERVALS_PER_CELL = 8
 
 
 def _cell(instant: str) -> str:
-    """The grid cell of an instant; 0 for a key without a grid."""
+    """SQL for the grid cell of an instant: the last cell for null, and 0 for a key without a grid."""
     inside = f"greatest(least(unix_micros({instant}), _grid_end), _grid_start)"
     return f"coalesce(({inside} - _grid_start) div _cell_width, 0)"
 
 
+def _grids(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where the grid of each key that needs one starts and ends, and the width of its cells."""
+    extent = named(_grid_start="unix_micros(min(valid_from))", _grid_end="unix_micros(max(valid_from))")
+    width = f"(_grid_end - _grid_start) div (n div {_INTERVALS_PER_CELL}) + 1"
+    return (
+        intervals.groupBy(*keys)
+        .agg(F.count("*").alias("n"), *extent)
+        .where(f"n > {MAX_SCANNED_INTERVALS}")
+        .selectExpr(*keys, "_grid_start", "_grid_end", f"{width} AS _cell_width")
+    )
+
+
 class IntervalLookup:
     """Finds, for a key and an instant, the interval that holds then.
 
-    `intervals` has the key columns, valid_from (inclusive), valid_to (exclusive; null while it
-    lasts) and any values. Intervals of one key must not overlap.
+    `intervals` has the key columns, valid_from (inclusive), valid_to (exclusive; null while it lasts)
+    and any values. Intervals of one key must not overlap.
 
-    Joining on the key alone would compare every row of a busy key with all of its intervals. So a
-    key that changes often gets a time grid of its own, and the cell becomes part of the join key.
-    Since intervals do not overlap, the grid adds at most one row for each cell.
+    Joining on the key alone would compare every row of a busy key with all of its intervals. So a key
+    that changes often gets a time grid of its own, and the cell becomes part of the join key. Since
+    intervals do not overlap, the grid adds at most one row for each cell.
     """
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        intervals = materialize(intervals, "intervals")
-        grids = (
-            intervals.groupBy(*keys)
-            .agg(
-                *named(
-                    _cells=f"ceil(count(*) / {INTERVALS_PER_CELL})",
-                    _grid_start="unix_micros(min(valid_from))",
-                    _grid_end="unix_micros(max(valid_from))",
-                )
-            )
-            .where("_cells > 1")
-            .selectExpr("*", "(_grid_end - _grid_start) div _cells + 1 AS _cell_width")
-        )
-        self._grids = materialize(grids, "grids")
-        self._cells = join_skewed(intervals, self._grids, keys, "left").select(
-            *intervals.columns,
-            F.expr(f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell"),
-        )
+        self._intervals = materialize(intervals, "intervals")
+        self._grids = materialize(_grids(self._intervals, keys), "grids")
+        self._gridded = not self._grids.isEmpty()
+        if self._gridded:
+            cells = F.expr(f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell")
+            busy = join_skewed(self._intervals, self._grids, keys).select(*intervals.columns, cells)
+            calm = join_skewed(self._intervals, self._grids, keys, "left_anti").selectExpr("*", "0L AS _cell")
+            self._intervals = calm.union(materialize(busy, "cells"))
 
     def attach(self, rows: DataFrame, at: str = "ts") -> DataFrame:
         """Add the values of the interval that holds at the instant `at`; null if none does."""
-        located = join_skewed(rows, self._grids, self._keys, "left").select(
-            *rows.columns, F.expr(f"{_cell(at)} AS _cell")
-        )
+        keys = self._keys
+        if self._gridded:
+            cell = F.expr(f"{_cell(at)} AS _cell")
+            rows = join_skewed(rows, self._grids, keys, "left").select(*rows.columns, cell)
+            keys = [*keys, "_cell"]
         holds = f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)"
-        matched = join_skewed(located, self._cells, [*self._keys, "_cell"], "left", where=holds)
-        return matched.drop("_cell", "valid_from", "valid_to")
+        return join_skewed(rows, self._intervals, keys, "left", holds).drop("_cell", "valid_from", "valid_to")

@@ -27,21 +27,26 @@ def join_skewed(
     return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*twins)
 
 
-def join_tiled(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition rows that a join will multiply. Adaptive execution would merge them for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def join_tiled(left: DataFrame, right: DataFrame, key: str, salt: str) -> DataFrame:
     """A many-to-many inner join whose output, not only its input, is spread evenly.
 
     A key with few input bytes can still produce many rows, which adaptive execution cannot see. The
-    left rows of a key are salted by the column `spread_by`, with as many salts as their count needs.
+    left rows of a key are cut into tiles by the column `salt`, as many as their count needs, and the
+    right rows go to every tile.
     """
     tiles = left.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_TILE}) AS _tiles"))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        rows = join_skewed(rows, tiles, [key]).selectExpr("*", f"{salt} AS _tile")
-        return rows.drop("_tiles").repartition(tasks, key, "_tile")
+    def tiled(rows: DataFrame, tile: str) -> DataFrame:
+        rows = join_skewed(rows, tiles, [key]).selectExpr("*", f"{tile} AS _tile")
+        return spread_by(rows.drop("_tiles"), key, "_tile")
 
     return (
-        salted(left, f"pmod(xxhash64({spread_by}), _tiles)")
-        .join(salted(right, "explode(sequence(0, _tiles - 1))"), [key, "_tile"])
+        tiled(left, f"pmod(xxhash64({salt}), _tiles)")
+        .join(tiled(right, "explode(sequence(0, _tiles - 1))"), [key, "_tile"])
         .drop("_tile")
     )

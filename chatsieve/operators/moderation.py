@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.errors import BadRecordError, OnError, check_on_error
 from chatsieve.functions import named
 from chatsieve.operators.blocking import drop_blocked, mark_blocked
-from chatsieve.operators.history import block_history, in_force, word_history
+from chatsieve.operators.history import in_force, rule_histories
 from chatsieve.operators.masking import banned_index, mask_words, masked
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.rules import rule_table
@@ -58,19 +59,19 @@ def backfill(
     on_error: OnError = "quarantine",
 ) -> None:
     """Store the result of `moderate` and the messages that it left out. A rerun replaces both."""
-    delivered.replace(moderate(messages, block_log, word_log, on_error))
-    quarantine.replace(incomplete_messages(messages))
+    moderated, rejected = moderate(messages, block_log, word_log, on_error), incomplete_messages(messages)
+    side_by_side(lambda: delivered.replace(moderated), lambda: quarantine.replace(rejected))
 
 
 def moderate_as_of(
     messages: DataFrame, block_log: DataFrame, word_log: DataFrame, on_error: OnError = "quarantine"
 ) -> DataFrame:
     """Like `moderate`, but each message meets the rules that were in force at its own `ts`."""
-    judged = block_history(block_log).attach(complete_messages(messages, on_error))
-    found = word_history(word_log).find(judged.where("block_seq IS NULL"), into="_found")
-    return found.withColumn("message", F.expr(masked("message", in_force("_found")))).drop(
-        "block_seq", "_found"
-    )
+    messages = complete_messages(messages, on_error)
+    blocks, words = rule_histories(block_log, word_log)
+    found = words.find(blocks.attach(messages).where("block_seq IS NULL"), into="_found")
+    masked_text = F.expr(masked("message", in_force("_found")))
+    return found.withColumn("message", masked_text).select(*messages.columns)
 
 
 def with_verdict(messages: DataFrame, block_table: DataFrame, banned: WordIndex) -> DataFrame:
@@ -93,15 +94,14 @@ def judge_as_of(messages: DataFrame, block_log: DataFrame, word_log: DataFrame)
     These are block_seq, the log row that blocked it, and the sorted `words` that masked it.
     """
     present = f"filter({in_force('_found')}.word, word -> contains(message, word))"
+    blocks, words = rule_histories(block_log, word_log)
     searched = (
-        word_history(word_log)
-        .find(messages, into="_found")
+        words.find(messages, into="_found")
         .withColumn("_words", F.expr(f"sort_array(array_distinct({present}))"))
         .drop("_found")
     )
     return (
-        block_history(block_log)
-        .attach(searched)
+        blocks.attach(searched)
         .selectExpr("*", "block_seq IS NOT NULL AS blocked", "size(_words) > 0 AS flagged")
         .withColumn("verdict", F.expr(_VERDICT))
         .select(

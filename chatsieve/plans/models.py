@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.analytics.verdicts import author_scorecard, pair_traffic
+from chatsieve.analytics.users import author_scorecard, pair_traffic
 from chatsieve.learning import abuse, communities, neighbours, risk, segments, suggestions
 from chatsieve.operators.masking import banned_index
 from chatsieve.operators.rules import rule_table

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.operators import blocking, masking, moderation, repair, rules
 from chatsieve.plans.shared_sql import WITH, in_turn, masked
 from chatsieve.sources.scratch import scratch_path
@@ -24,8 +25,11 @@ def moderate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history: the messages delivered under the rules of their own time."""
     messages, block_log, word_log = Tables(spark, data_dir).archive()
     quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
-    quarantine.replace(moderation.incomplete_messages(messages))
-    return moderation.moderate_as_of(messages, block_log, word_log)
+    delivered, _ = side_by_side(
+        lambda: moderation.moderate_as_of(messages, block_log, word_log),
+        lambda: quarantine.replace(moderation.incomplete_messages(messages)),
+    )
+    return delivered
 
 
 MODERATE_AS_OF_SQL = f"""{WITH}

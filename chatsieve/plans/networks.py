@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.analytics import blocks, networks, overlap
-from chatsieve.analytics.verdicts import pair_traffic
+from chatsieve.analytics import blocks, co_blocking, evasion, networks, similar_lists
+from chatsieve.analytics.users import pair_traffic
 from chatsieve.operators.rules import rule_table
 from chatsieve.plans.shared_sql import NAMES, WITH
 from chatsieve.sources.tables import Tables
@@ -45,7 +45,7 @@ GROUP BY user_a, user_b"""
 
 def co_blocked_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each blocked author, the five authors most often blocked by the same people."""
-    return overlap.co_blocked_authors(rule_table(Tables(spark, data_dir)["block_log"]))
+    return co_blocking.co_blocked_authors(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
 CO_BLOCKED_AUTHORS_SQL = f"""{WITH},
@@ -63,7 +63,7 @@ FROM shared QUALIFY place <= 5"""
 
 def similar_block_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of users with nearly the same block list."""
-    return overlap.similar_block_lists(rule_table(Tables(spark, data_dir)["block_log"]))
+    return similar_lists.similar_block_lists(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
 SIMILAR_BLOCK_LISTS_SQL = f"""{WITH},
@@ -77,7 +77,7 @@ GROUP BY user_a, user_b, a.size, b.size HAVING 10 * n_shared >= 7 * (a.size + b.
 def block_evasion_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new accounts that mainly write to people who had blocked one and the same other author."""
     tables = Tables(spark, data_dir)
-    return blocks.evasion_suspects(tables["messages"], tables["block_log"])
+    return evasion.evasion_suspects(tables["messages"], tables["block_log"])
 
 
 BLOCK_EVASION_SUSPECTS_SQL = f"""{WITH},

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.analytics import verdicts
+from chatsieve.analytics import users, verdicts
 from chatsieve.plans.shared_sql import ITEMS, UTC_DAY, WITH
 from chatsieve.sources.tables import Tables
 
@@ -86,7 +86,7 @@ GROUP BY ALL"""
 
 def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each author a record of messages sent, blocked and masked under the current rules."""
-    return verdicts.author_scorecard(verdicts.pair_traffic(*Tables(spark, data_dir).archive()))
+    return users.author_scorecard(users.pair_traffic(*Tables(spark, data_dir).archive()))
 
 
 AUTHOR_SCORECARD_SQL = f"""{WITH}
@@ -100,7 +100,7 @@ FROM judged GROUP BY author"""
 
 def recipient_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each recipient's list shields them, and who gets past it most."""
-    return verdicts.recipient_exposure(verdicts.pair_traffic(*Tables(spark, data_dir).archive()))
+    return users.recipient_exposure(users.pair_traffic(*Tables(spark, data_dir).archive()))
 
 
 RECIPIENT_EXPOSURE_SQL = f"""{WITH},
@@ -116,7 +116,7 @@ FROM judged LEFT JOIN worst USING (recipient) GROUP BY ALL HAVING bool_or(flagge
 
 def recipient_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every recipient's inbox of their 20 newest delivered messages."""
-    return verdicts.inboxes(*Tables(spark, data_dir).archive())
+    return users.inboxes(*Tables(spark, data_dir).archive())
 
 
 RECIPIENT_INBOXES_SQL = f"""{WITH}

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.analytics.logs import halt_report
+from chatsieve.concurrency import side_by_side
 from chatsieve.errors import BadRecordError
 from chatsieve.functions.lists import list_items
 from chatsieve.operators.records import decode_messages
@@ -59,11 +61,11 @@ MAINTAIN_WORD_TABLE_SQL = f"""{WITH}
 SELECT rule_key, rule_value AS word, log_offset, ts FROM topic_words"""
 
 
-def _topic_rules(tables: Tables, folder: str) -> tuple[StoredRules, StoredRules]:
-    """Both rule tables after the whole of their raw logs."""
-    return (
-        store_rules(decode_changelog(tables["block_topic"]), f"{folder}/blocks"),
-        store_rules(decode_changelog(tables["word_topic"]), f"{folder}/words"),
+def _topic_rules(tables: Tables, folder: str) -> list[StoredRules]:
+    """The block table and the word table after the whole of their raw logs."""
+    return side_by_side(
+        lambda: store_rules(decode_changelog(tables["block_topic"]), f"{folder}/blocks"),
+        lambda: store_rules(decode_changelog(tables["word_topic"]), f"{folder}/words"),
     )
 
 
@@ -133,7 +135,8 @@ def moderate_stream_live_rules(
     """
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "moderation")
     wave = " + ".join(["1", *(f"int(ts >= TIMESTAMP '{day} 00:00:00Z')" for day in wave_starts)])
-    messages, block_log, word_log = (Replay(rows, F.expr(wave)) for rows in tables.archive())
+    replays = (partial(Replay, rows, F.expr(wave)) for rows in tables.archive())
+    messages, block_log, word_log = side_by_side(*replays)
     blocks = StoredRules(spark, f"{folder}/blocks/table")
     words = StoredRules(spark, f"{folder}/words/table")
     output, quarantine = _outputs(spark, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.analytics.logs import archive_contents
+from chatsieve.concurrency import side_by_side
 from chatsieve.operators.masking import banned_index
 from chatsieve.operators.rules import decode_changelog
 from chatsieve.plans.shared_sql import NAMES, UTC_DAY, WITH
@@ -51,11 +52,13 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counters of rejected, blocked, masked and clean messages."""
     messages, block_log, word_log = Tables(spark, data_dir).archive()
     folder = scratch_path(spark, "verdicts")
-    blocks, words = store_rules(block_log, f"{folder}/blocks"), store_rules(word_log, f"{folder}/words")
-    counts = counters.verdict_counts_table(spark, f"{folder}/table")
-    Replay.in_halves(messages, "seq").run(
-        lambda stream: counters.count_verdicts(stream, blocks, words, counts, folder)
+    replay, blocks, words = side_by_side(
+        lambda: Replay.in_halves(messages, "seq"),
+        lambda: store_rules(block_log, f"{folder}/blocks"),
+        lambda: store_rules(word_log, f"{folder}/words"),
     )
+    counts = counters.verdict_counts_table(spark, f"{folder}/table")
+    replay.run(lambda stream: counters.count_verdicts(stream, blocks, words, counts, folder))
     return counts.read()
 
 

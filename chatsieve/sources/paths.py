@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -41,8 +42,14 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file, each of which is read by one task."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
 
     def require(self) -> SharedPath:
         """This path, or an error if nothing is there."""
@@ -60,24 +67,24 @@ class SharedPath:
         self._files.mkdirs(self._path)
         return self
 
-    def make_temporary_folder(self) -> SharedPath:
-        """Make a folder that did not exist before, and that goes when the application ends."""
-        self._require_unused()
-        self._files.deleteOnExit(self.make_folder()._path)
-        return self
+    def unused_child(self, name: str) -> SharedPath:
+        """A path in this folder that nobody else can know."""
+        return self / f"{name}-{uuid4().hex}"
+
+    def child_until_exit(self, name: str) -> SharedPath:
+        """A new subfolder that is removed when the application ends."""
+        child = self.unused_child(name).make_folder()
+        self._files.deleteOnExit(child._path)
+        return child
 
     @contextmanager
-    def borrowed(self) -> Iterator[SharedPath]:
-        """Use a path at which nothing existed before, and remove what the block has put there."""
-        self._require_unused()
+    def temporary_child(self, name: str) -> Iterator[SharedPath]:
+        """A new subfolder that is removed when the block ends."""
+        child = self.unused_child(name)
         try:
-            yield self
+            yield child
         finally:
-            self._files.delete(self._path, True)
-
-    def _require_unused(self) -> None:
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
+            self._files.delete(child._path, True)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to a name that must still be free."""
@@ -87,16 +94,10 @@ class SharedPath:
             raise FileExistsError(f"cannot move {self} to {target}")
 
     def read_json(self) -> Any:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, value: Any) -> None:
         """Write a new file. An existing one is never replaced."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()

@@ -6,14 +6,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.sources.paths import SharedPath
 
-_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_step_folder: ContextVar[SharedPath | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,23 +28,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(context: SparkContext, shared: str) -> str:
-    """A new folder for this application alone, removed when the application ends."""
-    folder = SharedPath(SparkSession.active(), shared) / f"chatsieve-{uuid4().hex}"
-    return str(folder.make_temporary_folder())
+def _own_folder(context: SparkContext, shared: str) -> SharedPath:
+    """A new folder for this application alone."""
+    return SharedPath(SparkSession.active(), shared).child_until_exit("chatsieve")
+
+
+def _current_folder(spark: SparkSession) -> SharedPath:
+    return _step_folder.get() or _own_folder(spark.sparkContext, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that lasts as long as the Spark application, or as the `scratch_step` around it."""
-    parent = _step_folder.get() or _own_folder(spark.sparkContext, shared_folder(spark))
-    return f"{parent}/{name}-{uuid4().hex[:12]}"
+    return str(_current_folder(spark).unused_child(name))
 
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
-    """Give a block a scratch folder of its own and free it afterwards, so that endless jobs leave nothing."""
-    with SharedPath(spark, scratch_path(spark, "step")).borrowed() as folder:
-        token = _step_folder.set(str(folder))
+    """Give a block a scratch folder of its own and free it afterwards, so endless jobs do not fill up."""
+    with _current_folder(spark).temporary_child("step") as folder:
+        token = _step_folder.set(folder)
         try:
             yield
         finally:

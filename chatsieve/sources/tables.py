@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatsieve import schemas
 from chatsieve.sources.files import stream_files
@@ -41,7 +40,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spread(name, self._scan(name))
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, in no particular order."""
@@ -61,15 +60,9 @@ class Tables:
         """The messages, the block log and the word log, as most operators take them."""
         return self["messages"], self["block_log"], self["word_log"]
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table whose few, large row groups would leave most cores idle."""
-        scan = self._scan(name) if rows.isStreaming else rows
-        if len(scan.inputFiles()) >= self._cores:
-            return rows
-        if SharedPath(self.spark, self.path(name)).size() < SPREAD_BYTES:
-            return rows
-        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
-        return rows.repartition(self._cores, rows.columns[0]) if 4 * busy_tasks <= self._cores else rows
+        """Share out a lone file whose few, large row groups would leave most cores idle."""
+        file = SharedPath(self.spark, self.path(name))
+        if file.is_file() and file.size() >= SPREAD_BYTES and 4 * file.row_groups() <= self._cores:
+            return rows.repartition(self._cores, rows.columns[0])
+        return rows

@@ -9,7 +9,6 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -135,7 +134,7 @@ class VersionedTable:
         """Write rows under a new hidden name. What a failed attempt leaves is never read."""
         retries = self._retries
         while True:
-            staged = self.folder / f"_staged-{uuid4().hex}"
+            staged = self.folder.unused_child("_staged")
             try:
                 rows.write.parquet(str(staged), partitionBy=self._partition_by or None)
                 return staged

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.functions.clock import utc_day
 from chatsieve.operators.records import bad_records
 from chatsieve.schemas import MESSAGE_COLUMNS, MESSAGE_FIELDS, MESSAGES, POSITION, RECORDS
@@ -45,8 +46,10 @@ def archive_messages(
         good = decoded.where("status = 'ok'").select(
             *POSITION, "ts", "msg_key", *MESSAGE_FIELDS, utc_day().alias("day")
         )
-        archive.append(good.hint("rebalance", "day"), batch)
-        quarantine.append(bad_records(decoded), batch)
+        side_by_side(
+            lambda: archive.append(good.hint("rebalance", "day"), batch),
+            lambda: quarantine.append(bad_records(decoded), batch),
+        )
 
     return start_batches(
         records, lambda rows, batch: intake.process(rows, batch, store), progress, interval, archive
@@ -68,12 +71,17 @@ def drop_retries(
     """
     send = f"struct({', '.join(_SEND)}) AS send"
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        firsts = rows.groupBy(*_SEND).agg(F.min("seq").alias("seq")).selectExpr("seq", send)
-        stored = sends.on_days(days_of(rows) if sends.version() else []).selectExpr(send)
+    def unknown(firsts: DataFrame, stored: DataFrame) -> DataFrame:
+        # The time leads the key, since a sort by a number is much faster than one by a struct.
+        firsts, key = firsts.selectExpr("seq", "ts", send), ["ts", "send"]
         # Picking the known sends first lets a small batch be broadcast past the stored days.
-        known = stored.join(firsts, "send", "left_semi")
-        fresh = firsts.join(known, "send", "left_anti").select("seq", "send.*")
-        sends.append(fresh.select(*MESSAGE_COLUMNS), batch)
+        known = stored.selectExpr("ts", send).join(firsts, key, "left_semi")
+        return firsts.join(known, key, "left_anti").select("seq", "send.*")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        firsts = rows.groupBy(*_SEND).agg(F.min("seq").alias("seq"))
+        if sends.version():
+            firsts = unknown(firsts, sends.on_days(days_of(rows)))
+        sends.append(firsts.select(*MESSAGE_COLUMNS), batch)
 
     return start_batches(messages, store, progress, interval, sends)

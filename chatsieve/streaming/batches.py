@@ -29,7 +29,7 @@ def start_batches(
         raise ValueError(f"{builds.folder} was not built with the progress in {progress}")
 
     def run(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = (checkpoint / "metadata").read_json()["id"]
         with scratch_step(rows.sparkSession):
             handle(rows, Batch(query_id, number))
 

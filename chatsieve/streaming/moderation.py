@@ -1,10 +1,9 @@
 """Continuous moderation under rule tables that may change while the job runs."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.errors import OnError, check_on_error
 from chatsieve.operators.blocking import drop_blocked
 from chatsieve.operators.masking import mask_words
@@ -36,7 +35,7 @@ class LiveRules:
         """The versions of the block table and the word table that a batch uses."""
         record = self._records / f"{batch_number}.json"
         if not record.exists():
-            draft = self._records / f"_draft-{uuid4().hex}"
+            draft = self._records.unused_child("_draft")
             draft.write_json({"blocks": self._blocks.version(), "words": self._words.version()})
             draft.move_to(record)
         return record.read_json()
@@ -66,10 +65,11 @@ def moderate_stream(
     sink.create()
 
     def deliver(decoded: DataFrame, batch: Batch, span: Span) -> None:
-        delivered = rules.moderate(decoded.where("status = 'ok'"), batch.number)
-        write_filtered(delivered, sink, batch, span)
-        if on_error == "quarantine":
-            quarantine.append(bad_records(decoded), batch)
+        good = decoded.where("status = 'ok'")
+        side_by_side(
+            lambda: write_filtered(rules.moderate(good, batch.number), sink, batch, span),
+            lambda: quarantine.append(bad_records(decoded), batch),
+        )
 
     return start_batches(
         records, lambda rows, batch: intake.process(rows, batch, deliver), progress, interval
@@ -92,13 +92,16 @@ def moderate_typed_stream(
     sink.create()
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
-        span = tuple(rows.selectExpr("min(seq)", "max(seq)").first())
-        delivered = (
-            rules.moderate(complete_messages(rows, on_error), batch.number)
+        good = (
+            complete_messages(rows, on_error)
             .withColumn("log_partition", partition_of("msg_key", "seq", sink.partitions))
             .selectExpr("*", "seq AS log_offset", "seq AS source_id")
         )
+        delivered, span, _ = side_by_side(
+            lambda: rules.moderate(good, batch.number),
+            lambda: rows.selectExpr("min(seq)", "max(seq)").first(),
+            lambda: quarantine.append(incomplete_messages(rows), batch),
+        )
         write_filtered(delivered, sink, batch, span)
-        quarantine.append(incomplete_messages(rows), batch)
 
     return start_batches(messages, deliver, progress, interval)

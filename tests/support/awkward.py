@@ -76,7 +76,8 @@ class _Generator(random.Random):
 
     def block_change(self):
         shared = ["u2", "u3", "u4", "u5", "u6", "u7", *self.choices(["", "u8", "U9", "u9 ", "nobody"])]
-        return self.maybe(self.name()), self.maybe(";".join(self.choice([shared, self.names(), self.names()])))
+        user = self.maybe(self.name())
+        return user, self.maybe(";".join(self.choice([shared, self.names(), self.names()])))
 
     def word_change(self):
         word = self.choice(WORDS)
@@ -105,8 +106,9 @@ class _Generator(random.Random):
         self.shuffle(rows)
         return rows
 
-    def text_bytes(self, text):
-        return None if text is None else text.encode() + self.choice([b""] * 20 + [b"\xff", b"\xe2\x82"])
+    def rule_record(self, change):
+        endings = [b""] * 20 + [b"\xff", b"\xe2\x82"]
+        return [None if text is None else text.encode() + self.choice(endings) for text in change]
 
     def message_record(self, send):
         _, key, *fields = send
@@ -125,8 +127,8 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "block_log": [(seq, make.time(), *make.block_change()) for seq in make.numbers(260)],
         "word_log": [(seq, make.time(), *make.word_change()) for seq in make.numbers(120)],
         "message_topic": make.log("messages", map(make.message_record, make.sends(300))),
-        "block_topic": make.log("blocked-users", [map(make.text_bytes, make.block_change()) for _ in range(90)]),
-        "word_topic": make.log("deprecated-words", [map(make.text_bytes, make.word_change()) for _ in range(60)]),
+        "block_topic": make.log("blocked-users", [make.rule_record(make.block_change()) for _ in range(90)]),
+        "word_topic": make.log("deprecated-words", [make.rule_record(make.word_change()) for _ in range(60)]),
         "block_requests": [
             (number, make.time(), make.maybe(make.name()), make.maybe(list(map(make.maybe, make.names()))))
             for number in make.numbers(80)

@@ -54,6 +54,9 @@ def _reject(constant):
     raise ValueError(constant)
 
 
+_STRICT = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_reject, parse_int=str, parse_float=str)
+
+
 def decode(key, value, lenient=False):
     """(status, author, message, recipient) of a record."""
     nothing = (None, None, None)
@@ -62,9 +65,8 @@ def decode(key, value, lenient=False):
     if value is None:
         return "null_payload", *nothing
     text = value.decode(errors="surrogateescape").lstrip(" \t\r\n")
-    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_reject, parse_int=str, parse_float=str)
     try:
-        pairs, end = decoder.raw_decode(text)
+        pairs, end = _STRICT.raw_decode(text)
         text[:end].encode()
     except ValueError:
         return "malformed", *nothing

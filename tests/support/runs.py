@@ -30,5 +30,8 @@ class JobRuns:
 
     def start(self, name: str, folder: str) -> Future:
         if (name, folder) not in self._runs:
-            self._runs[name, folder] = self._pool.submit(lambda: JOBS[name].run(self._spark, folder).toArrow())
+            self._runs[name, folder] = self._pool.submit(self._run, name, folder)
         return self._runs[name, folder]
+
+    def _run(self, name: str, folder: str) -> pa.Table:
+        return JOBS[name].run(self._spark, folder).toArrow()

@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations, pairwise, permutations
+from itertools import accumulate, combinations, pairwise, permutations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chatsieve.analytics.blocks import evasion_suspects
-from chatsieve.analytics.overlap import co_blocked_authors, similar_block_lists
+from chatsieve.analytics.co_blocking import co_blocked_authors
+from chatsieve.analytics.evasion import evasion_suspects
+from chatsieve.analytics.similar_lists import similar_block_lists
 from chatsieve.operators import graph, joins, ordering
 from chatsieve.operators.conversations import third_strikes
 from chatsieve.operators.intervals import IntervalLookup
@@ -29,14 +30,16 @@ def test_previous_rows_are_found_across_pieces(spark, generator):
     table = frame(spark, keyed, "key string, n int")
     found = ordering.with_previous(table, ["key"], "n", F.expr("n div 25"), ["n"])
     assert sorted(rows(found.selectExpr("key", "n", "previous.n AS before"))) == [
-        (key, n, before if key == last_key else None) for (last_key, before), (key, n) in pairwise([("", 0), *keyed])
+        (key, n, before if key == last_key else None)
+        for (last_key, before), (key, n) in pairwise([("", 0), *keyed])
     ]
 
 
 def test_running_max_spans_the_whole_range_of_integers(spark, generator):
     order = sorted({-(2**63), 2**63 - 1, *range(40), *(generator.getrandbits(62) for _ in range(200))})
     values = [i + generator.randrange(50) for i in range(len(order))]
-    found = ordering.with_running_max(frame(spark, zip(order, values), "n bigint, value int"), "n", "value", "peak")
+    table = frame(spark, zip(order, values), "n bigint, value int")
+    found = ordering.with_running_max(table, "n", "value", "peak")
     assert sorted(rows(found, "n", "peak")) == list(zip(order, accumulate(values, max)))
 
 
@@ -48,23 +51,24 @@ def test_numbering_runs_on_through_many_ranges(spark):
 
 
 def test_a_large_top_is_exact(spark):
-    top = ordering.top_per_group(spark.range(5000).selectExpr("id % 2 AS key", "id"), ["key"], "id DESC", 1500)
+    table = spark.range(5000).selectExpr("id % 2 AS key", "id")
+    top = ordering.top_per_group(table, ["key"], "id DESC", 1500)
     assert sorted(rows(top, "id", "place")) == [(n, (4999 - n) // 2 + 1) for n in range(2000, 5000)]
 
 
 def test_interval_lookup_handles_a_key_that_changes_often(spark, generator):
     edges = sorted({*generator.sample(range(10_000), 200), *range(5000, 5100)})
-    spans = [("busy", *span) for span in pairwise([*edges, None]) if span[1] is None or generator.random() < 0.7]
-    spans += [("calm", 10, 20)]
+    spans = [("busy", *span) for span in pairwise(edges) if generator.random() < 0.7]
+    spans += [("busy", edges[-1], None), ("calm", 10, 20)]
     intervals = frame(
         spark,
         [(key, at(start), end and at(end), start) for key, start, end in spans],
         "key string, valid_from timestamp, valid_to timestamp, start int",
     )
-    asked = [(key, second) for key in ("busy", "calm", "unknown", None) for second in [-5, 10, 20, 10**6, *edges]]
+    asked = list(product(("busy", "calm", "unknown", None), [-5, 10, 20, 10**6, *edges]))
     probes = frame(spark, [(*row, at(row[1])) for row in asked], "key string, second int, ts timestamp")
     assert bag(IntervalLookup(intervals, ["key"]).attach(probes), "key", "second", "start") == Counter(
-        (key, second, next((a for k, a, b in spans if k == key and a <= second and (not b or second < b)), None))
+        (key, second, next((a for k, a, b in spans if k == key and a <= second < (b or np.inf)), None))
         for key, second in asked
     )
 
@@ -82,14 +86,14 @@ def test_third_strikes_equal_counting_one_by_one(spark, generator):
 
 @pytest.fixture
 def lists(generator):
-    """Short lists, long random ones, and near-copies of one long list."""
+    """Short lists, long random ones, near-copies of one long list, and exact copies."""
     names = [f"n{i}" for i in range(90)]
     shared = generator.sample(names, 50)
     sets = [generator.sample(names, generator.choice([1, 3, 5, 6, 8])) for _ in range(150)]
     sets += [generator.sample(names[:9], generator.choice([5, 6, 7])) for _ in range(30)]
     sets += [generator.sample(names, 25) for _ in range(3)]
     sets += [generator.sample(shared, generator.choice([35, 49, 50, 50])) for _ in range(6)]
-    return {f"u{i}": set(members) for i, members in enumerate(sets)}
+    return {f"u{i}": set(members) for i, members in enumerate(sets + sets[-8:-5] + sets[-1:] * 2)}
 
 
 def block_table(spark, lists):
@@ -100,12 +104,11 @@ def block_table(spark, lists):
 def test_co_blocking_is_exact_with_long_lists(spark, lists, long_list):
     degree = Counter(name for names in lists.values() for name in names)
     shared = Counter(pair for names in lists.values() for pair in permutations(names, 2))
-    expected = Counter(
-        (author, partner, place, -n, -n / (degree[author] + degree[partner] + n))
-        for author in degree
-        for place, (n, partner) in enumerate(sorted((-n, b) for (a, b), n in shared.items() if a == author)[:5], 1)
-        if n <= -3
-    )
+    expected, places = Counter(), Counter()
+    for (author, partner), n in sorted(shared.items(), key=lambda item: (-item[1], item[0])):
+        places[author] += 1
+        if n >= 3 and places[author] <= 5:
+            expected[author, partner, places[author], n, n / (degree[author] + degree[partner] - n)] += 1
     assert bag(co_blocked_authors(block_table(spark, lists), long_list=long_list)) == expected
 
 
@@ -142,7 +145,8 @@ def test_components_follow_a_long_chain(spark):
 
 def test_roots_are_found_at_any_depth(spark):
     parents = frame(spark, [(n + 1, n) for n in range(300)] + [(-1, 5), (-3, -2)], "node int, parent int")
-    assert sorted(rows(graph.forest_roots(parents))) == [(-3, -2, 1), (-1, 0, 6), *((n, 0, n) for n in range(1, 301))]
+    chain = [(n, 0, n) for n in range(1, 301)]
+    assert sorted(rows(graph.forest_roots(parents))) == [(-3, -2, 1), (-1, 0, 6), *chain]
 
 
 def test_the_core_loses_a_tail_that_unravels_step_by_step(spark):
@@ -159,7 +163,8 @@ def test_page_rank_is_accurate_on_cycles_and_hubs(spark):
         matrix[target, source] = 1
     matrix[:, matrix.sum(axis=0) == 0] = 1
     exact = np.linalg.solve(np.eye(size) - 0.85 * matrix / matrix.sum(axis=0), np.full(size, 0.15))
-    ranks = graph.page_rank(spark.range(size).toDF("node"), frame(spark, links, "source bigint, target bigint"))
+    nodes = spark.range(size).toDF("node")
+    ranks = graph.page_rank(nodes, frame(spark, links, "source bigint, target bigint"))
     assert [rank for _, rank in sorted(rows(ranks))] == pytest.approx(exact, rel=1e-3)
 
 

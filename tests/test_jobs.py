@@ -179,7 +179,8 @@ def test_classifier_scores_every_text_by_the_text_alone(result, data):
     texts = {m.seq: m.message for m in data.messages if m.message is not None}
     subsets = {seq: "train" if seq % 5 else "test" for seq in labels}
     assert bag(result, "seq", "subset", "label", "flagged") == Counter(
-        (seq, subsets.get(seq, "unlabelled"), labels.get(seq), data.flagged(text)) for seq, text in texts.items()
+        (seq, subsets.get(seq, "unlabelled"), labels.get(seq), data.flagged(text))
+        for seq, text in texts.items()
     )
     score_of = {}
     for seq, score in rows(result, "seq", "score"):
@@ -253,7 +254,8 @@ def test_suggestions_find_more_hidden_names_than_popularity(result, data):
 
 @checks("author_segments", kinds=["stored", "awkward"])
 def test_segments_are_a_fixed_point_of_k_means(result, data):
-    counts = rows(run_sql("author_scorecard", data.folder), "author", "n_sent", "n_recipients", "n_blocked", "n_masked")
+    scorecard = run_sql("author_scorecard", data.folder)
+    counts = rows(scorecard, "author", "n_sent", "n_recipients", "n_blocked", "n_masked")
     expected = {author: [math.log(n), *(count / n for count in others)] for author, n, *others in counts}
     authors = result.to_pandas().set_index("author")
     segments = authors.pop("segment").to_numpy()
@@ -276,7 +278,7 @@ def test_neighbours_are_unlisted_tokens_in_order_of_similarity(result, data):
         assert word in data.banned
         assert list(group.place) == list(range(1, len(group) + 1))
         assert len(group) <= 10
-        assert group.similarity.is_monotonic_decreasing
+        assert (group.similarity * group.typicality).is_monotonic_decreasing
         assert group.similarity.between(0, 1).all()
         assert not any(map(data.flagged, group.neighbour))
 
@@ -295,7 +297,8 @@ def test_community_figures_follow_from_the_members(result, data):
         expected = []
         for counts in (verdicts[name, True], verdicts[name, False]):
             n, delivered = counts.total(), counts["masked"] + counts["clean"]
-            expected += [n, counts["blocked"] / n if n else None, counts["masked"] / delivered if delivered else None]
+            expected += [n, counts["blocked"] / n if n else None]
+            expected += [counts["masked"] / delivered if delivered else None]
         assert figures == expected
 
 

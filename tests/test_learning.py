@@ -15,6 +15,7 @@ from chatsieve.plans.models import RISK_CUTOFF
 from chatsieve.sources.scratch import materialize
 from chatsieve.sources.tables import Tables
 from tests.support.frames import bag, changelog, frame, messages, rows
+from tests.support.model import Data
 
 
 def test_risk_ignores_everything_from_the_cutoff_on(spark, folders):
@@ -39,7 +40,7 @@ def test_slang_that_is_used_like_a_banned_word_comes_first(spark):
     # Made-up chat in which each banned word has one unlisted stand-in.
     generator = random.Random(0)
     filler = [f"w{i}" for i in range(200)]
-    frames = ["you are a {} fool", "what a pile of {} indeed", "see you on {} evening"]
+    frames = ["such an utter {} old fool", "that pile of {} over there", "see you on {} after work"]
     choices = [("darn", "dang"), ("junk", "Jonk"), ("monday", "friday")]
     texts = [
         " ".join([*generator.sample(filler, 4), frames[i % 3].format(generator.choice(choices[i % 3]))])
@@ -50,6 +51,16 @@ def test_slang_that_is_used_like_a_banned_word_comes_first(spark):
     assert dict(rows(found.where("place = 1"), "word", "neighbour")) == {"darn": "dang", "junk": "jonk"}
 
 
+def test_neighbours_recover_words_held_out_of_the_dictionary(spark):
+    tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    words = sorted(Data(tables.folder).banned)
+    found = word_neighbours(tables["messages"], changelog(spark, *((word, word) for word in words[::2])))
+    best = [neighbour in words[1::2] for (neighbour,) in rows(found.where("place <= 3"), "neighbour")]
+    # The held-out words are under 1% of the vocabulary.
+    assert len(best) > 50
+    assert sum(best) > len(best) / 4
+
+
 def test_the_screen_is_small_and_seldom_wrong(spark):
     n_pairs = 200_000
     users = spark.range(n_pairs).selectExpr("string(id) AS recipient", "string(id + 1) AS author")
@@ -59,10 +70,11 @@ def test_the_screen_is_small_and_seldom_wrong(spark):
     assert sketches.held_by_screen(users.toDF("author", "recipient"), screen).count() < n_pairs / 200
 
 
-def test_phrase_bounds_hold_when_the_sketch_overflows(spark):
+def test_phrase_bounds_hold_when_the_sketch_overflows(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 2)
     size, one_in = 300_000, 100
     phrase = "concat('w ', if(id % 3 = 0, int(sqrt(id % 1000)), id))"
-    sent = spark.range(size).selectExpr("'a' AS author", f"{phrase} AS message", "'r' AS recipient")
+    sent = spark.range(0, size, 1, 6).selectExpr("'a' AS author", f"{phrase} AS message", "'r' AS recipient")
     reported = dict(rows(sketches.frequent_blocked_phrases(sent, changelog(spark, ("r", "a")), one_in)))
     counts = Counter(text for (text,) in rows(sent, "message"))
     assert set() < {text for text, n in counts.items() if n >= size / one_in} <= reported.keys()

@@ -1,4 +1,4 @@
-"""Word search and masking, by broadcast and by join, against replacing word after word."""
+"""Word search and masking, by broadcast and by join, on made-up words and texts."""
 
 import random
 
@@ -52,7 +52,8 @@ def test_masking_cases(spark, table, text, expected):
 
 
 def random_texts(generator, count, lengths):
-    return ["".join(generator.choices("aabbc*é😀\n\x00", k=generator.choice(lengths))) for _ in range(count)]
+    letters = "aabbc*é😀\n\x00"
+    return ["".join(generator.choices(letters, k=generator.choice(lengths))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("seed", range(2))

@@ -1,4 +1,4 @@
-"""Rule tables, blocking and whole moderation, on cases small enough to read."""
+"""Rule tables, blocking and whole moderation, on cases made up to be small enough to read."""
 
 from collections import Counter
 
@@ -44,6 +44,7 @@ def test_blocking_is_one_way_and_exact(spark):
 
 
 def test_a_conversation_is_dropped_and_masked_with_repeats_intact(spark):
+    # Made-up chat, as (author, text, copies, delivered text).
     conversation = [
         ("user-0", "darn you man!", 3, "* you man!"),
         ("user-1", "Hello, buddy!", 3, "Hello, buddy!"),
@@ -54,7 +55,8 @@ def test_a_conversation_is_dropped_and_masked_with_repeats_intact(spark):
         ("user-8", "Hello, buddy!", 2, None),
         ("user-9", "what a piece of junk?", 2, "what a piece of *?"),
     ]
-    sent = messages(spark, *((a, text, "user-1") for a, text, copies, _ in conversation for _ in range(copies)))
+    sends = [(author, text, "user-1") for author, text, copies, _ in conversation for _ in range(copies)]
+    sent = messages(spark, *sends)
     blocks = changelog(spark, ("user-1", "user-6;user-8"))
     delivered = moderate(sent, blocks, changelog(spark, ("darn", "darn"), ("junk", "junk")))
     assert delivered.columns == sent.columns

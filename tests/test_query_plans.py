@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from chatsieve.analytics.verdicts import inboxes
+from chatsieve.analytics.users import inboxes
 from chatsieve.operators.blocking import mark_blocked
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.moderation import judge, moderate, moderate_as_of
@@ -52,9 +52,11 @@ def test_a_hot_pair_is_split_even_if_the_result_is_grouped_by_pair(large):
         "advisoryPartitionSizeInBytes": "1k",
     }.items():
         large.spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    mostly_one_name = "string(if(id % 50 = 0, id, 0))"
     sent = large.spark.range(0, 100_000, 1, 8).selectExpr(
-        "xxhash64(id) AS id", "'a' AS author", "string(if(id % 50 = 0, id, 0)) AS recipient"
+        "xxhash64(id) AS id", f"{mostly_one_name} AS author", f"{mostly_one_name} AS recipient"
     )
-    by_pair = mark_blocked(sent, rule_table(large["block_log"])).groupBy("recipient", "author", "blocked").max()
+    marked = mark_blocked(sent, rule_table(large["block_log"]))
+    by_pair = marked.groupBy("recipient", "author", "blocked").max()
     by_pair.collect()
     assert "skew=true" in plan_of(by_pair)

@@ -91,7 +91,8 @@ def test_output_keeps_partition_order_keys_and_each_record_once(moderator):
         *[(0, 2, 7), (0, 9, 7), (0, 10, 7)],
         (5, 2**40, 7),
     ]
-    assert rows(moderator.quarantine.read(), "log_offset", "record_value", "status") == [(7, b"{bad", "malformed")]
+    quarantined = moderator.quarantine.read()
+    assert rows(quarantined, "log_offset", "record_value", "status") == [(7, b"{bad", "malformed")]
 
 
 def test_a_retried_batch_uses_the_rules_of_its_first_try(moderator, monkeypatch):
@@ -152,7 +153,8 @@ def test_quarantine_replay_delivers_nothing_twice(spark, tmp_path, monkeypatch):
     rules = changelog(spark, ("r", "b")), changelog(spark, ("darn", "darn"))
 
     def hold(offset, value):
-        quarantine.append(bad_records(decode_messages(frame(spark, [record(0, offset, value)], schemas.RECORDS))))
+        records = frame(spark, [record(0, offset, value)], schemas.RECORDS)
+        quarantine.append(bad_records(decode_messages(records)))
 
     extra = b'{"author":"a","message":"darn","recipient":"r","v":2}'
     for offset, value in enumerate([extra, extra.replace(b'"a"', b'"b"'), b"{bad"]):
@@ -182,7 +184,8 @@ def test_the_service_follows_its_logs_while_it_runs(spark, tmp_path):
     moderation.processAllAvailable()
     for query in (blocks, words, moderation):
         query.stop()
-    assert sorted(rows(read_messages(service.filtered_messages), "author", "message")) == [("b", "darn"), ("c", "*")]
+    delivered = read_messages(service.filtered_messages)
+    assert sorted(rows(delivered, "author", "message")) == [("b", "darn"), ("c", "*")]
     assert rows(service.quarantine.read(), "source_id", "status") == [(2, "null_field")]
 
 
@@ -198,7 +201,10 @@ def test_the_command_line_publishes_and_serves_once(spark, folders, tmp_path):
     data, settings = folders["awkward"], tmp_path / "service.toml"
     names = ("messages", "block_lists", "banned_words", "filtered_messages", "progress")
     settings.write_text("".join(f'{name} = "{tmp_path / name}"\n' for name in names))
-    tables = [f"--{t.replace('_', '-')}={data}/{t}.parquet" for t in ("messages", "block_requests", "word_requests")]
+    tables = [
+        f"--{name.replace('_', '-')}={data}/{name}.parquet"
+        for name in ("messages", "block_requests", "word_requests")
+    ]
     for _ in range(2):
         main(["publish", f"--settings={settings}", "--once=first-load", *tables])
         main(["serve", f"--settings={settings}"])

@@ -74,7 +74,8 @@ def test_one_week_of_one_log_can_be_read_alone(spark, tmp_path):
     log = [(0, at(0), "r", "a"), (1, at(14 * 86400), "r", "b")]
     logs = frame(spark, log, schemas.CHANGELOG).selectExpr("'block_log' AS log_name", "*")
     table = VersionedTable(spark, tmp_path, partition_by=["snapshot_date", "log_name"])
-    week = table.location(table.replace(weekly_snapshots(logs))) / "snapshot_date=2025-03-17/log_name=block_log"
+    version = table.replace(weekly_snapshots(logs))
+    week = table.location(version) / "snapshot_date=2025-03-17/log_name=block_log"
     assert rows(spark.read.parquet(str(week))) == [("r", "b", 1)]
     assert sorted(rows(table.read(), "snapshot_date", "rule_value")) == [
         (date(2025, 3, 10), "a"),
@@ -92,7 +93,8 @@ def test_a_later_publish_gets_higher_offsets_and_wins(spark, tmp_path):
     ):
         publish_block_lists(frame(spark, requests, schemas.BLOCK_REQUESTS), log, rejects)
     assert [number for _, number in sorted(rows(log.read(), "log_offset", "source_id"))] == [50, 90, -5, 1]
-    assert dict(rows(rule_table(read_changelog(log)), "rule_key", "rule_value")) == {"r": "new", "s": "a;null"}
+    table = rule_table(read_changelog(log))
+    assert dict(rows(table, "rule_key", "rule_value")) == {"r": "new", "s": "a;null"}
     assert rows(rejects.read(), "request_id", "reason") == [(2, "null list")]
 
 
@@ -127,7 +129,8 @@ def test_a_publish_is_retried_three_times(spark, tmp_path, monkeypatch, failures
 def test_a_kafka_location_names_brokers_and_topic(spark):
     topic = topics.open_topic(spark, "kafka://one:9092,two:9092", "messages", 3, {"kafka.client.id": "c"})
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.client.id": "c"}
-    assert topic.read_options.items() >= {"subscribe": "messages", "startingOffsets": "earliest", **shared}.items()
+    reading = {"subscribe": "messages", "startingOffsets": "earliest", **shared}
+    assert topic.read_options.items() >= reading.items()
     assert topic.write_options.items() >= {"kafka.acks": "all", "kafka.retries": "3", **shared}.items()
     assert topics.open_topic(spark, "kafka://one:9092/other", "messages").write_options["topic"] == "other"
 

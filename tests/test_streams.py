@@ -57,7 +57,8 @@ def banned(ordeal):
 
 
 def test_archive(spark, ordeal):
-    good, bad = archive.archive_table(spark, ordeal.table), archive.quarantine_table(spark, ordeal.folder / "bad")
+    good = archive.archive_table(spark, ordeal.table)
+    bad = archive.quarantine_table(spark, ordeal.folder / "bad")
     ordeal.run(archive.archive_messages, ordeal.stream("message_topic"), good, bad)
     assert bag(archive_contents(good.read(), bad.read())) == ordeal.expected("stream_archive_messages")
     assert all("/day=" in file for file in good.read().inputFiles())
