@@ -24,7 +24,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    result = jobs()[args.job].run(build_session(args.master), args.data)
+    job = jobs()[args.job]
+    if args.work and not job.stores:
+        raise SystemExit(f"{args.job} stores nothing, so it takes no --work")
+    options = {"work_dir": args.work} if args.work else {}
+    result = job.run(build_session(args.master), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -62,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder with the stored tables")
     run.add_argument("--output", help="new folder for the result; without it, a few rows are shown")
+    run.add_argument("--work", help="folder in which the job keeps its tables and progress between runs")
     run.set_defaults(action=_run)
 
     publish = commands.add_parser("publish", help="append Parquet tables to the service's logs")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatsieve.analytics.words import review_labels
 from chatsieve.functions.text import tokens
 from chatsieve.operators.matching import WordIndex
+from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.scratch import materialize
 
 # The model has a weight for each of the most common terms that enough training texts hold.
@@ -53,6 +54,13 @@ def train_abuse_model(labelled: DataFrame, banned: WordIndex) -> PipelineModel:
     return Pipeline(stages=stages).fit(materialize(examples.hint("rebalance"), "examples"))
 
 
+def save_model(model: PipelineModel, folder: SharedPath) -> str:
+    """Save a model beside the earlier ones, under the next number, and return its path."""
+    path = str(folder / f"v{len(folder.names()) + 1:04d}")
+    model.save(path)
+    return path
+
+
 def score_abuse(rows: DataFrame, banned: WordIndex, model: PipelineModel) -> DataFrame:
     """Add `flagged` and `score`, the probability that each `message` is abusive."""
     scored = model.transform(_with_terms(rows, banned))

@@ -1,7 +1,6 @@
 """Ready-made jobs. Each takes a session and the folder of the stored tables and returns its result.
 
-Whatever a job stores on the way goes to scratch space. To keep it, call the operators and streams
-that the job is made of with paths of your own.
+A job that stores tables, logs or progress also takes a `work_dir` in which to keep them; see `Workspace`.
 
 Where DuckDB can state a job's result, that SQL stands next to the job as `<JOB>_SQL`. It is a second,
 independent statement of what the job computes, and the tests compare the two.

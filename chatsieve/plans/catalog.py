@@ -6,16 +6,21 @@ import pkgutil
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chatsieve import plans
 
 
 class Job(NamedTuple):
-    run: Callable[[SparkSession, str], DataFrame]
+    run: Callable[..., DataFrame]
     summary: str
     sql: str | None
 
+    @property
+    def stores(self) -> bool:
+        """Whether the job can keep tables, logs or progress in a `work_dir`."""
+        return "work_dir" in inspect.signature(self.run).parameters
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of this package that takes a session and a data folder."""

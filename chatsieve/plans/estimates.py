@@ -7,14 +7,15 @@ from chatsieve.operators.blocking import mark_blocked
 from chatsieve.operators.history import block_periods
 from chatsieve.operators.moderation import complete_messages, judge
 from chatsieve.operators.rules import rule_table
-from chatsieve.sources.scratch import materialize
+from chatsieve.plans.workspace import Workspace
 from chatsieve.sources.tables import Tables
 
 
-def approx_moderation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_moderation_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate the distinct authors, recipients and pairs of each verdict, from stored daily sketches."""
-    daily = sketches.daily_reach_sketches(judge(*Tables(spark, data_dir).archive()))
-    return sketches.reach_by_period(materialize(daily, "daily-reach"))
+    work = Workspace(spark, data_dir, work_dir)
+    daily = work.store("daily-reach", sketches.daily_reach_sketches(judge(*work.tables.archive())))
+    return sketches.reach_by_period(daily)
 
 
 def approx_blocked_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +29,10 @@ def approx_block_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.block_duration_quantiles(block_periods(Tables(spark, data_dir)["block_log"]))
 
 
-def approx_block_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_block_screen(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a compact screen of all block lists, and check in full only the messages that it holds."""
-    tables = Tables(spark, data_dir)
-    block_table = rule_table(tables["block_log"])
-    screen = materialize(sketches.build_block_screen(block_table), "block-screen")
-    messages = complete_messages(tables["messages"]).select("seq", "author", "recipient")
+    work = Workspace(spark, data_dir, work_dir)
+    block_table = rule_table(work.tables["block_log"])
+    screen = work.store("screen", sketches.build_block_screen(block_table))
+    messages = complete_messages(work.tables["messages"]).select("seq", "author", "recipient")
     return mark_blocked(sketches.held_by_screen(messages, screen), block_table)

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.operators import moderation, publishing, records, repair, rules
 from chatsieve.plans.shared_sql import PAYLOAD, WITH, in_turn, masked
+from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS, POSITION
 from chatsieve.sources import topics
-from chatsieve.sources.scratch import materialize, scratch_path
 from chatsieve.sources.tables import Tables
-from chatsieve.sources.versioned import VersionedTable
+from chatsieve.sources.versioned import Batch
 
-
-def _new_log(spark: SparkSession, name: str) -> topics.FolderTopic:
-    return topics.FolderTopic(spark, scratch_path(spark, name), name)
+# Names the one pass over the raw message log, so that a second run does not store its rows again.
+_WHOLE_LOG = Batch("message_topic")
 
 
 def _published_rules(log: topics.Topic) -> DataFrame:
@@ -24,27 +23,29 @@ def _published_rules(log: topics.Topic) -> DataFrame:
     )
 
 
-def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the typed messages into a message log, and read it back."""
-    log = _new_log(spark, topics.MESSAGES_TOPIC)
-    publishing.publish_messages(Tables(spark, data_dir)["messages"], log)
+    work = Workspace(spark, data_dir, work_dir)
+    log = work.log(topics.MESSAGES_TOPIC)
+    publishing.publish_messages(work.tables["messages"], log)
     return log.read().selectExpr(
         "source_id AS seq", "hex(record_key) AS key_hex", "string(record_value) AS payload", *POSITION
     )
 
 
-def publish_block_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_block_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each submitted block list as one upsert, and read the log back."""
-    log = _new_log(spark, topics.BLOCKS_TOPIC)
-    rejects = VersionedTable(spark, scratch_path(spark, "rejected-requests"))
-    publishing.publish_block_lists(Tables(spark, data_dir)["block_requests"], log, rejects)
+    work = Workspace(spark, data_dir, work_dir)
+    log = work.log(topics.BLOCKS_TOPIC)
+    publishing.publish_block_lists(work.tables["block_requests"], log, work.table("rejected-requests"))
     return _published_rules(log)
 
 
-def publish_banned_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_banned_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each submitted word as one upsert, and read the log back."""
-    log = _new_log(spark, topics.WORDS_TOPIC)
-    publishing.publish_banned_words(Tables(spark, data_dir)["word_requests"], log)
+    work = Workspace(spark, data_dir, work_dir)
+    log = work.log(topics.WORDS_TOPIC)
+    publishing.publish_banned_words(work.tables["word_requests"], log)
     return _published_rules(log)
 
 
@@ -67,9 +68,10 @@ READ_MESSAGES_SQL = f"""{WITH}
 SELECT * EXCLUDE (record_key, record_value, status) FROM decoded WHERE status = 'ok'"""
 
 
-def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the message log in standard wire form, so that equal messages have equal bytes."""
-    log = materialize(records.standardize_records(Tables(spark, data_dir)["message_topic"]), "log")
+    work = Workspace(spark, data_dir, work_dir)
+    log = work.store("standard-log", records.standardize_records(work.tables["message_topic"]))
     return log.selectExpr(
         *POSITION, "hex(record_key) AS key_hex", "string(record_value) AS payload", "changed"
     )
@@ -99,18 +101,17 @@ SELECT log_name, log_partition, log_offset, ts, rule_key, rule_value,
 FROM (SELECT 'blocks' AS log_name, * FROM block_changes UNION ALL SELECT 'words', * FROM word_changes)"""
 
 
-def write_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_filtered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate the raw logs in one batch into an output log, and show its records as sent."""
-    tables = Tables(spark, data_dir)
-    messages = publishing.read_messages(tables.topic("message_topic"))
+    work = Workspace(spark, data_dir, work_dir)
+    tables, log = work.tables, work.log(topics.OUTPUT_TOPIC)
     delivered = moderation.moderate(
-        messages,
+        publishing.read_messages(tables.topic("message_topic")),
         rules.decode_changelog(tables["block_topic"]),
         rules.decode_changelog(tables["word_topic"]),
     )
     span = tables["message_topic"].selectExpr("min(log_offset)", "max(log_offset)").first()
-    log = _new_log(spark, topics.OUTPUT_TOPIC)
-    publishing.write_filtered(delivered, log, span=tuple(span))
+    publishing.write_filtered(delivered, log, _WHOLE_LOG, span)
     return log.read().selectExpr(
         "source_partition",
         "source_offset",
@@ -128,16 +129,17 @@ FROM (SELECT * REPLACE ({masked("words")} AS message)
             FROM decoded ANTI JOIN topic_pairs USING (recipient, author) WHERE status = 'ok'))"""
 
 
-def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the bad records, then recover and moderate those with only minor faults."""
-    tables = Tables(spark, data_dir)
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
-    quarantine.append(records.bad_records(publishing.read_messages(tables.topic("message_topic"))))
+    work = Workspace(spark, data_dir, work_dir)
+    tables, quarantine = work.tables, work.table("quarantine")
+    decoded = publishing.read_messages(tables.topic("message_topic"))
+    quarantine.append(records.bad_records(decoded), _WHOLE_LOG)
     replayed = repair.replay_quarantine(
         quarantine,
         rules.rule_table(rules.decode_changelog(tables["block_topic"])),
         rules.rule_table(rules.decode_changelog(tables["word_topic"])),
-        _new_log(spark, topics.OUTPUT_TOPIC),
+        work.log(topics.OUTPUT_TOPIC),
     )
     return replayed.select(*POSITION, "status", "outcome", *MESSAGE_FIELDS)
 

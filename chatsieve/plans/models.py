@@ -9,20 +9,22 @@ from chatsieve.analytics.users import author_scorecard, pair_traffic
 from chatsieve.learning import abuse, communities, neighbours, risk, segments, suggestions
 from chatsieve.operators.masking import banned_index
 from chatsieve.operators.rules import rule_table
-from chatsieve.sources.scratch import materialize, scratch_path
+from chatsieve.plans.workspace import Workspace
+from chatsieve.sources.paths import SharedPath
+from chatsieve.sources.scratch import materialize
 from chatsieve.sources.tables import Tables
 
 RISK_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 
 
-def abuse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def abuse_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn abuse from moderators' verdicts, save the model, and score every text with the saved copy."""
-    tables = Tables(spark, data_dir)
-    banned = banned_index(tables["word_log"])
-    texts = abuse.with_labels(tables["messages"], tables["message_reviews"])
-    path = scratch_path(spark, "abuse-model")
-    abuse.train_abuse_model(texts.where("subset = 'train'"), banned).save(path)
-    scored = abuse.score_abuse(texts, banned, PipelineModel.load(path))
+    work = Workspace(spark, data_dir, work_dir)
+    banned = banned_index(work.tables["word_log"])
+    texts = abuse.with_labels(work.tables["messages"], work.tables["message_reviews"])
+    model = abuse.train_abuse_model(texts.where("subset = 'train'"), banned)
+    saved = abuse.save_model(model, SharedPath(spark, work.path("models")))
+    scored = abuse.score_abuse(texts, banned, PipelineModel.load(saved))
     return scored.select("seq", "subset", "label", "flagged", "score")
 
 

@@ -5,29 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve.concurrency import side_by_side
 from chatsieve.operators import blocking, masking, moderation, repair, rules
 from chatsieve.plans.shared_sql import WITH, in_turn, masked
-from chatsieve.sources.scratch import scratch_path
+from chatsieve.plans.workspace import Workspace
 from chatsieve.sources.tables import Tables
-from chatsieve.sources.versioned import VersionedTable
 
 
-def moderate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderate_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill the table of messages delivered under the current rules."""
-    delivered = VersionedTable(spark, scratch_path(spark, "delivered"))
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
-    moderation.backfill(*Tables(spark, data_dir).archive(), delivered, quarantine)
+    work = Workspace(spark, data_dir, work_dir)
+    delivered = work.table("delivered")
+    moderation.backfill(*work.tables.archive(), delivered, work.table("quarantine"))
     return delivered.read()
 
 
 MODERATE_MESSAGES_SQL = f"{WITH} SELECT * FROM delivered"
 
 
-def moderate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderate_as_of(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay history: the messages delivered under the rules of their own time."""
-    messages, block_log, word_log = Tables(spark, data_dir).archive()
-    quarantine = VersionedTable(spark, scratch_path(spark, "quarantine"))
+    work = Workspace(spark, data_dir, work_dir)
+    messages, block_log, word_log = work.tables.archive()
     delivered, _ = side_by_side(
         lambda: moderation.moderate_as_of(messages, block_log, word_log),
-        lambda: quarantine.replace(moderation.incomplete_messages(messages)),
+        lambda: work.table("quarantine").replace(moderation.incomplete_messages(messages)),
     )
     return delivered
 
@@ -101,11 +100,15 @@ SELECT seq, verdict, if(verdict = 'blocked', block_seq, NULL) AS block_seq,
 FROM judged_then"""
 
 
-def remoderate_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the table of past deliveries to today's rules, and list the corrections."""
-    archive = Tables(spark, data_dir).archive()
-    delivered = VersionedTable(spark, scratch_path(spark, "delivered"))
-    delivered.replace(moderation.moderate_as_of(*archive))
+def remoderate_delivered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Correct the table of past deliveries to today's rules, and list the corrections.
+
+    The table begins as the messages delivered under the rules of their own time.
+    """
+    work = Workspace(spark, data_dir, work_dir)
+    archive, delivered = work.tables.archive(), work.table("delivered")
+    if not delivered.version():
+        delivered.replace(moderation.moderate_as_of(*archive))
     return repair.correct_deliveries(delivered, moderation.moderate(*archive)).drop("new_row")
 
 
@@ -119,13 +122,15 @@ FULL JOIN (SELECT seq, message AS new_message FROM delivered) USING (seq)
 WHERE old_message IS DISTINCT FROM new_message"""
 
 
-def import_words_and_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_words_and_mask(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Import all submitted words into the dictionary, and list the texts that this changes."""
-    tables = Tables(spark, data_dir)
-    dictionary = VersionedTable(spark, scratch_path(spark, "dictionary"))
-    old = dictionary.replace(rules.rule_table(tables["word_log"]).select("rule_key", "rule_value"))
-    new = dictionary.replace(rules.import_words(dictionary.read(), tables["word_requests"]))
-    return masking.dictionary_effect(tables["messages"], dictionary.read(old), dictionary.read(new))
+    work = Workspace(spark, data_dir, work_dir)
+    dictionary = work.table("dictionary")
+    if not dictionary.version():
+        dictionary.replace(rules.rule_table(work.tables["word_log"]).select("rule_key", "rule_value"))
+    old = dictionary.read()
+    dictionary.replace(rules.import_words(old, work.tables["word_requests"]))
+    return masking.dictionary_effect(work.tables["messages"], old, dictionary.read())
 
 
 IMPORT_WORDS_AND_MASK_SQL = f"""{WITH},

@@ -4,28 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatsieve.operators import blocking, history, rules
 from chatsieve.plans.shared_sql import ITEMS, NAMES, UTC_DAY, WITH
-from chatsieve.sources.scratch import scratch_path
+from chatsieve.plans.workspace import Workspace
 from chatsieve.sources.tables import Tables
-from chatsieve.sources.versioned import VersionedTable
 
 
-def _snapshot(spark: SparkSession, changelog: DataFrame) -> DataFrame:
-    snapshot = VersionedTable(spark, scratch_path(spark, "rules"))
-    snapshot.replace(rules.rule_table(changelog))
-    return snapshot.read()
-
-
-def block_list_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_list_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compact the block log to a snapshot of each recipient's latest list."""
-    return _snapshot(spark, Tables(spark, data_dir)["block_log"])
+    work = Workspace(spark, data_dir, work_dir)
+    return work.store("block-table", rules.rule_table(work.tables["block_log"]))
 
 
 BLOCK_LIST_TABLE_SQL = f"{WITH} SELECT rule_key, rule_value, seq, ts FROM block_table"
 
 
-def banned_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def banned_word_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compact the word log to a snapshot of its live entries."""
-    return _snapshot(spark, Tables(spark, data_dir)["word_log"])
+    work = Workspace(spark, data_dir, work_dir)
+    return work.store("word-table", rules.rule_table(work.tables["word_log"]))
 
 
 BANNED_WORD_TABLE_SQL = f"{WITH} SELECT rule_key, rule_value, seq, ts FROM word_table"
@@ -55,12 +50,14 @@ FROM (SELECT DISTINCT recipient AS user_name FROM messages WHERE recipient IS NO
 LEFT JOIN block_table ON rule_key = user_name"""
 
 
-def merge_block_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_block_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the raw block log into the stored block table, and report the effect on each user."""
-    tables = Tables(spark, data_dir)
-    table = VersionedTable(spark, scratch_path(spark, "blocks"))
-    old = table.replace(rules.rule_table(tables["block_log"]).select("rule_key", "rule_value"))
-    changes = rules.last_changes(rules.decode_changelog(tables["block_topic"]))
+    work = Workspace(spark, data_dir, work_dir)
+    table = work.table("block-table")
+    if not table.version():
+        table.replace(rules.rule_table(work.tables["block_log"]).select("rule_key", "rule_value"))
+    changes = rules.last_changes(rules.decode_changelog(work.tables["block_topic"]))
+    old = table.version()
     new = table.replace(rules.apply_changes(table.read(old), changes), after=old)
     effects = rules.compare_rule_tables(table.read(old), table.read(new))
     return effects.withColumnRenamed("rule_key", "user_name")
@@ -78,13 +75,12 @@ SELECT rule_key AS user_name, o.rule_value AS old_value, n.rule_value AS new_val
 FROM block_table o FULL JOIN merged n USING (rule_key)"""
 
 
-def weekly_rule_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rule_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store both rule tables as of every Monday, in one folder per week and log."""
-    logs = Tables(spark, data_dir).stacked("log_name", "block_log", "word_log")
-    path = scratch_path(spark, "weekly-rules")
-    snapshots = VersionedTable(spark, path, partition_by=["snapshot_date", "log_name"])
-    snapshots.replace(history.weekly_snapshots(logs))
-    return snapshots.read().select("snapshot_date", "log_name", "rule_key", "rule_value", "seq")
+    work = Workspace(spark, data_dir, work_dir)
+    snapshots = history.weekly_snapshots(work.tables.stacked("log_name", "block_log", "word_log"))
+    stored = work.store("weekly-rules", snapshots, partition_by=["snapshot_date", "log_name"])
+    return stored.select(*snapshots.columns)
 
 
 WEEKLY_RULE_SNAPSHOTS_SQL = f"""

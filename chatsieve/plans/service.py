@@ -1,7 +1,6 @@
 """The moderation service and its parts, run as streams over the stored tables."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -15,12 +14,12 @@ from chatsieve.functions.lists import list_items
 from chatsieve.operators.records import decode_messages
 from chatsieve.operators.rules import decode_changelog
 from chatsieve.plans.shared_sql import ITEMS, WITH, in_turn, live, masked
+from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS
 from chatsieve.sources.replay import Replay
-from chatsieve.sources.scratch import scratch_path
-from chatsieve.sources.tables import Tables
-from chatsieve.sources.topics import OUTPUT_TOPIC, FolderTopic
-from chatsieve.sources.versioned import Batch, VersionedTable
+from chatsieve.sources.topics import OUTPUT_TOPIC
+from chatsieve.sources.versioned import Batch
+from chatsieve.streaming.batches import running
 from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, store_rules
 from chatsieve.streaming.service import ModerationService, ServiceSettings
@@ -29,66 +28,53 @@ from chatsieve.streaming.service import ModerationService, ServiceSettings
 WAVE_STARTS = ("2025-03-24", "2025-04-14")
 
 
-def _maintained(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """The rule table that a stream builds from a raw log, with a stop and restart half-way."""
-    folder = scratch_path(spark, "rules")
-    table = StoredRules(spark, f"{folder}/table")
-    Replay.in_halves(records, "log_offset").run(
-        lambda stream: maintain_rule_table(decode_changelog(stream), table, folder)
-    )
+def _maintained(work: Workspace, topic: str) -> DataFrame:
+    """The rule table that a stream builds from one of the raw logs."""
+    table = StoredRules(work.spark, work.path("table"))
+    work.run_stream(topic, lambda stream: maintain_rule_table(decode_changelog(stream), table, work.progress))
     return table.live()
 
 
-def maintain_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_block_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep every recipient's block list current from the raw change log."""
-    table = _maintained(spark, Tables(spark, data_dir)["block_topic"])
-    return table.withColumn("blocked_users", list_items("rule_value")).selectExpr(
-        "rule_key AS user_name", "rule_value", "blocked_users", "log_offset", "ts"
-    )
+    work = Workspace(spark, data_dir, work_dir)
+    table = _maintained(work, "block_topic").withColumn("blocked_users", list_items("rule_value"))
+    return table.selectExpr("rule_key AS user_name", "rule_value", "blocked_users", "log_offset", "ts")
 
 
 MAINTAIN_BLOCK_TABLE_SQL = f"""{WITH}
 SELECT rule_key AS user_name, rule_value, {ITEMS} AS blocked_users, log_offset, ts FROM topic_blocks"""
 
 
-def maintain_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintain_word_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the table of banned words current from the raw change log."""
-    table = _maintained(spark, Tables(spark, data_dir)["word_topic"])
-    return table.selectExpr("rule_key", "rule_value AS word", "log_offset", "ts")
+    work = Workspace(spark, data_dir, work_dir)
+    return _maintained(work, "word_topic").selectExpr("rule_key", "rule_value AS word", "log_offset", "ts")
 
 
 MAINTAIN_WORD_TABLE_SQL = f"""{WITH}
 SELECT rule_key, rule_value AS word, log_offset, ts FROM topic_words"""
 
 
-def _topic_rules(tables: Tables, folder: str) -> list[StoredRules]:
+def _topic_rules(work: Workspace) -> list[StoredRules]:
     """The block table and the word table after the whole of their raw logs."""
     return side_by_side(
-        lambda: store_rules(decode_changelog(tables["block_topic"]), f"{folder}/blocks"),
-        lambda: store_rules(decode_changelog(tables["word_topic"]), f"{folder}/words"),
+        lambda: store_rules(decode_changelog(work.tables["block_topic"]), work.path("block-table")),
+        lambda: store_rules(decode_changelog(work.tables["word_topic"]), work.path("word-table")),
     )
 
 
-def _outputs(spark: SparkSession, folder: str) -> tuple[FolderTopic, VersionedTable]:
-    """An output log and a quarantine."""
-    output = FolderTopic(spark, f"{folder}/{OUTPUT_TOPIC}", OUTPUT_TOPIC)
-    return output, VersionedTable(spark, f"{folder}/quarantine")
-
-
-def moderate_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moderate the raw message log as a stream, with a stop and restart half-way."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "moderation")
-    blocks, words = _topic_rules(tables, folder)
-    output, quarantine = _outputs(spark, folder)
-    Replay.in_halves(tables["message_topic"], "log_offset").run(
-        lambda stream: moderate_stream(stream, blocks, words, output, quarantine, folder)
+def moderate_topic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Moderate the raw message log as a stream into an output log, and read that back."""
+    work = Workspace(spark, data_dir, work_dir)
+    blocks, words = _topic_rules(work)
+    output, quarantine = work.log(OUTPUT_TOPIC), work.table("quarantine")
+    work.run_stream(
+        "message_topic",
+        lambda stream: moderate_stream(stream, blocks, words, output, quarantine, work.progress),
     )
     return decode_messages(output.read()).selectExpr(
-        "source_partition AS log_partition",
-        "source_offset AS log_offset",
-        "ts",
-        "msg_key",
-        *MESSAGE_FIELDS,
+        "source_partition AS log_partition", "source_offset AS log_offset", "ts", "msg_key", *MESSAGE_FIELDS
     )
 
 
@@ -98,21 +84,21 @@ FROM (SELECT *, {in_turn("topic_words")} AS words
       FROM decoded ANTI JOIN topic_pairs USING (recipient, author) WHERE status = 'ok')"""
 
 
-def moderate_stream_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderate_stream_strict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate until a bad record halts the stream, and report where each partition is stuck.
 
     The stream is restarted once, as a supervisor would do. It halts again and publishes nothing more.
     """
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "moderation")
-    records = tables.topic("message_topic").read(streaming=True)
-    rules, outputs = _topic_rules(tables, folder), _outputs(spark, folder)
+    work = Workspace(spark, data_dir, work_dir)
+    records = work.tables.stream("message_topic")
+    tables = *_topic_rules(work), work.log(OUTPUT_TOPIC), work.table("quarantine")
     for _ in range(2):
         try:
-            moderate_stream(records, *rules, *outputs, folder, on_error="fail").awaitTermination()
+            moderate_stream(records, *tables, work.progress, on_error="fail").awaitTermination()
         except StreamingQueryException as error:
             if BadRecordError.__name__ not in str(error):
                 raise
-    return halt_report(tables["message_topic"])
+    return halt_report(work.tables["message_topic"])
 
 
 MODERATE_STREAM_STRICT_SQL = f"""{WITH}
@@ -133,25 +119,21 @@ def moderate_stream_live_rules(
     A wave's rules land before its messages. The streams run on from wave to wave, and are stopped
     and resumed before the last one.
     """
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "moderation")
+    work = Workspace(spark, data_dir, None)
     wave = " + ".join(["1", *(f"int(ts >= TIMESTAMP '{day} 00:00:00Z')" for day in wave_starts)])
-    replays = (partial(Replay, rows, F.expr(wave)) for rows in tables.archive())
+    replays = (partial(Replay, rows, F.expr(wave)) for rows in work.tables.archive())
     messages, block_log, word_log = side_by_side(*replays)
-    blocks = StoredRules(spark, f"{folder}/blocks/table")
-    words = StoredRules(spark, f"{folder}/words/table")
-    output, quarantine = _outputs(spark, folder)
+    blocks, words = StoredRules(spark, work.path("block-table")), StoredRules(spark, work.path("word-table"))
+    output, quarantine = work.log(OUTPUT_TOPIC), work.table("quarantine")
+    streams = (
+        partial(maintain_rule_table, block_log.stream, blocks, f"{work.progress}/blocks"),
+        partial(maintain_rule_table, word_log.stream, words, f"{work.progress}/words"),
+        partial(moderate_typed_stream, messages.stream, blocks, words, output, quarantine, work.progress),
+    )
 
-    last_wave, at_once = len(wave_starts) + 1, "100 milliseconds"
+    last_wave = len(wave_starts) + 1
     for waves in (range(1, last_wave), [last_wave]):
-        with ExitStack() as running:
-            block_query = maintain_rule_table(block_log.stream, blocks, f"{folder}/blocks", at_once)
-            running.callback(block_query.stop)
-            word_query = maintain_rule_table(word_log.stream, words, f"{folder}/words", at_once)
-            running.callback(word_query.stop)
-            message_query = moderate_typed_stream(
-                messages.stream, blocks, words, output, quarantine, folder, interval=at_once
-            )
-            running.callback(message_query.stop)
+        with running(streams, "100 milliseconds") as (block_query, word_query, message_query):
             for number in waves:
                 block_log.release(number)
                 word_log.release(number)
@@ -180,18 +162,16 @@ MODERATE_STREAM_LIVE_RULES_SQL = WITH + " UNION ALL ".join(
 )
 
 
-def run_moderation_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_moderation_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole application from empty logs: publish, build the rule tables and moderate.
 
     The service is started twice. The second start finds everything done and delivers nothing.
     """
-    tables = Tables(spark, data_dir)
-    settings = ServiceSettings.in_folder(scratch_path(spark, "service"))
+    work = Workspace(spark, data_dir, work_dir)
+    inputs = [work.tables[name] for name in ("messages", "block_requests", "word_requests")]
     for _ in range(2):
-        service = ModerationService(spark, settings)
-        service.publish(
-            tables["messages"], tables["block_requests"], tables["word_requests"], Batch("archive")
-        )
+        service = ModerationService(spark, ServiceSettings.in_folder(work.folder))
+        service.publish(*inputs, Batch("archive"))
         service.run()
     return decode_messages(service.filtered_messages.read()).selectExpr(
         "source_id AS seq", "ts", "msg_key", *MESSAGE_FIELDS

@@ -7,23 +7,19 @@ from chatsieve.concurrency import side_by_side
 from chatsieve.operators.masking import banned_index
 from chatsieve.operators.rules import decode_changelog
 from chatsieve.plans.shared_sql import NAMES, UTC_DAY, WITH
-from chatsieve.sources.replay import Replay
-from chatsieve.sources.scratch import scratch_path
-from chatsieve.sources.tables import Tables
+from chatsieve.plans.workspace import Workspace
 from chatsieve.streaming import alerts, archive, counters, evidence, sessions
 from chatsieve.streaming.rule_tables import store_rules
 
 _HOUR_START = "to_timestamp(floor(epoch(ts) / 3600) * 3600)"
 
 
-def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the raw message log in a table by date and a quarantine, and sum up both."""
-    folder = scratch_path(spark, "archive")
-    good = archive.archive_table(spark, f"{folder}/messages")
-    bad = archive.quarantine_table(spark, f"{folder}/quarantine")
-    Replay.in_halves(Tables(spark, data_dir)["message_topic"], "log_offset").run(
-        lambda stream: archive.archive_messages(stream, good, bad, folder)
-    )
+    work = Workspace(spark, data_dir, work_dir)
+    good = archive.archive_table(spark, work.path("archive"))
+    bad = archive.quarantine_table(spark, work.path("quarantine"))
+    work.run_stream("message_topic", lambda rows: archive.archive_messages(rows, good, bad, work.progress))
     return archive_contents(good.read(), bad.read())
 
 
@@ -34,13 +30,11 @@ SELECT {UTC_DAY} AS day, log_partition, status, count(*) AS n_records,
 FROM decoded GROUP BY ALL"""
 
 
-def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_retries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Remove the copies that send retries leave in the message stream."""
-    folder = scratch_path(spark, "sends")
-    sends = archive.sends_table(spark, f"{folder}/table")
-    Replay.in_halves(Tables(spark, data_dir)["messages"], "seq").run(
-        lambda stream: archive.drop_retries(stream, sends, folder)
-    )
+    work = Workspace(spark, data_dir, work_dir)
+    sends = archive.sends_table(spark, work.path("sends"))
+    work.run_stream("messages", lambda rows: archive.drop_retries(rows, sends, work.progress))
     return sends.read().drop("day")
 
 
@@ -48,17 +42,15 @@ STREAM_DROP_RETRIES_SQL = """
 SELECT min(seq) AS seq, ts, msg_key, author, message, recipient FROM messages GROUP BY ALL"""
 
 
-def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_verdicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep hourly counters of rejected, blocked, masked and clean messages."""
-    messages, block_log, word_log = Tables(spark, data_dir).archive()
-    folder = scratch_path(spark, "verdicts")
-    replay, blocks, words = side_by_side(
-        lambda: Replay.in_halves(messages, "seq"),
-        lambda: store_rules(block_log, f"{folder}/blocks"),
-        lambda: store_rules(word_log, f"{folder}/words"),
+    work = Workspace(spark, data_dir, work_dir)
+    rules = side_by_side(
+        lambda: store_rules(work.tables["block_log"], work.path("block-table")),
+        lambda: store_rules(work.tables["word_log"], work.path("word-table")),
     )
-    counts = counters.verdict_counts_table(spark, f"{folder}/table")
-    replay.run(lambda stream: counters.count_verdicts(stream, blocks, words, counts, folder))
+    counts = counters.verdict_counts_table(spark, work.path("counts"))
+    work.run_stream("messages", lambda rows: counters.count_verdicts(rows, *rules, counts, work.progress))
     return counts.read()
 
 
@@ -67,12 +59,12 @@ SELECT {_HOUR_START} AS hour_start, coalesce(verdict, 'rejected') AS verdict, co
 FROM messages LEFT JOIN (SELECT seq, verdict FROM judged) USING (seq) GROUP BY 1, 2"""
 
 
-def stream_blocker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blocker_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a count of the users who block each author, through shrinking and deleted lists."""
-    folder = scratch_path(spark, "blockers")
-    counts = counters.blocker_counts_table(spark, f"{folder}/table")
-    Replay.in_halves(Tables(spark, data_dir)["block_topic"], "log_offset").run(
-        lambda stream: counters.count_blockers(decode_changelog(stream), counts, folder)
+    work = Workspace(spark, data_dir, work_dir)
+    counts = counters.blocker_counts_table(spark, work.path("counts"))
+    work.run_stream(
+        "block_topic", lambda rows: counters.count_blockers(decode_changelog(rows), counts, work.progress)
     )
     return counts.read()
 
@@ -82,11 +74,11 @@ SELECT author, count(*) AS n_blockers
 FROM (SELECT unnest({NAMES}) AS author FROM topic_blocks) GROUP BY author"""
 
 
-def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flood_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert on authors who write to many people within ten minutes."""
-    folder = scratch_path(spark, "floods")
-    table = alerts.flood_table(spark, f"{folder}/table")
-    alerts.alert_on_floods(Tables(spark, data_dir).stream("messages"), table, folder).awaitTermination()
+    work = Workspace(spark, data_dir, work_dir)
+    table = alerts.flood_table(spark, work.path("alerts"))
+    work.run_stream("messages", lambda rows: alerts.alert_on_floods(rows, table, work.progress))
     return table.read()
 
 
@@ -98,12 +90,11 @@ FROM (SELECT *, unnest([0, 1]) AS back FROM complete)
 GROUP BY ALL HAVING n_messages >= 20 AND n_recipients >= 10"""
 
 
-def stream_pile_on_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pile_on_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert when three or more authors send banned words to one recipient within an hour."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "pile-ons")
-    table = alerts.pile_on_table(spark, f"{folder}/table")
-    banned = banned_index(tables["word_log"])
-    alerts.alert_on_pile_ons(tables.stream("messages"), banned, table, folder).awaitTermination()
+    work = Workspace(spark, data_dir, work_dir)
+    banned, table = banned_index(work.tables["word_log"]), alerts.pile_on_table(spark, work.path("alerts"))
+    work.run_stream("messages", lambda rows: alerts.alert_on_pile_ons(rows, banned, table, work.progress))
     return table.read()
 
 
@@ -113,13 +104,12 @@ SELECT recipient, {_HOUR_START} AS hour_start, count(DISTINCT author) FILTER (fl
 FROM judged GROUP BY ALL HAVING n_authors >= 3"""
 
 
-def stream_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_offenders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert at an author's third message with banned words within a day."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "offenders")
-    table = alerts.offender_table(spark, f"{folder}/table")
-    banned = banned_index(tables["word_log"])
-    Replay.in_halves(tables["messages"], "seq").run(
-        lambda stream: alerts.alert_on_repeat_offenders(stream, banned, table, folder)
+    work = Workspace(spark, data_dir, work_dir)
+    banned, table = banned_index(work.tables["word_log"]), alerts.offender_table(spark, work.path("alerts"))
+    work.run_stream(
+        "messages", lambda rows: alerts.alert_on_repeat_offenders(rows, banned, table, work.progress)
     )
     return table.read()
 
@@ -141,12 +131,14 @@ raised AS (
 SELECT seq, author, ts, first_seq, alert_no FROM raised JOIN triples USING (author, place)"""
 
 
-def stream_conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversation_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Group the stream into two-person conversations, with who first used a banned word."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "sessions")
-    table = sessions.sessions_table(spark, f"{folder}/table")
-    banned = banned_index(tables["word_log"])
-    sessions.track_sessions(tables.stream("messages"), banned, table, folder).awaitTermination()
+    work = Workspace(spark, data_dir, work_dir)
+    banned = banned_index(work.tables["word_log"])
+    table = sessions.sessions_table(spark, work.path("sessions"))
+    sessions.track_sessions(work.tables.stream("messages"), banned, table, work.progress).awaitTermination()
     return table.read().selectExpr("*", "first_offence.author AS first_offender").drop("first_offence")
 
 
@@ -167,12 +159,12 @@ SELECT user_a, user_b, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_me
 FROM numbered GROUP BY user_a, user_b, session_no"""
 
 
-def stream_block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_block_triggers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Match each block list with what its authors sent that user in the hour before."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "evidence")
-    table = evidence.evidence_table(spark, f"{folder}/table")
-    streams = tables.stream("block_log"), tables.stream("messages")
-    evidence.collect_evidence(*streams, table, folder).awaitTermination()
+    work = Workspace(spark, data_dir, work_dir)
+    table = evidence.evidence_table(spark, work.path("evidence"))
+    streams = work.tables.stream("block_log"), work.tables.stream("messages")
+    evidence.collect_evidence(*streams, table, work.progress).awaitTermination()
     return table.read()
 
 

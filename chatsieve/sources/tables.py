@@ -21,9 +21,6 @@ SCHEMAS = {
     "message_reviews": schemas.MESSAGE_REVIEWS,
 }
 
-# How much of a stored table one micro-batch takes, for each core of the cluster.
-_BATCH_BYTES_PER_CORE = 1 << 30
-
 # A smaller table is read faster by one task than it is shuffled to several.
 SPREAD_BYTES = 16 << 20
 
@@ -43,9 +40,8 @@ class Tables:
         return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream, in no particular order."""
-        rows = stream_files(self.spark, self.path(name), SCHEMAS[name], _BATCH_BYTES_PER_CORE * self._cores)
-        return self._spread(name, rows)
+        """The table as a stream. A batch takes all files that are new, so their order does not matter."""
+        return self._spread(name, stream_files(self.spark, self.path(name), SCHEMAS[name]))
 
     def topic(self, name: str) -> FolderTopic:
         """One of the raw logs, to be read as a topic."""

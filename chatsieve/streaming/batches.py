@@ -1,6 +1,7 @@
 """Starts and awaits queries that handle their stream one micro-batch at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,9 @@ from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.scratch import scratch_step
 from chatsieve.sources.versioned import Batch, VersionedTable
 
+# A streaming job that lacks only its `interval`.
+Job = Callable[..., StreamingQuery]
+
 _POLL_SECONDS = 0.1
 
 
@@ -38,12 +42,19 @@ def start_batches(
     return writer.trigger(**trigger).start()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for all queries to end. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in queries:
-            query.stop()
+@contextmanager
+def running(jobs: Iterable[Job], interval: str | None = None) -> Iterator[list[StreamingQuery]]:
+    """Start several jobs with one `interval`, and stop them all when the block ends or fails."""
+    with ExitStack() as stack:
+        queries = []
+        for job in jobs:
+            queries.append(job(interval=interval))
+            stack.callback(queries[-1].stop)
+        yield queries
+
+
+def run_all(jobs: Iterable[Job], interval: str | None = None) -> None:
+    """Run several jobs until all have ended. If one fails, stop the others and raise its error."""
+    with running(jobs, interval) as queries:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]

@@ -47,20 +47,24 @@ class Intake:
         ranges = _offset_ranges(decoded)
         if not ranges:
             return
-        fresh = self._unseen(decoded, ranges)
+        lows, highs = zip(*ranges.values())
+        span = min(lows), max(highs)
+        fresh = self._unseen(decoded, ranges, span)
         halts = sorted(first_bad_records(fresh).collect()) if self._strict else []
         if halts:
             batch = halted
             stops = ", ".join(f"{partition}, {offset}L" for partition, offset, _ in halts)
             fresh = fresh.where(f"(log_offset >= map({stops})[log_partition]) IS NOT TRUE")
-        lows, highs = zip(*ranges.values())
-        handle(fresh, batch, (min(lows), max(highs)))
+        handle(fresh, batch, span)
         report = "; ".join(BAD_RECORD % halt for halt in halts)
         self._seen.append(fresh.select(*POSITION), batch, ranges=ranges, halts=report)
 
-    def _unseen(self, records: DataFrame, ranges: Ranges) -> DataFrame:
+    def _unseen(self, records: DataFrame, ranges: Ranges, span: Span) -> DataFrame:
         parts = [p for p in self._seen.parts() if _overlap(self._seen.notes(p)["ranges"], ranges)]
-        return records.join(self._seen.scan(parts), list(POSITION), "left_anti") if parts else records
+        if not parts:
+            return records
+        seen = self._seen.scan(parts).where(F.col("log_offset").between(*span))
+        return records.join(seen, list(POSITION), "left_anti")
 
 
 def _offset_ranges(records: DataFrame) -> Ranges:

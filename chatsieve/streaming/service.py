@@ -17,7 +17,7 @@ from chatsieve.operators.publishing import (
 )
 from chatsieve.sources import topics
 from chatsieve.sources.versioned import Batch, VersionedTable
-from chatsieve.streaming.batches import await_all
+from chatsieve.streaming.batches import run_all
 from chatsieve.streaming.moderation import moderate_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table
 
@@ -80,13 +80,24 @@ class ModerationService:
             publish_messages(messages, self.messages, batch)
 
     def run(self, interval: str | None = None) -> None:
-        """Moderate what has arrived, or with an `interval` keep running until a query fails."""
-        await_all(*self.start(interval))
+        """Moderate what has arrived, or with an `interval` keep running until a query fails.
 
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Bring both rule tables up to date, then start moderating. Either failing aborts."""
-        await_all(*self._follow_rules(None))
-        moderation = moderate_stream(
+        Both rule tables are brought up to date first. If either cannot be, nothing is moderated.
+        """
+        rule_jobs = [self.follow_block_lists, self.follow_banned_words]
+        run_all(rule_jobs)
+        run_all([*rule_jobs, self.moderate] if interval else [self.moderate], interval)
+
+    def follow_block_lists(self, interval: str | None = None) -> StreamingQuery:
+        changes = read_changelog(self.block_lists, streaming=True)
+        return maintain_rule_table(changes, self.block_table, f"{self.settings.progress}/blocks", interval)
+
+    def follow_banned_words(self, interval: str | None = None) -> StreamingQuery:
+        changes = read_changelog(self.banned_words, streaming=True)
+        return maintain_rule_table(changes, self.word_table, f"{self.settings.progress}/words", interval)
+
+    def moderate(self, interval: str | None = None) -> StreamingQuery:
+        return moderate_stream(
             self.messages.read(streaming=True),
             self.block_table,
             self.word_table,
@@ -96,17 +107,3 @@ class ModerationService:
             self.settings.on_error,
             interval,
         )
-        try:
-            return [*self._follow_rules(interval), moderation] if interval else [moderation]
-        except Exception:
-            moderation.stop()
-            raise
-
-    def _follow_rules(self, interval: str | None) -> list[StreamingQuery]:
-        blocks = read_changelog(self.block_lists, streaming=True)
-        words = read_changelog(self.banned_words, streaming=True)
-        progress = self.settings.progress
-        return [
-            maintain_rule_table(blocks, self.block_table, f"{progress}/blocks", interval),
-            maintain_rule_table(words, self.word_table, f"{progress}/words", interval),
-        ]

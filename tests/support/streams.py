@@ -1,5 +1,7 @@
 """Feeds streams by hand, and makes them crash."""
 
+import time
+from concurrent.futures import Future
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -26,6 +28,15 @@ class Feed:
         (self._folder / "_next").rename(self._folder / f"{self._sent}.parquet")
 
 
+def wait_until(condition, background: Future, seconds: float = 120) -> None:
+    """Wait for something that a `background` task brings about."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert not background.done(), background.exception()
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 class Crash(Exception):
     """Stands for the loss of the process."""
 

@@ -1,6 +1,7 @@
 """Streaming moderation through rule changes, restarts, crashes and bad records (all made up)."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, st
 from chatsieve.streaming.service import ModerationService, ServiceSettings
 from tests.support import model
 from tests.support.frames import at, changelog, frame, messages, rows
-from tests.support.streams import Crash, Feed, crash_after_each_commit
+from tests.support.streams import Crash, Feed, crash_after_each_commit, wait_until
 
 
 def record(partition, offset, value):
@@ -176,14 +177,19 @@ def test_the_service_follows_its_logs_while_it_runs(spark, tmp_path):
         frame(spark, [(1, at(0), "r", ["a"])], schemas.BLOCK_REQUESTS),
         frame(spark, [], schemas.WORD_REQUESTS),
     )
-    blocks, words, moderation = service.start("0 seconds")
-    moderation.processAllAvailable()
-    service.publish(word_requests=frame(spark, [(1, at(0), "darn")], schemas.WORD_REQUESTS))
-    words.processAllAvailable()
-    service.publish(messages(spark, ("c", "darn", "r")))
-    moderation.processAllAvailable()
-    for query in (blocks, words, moderation):
-        query.stop()
+    with ThreadPoolExecutor(1) as pool:
+        serving = pool.submit(service.run, "100 milliseconds")
+        try:
+            wait_until(lambda: service.quarantine.version() == 1, serving)
+            service.publish(word_requests=frame(spark, [(1, at(0), "darn")], schemas.WORD_REQUESTS))
+            wait_until(lambda: service.word_table.version() == 1, serving)
+            service.publish(messages(spark, ("c", "darn", "r")))
+            wait_until(lambda: service.filtered_messages.read().count() == 2, serving)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        serving.result()
     delivered = read_messages(service.filtered_messages)
     assert sorted(rows(delivered, "author", "message")) == [("b", "darn"), ("c", "*")]
     assert rows(service.quarantine.read(), "source_id", "status") == [(2, "null_field")]
@@ -218,4 +224,4 @@ def test_the_command_line_lists_the_jobs_of_the_manual(capsys):
     main(["list"])
     listed = {tuple(line.split(maxsplit=1)) for line in capsys.readouterr().out.splitlines()}
     manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert listed == set(re.findall(r"^\| `(\w+)` \| ([^|]+) \|$", manual, re.MULTILINE))
+    assert listed == set(re.findall(r"^\| `(\w+)`(?: ●)? \| ([^|]+) \|$", manual, re.MULTILINE))
