@@ -110,7 +110,7 @@ def _close_cohorts(seats: DataFrame, min_shared: int) -> DataFrame:
     longest = top_per_group(seats.where("copies = 1"), ["cohort"], "size DESC, list_id", min_shared - 1)
     searched = seats.select("cohort", "list_id").join(longest, ["cohort", "list_id"], "left_anti")
     met = join_tiled(searched, searched.withColumnRenamed("cohort", "other"), "list_id", "cohort")
-    return met.select("cohort", "other")
+    return met.where("cohort <= other").select("cohort", "other")
 
 
 def _shared_on_long_lists(pairs: DataFrame, seats: DataFrame) -> DataFrame:

@@ -25,3 +25,12 @@ def payload_bytes() -> Column:
 def utf8_text(value: str) -> Column:
     """Bytes as text, with U+FFFD for each stray byte or cut-off character."""
     return F.expr(f"make_valid_utf8(string({value}))")
+
+
+def valid_utf8_start(value: str) -> Column:
+    """Bytes as text, up to the first invalid byte if there is one."""
+    text, mark = f"string({value})", "\N{REPLACEMENT CHARACTER}"
+    # A U+FFFD that was really sent is hidden behind as many other bytes, so that only faults are marked.
+    marked = f"make_valid_utf8(replace({text}, '{mark}', '...'))"
+    size = f"octet_length(substring_index({marked}, '{mark}', 1))"
+    return F.expr(f"if(is_valid_utf8({text}), {text}, string(substr({value}, 1, {size})))")

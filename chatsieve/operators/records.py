@@ -1,13 +1,11 @@
 """Converts between raw message logs and typed messages."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.errors import BAD_RECORD, OnError, check_on_error
 from chatsieve.functions import named, once
-from chatsieve.functions.wire import key_bytes, key_number, payload_bytes
+from chatsieve.functions.wire import key_bytes, key_number, payload_bytes, valid_utf8_start
 from chatsieve.schemas import MESSAGE_FIELDS, POSITION
 
 _KNOWN = ", ".join(f"'{name}'" for name in MESSAGE_FIELDS)
@@ -19,14 +17,19 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OPENS_OBJECT = rf"\A{_SPACE}\{{"
 _IS_NULL = rf"\A{_SPACE}null"
 _HAS_NESTED_VALUE = rf'{_OPENS_OBJECT}(?:[^"{{}}\[]++|{_STRING})*+[{{\[]'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_SPACE}[,}}\]])'
 
-# The value up to its first invalid byte, so that bad bytes count only inside the first JSON value.
-# A U+FFFD that was really sent is escaped first, to tell it from the marks for invalid bytes.
-_MARK = "\N{REPLACEMENT CHARACTER}"
-_ESCAPED_MARK = json.dumps(_MARK).strip('"')
-_MARKED_TEXT = f"make_valid_utf8(replace(string(record_value), '{_MARK}', r'{_ESCAPED_MARK}'))"
-_READABLE_TEXT = f"""if(is_valid_utf8(string(record_value)), string(record_value),
-                        substring_index({_MARKED_TEXT}, '{_MARK}', 1))"""
+# The parser returns a nested value as its text, which only the source can tell from a string.
+_BRACKETED = " OR ".join(f"startswith(_{name}, '{bracket}')" for name in MESSAGE_FIELDS for bracket in "{[")
+_STATUS = f"""CASE
+    WHEN length(record_key) <> 4 THEN 'bad_key'
+    WHEN record_value IS NULL THEN 'null_payload'
+    WHEN _pairs IS NULL THEN if(_text RLIKE r'{_IS_NULL}', 'null_payload', 'malformed')
+    WHEN NOT _standard AND size(array_except(map_keys(_pairs), array({_KNOWN}))) > 0 THEN 'unknown_field'
+    WHEN (NOT _standard OR {_BRACKETED}) AND _text RLIKE r'{_HAS_NESTED_VALUE}' THEN 'nested_field'
+    WHEN _author IS NULL OR _message IS NULL OR _recipient IS NULL THEN 'null_field'
+    ELSE 'ok' END"""
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -35,14 +38,31 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def _with_pairs(records: DataFrame) -> DataFrame:
-    """Add the value as _text, and as _pairs its names and values, repeats included, if it is an object."""
-    pairs = F.from_json("_text", "map<string, string>", _STRICT_JSON)
-    return records.withColumn("_text", F.expr(_READABLE_TEXT)).withColumn("_pairs", pairs)
+    """Add the value as _text, and as _pairs its names and values, repeats included, if it is an object.
 
+    The text ends at the first invalid byte, so that bad bytes count only inside the first JSON value.
+    Where a field may be a number, numbers are put in quotes, because the parser would lose digits.
+    """
+    all_strings = " AND ".join(f"""contains(_text, '"{name}":"')""" for name in MESSAGE_FIELDS)
+    quoted = f"""regexp_replace(_text, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+    return (
+        records.withColumn("_text", valid_utf8_start("record_value"))
+        .withColumn("_text", F.expr(f"if({all_strings}, _text, {quoted})"))
+        .withColumn("_pairs", F.from_json("_text", "map<string, string>", _STRICT_JSON))
+    )
 
-def _last_value(name: str) -> str:
-    place = f"array_position(reverse(map_keys(_pairs)), '{name}')"
-    return f"get(map_values(_pairs), size(_pairs) - int({place}))"
+
+def _with_fields(parsed: DataFrame) -> DataFrame:
+    """Add the last value of each field as _author, _message and _recipient.
+
+    Most records are _standard, with just the three names in order, and are spared the search.
+    """
+    fields = {}
+    for place, name in enumerate(MESSAGE_FIELDS):
+        last_place = f"size(_pairs) - int(array_position(reverse(map_keys(_pairs)), '{name}'))"
+        fields[f"_{name}"] = f"get(map_values(_pairs), if(_standard, {place}, {last_place}))"
+    standard = F.expr(f"map_keys(_pairs) = array({_KNOWN})")
+    return parsed.withColumn("_standard", standard).select("*", *named(**fields))
 
 
 def decode_messages(records: DataFrame, on_error: OnError = "quarantine") -> DataFrame:
@@ -63,27 +83,12 @@ def decode_messages(records: DataFrame, on_error: OnError = "quarantine") -> Dat
     job that reads the result.
     """
     check_on_error(on_error)
-    parsed = _with_pairs(records).selectExpr("*", f"map_keys(_pairs) = array({_KNOWN}) AS _standard")
-    # Most records have just the three names in order, and are spared the search for the last value.
-    fields = {
-        f"_{name}": f"if(_standard, map_values(_pairs)[{place}], {_last_value(name)})"
-        for place, name in enumerate(MESSAGE_FIELDS)
-    }
-    # The parser returns a nested value as its text, which only the source tells from a string.
-    bracketed = " OR ".join(f"startswith({field}, '{bracket}')" for field in fields for bracket in "{[")
-    status = f"""CASE
-        WHEN length(record_key) <> 4 THEN 'bad_key'
-        WHEN record_value IS NULL THEN 'null_payload'
-        WHEN _pairs IS NULL THEN if(_text RLIKE r'{_IS_NULL}', 'null_payload', 'malformed')
-        WHEN NOT _standard AND size(array_except(map_keys(_pairs), array({_KNOWN}))) > 0 THEN 'unknown_field'
-        WHEN (NOT _standard OR {bracketed}) AND _text RLIKE r'{_HAS_NESTED_VALUE}' THEN 'nested_field'
-        WHEN _author IS NULL OR _message IS NULL OR _recipient IS NULL THEN 'null_field'
-        ELSE 'ok' END"""
+    status = _STATUS
     if on_error == "fail":
-        error = f"printf('{BAD_RECORD}', log_partition, log_offset, {status})"
-        status = f"if({status} = 'ok', 'ok', raise_error({error}))"
-    parsed = parsed.select("*", *named(**fields))
-    return parsed.withColumn("status", once(F.expr(status))).select(
+        error = f"printf('{BAD_RECORD}', log_partition, log_offset, {_STATUS})"
+        status = f"if({_STATUS} = 'ok', 'ok', raise_error({error}))"
+    judged = _with_fields(_with_pairs(records)).withColumn("status", once(F.expr(status)))
+    return judged.select(
         *records.columns,
         key_number().alias("msg_key"),
         *(F.expr(f"if(status IN ('ok', 'null_field'), _{f}, NULL) AS {f}") for f in MESSAGE_FIELDS),

@@ -35,7 +35,7 @@ class Intake:
         is handled under a batch name of its own, so that the rest can still follow once the job is
         set to "quarantine".
         """
-        halted = Batch(f"{batch.writer} before a halt", batch.number)
+        halted = Batch(f"{batch.writer}-before-halt", batch.number)
         if not (self._seen.has(batch) or (self._strict and self._seen.has(halted))):
             raw_if_bad = F.expr("if(status = 'ok', NULL, record_value)")
             decoded = decode_messages(distinct_records(records)).withColumn("record_value", raw_if_bad)

@@ -31,17 +31,17 @@ class LiveRules:
         self._words = words
         self._records = SharedPath(blocks.spark, progress) / "rule-versions"
 
-    def versions(self, batch_number: int) -> dict[str, int]:
+    def versions(self, batch: Batch) -> dict[str, int]:
         """The versions of the block table and the word table that a batch uses."""
-        record = self._records / f"{batch_number}.json"
+        record = self._records / f"{batch.writer}-{batch.number}.json"
         if not record.exists():
             draft = self._records.unused_child("_draft")
             draft.write_json({"blocks": self._blocks.version(), "words": self._words.version()})
             draft.move_to(record)
         return record.read_json()
 
-    def moderate(self, messages: DataFrame, batch_number: int) -> DataFrame:
-        versions = self.versions(batch_number)
+    def moderate(self, messages: DataFrame, batch: Batch) -> DataFrame:
+        versions = self.versions(batch)
         delivered = drop_blocked(messages, self._blocks.live(versions["blocks"]))
         return mask_words(delivered, self._words.live(versions["words"]))
 
@@ -67,7 +67,7 @@ def moderate_stream(
     def deliver(decoded: DataFrame, batch: Batch, span: Span) -> None:
         good = decoded.where("status = 'ok'")
         side_by_side(
-            lambda: write_filtered(rules.moderate(good, batch.number), sink, batch, span),
+            lambda: write_filtered(rules.moderate(good, batch), sink, batch, span),
             lambda: quarantine.append(bad_records(decoded), batch),
         )
 
@@ -98,7 +98,7 @@ def moderate_typed_stream(
             .selectExpr("*", "seq AS log_offset", "seq AS source_id")
         )
         delivered, span, _ = side_by_side(
-            lambda: rules.moderate(good, batch.number),
+            lambda: rules.moderate(good, batch),
             lambda: rows.selectExpr("min(seq)", "max(seq)").first(),
             lambda: quarantine.append(incomplete_messages(rows), batch),
         )

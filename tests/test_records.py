@@ -31,6 +31,10 @@ FURTHER_VALUES = [
     GOOD.replace(b'"m"', b'"\xed\xa0\x80"'),
     GOOD.replace(b'"m"', b"NaN"),
     GOOD.replace(b'"m"', b"007"),
+    GOOD.replace(b'"m"', b"-0"),
+    GOOD.replace(b'"m"', b"1.50"),
+    GOOD.replace(b'"m"', b"1e400"),
+    GOOD.replace(b'"m"', b'"\\\xef\xbf\xbd"') + b" \xff",
     GOOD.replace(b'"m"', b"-" + b"9" * 50),
     GOOD.replace(b'"m"', b'"\\x"'),
     GOOD.replace(b'"m"', b'"{\\"a\\":[1]}"'),

@@ -107,6 +107,16 @@ def test_a_retried_batch_uses_the_rules_of_its_first_try(moderator, monkeypatch)
     assert moderator.delivered("message") == [("darn",), ("*",)]
 
 
+def test_a_new_checkpoint_repeats_neither_records_nor_old_rules(moderator):
+    moderator.feed.send([record(0, 0, "a")])
+    moderator.start().awaitTermination()
+    Path(moderator.progress, "checkpoint").rename(Path(moderator.progress, "damaged-checkpoint"))
+    moderator.change(moderator.words, "darn", "darn")
+    moderator.feed.send([record(0, 1, "a")])
+    moderator.start().awaitTermination()
+    assert moderator.delivered("message") == [("darn",), ("*",)]
+
+
 def test_a_halt_repeats_until_bad_records_may_be_quarantined(moderator):
     moderator.change(moderator.words, "darn", "darn")
     moderator.feed.send([record(0, 1, "a"), record(0, 2, b"{bad"), record(0, 3, "b"), record(1, 9, "c")])
