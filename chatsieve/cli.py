@@ -1,6 +1,7 @@
 """Lists and runs the ready-made jobs, and runs the moderation service."""
 
 import argparse
+import inspect
 import tomllib
 from collections.abc import Sequence
 
@@ -23,6 +24,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{job.summary}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(jobs()[args.job].run))
+
+
 def _run(args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     if args.work and not job.stores:
@@ -62,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="name the ready-made jobs").set_defaults(action=_list)
 
+    describe = commands.add_parser("describe", help="say what a job is for and what it returns")
+    describe.add_argument("job", choices=jobs(), metavar="job")
+    describe.set_defaults(action=_describe)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder with the stored tables")

@@ -1,9 +1,10 @@
 """Finds which entries of a word list occur in each text, for lists of any size.
 
 A list that passes a size check is broadcast and searched in one pass over each text, without a
-shuffle. The search runs on Arrow batches, because Spark has no multi-pattern search of its own: a
-`contains` per word, or one backtracking regular expression, costs about ten times as much for a few
-hundred words. A larger list stays distributed and is joined to the texts instead.
+shuffle. The search runs on Arrow batches, because Spark has no multi-pattern search of its own, and its
+backtracking regular expressions take about ten times as long for a few hundred words.
+
+A larger list stays distributed and is joined to the texts instead.
 """
 
 from collections import defaultdict
@@ -14,6 +15,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -27,12 +29,14 @@ BROADCAST_ENTRIES = 100_000
 BROADCAST_ENTRY_BYTES = 1024
 BROADCAST_BYTES = 16 << 20
 
-# Beyond this many bytes of words, RE2 runs out of memory for its automaton and becomes slow.
-SCREEN_BYTES = 40_000
+# Not far beyond this many bytes of words, RE2 runs out of memory for its automaton and becomes slow.
+SCREEN_BYTES = 12_000
 
 # The join looks entries up by this many leading characters, then checks the whole entry.
 _ANCHOR_LENGTH = 8
 
+BatchFunction = Callable[[pa.Array], pa.Array]
+
 
 class WordIndex:
     """A searchable word list: `entries` may have any columns, and `needle` is the text to find.
@@ -71,8 +75,8 @@ def _collect_if_small(entries: DataFrame) -> pa.StructArray | None:
     return local.combine_chunks().sort()
 
 
-def _screen(needles: list[str]) -> Callable[[pa.Array], pa.Array] | None:
-    """A test of a whole batch for holding any needle, or None if there are too many needles."""
+def _screen(needles: list[str]) -> BatchFunction | None:
+    """A test of each text of a batch for holding any needle, or None if there are too many needles."""
     if not needles:
         return lambda texts: pa.repeat(False, len(texts))
     if sum(len(needle.encode()) for needle in needles) > SCREEN_BYTES:
@@ -84,6 +88,29 @@ def _screen(needles: list[str]) -> Callable[[pa.Array], pa.Array] | None:
     return lambda texts: pc.match_substring_regex(texts, pattern).fill_null(False)
 
 
+def _scanner(context: SparkContext, needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+    """A function that gives the distinct (text, needle) hits of a batch, as two arrays of indices.
+
+    The whole batch is scanned as one string of bytes. Each text ends in a byte that UTF-8 never uses, so
+    no match spans two texts, and that byte stands in for the empty needle.
+    """
+    end = b"\xff"
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, needle in enumerate(needles):
+        automaton.add_word((needle.encode() or end).decode("latin-1"), number)
+    automaton.make_automaton()
+    shared, n_needles = context.broadcast(automaton), len(needles)
+
+    def scan(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        ended = pc.binary_join_element_wise(texts.cast(pa.binary()), end, b"")
+        stops = pc.binary_length(ended).to_numpy().cumsum()
+        matches = shared.value.iter(str(ended.buffers()[2][: stops[-1]], "latin-1")) if len(texts) else ()
+        places, numbers = np.fromiter(matches, np.dtype((np.int64, 2))).T
+        return np.divmod(np.unique(stops.searchsorted(places, "right") * n_needles + numbers), n_needles)
+
+    return scan
+
+
 class _BroadcastSearch:
     """RE2 clears most texts of a batch at once; Aho-Corasick names the entries in the others.
 
@@ -93,33 +120,27 @@ class _BroadcastSearch:
     def __init__(self, entries: DataFrame, local: pa.StructArray, needle: str):
         self._context = entries.sparkSession.sparkContext
         self._type = ArrayType(entries.schema.toNullable())
-        self._local = pa.StructArray.from_arrays(local.flatten(), entries.columns)
-        self._places = defaultdict(list)
-        for place, value in enumerate(local.field(needle).tolist()):
-            self._places[value].append(place)
-        self._screen = _screen(list(self._places))
+        self._entries = pa.StructArray.from_arrays(local.flatten(), entries.columns)
+        self._ranks = defaultdict(list)
+        for rank, value in enumerate(local.field(needle).tolist()):
+            self._ranks[value].append(rank)
+        self._screen = _screen(list(self._ranks))
 
     @cached_property
     def _finder(self) -> Callable[[str], Column]:
-        automaton = ahocorasick.Automaton()
-        for needle, places in self._places.items():
-            automaton.add_word(needle, places)
-        automaton.make_automaton()
-        shared = self._context.broadcast((automaton, self._places.get("", []), self._local))
         screen = self._screen or (lambda texts: texts.is_valid())
+        scan = _scanner(self._context, list(self._ranks))
+        ranks_by_needle = pa.array(list(self._ranks.values()), pa.list_(pa.int64()))
+        shared = self._context.broadcast((ranks_by_needle, self._entries))
 
         def entries_in(texts: pa.Array) -> pa.Array:
-            automaton, everywhere, entries = shared.value
-            search = automaton.iter if len(automaton) else lambda text: ()
-            suspect = screen(texts)
-            found = [
-                sorted({place for _, places in search(text) for place in places}.union(everywhere))
-                for text in texts.filter(suspect).tolist()
-            ]
-            sizes = np.zeros(len(texts) + 1, np.int32)
-            sizes[1:][suspect.to_numpy(zero_copy_only=False)] = [len(places) for places in found]
-            flat = pa.array([place for places in found for place in places], pa.int32())
-            return pa.ListArray.from_arrays(sizes.cumsum(dtype=np.int32), entries.take(flat))
+            ranks_by_needle, entries = shared.value
+            suspects = np.flatnonzero(screen(texts))
+            hit_texts, hit_needles = scan(texts.take(suspects))
+            hits = ranks_by_needle.take(hit_needles)
+            rows, ranks = suspects[hit_texts][pc.list_parent_indices(hits)], hits.flatten().to_numpy()
+            offsets = rows.searchsorted(np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(offsets, entries.take(ranks[np.lexsort((ranks, rows))]))
 
         return F.arrow_udf(entries_in, self._type)
 

@@ -47,13 +47,13 @@ def range_slice(rows: DataFrame, column: str) -> Column:
     not crowd the rows into a few slices.
     """
     shares = [step / _QUANTILES for step in range(_QUANTILES + 1)]
-    (cuts,) = rows.agg(F.percentile_approx(F.expr(f"double({column})"), shares, 1000)).first()
-    steps = RANGE_SLICES // _QUANTILES
-    ranges = [
+    (quantiles,) = rows.agg(F.percentile_approx(F.expr(f"double({column})"), shares, 1000)).first()
+    cuts, steps = sorted(set(quantiles or [0.0])), RANGE_SLICES // _QUANTILES
+    ranges = " ".join(
         f"WHEN {column} < {high!r}D THEN {i * steps} + width_bucket({column}, {low!r}D, {high!r}D, {steps})"
-        for i, (low, high) in enumerate(pairwise(sorted(set(cuts or []))))
-    ]
-    return F.expr(f"CASE {' '.join(ranges)} ELSE {RANGE_SLICES} END") if ranges else F.lit(0)
+        for i, (low, high) in enumerate(pairwise(cuts))
+    )
+    return F.expr(f"CASE WHEN {column} >= {cuts[-1]!r}D THEN {RANGE_SLICES} {ranges} END")
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,11 @@ from chatsieve.sources.tables import Tables
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the three raw logs for skipped offsets and for records that were read twice."""
+    """Check the three raw logs for skipped offsets and for records that were read twice.
+
+    Gaps may be lost data. Each log and partition gets a row with its range of offsets, its distinct and
+    repeated records, and the number, total length and greatest length of its gaps.
+    """
     topics = Tables(spark, data_dir).stacked("table_name", "message_topic", "block_topic", "word_topic")
     return logs.offset_audit(topics)
 
@@ -32,7 +36,11 @@ FROM offsets GROUP BY ALL"""
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, for each day, how far out of order its messages arrived."""
+    """Measure, for each day, how far out of order its messages arrived.
+
+    This shows how long a time-based job has to wait. A message is as late as the newest time seen before
+    it is ahead of its own. Rows count those more than a minute, an hour and a day late.
+    """
     return logs.lateness_by_day(Tables(spark, data_dir)["messages"])
 
 
@@ -45,7 +53,11 @@ GROUP BY ALL"""
 
 
 def rule_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each rule log is real change, and how much is resent, void or backdated."""
+    """Show how much of each rule log is real change, and how much is resent, void or backdated.
+
+    Clients that resend or backdate rules bloat the logs. Each row is compared with the one that arrived
+    before it for the same key, and counted by log, UTC day and kind of change.
+    """
     return logs.rule_log_health(Tables(spark, data_dir).stacked("log_name", "block_log", "word_log"))
 
 
@@ -66,7 +78,11 @@ FROM compared GROUP BY ALL"""
 
 
 def block_list_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the items of current block lists that do not block whom their owner meant."""
+    """Find the items of current block lists that do not block whom their owner meant.
+
+    Names have to match exactly, so a stray space or capital silently blocks nobody. The fault is 'empty',
+    'repeated', 'self', 'padded', 'wrong_case' or 'unknown'.
+    """
     tables = Tables(spark, data_dir)
     return blocks.block_list_faults(rule_table(tables["block_log"]), tables["messages"])
 

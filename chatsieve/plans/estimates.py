@@ -12,25 +12,40 @@ from chatsieve.sources.tables import Tables
 
 
 def approx_moderation_reach(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct authors, recipients and pairs of each verdict, from stored daily sketches."""
+    """Estimate the distinct authors, recipients and pairs of each verdict, from stored daily sketches.
+
+    Distinct counts do not add up across days, but sketches do. Rows cover each UTC day, each month and
+    'all', with an exact n_messages and estimates that err by about 1%.
+    """
     work = Workspace(spark, data_dir, work_dir)
     daily = work.store("daily-reach", sketches.daily_reach_sketches(judge(*work.tables.archive())))
     return sketches.reach_by_period(daily)
 
 
 def approx_blocked_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the two-word phrases most frequent in blocked messages."""
+    """Find the two-word phrases most frequent in blocked messages.
+
+    They are candidates for phrase bans. A phrase is reported if it makes up at least one in 2,000 of all.
+    """
     tables = Tables(spark, data_dir)
     return sketches.frequent_blocked_phrases(tables["messages"], rule_table(tables["block_log"]))
 
 
 def approx_block_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long blocks last before they are lifted, by the week in which they began."""
+    """Estimate how long blocks last before they are lifted, by the week in which they began.
+
+    This shows whether blocks are lasting or a cooling-off. Ended and open blocks are counted exactly, and
+    the quantiles are of the ended ones.
+    """
     return sketches.block_duration_quantiles(block_periods(Tables(spark, data_dir)["block_log"]))
 
 
 def approx_block_screen(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a compact screen of all block lists, and check in full only the messages that it holds."""
+    """Store a compact screen of all block lists, and check in full only the messages that it holds.
+
+    The screen never clears a blocked message and holds well under 1% of other pairs. The result is the
+    held messages, with the exact answer as `blocked`.
+    """
     work = Workspace(spark, data_dir, work_dir)
     block_table = rule_table(work.tables["block_log"])
     screen = work.store("screen", sketches.build_block_screen(block_table))

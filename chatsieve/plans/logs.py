@@ -24,7 +24,11 @@ def _published_rules(log: topics.Topic) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the typed messages into a message log, and read it back."""
+    """Load the typed messages into a message log, and read it back.
+
+    Every row becomes a record, repeats and null fields included. Equal keys share a partition, and
+    offsets rise with `seq`. The result shows each record's key in hex, its JSON and its position.
+    """
     work = Workspace(spark, data_dir, work_dir)
     log = work.log(topics.MESSAGES_TOPIC)
     publishing.publish_messages(work.tables["messages"], log)
@@ -34,7 +38,11 @@ def publish_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def publish_block_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each submitted block list as one upsert, and read the log back."""
+    """Publish each submitted block list as one upsert, and read the log back.
+
+    A user's requests keep their order, so the last one wins for every reader. Requests without a list are
+    set aside, since they would read as deletes.
+    """
     work = Workspace(spark, data_dir, work_dir)
     log = work.log(topics.BLOCKS_TOPIC)
     publishing.publish_block_lists(work.tables["block_requests"], log, work.table("rejected-requests"))
@@ -42,7 +50,10 @@ def publish_block_lists(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def publish_banned_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each submitted word as one upsert, and read the log back."""
+    """Publish each submitted word as one upsert, and read the log back.
+
+    The word is both key and value, exactly as submitted, so repeats leave the dictionary as it is.
+    """
     work = Workspace(spark, data_dir, work_dir)
     log = work.log(topics.WORDS_TOPIC)
     publishing.publish_banned_words(work.tables["word_requests"], log)
@@ -50,7 +61,10 @@ def publish_banned_words(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw message log into a typed table that says why each bad record is bad."""
+    """Turn the raw message log into a typed table that says why each bad record is bad.
+
+    There is one row per distinct record. See `operators.records.decode_messages` for the statuses.
+    """
     decoded = records.decode_messages(records.distinct_records(Tables(spark, data_dir)["message_topic"]))
     return decoded.select(*POSITION, "ts", "msg_key", *MESSAGE_FIELDS, "status")
 
@@ -59,7 +73,10 @@ DECODE_MESSAGES_SQL = f"{WITH} SELECT * EXCLUDE (record_key, record_value) FROM
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the message log as a consumer does: its well-formed messages, each once."""
+    """Read the message log as a consumer does: its well-formed messages, each once.
+
+    This is the typed view for ad hoc analysis; `decode_messages` also shows the records left out.
+    """
     decoded = publishing.read_messages(Tables(spark, data_dir).topic("message_topic"))
     return decoded.where("status = 'ok'").select(*POSITION, "ts", "msg_key", *MESSAGE_FIELDS)
 
@@ -69,7 +86,11 @@ SELECT * EXCLUDE (record_key, record_value, status) FROM decoded WHERE status =
 
 
 def encode_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the message log in standard wire form, so that equal messages have equal bytes."""
+    """Rewrite the message log in standard wire form, so that equal messages have equal bytes.
+
+    Clients differ in field order, spacing and escapes. The readable records are stored as a new log at
+    their old positions, and `changed` tells whether a value had to be rewritten.
+    """
     work = Workspace(spark, data_dir, work_dir)
     log = work.store("standard-log", records.standardize_records(work.tables["message_topic"]))
     return log.selectExpr(
@@ -85,7 +106,11 @@ FROM decoded WHERE status IN ('ok', 'null_field', 'null_payload')"""
 
 
 def read_rule_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both raw rule logs into one changelog that keeps deletes and log positions."""
+    """Read both raw rule logs into one changelog that keeps deletes and log positions.
+
+    There is one row per distinct record. `kind` is 'upsert', 'delete' or 'skipped' (no key), and
+    `repaired` marks records in which invalid UTF-8 was replaced.
+    """
     tables = Tables(spark, data_dir)
     blocks = publishing.read_changelog(tables.topic("block_topic"))
     words = publishing.read_changelog(tables.topic("word_topic"))
@@ -102,7 +127,11 @@ FROM (SELECT 'blocks' AS log_name, * FROM block_changes UNION ALL SELECT 'words'
 
 
 def write_filtered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Moderate the raw logs in one batch into an output log, and show its records as sent."""
+    """Moderate the raw logs in one batch into an output log, and show its records as sent.
+
+    This catches an output log up without a stream. Bad records are left out, and every row names the
+    position of its source record.
+    """
     work = Workspace(spark, data_dir, work_dir)
     tables, log = work.tables, work.log(topics.OUTPUT_TOPIC)
     delivered = moderation.moderate(
@@ -130,7 +159,11 @@ FROM (SELECT * REPLACE ({masked("words")} AS message)
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the bad records, then recover and moderate those with only minor faults."""
+    """Quarantine the bad records, then recover and moderate those with only minor faults.
+
+    A bad key or an extra field should not cost a user a message. Each quarantined record is returned with
+    its original status and its outcome: 'delivered', 'blocked' or 'unrecoverable'.
+    """
     work = Workspace(spark, data_dir, work_dir)
     tables, quarantine = work.tables, work.table("quarantine")
     decoded = publishing.read_messages(tables.topic("message_topic"))

@@ -18,7 +18,11 @@ RISK_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 
 
 def abuse_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn abuse from moderators' verdicts, save the model, and score every text with the saved copy."""
+    """Learn abuse from moderators' verdicts, save the model, and score every text with the saved copy.
+
+    `score` finds abuse that the dictionary's `flagged` misses. A fifth of the labelled messages, the
+    'test' subset, is kept out of training so that the two can be compared.
+    """
     work = Workspace(spark, data_dir, work_dir)
     banned = banned_index(work.tables["word_log"])
     texts = abuse.with_labels(work.tables["messages"], work.tables["message_reviews"])
@@ -29,14 +33,21 @@ def abuse_classifier(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def block_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = RISK_CUTOFF) -> DataFrame:
-    """Predict at a cutoff which authors will gain a blocker, next to what then happened."""
+    """Predict at a cutoff which authors will gain a blocker, next to what then happened.
+
+    Moderators can look at the riskiest authors first. `risk` uses only rows before the cutoff, and
+    newly_blocked is there to check it.
+    """
     messages, block_log, word_log = Tables(spark, data_dir).archive()
     risks = risk.block_risk(messages, block_log, word_log, cutoff)
     return risk.with_outcome(risks, block_log, cutoff).select("author", "n_sent", "newly_blocked", "risk")
 
 
 def block_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest ten authors to each user who blocks three or more, with one of those held out."""
+    """Suggest ten authors to each user who blocks three or more, with one of those held out.
+
+    `place` 1 is the best guess. How often the held-out name comes back measures the suggestions.
+    """
     edges = materialize(suggestions.hold_out(rule_table(Tables(spark, data_dir)["block_log"])), "edges")
     return suggestions.suggest_blocks(
         edges.where("NOT hidden").drop("hidden"), edges.where("hidden").select("user_name")
@@ -44,16 +55,27 @@ def block_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster authors into five segments by volume, spread and how often they are moderated."""
+    """Cluster authors into five segments by volume, spread and how often they are moderated.
+
+    Segments separate ordinary users from bulk senders and harassers. Their numbers carry no meaning; the
+    feature columns say what each stands for.
+    """
     return segments.author_segments(author_scorecard(pair_traffic(*Tables(spark, data_dir).archive())))
 
 
 def banned_word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten unlisted tokens that are used most like each banned word."""
+    """Find the ten unlisted tokens that are used most like each banned word.
+
+    They are candidates for new slang. See `learning.neighbours.word_neighbours` for the scores.
+    """
     tables = Tables(spark, data_dir)
     return neighbours.word_neighbours(tables["messages"], rule_table(tables["word_log"]))
 
 
 def messaging_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split users into communities, and compare block and mask rates inside and between them."""
+    """Split users into communities, and compare block and mask rates inside and between them.
+
+    This shows whether abuse comes from friends or from strangers. There is one row per user, with the
+    figures of their community.
+    """
     return communities.messaging_communities(pair_traffic(*Tables(spark, data_dir).archive()))

@@ -10,7 +10,12 @@ from chatsieve.sources.tables import Tables
 
 
 def moderate_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Backfill the table of messages delivered under the current rules."""
+    """Backfill the table of messages delivered under the current rules.
+
+    Use it to rebuild the output after a loss or a change of rules. The result is every unblocked message
+    with its text masked. Messages with a null field go to a quarantine table, and a rerun replaces both
+    tables.
+    """
     work = Workspace(spark, data_dir, work_dir)
     delivered = work.table("delivered")
     moderation.backfill(*work.tables.archive(), delivered, work.table("quarantine"))
@@ -21,7 +26,11 @@ MODERATE_MESSAGES_SQL = f"{WITH} SELECT * FROM delivered"
 
 
 def moderate_as_of(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay history: the messages delivered under the rules of their own time."""
+    """Replay history: the messages delivered under the rules of their own time.
+
+    This is what a service without any lag would have delivered. A rule applies from its own `ts` on, so
+    later rules never change a row. Messages with a null field go to a quarantine table.
+    """
     work = Workspace(spark, data_dir, work_dir)
     messages, block_log, word_log = work.tables.archive()
     delivered, _ = side_by_side(
@@ -37,7 +46,10 @@ FROM judged_then WHERE verdict IN ('masked', 'clean')"""
 
 
 def drop_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the block lists alone: every message that its recipient does not block."""
+    """Apply the block lists alone: every message that its recipient does not block.
+
+    For consumers who want the original texts. Rows are unchanged, and those with a null name stay.
+    """
     tables = Tables(spark, data_dir)
     return blocking.drop_blocked(tables["messages"], rules.rule_table(tables["block_log"]))
 
@@ -46,7 +58,10 @@ DROP_BLOCKED_SQL = f"{WITH} SELECT * FROM messages ANTI JOIN pairs USING (recipi
 
 
 def mask_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the dictionary alone: every message, with a star for each banned word."""
+    """Apply the dictionary alone: every message, with a star for each banned word.
+
+    For exports that have to be clean whoever reads them. No row is dropped, and a null text stays null.
+    """
     tables = Tables(spark, data_dir)
     return masking.mask_words(tables["messages"], rules.rule_table(tables["word_log"]))
 
@@ -57,7 +72,11 @@ FROM (SELECT *, {in_turn("word_table")} AS words FROM messages)"""
 
 
 def mask_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask in passes until no banned word is left, also none that earlier stars completed."""
+    """Mask in passes until no banned word is left, also none that earlier stars completed.
+
+    One pass can leave a banned word that holds a star. The result has the messages that masking changes,
+    with their final text and n_passes, the number of passes that changed it.
+    """
     tables = Tables(spark, data_dir)
     return masking.mask_until_stable(tables["messages"], rules.rule_table(tables["word_log"]))
 
@@ -74,7 +93,11 @@ FROM passes GROUP BY seq HAVING max(n_passes) > 0"""
 
 
 def mask_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages whose masked text depends on the order of the dictionary."""
+    """Find the messages whose masked text depends on the order of the dictionary.
+
+    Such messages point at overlapping entries that should be tidied up. Each row shows the text as masked
+    in key order, in reversed key order, and with the longest words first.
+    """
     tables = Tables(spark, data_dir)
     return masking.mask_order_conflicts(tables["messages"], rules.rule_table(tables["word_log"]))
 
@@ -89,7 +112,11 @@ WHERE by_key <> by_key_reversed OR by_key <> longest_first"""
 
 
 def message_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every message its verdict at its own time, with the rules responsible."""
+    """Give every message its verdict at its own time, with the rules responsible.
+
+    This is the audit trail for answering a complaint. block_seq is the block log row that stopped a
+    'blocked' message, and `words` are the banned words in a 'masked' one.
+    """
     judged = moderation.judge_as_of(*Tables(spark, data_dir).archive())
     return judged.select("seq", "verdict", "block_seq", "words")
 
@@ -103,7 +130,8 @@ FROM judged_then"""
 def remoderate_delivered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Correct the table of past deliveries to today's rules, and list the corrections.
 
-    The table begins as the messages delivered under the rules of their own time.
+    The table begins as the messages delivered under the rules of their own time. A 'retract' is now
+    blocked, a 'release' no longer is, and a 'rewrite' is masked differently.
     """
     work = Workspace(spark, data_dir, work_dir)
     archive, delivered = work.tables.archive(), work.table("delivered")
@@ -123,7 +151,11 @@ WHERE old_message IS DISTINCT FROM new_message"""
 
 
 def import_words_and_mask(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Import all submitted words into the dictionary, and list the texts that this changes."""
+    """Import all submitted words into the dictionary, and list the texts that this changes.
+
+    The merged dictionary is stored as a new version. Each row has a message as masked before and after,
+    so that the effect of a bulk import can be inspected.
+    """
     work = Workspace(spark, data_dir, work_dir)
     dictionary = work.table("dictionary")
     if not dictionary.version():

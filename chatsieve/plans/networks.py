@@ -10,7 +10,11 @@ from chatsieve.sources.tables import Tables
 
 
 def most_blocked_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 100 authors on the most block lists."""
+    """List the 100 authors on the most block lists.
+
+    n_contacted counts the blockers whom the author ever wrote to, so a low one points at shared lists
+    rather than at conduct. n_former counts the users who have lifted their block.
+    """
     tables = Tables(spark, data_dir)
     return blocks.most_blocked_authors(tables["block_log"], tables["messages"])
 
@@ -28,7 +32,10 @@ QUALIFY place <= 100"""
 
 
 def mutual_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of users who block each other, with who began and how much each wrote."""
+    """Find the pairs of users who block each other, with who began and how much each wrote.
+
+    These are feuds rather than one-sided abuse. first_blocker is the one who named the other first.
+    """
     tables = Tables(spark, data_dir)
     return blocks.mutual_blocks(tables["block_log"], tables["messages"])
 
@@ -44,7 +51,11 @@ GROUP BY user_a, user_b"""
 
 
 def co_blocked_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each blocked author, the five authors most often blocked by the same people."""
+    """Find, for each blocked author, the five authors most often blocked by the same people.
+
+    Accounts that act together get blocked together. A partner needs three shared blockers, and `overlap`
+    is their share of the blockers of either.
+    """
     return co_blocking.co_blocked_authors(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
@@ -62,7 +73,11 @@ FROM shared QUALIFY place <= 5"""
 
 
 def similar_block_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of users with nearly the same block list."""
+    """Find the pairs of users with nearly the same block list.
+
+    They share a list, or are victims of the same group. Both need five names, and at least 70% of the
+    names of either have to be on both lists.
+    """
     return similar_lists.similar_block_lists(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
@@ -75,7 +90,11 @@ GROUP BY user_a, user_b, a.size, b.size HAVING 10 * n_shared >= 7 * (a.size + b.
 
 
 def block_evasion_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find new accounts that mainly write to people who had blocked one and the same other author."""
+    """Find new accounts that mainly write to people who had blocked one and the same other author.
+
+    Such a `suspect` may be blocked_author's second account. n_shared counts the suspect's recipients who
+    had that name on their list when the suspect first wrote.
+    """
     tables = Tables(spark, data_dir)
     return evasion.evasion_suspects(tables["messages"], tables["block_log"])
 
@@ -93,7 +112,11 @@ WHERE suspect <> blocked_author GROUP BY ALL HAVING n_shared >= 3 AND 2 * n_shar
 
 
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the users that chains of mutual blocks link, so that one dispute is one case."""
+    """Group the users that chains of mutual blocks link, so that one dispute is one case.
+
+    Each user in a mutual block gets a row with their group's first name, its size, and their own number
+    of mutual blocks.
+    """
     return networks.conflict_groups(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
@@ -112,17 +135,29 @@ FROM reached r GROUP BY user_name"""
 
 
 def harassment_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dense core of the block graph: many blockers who each block many of its authors."""
+    """Find the dense core of the block graph: many blockers who each block many of its authors.
+
+    Every member has at least three counterparts inside the core, counted by `degree`. A user can be in it
+    as a 'blocker', as an 'author', or as both.
+    """
     return networks.harassment_core(rule_table(Tables(spark, data_dir)["block_log"]))
 
 
 def sender_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank users by who sends them clean, unblocked messages."""
+    """Rank users by who sends them clean, unblocked messages.
+
+    Established accounts receive messages, where throwaway ones only send. `reputation` is a PageRank that
+    averages 1.
+    """
     return networks.sender_reputation(pair_traffic(*Tables(spark, data_dir).archive()))
 
 
 def banned_word_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each banned word from user to user, back to who started each chain."""
+    """Trace each banned word from user to user, back to who started each chain.
+
+    A row is a word and a user who used it. `parent` last sent them the word before their own first use,
+    and `origin` is reached by following parents for `depth` steps.
+    """
     tables = Tables(spark, data_dir)
     return networks.word_spread(tables["messages"], rule_table(tables["word_log"]))
 

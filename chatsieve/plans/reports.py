@@ -8,7 +8,11 @@ from chatsieve.sources.tables import Tables
 
 
 def moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per day and overall, the messages rejected, blocked, masked and passed."""
+    """Count, per day and overall, the messages rejected, blocked, masked and passed.
+
+    Messages are judged by the rules of their own time. n_offenders counts the distinct authors with a
+    blocked or masked message in the period.
+    """
     return verdicts.moderation_summary(*Tables(spark, data_dir).archive())
 
 
@@ -23,7 +27,12 @@ FROM (SELECT *, {UTC_DAY} AS day FROM judged_then) GROUP BY ROLLUP (day)"""
 
 
 def blocked_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find authors who keep writing to someone after being blocked."""
+    """Find authors who keep writing to someone after being blocked.
+
+    Persistence tells harassment from a falling-out. A row is an author and a recipient, with the messages
+    and days blocked at the time, the first and last attempt, and the deliveries before and after the
+    first.
+    """
     tables = Tables(spark, data_dir)
     return verdicts.blocked_attempts(tables["messages"], tables["block_log"])
 
@@ -40,7 +49,11 @@ WHERE first_ts IS NOT NULL GROUP BY ALL"""
 
 
 def unblock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what came of each lifted block: silence, clean messages, a relapse or a new block."""
+    """Show what came of each lifted block: silence, clean messages, a relapse or a new block.
+
+    This shows whether second chances work. A row is one lifting, with the time of the next block if any,
+    the author's messages in between, and relapse_ts, the first of them with a banned word.
+    """
     return verdicts.unblock_outcomes(*Tables(spark, data_dir).archive())
 
 
@@ -58,7 +71,11 @@ GROUP BY ALL"""
 
 
 def rule_staleness_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages that are misjudged when the rule tables lag behind."""
+    """Count the messages that are misjudged when the rule tables lag behind.
+
+    This is the price of refreshing rules less often. For lags of 5 seconds to a day, it counts the
+    messages wrongly delivered (leaked), wrongly blocked (lost), left unmasked and masked needlessly.
+    """
     return verdicts.staleness_cost(*Tables(spark, data_dir).archive())
 
 
@@ -85,7 +102,11 @@ GROUP BY ALL"""
 
 
 def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each author a record of messages sent, blocked and masked under the current rules."""
+    """Give each author a record of messages sent, blocked and masked under the current rules.
+
+    It is the first thing to look at when an account is reported. moderated_share is the part of their
+    messages that is blocked or masked.
+    """
     return users.author_scorecard(users.pair_traffic(*Tables(spark, data_dir).archive()))
 
 
@@ -99,7 +120,11 @@ FROM judged GROUP BY author"""
 
 
 def recipient_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each recipient's list shields them, and who gets past it most."""
+    """Show how well each recipient's list shields them, and who gets past it most.
+
+    Recipients of banned words get a row with how many such messages their list stops and lets through.
+    worst_author sends most of the latter, and is the obvious next name to block.
+    """
     return users.recipient_exposure(users.pair_traffic(*Tables(spark, data_dir).archive()))
 
 
@@ -115,7 +140,11 @@ FROM judged LEFT JOIN worst USING (recipient) GROUP BY ALL HAVING bool_or(flagge
 
 
 def recipient_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every recipient's inbox of their 20 newest delivered messages."""
+    """Build every recipient's inbox of their 20 newest delivered messages.
+
+    The current rules apply: blocked messages take no place, and the others are masked. `place` 1 is the
+    newest.
+    """
     return users.inboxes(*Tables(spark, data_dir).archive())
 
 
@@ -127,7 +156,11 @@ FROM delivered QUALIFY place <= 20"""
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable daily sample of unreviewed messages of each verdict."""
+    """Draw a repeatable daily sample of unreviewed messages of each verdict.
+
+    Moderators check it to estimate how often the rules are wrong. Each UTC day and verdict gives 20
+    messages, chosen by a hash of `seq`, and `weight` scales findings back up to all messages.
+    """
     tables = Tables(spark, data_dir)
     return verdicts.review_sample(*tables.archive(), tables["message_reviews"])
 

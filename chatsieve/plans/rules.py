@@ -9,7 +9,11 @@ from chatsieve.sources.tables import Tables
 
 
 def block_list_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compact the block log to a snapshot of each recipient's latest list."""
+    """Compact the block log to a snapshot of each recipient's latest list.
+
+    The snapshot has the columns of the log, and any job takes it in place of the log to save the
+    compaction.
+    """
     work = Workspace(spark, data_dir, work_dir)
     return work.store("block-table", rules.rule_table(work.tables["block_log"]))
 
@@ -18,7 +22,10 @@ BLOCK_LIST_TABLE_SQL = f"{WITH} SELECT rule_key, rule_value, seq, ts FROM block_
 
 
 def banned_word_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compact the word log to a snapshot of its live entries."""
+    """Compact the word log to a snapshot of its live entries.
+
+    The snapshot has the columns of the log, and any job takes it in place of the log.
+    """
     work = Workspace(spark, data_dir, work_dir)
     return work.store("word-table", rules.rule_table(work.tables["word_log"]))
 
@@ -27,7 +34,11 @@ BANNED_WORD_TABLE_SQL = f"{WITH} SELECT rule_key, rule_value, seq, ts FROM word_
 
 
 def word_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the banned words in the order in which masking applies them."""
+    """List the banned words in the order in which masking applies them.
+
+    The order decides the result where words overlap. There is one row per live key, numbered by `turn`;
+    empty words and words under two keys are listed as they are.
+    """
     dictionary = rules.word_dictionary(rules.rule_table(Tables(spark, data_dir)["word_log"]))
     return dictionary.select("rule_key", "word", "seq", "turn")
 
@@ -38,7 +49,11 @@ FROM word_table"""
 
 
 def blocked_users_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the blocked authors of everyone who receives messages."""
+    """Look up the blocked authors of everyone who receives messages.
+
+    The list is given as blocking sees it: in order, with repeats and inner empty names. has_list tells a
+    user without a list from one whose list has no names.
+    """
     tables = Tables(spark, data_dir)
     users = tables["messages"].selectExpr("recipient AS user_name").dropna().distinct()
     return blocking.blocked_users_for(users, rules.rule_table(tables["block_log"]))
@@ -51,7 +66,12 @@ LEFT JOIN block_table ON rule_key = user_name"""
 
 
 def merge_block_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the raw block log into the stored block table, and report the effect on each user."""
+    """Merge the raw block log into the stored block table, and report the effect on each user.
+
+    The table begins as the compacted archive, which every raw change outranks. The result has each user
+    who has a list before or after, with both lists and whether it was inserted, updated, deleted or left
+    unchanged.
+    """
     work = Workspace(spark, data_dir, work_dir)
     table = work.table("block-table")
     if not table.version():
@@ -76,7 +96,11 @@ FROM block_table o FULL JOIN merged n USING (rule_key)"""
 
 
 def weekly_rule_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store both rule tables as of every Monday, in one folder per week and log."""
+    """Store both rule tables as of every Monday, in one folder per week and log.
+
+    An audit can then read one week without replaying the log. A row is a rule in force at 00:00 UTC of
+    snapshot_date, with the `seq` of the log row that set it.
+    """
     work = Workspace(spark, data_dir, work_dir)
     snapshots = history.weekly_snapshots(work.tables.stacked("log_name", "block_log", "word_log"))
     stored = work.store("weekly-rules", snapshots, partition_by=["snapshot_date", "log_name"])
@@ -98,7 +122,11 @@ QUALIFY row_number() OVER (PARTITION BY monday, log_name, rule_key ORDER BY ts D
 
 
 def block_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn whole-list upserts into single block and unblock events."""
+    """Turn whole-list upserts into single block and unblock events.
+
+    The log repeats a whole list at every change; consumers usually want the difference. A row is one name
+    that a log row gained or lost against the row that arrived before it.
+    """
     return history.block_list_changes(Tables(spark, data_dir)["block_log"])
 
 
@@ -114,7 +142,11 @@ WHERE list_contains(names, author) <> list_contains(earlier, author)"""
 
 
 def block_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who blocked whom, from when until when."""
+    """List who blocked whom, from when until when.
+
+    A row is one unbroken block, from valid_from up to but not including valid_to, which is null while the
+    block lasts. Resending a list does not split it.
+    """
     return history.block_periods(Tables(spark, data_dir)["block_log"])
 
 

@@ -36,7 +36,11 @@ def _maintained(work: Workspace, topic: str) -> DataFrame:
 
 
 def maintain_block_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep every recipient's block list current from the raw change log."""
+    """Keep every recipient's block list current from the raw change log.
+
+    The result is the stored table at the end: each user's list as text and as names, with the offset and
+    time of the record that set it.
+    """
     work = Workspace(spark, data_dir, work_dir)
     table = _maintained(work, "block_topic").withColumn("blocked_users", list_items("rule_value"))
     return table.selectExpr("rule_key AS user_name", "rule_value", "blocked_users", "log_offset", "ts")
@@ -47,7 +51,11 @@ SELECT rule_key AS user_name, rule_value, {ITEMS} AS blocked_users, log_offset,
 
 
 def maintain_word_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the table of banned words current from the raw change log."""
+    """Keep the table of banned words current from the raw change log.
+
+    The result is the stored table at the end: each live key and its word, with the offset and time of the
+    record that set it.
+    """
     work = Workspace(spark, data_dir, work_dir)
     return _maintained(work, "word_topic").selectExpr("rule_key", "rule_value AS word", "log_offset", "ts")
 
@@ -65,7 +73,11 @@ def _topic_rules(work: Workspace) -> list[StoredRules]:
 
 
 def moderate_topic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Moderate the raw message log as a stream into an output log, and read that back."""
+    """Moderate the raw message log as a stream into an output log, and read that back.
+
+    Both rule logs are read to their end first. Every good, unblocked record is delivered once, in the
+    order of its partition, and is returned under its source position. Bad records go to quarantine.
+    """
     work = Workspace(spark, data_dir, work_dir)
     blocks, words = _topic_rules(work)
     output, quarantine = work.log(OUTPUT_TOPIC), work.table("quarantine")
@@ -88,6 +100,8 @@ def moderate_stream_strict(spark: SparkSession, data_dir: str, work_dir: str | N
     """Moderate until a bad record halts the stream, and report where each partition is stuck.
 
     The stream is restarted once, as a supervisor would do. It halts again and publishes nothing more.
+    Each log partition gets a row with its first bad record, the records before it and waiting from it on,
+    and its number of bad records.
     """
     work = Workspace(spark, data_dir, work_dir)
     records = work.tables.stream("message_topic")
@@ -116,8 +130,9 @@ def moderate_stream_live_rules(
 ) -> DataFrame:
     """Play the archive in waves through running streams that pick up each wave's rules.
 
-    A wave's rules land before its messages. The streams run on from wave to wave, and are stopped
-    and resumed before the last one.
+    A wave's rules land before its messages. The streams run on from wave to wave, and are stopped and
+    resumed before the last one. The result is the output log, with the `wave` of each message; earlier
+    output is never revised.
     """
     work = Workspace(spark, data_dir, None)
     wave = " + ".join(["1", *(f"int(ts >= TIMESTAMP '{day} 00:00:00Z')" for day in wave_starts)])
@@ -165,7 +180,8 @@ MODERATE_STREAM_LIVE_RULES_SQL = WITH + " UNION ALL ".join(
 def run_moderation_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole application from empty logs: publish, build the rule tables and moderate.
 
-    The service is started twice. The second start finds everything done and delivers nothing.
+    The service is started twice. The second start finds everything done and delivers nothing. The result
+    is the output log as typed messages.
     """
     work = Workspace(spark, data_dir, work_dir)
     inputs = [work.tables[name] for name in ("messages", "block_requests", "word_requests")]

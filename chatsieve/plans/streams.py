@@ -15,7 +15,11 @@ _HOUR_START = "to_timestamp(floor(epoch(ts) / 3600) * 3600)"
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Land the raw message log in a table by date and a quarantine, and sum up both."""
+    """Land the raw message log in a table by date and a quarantine, and sum up both.
+
+    Each record is stored once, under the UTC day of its own time however late it comes. The result counts
+    the stored records, and the characters of the good ones, by day, log partition and status.
+    """
     work = Workspace(spark, data_dir, work_dir)
     good = archive.archive_table(spark, work.path("archive"))
     bad = archive.quarantine_table(spark, work.path("quarantine"))
@@ -31,7 +35,11 @@ FROM decoded GROUP BY ALL"""
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Remove the copies that send retries leave in the message stream."""
+    """Remove the copies that send retries leave in the message stream.
+
+    Rows that are equal in everything but `seq` are one send. The first to arrive is kept, however long
+    before the others it came.
+    """
     work = Workspace(spark, data_dir, work_dir)
     sends = archive.sends_table(spark, work.path("sends"))
     work.run_stream("messages", lambda rows: archive.drop_retries(rows, sends, work.progress))
@@ -43,7 +51,11 @@ SELECT min(seq) AS seq, ts, msg_key, author, message, recipient FROM messages GR
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep hourly counters of rejected, blocked, masked and clean messages."""
+    """Keep hourly counters of rejected, blocked, masked and clean messages.
+
+    They feed a dashboard. There is one row per UTC hour and verdict, and a late message counts in its own
+    hour.
+    """
     work = Workspace(spark, data_dir, work_dir)
     rules = side_by_side(
         lambda: store_rules(work.tables["block_log"], work.path("block-table")),
@@ -60,7 +72,10 @@ FROM messages LEFT JOIN (SELECT seq, verdict FROM judged) USING (seq) GROUP BY 1
 
 
 def stream_blocker_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a count of the users who block each author, through shrinking and deleted lists."""
+    """Keep a count of the users who block each author, through shrinking and deleted lists.
+
+    A rising count is the earliest sign of a bad account. Authors whom nobody blocks any more have no row.
+    """
     work = Workspace(spark, data_dir, work_dir)
     counts = counters.blocker_counts_table(spark, work.path("counts"))
     work.run_stream(
@@ -75,7 +90,11 @@ FROM (SELECT unnest({NAMES}) AS author FROM topic_blocks) GROUP BY author"""
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert on authors who write to many people within ten minutes."""
+    """Alert on authors who write to many people within ten minutes.
+
+    A flood is over before its recipients can block it. A row is an author and a sliding window with at
+    least 20 messages to at least 10 recipients; a low n_texts shows that the same text was repeated.
+    """
     work = Workspace(spark, data_dir, work_dir)
     table = alerts.flood_table(spark, work.path("alerts"))
     work.run_stream("messages", lambda rows: alerts.alert_on_floods(rows, table, work.progress))
@@ -91,7 +110,11 @@ GROUP BY ALL HAVING n_messages >= 20 AND n_recipients >= 10"""
 
 
 def stream_pile_on_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert when three or more authors send banned words to one recipient within an hour."""
+    """Alert when three or more authors send banned words to one recipient within an hour.
+
+    No single author stands out in such an attack. A row is a recipient and a UTC hour, with the offending
+    authors, their flagged messages and all messages of that hour counted.
+    """
     work = Workspace(spark, data_dir, work_dir)
     banned, table = banned_index(work.tables["word_log"]), alerts.pile_on_table(spark, work.path("alerts"))
     work.run_stream("messages", lambda rows: alerts.alert_on_pile_ons(rows, banned, table, work.progress))
@@ -105,7 +128,11 @@ FROM judged GROUP BY ALL HAVING n_authors >= 3"""
 
 
 def stream_repeat_offenders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert at an author's third message with banned words within a day."""
+    """Alert at an author's third message with banned words within a day.
+
+    The three strikes are then used up. A row is the third strike, with first_seq of the first and the
+    author's running alert_no.
+    """
     work = Workspace(spark, data_dir, work_dir)
     banned, table = banned_index(work.tables["word_log"]), alerts.offender_table(spark, work.path("alerts"))
     work.run_stream(
@@ -134,7 +161,11 @@ SELECT seq, author, ts, first_seq, alert_no FROM raised JOIN triples USING (auth
 def stream_conversation_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Group the stream into two-person conversations, with who first used a banned word."""
+    """Group the stream into two-person conversations, with who first used a banned word.
+
+    Moderators need the context to tell provocation from reply. A session ends after more than 30 quiet
+    minutes; first_offender is null if no message in it is flagged.
+    """
     work = Workspace(spark, data_dir, work_dir)
     banned = banned_index(work.tables["word_log"])
     table = sessions.sessions_table(spark, work.path("sessions"))
@@ -160,7 +191,11 @@ FROM numbered GROUP BY user_a, user_b, session_no"""
 
 
 def stream_block_triggers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Match each block list with what its authors sent that user in the hour before."""
+    """Match each block list with what its authors sent that user in the hour before.
+
+    These messages are the likely reason for a block. A row is one block log row and one message, with
+    lead_us, the microseconds by which the message came first.
+    """
     work = Workspace(spark, data_dir, work_dir)
     table = evidence.evidence_table(spark, work.path("evidence"))
     streams = work.tables.stream("block_log"), work.tables.stream("messages")

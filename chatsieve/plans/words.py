@@ -13,7 +13,11 @@ def _messages_and_words(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def word_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each dictionary entry really masks, and which entries are hidden by earlier ones."""
+    """Show what each dictionary entry really masks, and which entries are hidden by earlier ones.
+
+    Entries that mask nothing can go. n_containing counts the texts that hold the word, n_masked those in
+    which it is still there at its turn, and n_replacements the stars that it writes.
+    """
     return words.word_hit_counts(*_messages_and_words(Tables(spark, data_dir)))
 
 
@@ -36,7 +40,11 @@ FROM entries e LEFT JOIN turns USING (rule_key) GROUP BY e.rule_key, e.word"""
 
 
 def word_ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when each word was banned, and how often it was sent during each ban."""
+    """List when each word was banned, and how often it was sent during each ban.
+
+    This shows whether bans deter. A row is one unbroken ban under any key; valid_to is null while it
+    lasts.
+    """
     tables = Tables(spark, data_dir)
     return words.use_during_bans(tables["messages"], tables["word_log"])
 
@@ -64,7 +72,11 @@ GROUP BY ALL"""
 
 
 def proposed_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much traffic each submitted word would touch beyond today's dictionary."""
+    """Measure how much traffic each submitted word would touch beyond today's dictionary.
+
+    Run it before banning, to catch words that are common or redundant. n_new counts the messages that
+    hold the word and no banned one.
+    """
     tables = Tables(spark, data_dir)
     return words.proposed_word_impact(*_messages_and_words(tables), tables["word_requests"])
 
@@ -79,7 +91,11 @@ GROUP BY ALL"""
 
 
 def trending_banned_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten banned words whose use rose most on each day."""
+    """Find the ten banned words whose use rose most on each day.
+
+    A sudden rise often marks a campaign. Words are placed by seven times the day's messages minus those
+    of the seven days before.
+    """
     return words.trending_words(*_messages_and_words(Tables(spark, data_dir)))
 
 
@@ -97,7 +113,11 @@ FROM compared WHERE 7 * n_messages > n_week_before QUALIFY place <= 10"""
 
 
 def word_review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each banned word against the verdicts of moderators."""
+    """Score each banned word against the verdicts of moderators.
+
+    A low abusive_share marks a word that mostly masks harmless messages. n_sole_catches counts the
+    abusive messages that no other word would have caught.
+    """
     tables = Tables(spark, data_dir)
     return words.review_precision(*_messages_and_words(tables), tables["message_reviews"])
 
@@ -115,7 +135,11 @@ FROM banned LEFT JOIN labelled USING (word) GROUP BY word"""
 
 
 def overmasked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the longer words that masking by substring damages."""
+    """List the longer words that masking by substring damages.
+
+    Moderators scan it for innocent words. A row is a banned word and a longer token that holds it, with
+    how often and by how many authors the token is used.
+    """
     return spellings.overmasked_tokens(*_messages_and_words(Tables(spark, data_dir)))
 
 
@@ -128,12 +152,20 @@ JOIN banned ON contains(token, word) AND token <> word"""
 
 
 def disguised_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spellings that slip past masking by case, digits, accents, separators or stretching."""
+    """Find spellings that slip past masking by case, digits, accents, separators or stretching.
+
+    A row is a banned word and an unmasked spelling with the same `functions.text.skeleton`, with the
+    messages and authors that use it.
+    """
     return spellings.disguised_words(*_messages_and_words(Tables(spark, data_dir)))
 
 
 def near_miss_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unmasked tokens that are one typing slip away from a banned word."""
+    """Find unmasked tokens that are one typing slip away from a banned word.
+
+    They are typing slips or deliberate dodges. Only words of five or more characters are considered, and
+    first_ts shows when a spelling appeared.
+    """
     return spellings.near_miss_spellings(*_messages_and_words(Tables(spark, data_dir)))
 
 
@@ -157,7 +189,11 @@ FROM cut_tokens JOIN cut_words USING (rest) WHERE i = j OR i = 0 OR j = 0"""
 
 
 def ban_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest new banned words: the 200 unmasked tokens most typical of blocked messages."""
+    """Suggest new banned words: the 200 unmasked tokens most typical of blocked messages.
+
+    Recipients' blocks serve as free labels. A token has to be in five blocked messages, and odds_ratio
+    says how much likelier it is there than in the others.
+    """
     messages, block_log, word_log = Tables(spark, data_dir).archive()
     return spellings.ban_candidates(messages, rule_table(block_log), rule_table(word_log))
 

@@ -12,11 +12,12 @@ from tests.support.runs import JobRuns
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC, which must not matter to any result."""
+    """A session that refuses cross joins, in a time zone that must not matter to any result."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

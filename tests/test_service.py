@@ -235,3 +235,8 @@ def test_the_command_line_lists_the_jobs_of_the_manual(capsys):
     listed = {tuple(line.split(maxsplit=1)) for line in capsys.readouterr().out.splitlines()}
     manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert listed == set(re.findall(r"^\| `(\w+)`(?: ●)? \| ([^|]+) \|$", manual, re.MULTILINE))
+
+
+def test_the_command_line_describes_a_job(capsys):
+    main(["describe", "message_verdicts"])
+    assert "audit trail" in capsys.readouterr().out
