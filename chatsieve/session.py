@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Unlike the default INT96, this type carries statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let micro-batches and restarted streams reuse the code that was compiled for earlier ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -183,5 +183,6 @@ class MergedTable(VersionedTable):
         while [self.notes(part).get("rank") for part in kept[:peers]] == [rank] * peers:
             absorbed, kept, rank = absorbed + kept[:peers], kept[peers:], rank + 1
         if absorbed:
-            rows = rows.unionByName(self.scan(absorbed))
+            stored = self.scan(absorbed)
+            rows = stored.union(rows.select(*stored.columns))
         return self.commit(self._merge(rows), newest, batch, kept[0] if kept else 0, rank=rank, **notes)

@@ -12,6 +12,7 @@ from chatsieve.cli import main
 from chatsieve.operators.publishing import read_messages
 from chatsieve.operators.records import bad_records, decode_messages
 from chatsieve.operators.repair import replay_quarantine
+from chatsieve.operators.rules import decode_changelog
 from chatsieve.sources.topics import FolderTopic
 from chatsieve.sources.versioned import VersionedTable
 from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
@@ -159,6 +160,15 @@ def test_a_late_record_never_revives_a_deleted_rule(spark, tmp_path):
     assert dict(rows(table.live(), "rule_key", "rule_value")) == expected
 
 
+def test_a_rule_table_outlasts_the_merging_of_its_parts(spark, tmp_path):
+    table = StoredRules(spark, tmp_path)
+    changes = [(9, b"gone", None), *((n, b"r", b"%d" % n) for n in range(8)), (8, b"gone", b"late")]
+    for offset, key, value in changes:
+        table.append(decode_changelog(frame(spark, [(offset, 0, "t", at(0), key, value)], schemas.RECORDS)))
+    assert len(table.parts()) == 3
+    assert rows(table.live(), "rule_key", "rule_value") == [("r", "7")]
+
+
 def test_quarantine_replay_delivers_nothing_twice(spark, tmp_path, monkeypatch):
     output, quarantine = FolderTopic(spark, tmp_path / "out", "out"), VersionedTable(spark, tmp_path / "held")
     rules = changelog(spark, ("r", "b")), changelog(spark, ("darn", "darn"))

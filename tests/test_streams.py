@@ -6,6 +6,7 @@ from chatsieve.analytics.logs import archive_contents
 from chatsieve.operators.masking import banned_index
 from chatsieve.operators.rules import decode_changelog
 from chatsieve.sources.tables import SCHEMAS, Tables
+from chatsieve.sources.versioned import MergedTable
 from chatsieve.streaming import alerts, archive, counters, evidence, sessions
 from chatsieve.streaming.memory import DayTable
 from chatsieve.streaming.rule_tables import store_rules
@@ -48,6 +49,7 @@ class Ordeal:
 
 @pytest.fixture
 def ordeal(spark, tmp_path, folders, monkeypatch):
+    monkeypatch.setattr(MergedTable, "FAN_IN", 2)
     return Ordeal(spark, tmp_path, folders["awkward"], monkeypatch)
 
 
