@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions.lists import joined_list
 from chatsieve.functions.wire import key_bytes, payload_bytes
-from chatsieve.operators.records import decode_messages, distinct_records
+from chatsieve.operators.records import decode_messages, distinct_records, encode_messages
 from chatsieve.operators.rules import decode_changelog
 from chatsieve.sources.topics import Span, Topic
 from chatsieve.sources.versioned import Batch, VersionedTable
@@ -74,14 +74,14 @@ def write_filtered(
 
     The new records name their source as source_partition and source_offset.
     """
-    records = delivered.select(
+    records = encode_messages(delivered).selectExpr(
         "log_partition",
+        "log_offset AS position",
         "ts",
-        key_bytes().alias("record_key"),
-        payload_bytes().alias("record_value"),
-        F.expr("log_offset AS position"),
-        F.expr("log_partition AS source_partition"),
-        F.expr("log_offset AS source_offset"),
+        "record_key",
+        "record_value",
+        "log_partition AS source_partition",
+        "log_offset AS source_offset",
         *(name for name in ("source_id", "headers") if name in delivered.columns),
     )
     sink.append(records, batch, span)
