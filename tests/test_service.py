@@ -223,6 +223,19 @@ def test_the_service_does_not_moderate_without_its_rule_logs(spark, tmp_path):
     assert not (tmp_path / "filtered-messages").exists()
 
 
+def test_the_service_aborts_if_a_rule_table_cannot_be_built(spark, tmp_path):
+    service = ModerationService(spark, ServiceSettings.in_folder(tmp_path))
+    service.publish(messages(spark, ("a", "hi", "r")))
+    service.block_lists.create()
+    service.banned_words.create()
+    # A deliberately corrupted file.
+    Path(service.settings.banned_words, "words.parquet").write_bytes(b"this is not Parquet")
+    with pytest.raises(StreamingQueryException):
+        service.run()
+    assert not spark.streams.active
+    assert not (tmp_path / "filtered-messages").exists()
+
+
 def test_the_command_line_publishes_and_serves_once(spark, folders, tmp_path):
     data, settings = folders["awkward"], tmp_path / "service.toml"
     names = ("messages", "block_lists", "banned_words", "filtered_messages", "progress")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatsieve import schemas
+from chatsieve.concurrency import side_by_side
 from chatsieve.operators.history import weekly_snapshots
 from chatsieve.operators.publishing import (
     publish_banned_words,
@@ -162,6 +163,14 @@ def test_a_step_frees_only_its_own_scratch_tables(spark):
     assert not any(SharedPath(spark, file).exists() for file in passing.inputFiles())
 
 
+def test_steps_side_by_side_share_the_scratch_step_and_all_end_before_an_error(spark):
+    stored = []
+    with scratch_step(spark), pytest.raises(ZeroDivisionError):
+        side_by_side(lambda: 1 / 0, lambda: stored.extend(materialize(spark.range(1), "x").inputFiles()))
+    assert stored
+    assert not any(SharedPath(spark, file).exists() for file in stored)
+
+
 def test_a_table_in_one_large_row_group_is_shared_out(spark, folders, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     stored = tables.Tables(spark, folders["stored"])
