@@ -55,6 +55,10 @@ def _doubled(keyed: DataFrame, offset: int) -> DataFrame:
     """
     in_order = keyed.groupBy("key").count().where("count > 1").orderBy("key")
     ranks = stored(in_order.select("key", F.monotonically_increasing_id().alias("rank")), "ranks")
-    ranked = stored(join_skewed(keyed, ranks, ["key"]).drop("key"), "ranked")
-    ahead = ranked.selectExpr("doc", f"start - {offset} AS start", "rank AS next_rank")
-    return join_skewed(ranked, ahead, ["doc", "start"]).selectExpr("doc", "start", "struct(rank, next_rank) AS key")
+    ahead = f"PARTITION BY xxhash64(doc), doc ORDER BY start RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
+    return (
+        join_skewed(keyed, ranks, ["key"])
+        .selectExpr("doc", "start", "rank", f"max(rank) OVER ({ahead}) AS next_rank")
+        .where("next_rank IS NOT NULL")
+        .selectExpr("doc", "start", "struct(rank, next_rank) AS key")
+    )

@@ -1,12 +1,8 @@
 """Removes every long substring that already occurred earlier in the corpus, as a suffix array finds them.
 
 A window is a substring of the threshold length. Sorting the suffix of every byte would shuffle some hundred
-times the corpus, so windows are first pre-aggregated in segments. A window's anchor is its shorter
-substring of least hash, and a segment is a run of windows with the same anchor. Equal windows have equal
-anchors. So a segment whose anchor is nowhere else holds no repeat, and of identical segments the first can
-stand for all. The windows of all other segments are ranked by prefix doubling.
-
-Windows are passed around as runs (doc, start, n): the n windows from a start on.
+times the corpus. So windows are first pre-aggregated in `segments`, which sets aside text that is certainly
+unique and the insides of verbatim copies. All other windows are ranked by `prefix_doubling`.
 """
 
 from collections.abc import Iterator
@@ -14,7 +10,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +17,9 @@ from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts
 from chatsieve.llm.documents import DOC_TYPE, keyed_texts, per_document, stored, stored_step
 from chatsieve.llm.prefix_doubling import later_equals, needed_offsets, prefix_lengths
+from chatsieve.llm.segments import marked, sift_windows
 from chatsieve.operators.joins import join_skewed
 
-_EXCERPTS = f"doc {DOC_TYPE}, start int, bytes binary"
-
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` that also starts at an earlier place.
@@ -46,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.in_slices(batches):
             texts = buffers.as_texts(batch["text"])
-            removed = _marked(texts, batch["runs"], reach=min_bytes - 1)
+            removed = marked(texts, batch["runs"], reach=min_bytes - 1)
             spans = buffers.runs(texts, removed)
             origins = texts.bounds[buffers.owners(spans.bounds)]
             ranges = pa.StructArray.from_arrays([spans.starts - origins, spans.ends - origins], ["start", "end"])
@@ -71,130 +65,44 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     Anchors of half a window give few segments, for the pass over the whole corpus. Anchors of nearly a
     window then give short segments, for what that pass has left open.
     """
-    coarse = partial(_sifted, length=length, anchor=(length + 1) // 2)
-    fine = partial(_sifted, length=length, anchor=length - length // 25)
-    first = stored_step(texts.withColumn("origin", F.lit(0)), coarse, "coarse")
-    open_parts = _open_parts(texts, first.where("NOT repeated"), length)
-    second = stored_step(open_parts, lambda parts: fine(stored(parts, "parts")), "fine")
-    suffixes = stored(_suffixes(texts, second.where("NOT repeated"), length), "suffixes")
+    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    coarse = stored(sift_windows(texts, n_bytes, length, (length + 1) // 2), "coarse")
+    (n_open,) = coarse.where("NOT repeated").selectExpr("coalesce(sum(n), 0)").first()
+    fine = stored(sift_windows(_with_open_runs(texts, coarse), n_open, length, length - length // 32), "fine")
+    suffixes = stored(_suffixes(_with_open_runs(texts, fine), length), "suffixes")
     found = [
-        first.where("repeated").drop("repeated"),
-        second.where("repeated").drop("repeated"),
+        coarse.where("repeated").drop("repeated"),
+        fine.where("repeated").drop("repeated"),
         later_equals(suffixes, length).withColumn("n", F.lit(1)),
     ]
     return _gathered(reduce(DataFrame.unionByName, found))
 
 
-def _sifted(parts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """The segments of some parts of documents that are `repeated` whole, and those that are still open."""
-    segments = parts.mapInArrow(
-        partial(_segments, length=length, anchor=anchor),
-        "anchor bigint, content bigint, id bigint, version int, start int, n int",
-    )
-    anchors = stored(segments.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    shared = stored(join_skewed(segments, anchors, ["anchor"], "left_semi"), "shared")
-    distinct = shared.groupBy("content", "anchor").agg(F.min(F.struct("id", "version", "start")).alias("first"))
-    distinct = stored(distinct, "distinct")
-    variety = distinct.groupBy("anchor").agg(F.expr("count(*) > 1 AS varied"))
-    return (
-        join_skewed(shared, join_skewed(distinct, variety, ["anchor"]), ["content", "anchor"])
-        .withColumn("repeated", F.expr("first < struct(id, version, start)"))
-        .where("repeated OR varied")
-        .selectExpr("struct(id, version) AS doc", "start", "n", "repeated")
-    )
-
-
-def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """Cut each `text`, which begins at `origin` in its `doc`, into segments with two 64-bit hashes each."""
-    for batch in buffers.in_slices(batches):
-        texts = buffers.as_texts(batch["text"])
-        hashes = buffers.substring_hashes(texts.data, anchor)
-        anchors = _sliding_argmin(hashes, length - anchor + 1)
-        sizes = np.diff(texts.bounds)
-        windows = np.maximum(sizes - length + 1, 0)
-        fits = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([windows, sizes - windows]).ravel())
-        moved = np.zeros(len(fits), bool)
-        moved[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-        starts, ends, bounds = buffers.runs(texts, fits, moved)
-        # A segment is at most three anchors long, so three of the hashes cover all its bytes.
-        last = ends - 1 + length - anchor
-        covering = (hashes[starts], hashes[(starts + last) // 2], hashes[last], (ends - starts).view(np.uint64))
-        owners = buffers.owners(bounds)
-        yield pa.record_batch(
-            {
-                "anchor": hashes[anchors[starts]].view(np.int64),
-                "content": reduce(buffers.combine, covering).view(np.int64),
-                "id": batch["doc"].field("id").take(owners),
-                "version": batch["doc"].field("version").take(owners),
-                "start": (starts + (batch["origin"].to_numpy() - texts.bounds[:-1])[owners]).astype(np.int32),
-                "n": (ends - starts).astype(np.int32),
-            }
-        )
-
-
-def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each run of `width` hashes, the place of the first with the least upper half."""
-    least, covered = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.uint32)
-
-
-def _open_parts(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The `text` and `origin` of the parts of each `doc` whose windows are exactly the given ones."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in buffers.in_slices(batches):
-            texts = buffers.as_texts(batch["text"])
-            starts, ends, bounds = buffers.runs(texts, _marked(texts, batch["runs"]))
-            yield _excerpts(batch, texts, starts, ends - starts + length - 1, bounds)
-
-    return _with_runs(texts, runs).mapInArrow(cut, _EXCERPTS).toDF("doc", "origin", "text")
-
-
-def _suffixes(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The suffixes that prefix doubling needs to rank the given windows, with their first bytes as `key`."""
+def _suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """The suffixes that prefix doubling needs to rank the windows in `runs`, with their first bytes as `key`."""
     offsets, size = needed_offsets(length), prefix_lengths(length)[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.in_slices(batches):
             texts = buffers.as_texts(batch["text"])
             needed = np.zeros(len(texts.data), bool)
-            needed[np.add.outer(np.flatnonzero(_marked(texts, batch["runs"])), offsets)] = True
+            needed[np.add.outer(np.flatnonzero(marked(texts, batch["runs"])), offsets)] = True
             starts = np.flatnonzero(needed)
-            yield _excerpts(batch, texts, starts, np.full(len(starts), size), np.searchsorted(starts, texts.bounds))
-
-    return _with_runs(texts, runs).mapInArrow(cut, _EXCERPTS).toDF("doc", "start", "key")
-
+            owners = buffers.owners(np.searchsorted(starts, texts.bounds))
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"].take(owners),
+                    "start": (starts - texts.bounds[owners]).astype(np.int32),
+                    "key": buffers.as_binary(buffers.excerpts(texts.data, starts, np.full(len(starts), size))),
+                }
+            )
 
-def _excerpts(
-    batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray
-) -> pa.RecordBatch:
-    owners = buffers.owners(bounds)
-    return pa.record_batch(
-        {
-            "doc": batch["doc"].take(owners),
-            "start": (starts - texts.bounds[owners]).astype(np.int32),
-            "bytes": buffers.as_binary(buffers.excerpts(texts.data, starts, sizes)),
-        }
-    )
+    return texts.mapInArrow(cut, f"doc {DOC_TYPE}, start int, key binary")
 
 
 def _gathered(runs: DataFrame) -> DataFrame:
     return per_document(runs, runs="collect_list(struct(start, n))")
 
 
-def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each document that has `runs`, once, with its `text`."""
-    return texts.dropDuplicates(["doc"]).join(_gathered(runs), "doc")
-
-
-def _marked(texts: Texts, runs: pa.Array, reach: int = 0) -> np.ndarray:
-    """Which bytes start a window of their text's `runs`, or lie at most `reach` bytes after such a one."""
-    flat = runs.flatten()
-    starts = flat.field("start").to_numpy() + texts.bounds[pc.list_parent_indices(runs).to_numpy()]
-    changes = np.zeros(len(texts.data) + 1, np.int32)
-    np.add.at(changes, starts, np.int32(1))
-    np.add.at(changes, starts + flat.field("n").to_numpy() + reach, np.int32(-1))
-    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+def _with_open_runs(texts: DataFrame, sifted: DataFrame) -> DataFrame:
+    return join_skewed(texts, _gathered(sifted.where("NOT repeated")), ["doc"])
