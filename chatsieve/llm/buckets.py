@@ -24,10 +24,14 @@ def bit_masks(bit_sets: Iterable[Iterable[int]]) -> Column:
     return F.expr(f"array({', '.join(f'{mask - (mask >> 63 << 64)}L' for mask in masks)})")
 
 
-def split_by_size(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of small buckets and those of crowded ones, going by the column `bucket`."""
-    crowded = members.groupBy("bucket").count().where(f"count > {SMALL_BUCKET}").select("bucket")
-    crowded = stored(crowded, "crowded")
+def split_by_size(members: DataFrame, count_one_in: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The members of small buckets and those of crowded ones, going by the column `bucket`.
+
+    Every member is in one of the two. Sizes only choose between two exact searches, so they may be
+    estimated from one member in `count_one_in`; a large bucket is exponentially unlikely to look small.
+    """
+    counted = members.where(F.hash(*members.columns) % count_one_in == 0).groupBy("bucket").count()
+    crowded = stored(counted.where(f"count * {count_one_in} > {SMALL_BUCKET}").select("bucket"), "crowded")
     return tuple(join_skewed(members, crowded, ["bucket"], how) for how in ("left_anti", "left_semi"))
 
 

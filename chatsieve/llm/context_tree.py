@@ -26,7 +26,7 @@ from chatsieve.llm.key_tables import count_keys, sum_values
 BOUNDARY = 0xFF
 
 
-def code_lengths(docs: DataFrame, learn_from: Column, depth: int = 5) -> DataFrame:
+def code_lengths(docs: DataFrame, learn_from: Column, depth: int = 4) -> DataFrame:
     """Learn from the rows where `learn_from` is true, and score all rows with contexts of `depth` bytes.
 
     A text is its UTF-8 bytes with A-Z in lower case, and then an end mark. Each row gets `doc_id`,
@@ -106,8 +106,8 @@ def _weighted(nodes: DataFrame) -> DataFrame:
 
     That probability is the mean of the node's own and the product of its children's. A leaf has its own.
     """
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+    zeros, ones, both = map(_log_gamma, ("zeros + 0.5D", "ones + 0.5D", "zeros + ones + 1D"))
+    log_own = F.expr(f"{zeros} + {ones} - {both} - ln(pi())")
     log_mean = "greatest(log_own, log_children) + ln((1 + exp(-abs(log_own - log_children))) / 2)"
     return nodes.withColumn("log_own", log_own).selectExpr(
         "*",
@@ -116,8 +116,8 @@ def _weighted(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _log_gamma(x: Column) -> Column:
-    """ln Γ(x) for x >= 0.5 to about 1e-8, by Stirling's series at x + 4."""
-    z = x + 4
-    series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
-    return (z - 0.5) * F.ln(z) - z + math.log(2 * math.pi) / 2 + series - F.ln(x * (x + 1) * (x + 2) * (x + 3))
+def _log_gamma(x: str) -> str:
+    """SQL for ln Γ(x) with x >= 0.5 to about 1e-8, by Stirling's series at x + 4."""
+    z, rising = f"({x} + 4)", " * ".join(f"({x} + {step})" for step in range(4))
+    series = f"(1 / 12 - (1 / 360 - 1 / (1260 * {z} * {z})) / ({z} * {z})) / {z}"
+    return f"(({z} - 0.5D) * ln({z}) - {z} + ln(2 * pi()) / 2 + {series} - ln({rising}))"
