@@ -10,12 +10,12 @@
 A document belongs to one shard alone, so shards are packed independently and none is used twice.
 """
 
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
 from chatsieve.llm.documents import DOC_TYPE, keyed_texts, stored
-from chatsieve.llm.tokens import Encoder, Terms, split_terms
+from chatsieve.llm.tokens import Encoder, Vocabulary, split_terms, vocabulary_of
 from chatsieve.operators.joins import join_skewed, spread_by
 from chatsieve.operators.ordering import in_ranges
 
 # Document frequencies are counted in this many hash slots, which bounds the table that is broadcast.
 TERM_SLOTS = 1 << 20
+# Tasks hand on their counts in this many blocks, which are summed side by side.
+_SLOT_BLOCKS = 128
 
 # The usual BM25 constants for the saturation of term counts and the weight of document length.
 _K1, _B = 1.2, 0.75
@@ -50,6 +52,7 @@ def pack_by_retrieval(
     window: int = 4096,
     query_terms: int = 64,
     shard_bytes: int = 4 << 20,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of `window` tokens.
 
@@ -57,15 +60,16 @@ def pack_by_retrieval(
     terms. The neighbour that overflows a window is cut, and its rest seeds the next one, so every sequence
     but a shard's last is full. Equal scores go by the order of documents.
 
-    Each piece has `doc_id`, `doc_tokens`, its `start` within the document, its `length` and `ids`, and its
-    `sequence_id` and `offset` there. Every id of every row is in exactly one piece, so a repeated row is
-    packed again. A null or empty text is `end_id` alone. Other columns are ignored. `tokenizer_file` is a
-    file of the `tokenizers` library, which only the process that calls this has to be able to read.
+    Each piece has `doc_id`, its `start` within the document, its `length`, `ids_crc32` over its ids as
+    little-endian 32-bit numbers, `doc_tokens`, its `sequence_id` and `offset` there, and `ids` unless only
+    the layout is wanted. Every id of every row is in exactly one piece, so a repeated row is packed again.
+    A null or empty text is `end_id` alone. Other columns are ignored. `tokenizer_file` is a file of the
+    `tokenizers` library, which only the process that calls this has to be able to read.
     """
     if window < 1:
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    schema = f"doc {DOC_TYPE}, key_term bigint, n_bytes bigint, n_terms bigint, slots array<int>, n array<int>"
+    schema = f"doc {DOC_TYPE}, key_term bigint, n_bytes bigint, n_terms bigint, block int, counts binary"
     survey = stored(texts.mapInArrow(_surveyed, schema), "survey")
     statistics = context.broadcast(tuple(_statistics(survey)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
@@ -76,22 +80,25 @@ def pack_by_retrieval(
             tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
         shard = shard.take(pc.sort_indices(shard["position"])).combine_chunks().to_batches()[0]
         terms = split_terms(buffers.as_texts(shard["text"]))
-        ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms)
-        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        index = ShardIndex(terms, Statistics(*statistics.value), query_terms)
+        vocabulary = vocabulary_of(terms)
+        ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms, vocabulary)
+        ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4", copy=False), bounds + np.arange(len(bounds))
+        index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(*statistics.value), query_terms)
         rows, starts, lengths = np.array(list(_filled(index, np.diff(bounds).tolist(), window))).T
         places = buffers.bounds_of(lengths)
-        return pa.table(
+        cuts = [ids[first : first + length] for first, length in zip(bounds[rows] + starts, lengths)]
+        pieces = pa.table(
             {
                 "doc_id": shard["doc_id"].take(rows),
-                "doc_tokens": np.diff(bounds)[rows],
                 "start": starts,
                 "length": lengths,
-                "ids": buffers.as_lists(ids[buffers.ranges(bounds[rows] + starts, lengths)], places),
+                "ids_crc32": [zlib.crc32(cut) for cut in cuts],
+                "doc_tokens": np.diff(bounds)[rows],
                 "sequence_id": (shard["shard"][0].as_py() << 32) + places[:-1] // window,
                 "offset": places[:-1] % window,
             }
         )
+        return pieces.append_column("ids", buffers.as_lists(np.concatenate(cuts), places)) if with_ids else pieces
 
     # Repeats of a row are interchangeable, so any numbering spreads them over the shards that they span.
     repeat = f"pmod(spark_partition_id(), copies) * (octet_length(text) + {_ROW_BYTES})"
@@ -101,36 +108,41 @@ def pack_by_retrieval(
         "doc.id AS doc_id",
         "text",
     )
-    return spread_by(sharded, "shard").groupBy("shard").applyInArrow(
-        packed_shard,
-        "doc_id bigint, doc_tokens bigint, start bigint, length bigint, ids array<int>, "
-        "sequence_id bigint, offset bigint",
-    )
+    numbers = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    columns = [*(f"{name} bigint" for name in numbers), *["ids array<int>"] * with_ids]
+    return spread_by(sharded, "shard").groupBy("shard").applyInArrow(packed_shard, ", ".join(columns))
 
 
 class ShardIndex:
-    """A BM25 inverted index over the documents of a shard, which are numbered from 0."""
-
-    def __init__(self, terms: Terms, statistics: Statistics, query_terms: int):
-        codes, distinct = pd.factorize(terms.hashes)
-        postings, counts = np.unique(codes << 32 | buffers.owners(terms.spans.bounds), return_counts=True)
-        lengths = np.diff(terms.spans.bounds)
-        self._docs = postings & 0xFFFFFFFF
-        damping = _K1 * (1 - _B + _B * lengths / statistics.mean_terms)
-        self._weights = counts * (_K1 + 1) / (counts + damping[self._docs])
-        self._sizes = np.bincount(postings >> 32, minlength=len(distinct))
-        self._firsts = buffers.bounds_of(self._sizes)
+    """A BM25 inverted index over the documents of a shard, numbered from 0. `bounds` delimit their terms."""
+
+    def __init__(self, vocabulary: Vocabulary, bounds: np.ndarray, statistics: Statistics, query_terms: int):
+        codes, distinct = vocabulary
+        terms, self._docs, counts = _postings(codes, len(distinct), bounds)
         self._idf = statistics.idf[distinct % np.uint64(len(statistics.idf))]
-        self._codes, self._bounds, self._query_terms = codes, terms.spans.bounds, query_terms
+        self._sizes = np.bincount(terms, minlength=len(distinct))
+        self._firsts = buffers.bounds_of(self._sizes)
+        damping = _K1 * (1 - _B + _B * np.diff(bounds) / statistics.mean_terms)
+        self._weights = np.repeat(self._idf * (_K1 + 1), self._sizes) * counts / (counts + damping[self._docs])
+        self._codes, self._bounds, self._query_terms = codes.astype(np.int32), bounds, query_terms
 
     def scores(self, seed: int) -> np.ndarray:
         """Each document's score for the seed's weightiest terms, of those that other documents have too."""
         own = self._codes[self._bounds[seed] : self._bounds[seed + 1]]
         query, counts = np.unique(own[self._sizes[own] > 1], return_counts=True)
-        query = query[np.argsort(-self._idf[query] * counts / (counts + _K1), kind="stable")[: self._query_terms]]
+        if len(query) > self._query_terms:
+            lightness = -self._idf[query] * counts / (counts + _K1)
+            query = query[np.argpartition(lightness, self._query_terms)[: self._query_terms]]
         hits = buffers.ranges(self._firsts[query], self._sizes[query])
-        weights = self._weights[hits] * np.repeat(self._idf[query], self._sizes[query])
-        return np.bincount(self._docs[hits], weights, len(self._bounds) - 1)
+        return np.bincount(self._docs[hits], self._weights[hits], len(self._bounds) - 1)
+
+
+def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct (term, document) in rising order, and how often each occurs."""
+    doc_bits = len(bounds).bit_length()
+    pairs = (terms << doc_bits | buffers.owners(bounds)).astype(np.uint32 if n_terms << doc_bits < 2**32 else np.int64)
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pairs >> doc_bits, pairs & (1 << doc_bits) - 1, counts
 
 
 def _filled(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int, int]]:
@@ -153,14 +165,13 @@ def _filled(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[
 
 
 def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and a last one without a `doc`: the `n` documents in each of some `slots`."""
-    frequencies, numbers, empty = np.zeros(TERM_SLOTS, np.int32), pa.list_(pa.int32()), None
+    """A row for each document, and then rows without a `doc`: the task's document `counts` in each `block`."""
+    frequencies, rows = np.zeros(TERM_SLOTS, "<i4"), None
     for batch in buffers.in_slices(batches):
         texts = buffers.as_texts(batch["text"])
         _, spans, hashes = split_terms(texts)
-        slots = (hashes % np.uint64(TERM_SLOTS)).view(np.int64)
-        pairs = np.sort(buffers.owners(spans.bounds) * TERM_SLOTS + slots)
-        np.add.at(frequencies, pairs[np.diff(pairs, prepend=-1) > 0] % TERM_SLOTS, np.int32(1))
+        slots, _, _ = _postings(hashes.view(np.int64) & TERM_SLOTS - 1, TERM_SLOTS, spans.bounds)
+        np.add.at(frequencies, slots, np.int32(1))
         # Long words say more about a topic, so they draw smaller numbers.
         draws = (hashes >> np.uint64(1)).view(np.int64) >> np.minimum(spans.ends - spans.starts, 8)
         key_terms, filled = np.zeros(len(batch), np.int64), np.flatnonzero(np.diff(spans.bounds))
@@ -171,22 +182,27 @@ def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key_term": key_terms,
                 "n_bytes": np.diff(texts.bounds),
                 "n_terms": np.diff(spans.bounds),
-                "slots": pa.nulls(len(batch), numbers),
-                "n": pa.nulls(len(batch), numbers),
+                "block": pa.nulls(len(batch), pa.int32()),
+                "counts": pa.nulls(len(batch), pa.binary()),
             }
         )
-        empty = {field.name: pa.nulls(1, field.type) for field in rows.schema}
         yield rows
-    if empty:
-        slots = np.flatnonzero(frequencies).astype(np.int32)
-        yield pa.record_batch(empty | {"slots": pa.array([slots], numbers), "n": pa.array([frequencies[slots]], numbers)})
+    if rows:
+        blank = {field.name: pa.nulls(_SLOT_BLOCKS, field.type) for field in rows.schema}
+        counts = [block.tobytes() for block in np.split(frequencies, _SLOT_BLOCKS)]
+        yield pa.record_batch(blank | {"block": np.arange(_SLOT_BLOCKS, dtype=np.int32), "counts": counts})
 
 
 def _statistics(survey: DataFrame) -> Statistics:
+    def summed(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (buffers.as_texts(batch["counts"]).data.view("<i4").reshape(len(batch), -1) for batch in batches)
+        total = sum(part.sum(axis=0, dtype=np.int64) for part in parts)
+        yield pa.record_batch({"block": pa.array(block), "counts": [total]})
+
     n_docs, mean_terms = survey.selectExpr("count(n_terms)", "avg(n_terms)").first()
-    counted = survey.selectExpr("inline(arrays_zip(slots, n))").groupBy("slots").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(TERM_SLOTS)
-    frequencies[counted["slots"].to_numpy()] = counted["n"].to_numpy()
+    blocks = survey.where("block IS NOT NULL").select("block", "counts").groupBy("block")
+    totals = blocks.applyInArrow(summed, "block int, counts array<bigint>").toArrow().sort_by("block")
+    frequencies = totals["counts"].combine_chunks().flatten().to_numpy()
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
     return Statistics(idf.astype(np.float32), mean_terms or 1.0)
 

@@ -5,10 +5,7 @@ folder `<name>.parquet`.
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,21 +56,10 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> LineMo
     return fit_line_model(docs, read_table(spark, data_dir, "labels").where(~held_out(3)))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, each with `ids_crc32` over its little-endian 32-bit ids.
-
-    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
-    """
-
-    @F.arrow_udf("bigint")
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(lists.offsets.to_pylist())], pa.int64())
-
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The pieces of sequences of 4096 tokens. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_by_retrieval(docs, tokenizer, END_ID).select(
-        "doc_id", "start", "length", checksums("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return pack_by_retrieval(docs, tokenizer, END_ID, with_ids=with_ids)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +105,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies when related documents are packed into sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    return packed_pieces(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Spans, Texts, in_range
@@ -16,8 +18,10 @@ from chatsieve.llm.buffers import Spans, Texts, in_range
 REMEMBERED_IDS = 1 << 23
 
 # Made-up text with every kind of place at which `split_terms` cuts or changes a text.
-_PROBE = "The Cat's hat, it's  Red.\nAnd so...\tOn,off\r\n\x0b\x0cNASA 12.5, Éa b.' x.y <Tag> Ab\u0301. \u0301a "
-_WORDS_PER_CALL = 4096
+_PROBE = "The Cat's hat, it's  Red.\nAnd so...\tOn,off\r\n\x0b\x0cNASA 12.5, Éa b.' x.y é!? A-B:c <Tag> Ab\u0301. \u0301a "
+# The letters of Latin-1. A word of these alone is normalised letter by letter and never split further.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_WORDS_PER_CALL = 256
 
 
 class Terms(NamedTuple):
@@ -28,14 +32,27 @@ class Terms(NamedTuple):
     hashes: np.ndarray
 
 
+class Vocabulary(NamedTuple):
+    """The `distinct` hashes of some terms in rising order, and each term's place among them."""
+
+    codes: np.ndarray
+    distinct: np.ndarray
+
+
+def vocabulary_of(terms: Terms) -> Vocabulary:
+    return Vocabulary(*pd.factorize(terms.hashes, sort=True))
+
+
 def split_terms(texts: Texts) -> Terms:
-    """Words between white space. `Word.` becomes `word` and `.`, and likewise with a comma."""
-    space, lower = buffers.is_space(texts.data), in_range(texts.data, "a", "z")
+    """Words between white space, apart from the punctuation that follows them: `Word!?` is `word` and `!?`."""
+    space, lower, upper = buffers.is_space(texts.data), in_range(texts.data, "a", "z"), in_range(texts.data, "A", "Z")
     edge = np.zeros(len(space) + 1, bool)
     edge[texts.bounds] = True
-    capital = in_range(texts.data, "A", "Z") & (np.roll(space, 1) | edge[:-1]) & np.roll(lower, -1) & ~edge[1:]
-    data = texts.data + capital * np.uint8(32)
-    spans = buffers.runs(texts, ~space, ((data == ord(".")) | (data == ord(","))) & np.roll(lower, 1))
+    data = texts.data + (upper & (np.roll(space, 1) | edge[:-1]) & np.roll(lower, -1) & ~edge[1:]) * np.uint8(32)
+    # In UTF-8, 0xC3 and one more byte are a letter of Latin-1, or else the sign for times or divided by.
+    accented = (np.roll(data, 1) == 0xC3) & (data | 0x20 != 0xB7)
+    marks = in_range(data, "!", "&") | in_range(data, "(", "/") | in_range(data, ":", ";") | (data == ord("?"))
+    spans = buffers.runs(texts, ~space, marks & np.roll(lower | upper | accented, 1))
     return Terms(data, spans, buffers.span_hashes(data, spans))
 
 
@@ -51,14 +68,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._plain = _PlainWords(self._tokenizer) if _PlainWords.suit(self._tokenizer) else None
         self._forget()
-        probe = pa.array([_PROBE])
-        by_term, _ = self._encode_terms(split_terms(buffers.as_texts(probe)))
+        probe = pa.array([_PROBE + _PLAIN_LETTERS])
+        terms = split_terms(buffers.as_texts(probe))
+        by_term, _ = self._encode_terms(terms, vocabulary_of(terms))
         self.by_term = np.array_equal(by_term, self._encode_whole(probe)[0])
 
-    def encode(self, column: pa.Array, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array, terms: Terms, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, given their terms, and the bounds of each text's ids."""
-        return self._encode_terms(terms) if self.by_term else self._encode_whole(column)
+        return self._encode_terms(terms, vocabulary) if self.by_term else self._encode_whole(column)
 
     def _forget(self) -> None:
         """Start anew. The term with the i-th least hash has `_counts[i]` ids from `_ids[_starts[i]]` on."""
@@ -75,22 +94,59 @@ class Encoder:
             counts.extend(map(len, lists))
         return np.concatenate(ids), buffers.bounds_of(np.array(counts, np.int64))
 
-    def _encode_terms(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_terms(self, terms: Terms, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         if len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        codes, distinct = pd.factorize(terms.hashes, sort=True)
+        codes, distinct = vocabulary
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
         places = np.searchsorted(self._hashes, distinct)
-        new = places == np.searchsorted(self._hashes, distinct, "right")
+        new = self._hashes.take(places, mode="clip") != distinct if len(self._hashes) else places == 0
         starts, ends = terms.spans.starts[examples[new]], terms.spans.ends[examples[new]]
-        ids, bounds = self._encode_whole(buffers.as_binary(buffers.excerpts(terms.data, starts, ends - starts)))
+        firsts, counts = self._learn(buffers.as_binary(buffers.excerpts(terms.data, starts, ends - starts)))
         self._hashes = np.insert(self._hashes, places[new], distinct[new])
-        self._starts = np.insert(self._starts, places[new], len(self._ids) + bounds[:-1])
-        self._counts = np.insert(self._counts, places[new], np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
+        self._starts = np.insert(self._starts, places[new], firsts)
+        self._counts = np.insert(self._counts, places[new], counts)
 
         places += np.cumsum(new) - new
-        counts = self._counts[places][codes]
-        ids = self._ids[buffers.ranges(self._starts[places][codes], counts)]
-        return ids, buffers.bounds_of(counts)[terms.spans.bounds]
+        counts = self._counts[places]
+        known = buffers.as_lists(self._ids[buffers.ranges(self._starts[places], counts)], buffers.bounds_of(counts))
+        found = known.take(codes)
+        return found.values.to_numpy(), found.offsets.to_numpy()[terms.spans.bounds].astype(np.int64)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of some words to `_ids`. Returns where each word's ids start, and their number."""
+        words = words.view(pa.string())
+        plain = np.asarray(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")) & bool(self._plain)
+        places = np.empty((2, len(words)), np.int32)
+        for chosen, encode in ((plain, self._plain), (~plain, self._encode_whole)):
+            if chosen.any():
+                ids, bounds = encode(words.filter(chosen))
+                places[:, chosen] = len(self._ids) + bounds[:-1], np.diff(bounds)
+                self._ids = np.concatenate([self._ids, ids])
+        return places
+
+
+class _PlainWords:
+    """Takes words of `_PLAIN_LETTERS` straight to a model that marks word ends, which is four times as fast."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        normal, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(" "): " ", **{ord(char): split(normal(char))[0][0] for char in _PLAIN_LETTERS}}
+        tokens = self._bare.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[list(tokens.values())] = [token.endswith(tokenizer.model.end_of_word_suffix) for token in tokens]
+
+    @staticmethod
+    def suit(tokenizer: Tokenizer) -> bool:
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        return bool(marks_ends) and None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        groups = buffers.as_lists(words, np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)))
+        texts = (text.translate(self._spelling) for text in pc.binary_join(groups, " ").to_pylist())
+        encoded = (self._bare.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)

@@ -27,7 +27,8 @@ def plain_ids(texts, name=TOKENIZER_FILE):
 
 
 def terms_of(texts):
-    return tokens.split_terms(buffers.as_texts(pa.array(texts, pa.string())))
+    terms = tokens.split_terms(buffers.as_texts(pa.array(texts, pa.string())))
+    return terms, tokens.vocabulary_of(terms)
 
 
 def sequence_sizes(pieces) -> list[int]:
@@ -46,16 +47,17 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name, by_term
         encoder = tokens.Encoder(file.read())
     assert encoder.by_term == by_term
     generator = random.Random(0)
-    parts = [*"aAsSJIkΣςé.,'1 \n\t\u00a0\u0301\u030c\u0307\x1c😀<", " The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+    parts = [*"aAsSJIkΣςéÉÿßµª×÷!#-:?.,'1 \n\t\u00a0\u0301\u030c\u0307\x1c😀<", " The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
     for _ in range(12):
         texts = [None, *("".join(generator.choices(parts, k=generator.randrange(25))) for _ in range(300))]
-        ids, bounds = encoder.encode(pa.array(texts), terms_of(texts))
+        ids, bounds = encoder.encode(pa.array(texts), *terms_of(texts))
         assert buffers.as_lists(ids, bounds).to_pylist() == plain_ids(texts, name)
 
 
 def test_the_index_scores_by_the_bm25_formula():
     texts = ["red fox red den", "red red red hen", "fox", "blue hen", "", "den of the fox and the hen"]
-    index = ShardIndex(terms_of(texts), Statistics(np.full(8, math.e), mean_terms=3.0), query_terms=9)
+    terms, vocabulary = terms_of(texts)
+    index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(np.full(8, math.e), mean_terms=3.0), query_terms=9)
     expected = [
         sum(math.e * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 3)) for n in map(words.count, ["red", "fox", "den"]))
         for words in map(str.split, texts)
