@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.operators.joins import join_skewed
-from chatsieve.sources.scratch import materialize
+from chatsieve.sources.scratch import in_few_files, materialize
 
 # PageRank takes this many steps in one Spark job before it checks and extrapolates.
 _STEPS_PER_JOB = 7
@@ -33,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.expr("min(nearest).node AS component"))
         )
-        merges.append(materialize(merged, "merges"))
-        links = materialize(_apply_merges(links, merges[-1]).where("a <> b").distinct(), "links")
-    return materialize(_follow_merges(merges), "components")
+        merges.append(materialize(in_few_files(merged), "merges"))
+        links = materialize(in_few_files(_apply_merges(links, merges[-1]).where("a <> b").distinct()), "links")
+    return materialize(in_few_files(_follow_merges(merges)), "components")
 
 
 def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:

@@ -62,3 +62,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """At most two partitions per core, so that a narrow table is not written as a file per shuffle partition."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
