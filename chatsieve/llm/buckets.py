@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.documents import stored
+from chatsieve.llm.documents import stored_summary
 from chatsieve.operators.joins import join_skewed
 
 # Members are compared with each other only in buckets up to this size.
@@ -31,7 +31,7 @@ def split_by_size(members: DataFrame, count_one_in: int = 1) -> tuple[DataFrame,
     estimated from one member in `count_one_in`; a large bucket is exponentially unlikely to look small.
     """
     counted = members.where(F.hash(*members.columns) % count_one_in == 0).groupBy("bucket").count()
-    crowded = stored(counted.where(f"count * {count_one_in} > {SMALL_BUCKET}").select("bucket"), "crowded")
+    crowded = stored_summary(counted.where(f"count * {count_one_in} > {SMALL_BUCKET}").select("bucket"), "crowded")
     return tuple(join_skewed(members, crowded, ["bucket"], how) for how in ("left_anti", "left_semi"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named
-from chatsieve.sources.scratch import scratch_path, scratch_step
+from chatsieve.sources.scratch import in_few_files, scratch_path, scratch_step
 
 DOC = "named_struct('id', bigint(doc_id), 'version', hash(coalesce(text, '')))"
 DOC_TYPE = "struct<id: bigint, version: int>"
@@ -49,6 +49,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, name))
 
 
+def stored_summary(rows: DataFrame, name: str) -> DataFrame:
+    """Like `stored`, for the result of a shuffle that is small beside the corpus."""
+    return stored(in_few_files(rows), name)
+
+
 def stored_step(source: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     """Store the result of a step, and free all that the step stored on its way."""
     path = scratch_path(source.sparkSession, name)

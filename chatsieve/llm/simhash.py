@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from chatsieve.llm.buckets import as_other, bit_masks, bit_segments, split_by_size
 from chatsieve.llm.buffers import in_slices
-from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, stored, unpacked
+from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, stored, stored_summary, unpacked
 from chatsieve.operators.graph import connected_components
 from chatsieve.operators.joins import join_skewed
 
@@ -84,7 +84,7 @@ def _halfway_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     near, far = max_distance // 2, (max_distance + 1) // 2
     flips = bit_masks(bits for count in range(far + 1) for bits in combinations(range(64), count))
-    flipped = stored(prints.distinct(), "crowd").select("fingerprint", F.explode(flips).alias("flip"))
+    flipped = stored_summary(prints.distinct(), "crowd").select("fingerprint", F.explode(flips).alias("flip"))
     visits = flipped.selectExpr("fingerprint ^ flip AS point", "fingerprint AS b", "bit_count(flip) AS steps")
     hubs = visits.where(f"steps <= {near}").groupBy("point").agg(F.min("b").alias("a"))
     return join_skewed(visits, hubs, ["point"], where="a <> b").select("a", "b")
@@ -93,8 +93,8 @@ def _halfway_links(prints: DataFrame, max_distance: int) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The `doc`, `fingerprint` and `group` of each row. Copies enter the search as one fingerprint."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.select("fingerprint").distinct(), "distinct")
-    components = connected_components(stored(close_links(distinct, max_distance), "links"))
+    distinct = stored_summary(prints.select("fingerprint").distinct(), "distinct")
+    components = connected_components(stored_summary(close_links(distinct, max_distance), "links"))
     linked = join_skewed(prints, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
     return linked.withColumn("group", F.coalesce("group", "fingerprint"))
 
