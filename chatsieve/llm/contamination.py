@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts, in_range
-from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, per_document, stored, unpacked
+from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, per_document, stored_summary, unpacked
 from chatsieve.operators.joins import join_skewed
 
 # The screen is a bit set of this fixed size. More sketch values only let more chance hits through to a join.
@@ -76,10 +76,10 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
         raise ValueError("min_containment must be above 0 and at most 1")
     texts = keyed_texts(docs)
     items = items.select(F.xxhash64("text").alias("item"), "text").distinct()
-    sketches = stored(_sketches(items, shingle_words, min_containment), "sketches")
+    sketches = stored_summary(_sketches(items, shingle_words, min_containment), "sketches")
     hits = join_skewed(_screened(texts, sketches, shingle_words), sketches, ["value"])
     candidates = hits.groupBy("doc", "item", "needed").count().where("count >= needed")
-    candidates = stored(candidates.select("doc", "item"), "candidates")
+    candidates = stored_summary(candidates.select("doc", "item"), "candidates")
     suspects = join_skewed(texts, candidates.select("doc"), ["doc"], "left_semi")
     claims = per_document(join_skewed(candidates, items, ["item"]), claims="collect_list(struct(item, text))")
     share = Fraction(str(min_containment))
@@ -99,7 +99,7 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
             yield pa.record_batch(pairs).filter(pa.array(enough))
 
     claimed = suspects.dropDuplicates(["doc"]).join(claims, "doc")
-    return stored(claimed.mapInArrow(verified, f"doc {DOC_TYPE}, item bigint, containment double"), "matches")
+    return stored_summary(claimed.mapInArrow(verified, f"doc {DOC_TYPE}, item bigint, containment double"), "matches")
 
 
 def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chatsieve.functions import named
 from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts
-from chatsieve.llm.documents import keyed_texts, stored, stored_step
+from chatsieve.llm.documents import keyed_texts, stored_step, stored_summary
 from chatsieve.llm.key_tables import count_keys, sum_values
 
 # This byte is not valid in UTF-8. It fills the context before a text and marks the text's end.
@@ -83,11 +83,11 @@ def _gram_costs(grams: DataFrame, depth: int) -> DataFrame:
 
 def _leaf_chances(leaves: DataFrame, depth: int) -> DataFrame:
     """The `chance` of a 1 at each leaf `node`: the estimates along its path, mixed by their weights."""
-    levels = [stored(leaves.withColumn("log_children", F.lit(None).cast("double")), "level")]
+    levels = [stored_summary(leaves.withColumn("log_children", F.lit(None).cast("double")), "level")]
     sums = named(zeros="sum(zeros)", ones="sum(ones)", log_children="sum(log_weighted)")
     for _ in range(depth):
         parents = _weighted(levels[-1]).groupBy(F.shiftright("node", 8).alias("node"))
-        levels.append(stored(parents.agg(*sums), "level"))
+        levels.append(stored_summary(parents.agg(*sums), "level"))
 
     def mixed(nodes: DataFrame) -> DataFrame:
         estimate = "(ones + 0.5D) / (zeros + ones + 1)"

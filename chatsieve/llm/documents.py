@@ -54,11 +54,14 @@ def stored_summary(rows: DataFrame, name: str) -> DataFrame:
     return stored(in_few_files(rows), name)
 
 
-def stored_step(source: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def stored_step(
+    source: DataFrame, step: Callable[[DataFrame], DataFrame], name: str, is_summary: bool = True
+) -> DataFrame:
     """Store the result of a step, and free all that the step stored on its way."""
     path = scratch_path(source.sparkSession, name)
     with scratch_step(source.sparkSession):
-        return _written(step(source), path)
+        result = step(source)
+        return _written(in_few_files(result) if is_summary else result, path)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named
-from chatsieve.llm.documents import stored, unpacked
+from chatsieve.llm.documents import stored_summary, unpacked
 from chatsieve.operators.joins import join_skewed
 
 # A last label, or one of the usual second levels under a country code, as in co.uk.
@@ -91,8 +91,8 @@ def site_reputations(outcomes: DataFrame, confidence: float, public_suffix: str)
             "suffix": F.when(address, "").otherwise(ending(public_suffix)),
         }
     )
-    sites = stored(sites, "sites")
-    domains = stored(sites.groupBy("suffix", "domain").agg(*counts), "domains")
+    sites = stored_summary(sites, "sites")
+    domains = stored_summary(sites.groupBy("suffix", "domain").agg(*counts), "domains")
     suffixes = domains.groupBy("suffix").agg(*counts)
     all_n, all_good = (count or 0 for count in suffixes.agg(*counts).first())
     rate = (all_good + 1) / (all_n + 2)
@@ -109,7 +109,7 @@ def site_reputations(outcomes: DataFrame, confidence: float, public_suffix: str)
         beliefs = _updated(beliefs, n, good).withColumn("strength", widened)
     spread = f"{NormalDist().inv_cdf(confidence)!r}D * sqrt(mean * (1 - mean) / (strength + 1))"
     posteriors = beliefs.selectExpr("site", "mean AS reputation", f"least(mean + {spread}, 1D) AS upper_bound")
-    return stored(posteriors, "reputations")
+    return stored_summary(posteriors, "reputations")
 
 
 def _updated(beliefs: DataFrame, n: str, good: str) -> DataFrame:

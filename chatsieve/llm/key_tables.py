@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts, range_sums
-from chatsieve.llm.documents import DOC_TYPE, per_document, stored
+from chatsieve.llm.documents import DOC_TYPE, per_document, stored, stored_summary
 from chatsieve.operators.joins import join_skewed
 
 # The 64-bit keys of some texts in order, and the bounds that say which belong to which text.
@@ -41,7 +41,7 @@ def count_keys(rows: DataFrame, find_keys: KeyFinder) -> DataFrame:
             yield pa.record_batch(list(_totals(held)), ["key", "n"])
 
     partial = rows.select("text", "learn").mapInArrow(partial_counts, "key bigint, n bigint")
-    return stored(partial.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    return stored_summary(partial.groupBy("key").agg(F.sum("n").alias("n")), "counts")
 
 
 def sum_values(rows: DataFrame, find_keys: KeyFinder, table: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.documents import keyed_texts, packed, per_document, stored, unpacked
+from chatsieve.llm.documents import keyed_texts, packed, per_document, stored_summary, unpacked
 from chatsieve.llm.lines import split_lines, without_lines
 from chatsieve.operators.joins import join_skewed
 
@@ -36,12 +36,12 @@ def remove_frequent_lines(
         .withColumn("letters", F.expr(_LETTERS))
         .selectExpr("xxhash64(letters) AS line_id", "host", "doc", "line_no", "length(letters) AS n_letters")
     )
-    lines = stored(lines.distinct(), "lines")
+    lines = stored_summary(lines.distinct(), "lines")
     hosts = lines.where("line_no = 0").groupBy("host").agg(F.count("*").alias("host_documents"))
     counts = lines.where("n_letters > 0").groupBy("host", "line_id").agg(F.count_distinct("doc").alias("n"))
     too_many = f"n > {max_documents} OR n >= {min_documents} AND n > {max_host_share!r}BD * host_documents"
     frequent = join_skewed(counts.where(f"n >= {min(min_documents, max_documents)}"), hosts, ["host"])
-    frequent = stored(frequent.where(too_many).selectExpr("host", "line_id", "true AS frequent"), "frequent")
+    frequent = stored_summary(frequent.where(too_many).selectExpr("host", "line_id", "true AS frequent"), "frequent")
     losses = per_document(
         join_skewed(lines, frequent, ["host", "line_id"], "left"),
         "host",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
-from chatsieve.llm.documents import DOC_TYPE, keyed_texts, stored
+from chatsieve.llm.documents import DOC_TYPE, keyed_texts, stored, stored_summary
 from chatsieve.llm.tokens import Encoder, Vocabulary, split_terms, vocabulary_of
 from chatsieve.operators.joins import join_skewed, spread_by
 from chatsieve.operators.ordering import in_ranges
@@ -221,4 +221,4 @@ def _positions(documents: DataFrame) -> DataFrame:
     positions = ranges.join(F.broadcast(before), "_range").selectExpr(
         "doc", "size", "copies", "before + sum(size) OVER (PARTITION BY _range ORDER BY _id) - size AS position"
     )
-    return stored(positions, "positions")
+    return stored_summary(positions, "positions")

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.documents import stored, stored_step
+from chatsieve.llm.documents import stored_step, stored_summary
 from chatsieve.operators.joins import join_skewed
 
 # The first sort compares at most this many bytes.
@@ -54,7 +54,7 @@ def _doubled(keyed: DataFrame, offset: int) -> DataFrame:
     with the keys but have gaps; they are stored at once, so that every reader sees the same.
     """
     in_order = keyed.groupBy("key").count().where("count > 1").orderBy("key")
-    ranks = stored(in_order.select("key", F.monotonically_increasing_id().alias("rank")), "ranks")
+    ranks = stored_summary(in_order.select("key", F.monotonically_increasing_id().alias("rank")), "ranks")
     ahead = f"PARTITION BY xxhash64(doc), doc ORDER BY start RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
     return (
         join_skewed(keyed, ranks, ["key"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts
-from chatsieve.llm.documents import DOC_TYPE, keyed_texts, per_document, stored, stored_step
+from chatsieve.llm.documents import DOC_TYPE, keyed_texts, per_document, stored_step, stored_summary
 from chatsieve.llm.prefix_doubling import later_equals, needed_offsets, prefix_lengths
 from chatsieve.llm.segments import marked, sift_windows
 from chatsieve.operators.joins import join_skewed
@@ -66,10 +66,10 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     window then give short segments, for what that pass has left open.
     """
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    coarse = stored(sift_windows(texts, n_bytes, length, (length + 1) // 2), "coarse")
+    coarse = stored_summary(sift_windows(texts, n_bytes, length, (length + 1) // 2), "coarse")
     (n_open,) = coarse.where("NOT repeated").selectExpr("coalesce(sum(n), 0)").first()
-    fine = stored(sift_windows(_with_open_runs(texts, coarse), n_open, length, length - length // 32), "fine")
-    suffixes = stored(_suffixes(_with_open_runs(texts, fine), length), "suffixes")
+    fine = stored_summary(sift_windows(_with_open_runs(texts, coarse), n_open, length, length - length // 32), "fine")
+    suffixes = stored_summary(_suffixes(_with_open_runs(texts, fine), length), "suffixes")
     found = [
         coarse.where("repeated").drop("repeated"),
         fine.where("repeated").drop("repeated"),

@@ -159,8 +159,8 @@ def test_simhash_classes_equal_brute_force(results):
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark, monkeypatch):
     tables, store = [pq.read_table(f"{sample_folder()}/documents.parquet")], corpus_pipeline.stored_step
 
-    def watched(*arguments):
-        result = store(*arguments)
+    def watched(*arguments, **options):
+        result = store(*arguments, **options)
         tables.append(result.toArrow())
         return result
 
