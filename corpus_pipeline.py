@@ -67,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored_step(docs, lambda rows, stage=stage: stage(spark, rows, sf_dir), name)
+        docs = stored_step(docs, lambda rows, stage=stage: stage(spark, rows, sf_dir), name, is_summary=False)
     return docs
