@@ -1,8 +1,7 @@
 """Ways to cut a text into words, and to compare words despite their spelling."""
 
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ def skeleton(text: str) -> Column:
 
     @F.arrow_udf("string")
     def decomposed(values: pa.Array) -> pa.Array:
-        forms = [value and unicodedata.normalize("NFKD", value).lower() for value in values.tolist()]
-        return pa.array(forms, pa.string())
+        return pc.utf8_normalize(values, "NFKD")
 
-    letters = F.regexp_replace(F.translate(decomposed(F.expr(text)), "01345", "oieas"), r"\P{L}+", "")
+    plain = F.translate(F.lower(decomposed(F.expr(text))), "01345", "oieas")
+    letters = F.regexp_replace(plain, r"\P{L}+", "")
     return F.regexp_replace(letters, r"(.)(?=\1)", "")

@@ -42,11 +42,26 @@ def incomplete_messages(messages: DataFrame) -> DataFrame:
     return messages.where(f"NOT ({IS_COMPLETE})").withColumn("reason", F.expr(_REASON))
 
 
+def _accepted(messages: DataFrame, on_error: OnError, quarantine: VersionedTable | None) -> DataFrame:
+    complete = complete_messages(messages, on_error)
+    if quarantine:
+        quarantine.append(incomplete_messages(messages))
+    return complete
+
+
 def moderate(
-    messages: DataFrame, block_log: DataFrame, word_log: DataFrame, on_error: OnError = "quarantine"
+    messages: DataFrame,
+    block_log: DataFrame,
+    word_log: DataFrame,
+    on_error: OnError = "quarantine",
+    quarantine: VersionedTable | None = None,
 ) -> DataFrame:
-    """The messages delivered under the current rules, masked. Other columns pass through."""
-    delivered = drop_blocked(complete_messages(messages, on_error), rule_table(block_log))
+    """The messages delivered under the current rules, masked. Other columns pass through.
+
+    Messages with a null field are appended to `quarantine` with the reason. Without that table they are
+    only skipped.
+    """
+    delivered = drop_blocked(_accepted(messages, on_error, quarantine), rule_table(block_log))
     return mask_words(delivered, rule_table(word_log))
 
 
@@ -64,10 +79,14 @@ def backfill(
 
 
 def moderate_as_of(
-    messages: DataFrame, block_log: DataFrame, word_log: DataFrame, on_error: OnError = "quarantine"
+    messages: DataFrame,
+    block_log: DataFrame,
+    word_log: DataFrame,
+    on_error: OnError = "quarantine",
+    quarantine: VersionedTable | None = None,
 ) -> DataFrame:
     """Like `moderate`, but each message meets the rules that were in force at its own `ts`."""
-    messages = complete_messages(messages, on_error)
+    messages = _accepted(messages, on_error, quarantine)
     blocks, words = rule_histories(block_log, word_log)
     found = words.find(blocks.attach(messages).where("block_seq IS NULL"), into="_found")
     masked_text = F.expr(masked("message", in_force("_found")))

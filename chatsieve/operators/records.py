@@ -18,6 +18,7 @@ _OPENS_OBJECT = rf"\A{_SPACE}\{{"
 _IS_NULL = rf"\A{_SPACE}null"
 _HAS_NESTED_VALUE = rf'{_OPENS_OBJECT}(?:[^"{{}}\[]++|{_STRING})*+[{{\[]'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_MAY_HOLD_NUMBER = rf":{_SPACE}[-\d]"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?={_SPACE}[,}}\]])'
 
 # The parser returns a nested value as its text, which only the source can tell from a string.
@@ -43,11 +44,10 @@ def _with_pairs(records: DataFrame) -> DataFrame:
     The text ends at the first invalid byte, so that bad bytes count only inside the first JSON value.
     Where a field may be a number, numbers are put in quotes, because the parser would lose digits.
     """
-    all_strings = " AND ".join(f"""contains(_text, '"{name}":"')""" for name in MESSAGE_FIELDS)
     quoted = f"""regexp_replace(_text, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
     return (
         records.withColumn("_text", valid_utf8_start("record_value"))
-        .withColumn("_text", F.expr(f"if({all_strings}, _text, {quoted})"))
+        .withColumn("_text", F.expr(f"if(_text RLIKE r'{_MAY_HOLD_NUMBER}', {quoted}, _text)"))
         .withColumn("_pairs", F.from_json("_text", "map<string, string>", _STRICT_JSON))
     )
 

@@ -43,26 +43,51 @@ def test_blocking_is_one_way_and_exact(spark):
     assert bag(drop_blocked(sent, table), "author", "recipient") == Counter(kept)
 
 
-def test_a_conversation_is_dropped_and_masked_with_repeats_intact(spark):
-    # Made-up chat, as (author, text, copies, delivered text).
-    conversation = [
-        ("user-0", "darn you man!", 3, "* you man!"),
-        ("user-1", "Hello, buddy!", 3, "Hello, buddy!"),
-        ("user-2", "Hello World buddy what junk ", 1, "Hello World buddy what * "),
-        ("user-5", "Hello World buddy what junk piece man ", 1, "Hello World buddy what * piece man "),
-        ("user-6", "Hello, buddy!", 2, None),
-        ("user-7", "", 1, ""),
-        ("user-8", "Hello, buddy!", 2, None),
-        ("user-9", "what a piece of junk?", 2, "what a piece of *?"),
-    ]
+# Two recorded outputs of a running service, as (author, text, copies, delivered text). The sent texts were
+# worked out from them.
+GREETINGS = [
+    ("user-0", "darn you man!", 3, "* you man!"),
+    ("user-1", "Hello, buddy!", 3, "Hello, buddy!"),
+    ("user-2", "Hello, buddy!", 2, "Hello, buddy!"),
+    ("user-3", "Hello, buddy!", 3, "Hello, buddy!"),
+    ("user-4", "Hello, buddy!", 2, "Hello, buddy!"),
+    ("user-5", "Hello, buddy!", 2, "Hello, buddy!"),
+    ("user-6", "Hello, buddy!", 2, None),
+    ("user-7", "Hello, buddy!", 3, "Hello, buddy!"),
+    ("user-8", "Hello, buddy!", 2, None),
+    ("user-9", "what a piece of junk?", 2, "what a piece of *?"),
+]
+GROWING_SENTENCES = [
+    ("user-0", "Hello World ", 1, "Hello World "),
+    ("user-1", "Hello World ", 1, "Hello World "),
+    ("user-2", "Hello World buddy what junk ", 1, "Hello World buddy what * "),
+    ("user-5", "Hello World buddy what junk piece man ", 1, "Hello World buddy what * piece man "),
+    ("user-1", "Hello World buddy what junk piece man ", 1, "Hello World buddy what * piece man "),
+    ("user-0", "Hello World buddy what junk ", 1, "Hello World buddy what * "),
+    ("user-3", "Hello ", 1, "Hello "),
+    ("user-4", "Hello ", 1, "Hello "),
+    ("user-1", "Hello World buddy what junk ", 1, "Hello World buddy what * "),
+    ("user-7", "Hello World buddy ", 1, "Hello World buddy "),
+]
+
+
+@pytest.mark.parametrize("conversation", [GREETINGS, GROWING_SENTENCES, [("user-7", "", 1, "")]])
+def test_a_conversation_is_dropped_and_masked_with_repeats_intact(spark, conversation):
     sends = [(author, text, "user-1") for author, text, copies, _ in conversation for _ in range(copies)]
     sent = messages(spark, *sends)
     blocks = changelog(spark, ("user-1", "user-6;user-8"))
     delivered = moderate(sent, blocks, changelog(spark, ("darn", "darn"), ("junk", "junk")))
     assert delivered.columns == sent.columns
-    assert bag(delivered, "author", "message") == {
-        (author, text): copies for author, _, copies, text in conversation if text is not None
-    }
+    assert bag(delivered, "author", "message") == Counter(
+        (author, text) for author, _, copies, text in conversation if text is not None for _ in range(copies)
+    )
+
+
+@pytest.mark.parametrize("operator", [moderate, moderate_as_of])
+def test_messages_with_a_null_field_can_be_kept_in_quarantine(spark, tmp_path, operator):
+    sent, quarantine = messages(spark, ("a", "hi", "r"), ("a", None, "r")), VersionedTable(spark, tmp_path)
+    assert rows(operator(sent, changelog(spark), changelog(spark), quarantine=quarantine), "seq") == [(0,)]
+    assert rows(quarantine.read(), "seq", "reason") == [(1, "null message")]
 
 
 def test_history_applies_a_rule_from_its_own_instant_on(spark):

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from chatsieve import schemas
+from chatsieve.operators.publishing import read_messages
 from chatsieve.operators.records import (
     decode_messages,
     encode_messages,
@@ -15,6 +16,7 @@ from chatsieve.operators.records import (
     standardize_records,
 )
 from chatsieve.operators.rules import decode_changelog
+from chatsieve.sources.topics import FolderTopic
 from tests.support import model
 from tests.support.awkward import ODD_VALUES
 from tests.support.frames import at, bag, frame, rows
@@ -34,6 +36,9 @@ FURTHER_VALUES = [
     GOOD.replace(b'"m"', b"-0"),
     GOOD.replace(b'"m"', b"1.50"),
     GOOD.replace(b'"m"', b"1e400"),
+    GOOD.replace(b'"r"', b'"r","message":1e400'),
+    GOOD.replace(b'"r"', b'"r","message" :\n -1.10'),
+    GOOD.replace(b'"m"', b"0.12345678901234567890123") + b' {"message":"x"}',
     GOOD.replace(b'"m"', b'"\\\xef\xbf\xbd"') + b" \xff",
     GOOD.replace(b'"m"', b"-" + b"9" * 50),
     GOOD.replace(b'"m"', b'"\\x"'),
@@ -86,6 +91,14 @@ def test_decoding_can_fail_at_a_bad_record(spark):
         decode_messages(log, "fail").select("author").collect()
 
 
+def test_reading_a_log_can_fail_at_a_bad_record(spark, tmp_path):
+    log_of(spark, [(KEY, GOOD), (KEY, b"{bad")]).write.parquet(f"{tmp_path}/log")
+    log = FolderTopic(spark, tmp_path / "log", "t")
+    assert sorted(rows(read_messages(log), "status")) == [("malformed",), ("ok",)]
+    with pytest.raises(Exception, match="partition 0 at offset 1: malformed"):
+        read_messages(log, on_error="fail").collect()
+
+
 def test_salvage_forgives_only_bad_keys_and_unknown_names(spark):
     records = damaged_records()
     salvaged = salvage_messages(log_of(spark, records)).where("recovered")
