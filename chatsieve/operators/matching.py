@@ -15,7 +15,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -24,13 +24,17 @@ from chatsieve.functions import once
 from chatsieve.operators.joins import join_skewed
 from chatsieve.sources.scratch import materialize
 
-# A list is broadcast only within all three bounds.
+# A list is broadcast only within both bounds.
 BROADCAST_ENTRIES = 100_000
-BROADCAST_ENTRY_BYTES = 1024
 BROADCAST_BYTES = 16 << 20
 
+# The size check fetches entries up to this size at once, and larger ones only when it has passed.
+_SMALL_ENTRY_BYTES = 1024
+
 # Not far beyond this many bytes of words, RE2 runs out of memory for its automaton and becomes slow.
 SCREEN_BYTES = 12_000
+# The screen looks for this many leading characters of a word, so that one long word cannot fill it.
+_SCREENED_LENGTH = 64
 
 # The join looks entries up by this many leading characters, then checks the whole entry.
 _ANCHOR_LENGTH = 8
@@ -65,14 +69,22 @@ class WordIndex:
         """One row, with the entry's columns added, for each entry that occurs in each text."""
         return self.find(rows, text, "_found").selectExpr("*", "inline(_found)").drop("_found")
 
+    def release(self) -> None:
+        """Free the executors' copies of the list. A later search sends it to them again."""
+        for shared in self._search.broadcasts if self.is_broadcast else ():
+            shared.unpersist()
+
 
 def _collect_if_small(entries: DataFrame) -> pa.StructArray | None:
     """The sorted entries, or None if they are too large. The check itself reads a bounded amount."""
-    narrow = f"if(octet_length(to_json(struct(*))) <= {BROADCAST_ENTRY_BYTES}, struct(*), NULL)"
-    local = entries.selectExpr(f"{narrow} AS entry").limit(BROADCAST_ENTRIES + 1).toArrow()["entry"]
-    if len(local) > BROADCAST_ENTRIES or local.null_count or local.nbytes > BROADCAST_BYTES:
+    sized = entries.selectExpr("octet_length(to_json(struct(*))) AS size", "struct(*) AS entry")
+    small = f"if(size <= {_SMALL_ENTRY_BYTES}, entry, NULL) AS entry"
+    local = sized.selectExpr("size", small).limit(BROADCAST_ENTRIES + 1).toArrow()
+    if len(local) > BROADCAST_ENTRIES or pc.sum(local["size"], min_count=0).as_py() > BROADCAST_BYTES:
         return None
-    return local.combine_chunks().sort()
+    if local["entry"].null_count:
+        local = sized.toArrow()
+    return local["entry"].combine_chunks().sort()
 
 
 def _screen(needles: list[str]) -> BatchFunction | None:
@@ -88,7 +100,9 @@ def _screen(needles: list[str]) -> BatchFunction | None:
     return lambda texts: pc.match_substring_regex(texts, pattern).fill_null(False)
 
 
-def _scanner(context: SparkContext, needles: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+def _scanner(
+    broadcast: Callable[[object], Broadcast], needles: list[str]
+) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
     """A function that gives the distinct (text, needle) hits of a batch, as two arrays of indices.
 
     The whole batch is scanned as one string of bytes. Each text ends in a byte that UTF-8 never uses, so
@@ -99,7 +113,7 @@ def _scanner(context: SparkContext, needles: list[str]) -> Callable[[pa.Array],
     for number, needle in enumerate(needles):
         automaton.add_word((needle.encode() or end).decode("latin-1"), number)
     automaton.make_automaton()
-    shared, n_needles = context.broadcast(automaton), len(needles)
+    shared, n_needles = broadcast(automaton), len(needles)
 
     def scan(texts: pa.Array) -> tuple[np.ndarray, ...]:
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()), end, b"")
@@ -118,20 +132,25 @@ class _BroadcastSearch:
     """
 
     def __init__(self, entries: DataFrame, local: pa.StructArray, needle: str):
+        self.broadcasts: list[Broadcast] = []
         self._context = entries.sparkSession.sparkContext
         self._type = ArrayType(entries.schema.toNullable())
         self._entries = pa.StructArray.from_arrays(local.flatten(), entries.columns)
         self._ranks = defaultdict(list)
         for rank, value in enumerate(local.field(needle).tolist()):
             self._ranks[value].append(rank)
-        self._screen = _screen(list(self._ranks))
+        self._screen = _screen([value[:_SCREENED_LENGTH] for value in self._ranks])
+
+    def _broadcast(self, value: object) -> Broadcast:
+        self.broadcasts.append(self._context.broadcast(value))
+        return self.broadcasts[-1]
 
     @cached_property
     def _finder(self) -> Callable[[str], Column]:
         screen = self._screen or (lambda texts: texts.is_valid())
-        scan = _scanner(self._context, list(self._ranks))
+        scan = _scanner(self._broadcast, list(self._ranks))
         ranks_by_needle = pa.array(list(self._ranks.values()), pa.list_(pa.int64()))
-        shared = self._context.broadcast((ranks_by_needle, self._entries))
+        shared = self._broadcast((ranks_by_needle, self._entries))
 
         def entries_in(texts: pa.Array) -> pa.Array:
             ranks_by_needle, entries = shared.value
@@ -149,7 +168,7 @@ class _BroadcastSearch:
 
     def flag(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         screen = self._screen
-        if screen is None:
+        if screen is None or any(len(needle) > _SCREENED_LENGTH for needle in self._ranks):
             return rows.withColumn(into, once(F.size(self._finder(text)) > 0))
 
         def holds_any(texts: pa.Array) -> pa.Array:

@@ -77,8 +77,19 @@ def test_search_finds_overlapping_and_long_words_anywhere(spark, strategy):
         assert flagged == bool(entries)
 
 
-def test_one_oversized_entry_keeps_a_list_from_being_broadcast(spark):
-    table = {"long": "ab" * matching.BROADCAST_ENTRY_BYTES}
+def test_one_long_word_does_not_make_masking_shuffle(spark):
+    table = {f"w{n:03d}": f"w{n:03d}" for n in range(400)} | {"long": "éb" * 2500}
+    texts = [f"x{table['long']}éb w007", table["long"][:-1], "w399w400"]
+    plan = mask_words(texts_of(spark, texts), changelog(spark, *table.items()))._jdf.queryExecution()
+    assert "Exchange" not in plan.executedPlan().toString()
+    assert masked_texts(spark, table, texts) == [model.mask(text, table) for text in texts]
+    flagged = masking_index(changelog(spark, *table.items())).flag(texts_of(spark, texts))
+    assert sorted(rows(flagged, "seq", "flagged")) == [(0, True), (1, False), (2, True)]
+
+
+def test_a_list_of_too_many_bytes_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BROADCAST_BYTES", 2000)
+    table = {"long": "ab" * 1024}
     assert not masking_index(changelog(spark, *table.items())).is_broadcast
     assert masked_texts(spark, table, [f"x{table['long']}ab"]) == ["x*ab"]
 
