@@ -12,10 +12,19 @@ from chatsieve.operators.masking import masking_index
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.ordering import latest, range_slice, with_previous
 
-# A busy key's history is handled in pieces of this length.
+# A busy word's running total of bans is summed in pieces of this length.
 _PIECE_SECONDS = 10 * MINUTE
 
 
+def time_pieces() -> list[Column]:
+    """Cuts `ts` into pieces of 2^14 microseconds, and those into runs of 2^14, about four minutes.
+
+    A key has one effective row per microsecond at most. So even in a burst, no window over such a piece
+    or run sees more than 2^15 rows.
+    """
+    return [F.shiftright(F.unix_micros("ts"), bits) for bits in (14, 28)]
+
+
 def _effective_rows(changelog: DataFrame) -> DataFrame:
     """The rows that hold at some instant: of those that share key and time, the last."""
     keyed = changelog.where("rule_key IS NOT NULL").selectExpr("rule_key", "ts", "seq", "rule_value")
@@ -24,15 +33,13 @@ def _effective_rows(changelog: DataFrame) -> DataFrame:
 
 def _real_changes(changelog: DataFrame) -> DataFrame:
     """The effective rows that differ from the `previous` one of their key."""
-    rows = with_previous(
-        _effective_rows(changelog), ["rule_key"], "ts", slot("ts", _PIECE_SECONDS), ["rule_value"]
-    )
+    rows = with_previous(_effective_rows(changelog), ["rule_key"], "ts", time_pieces(), ["rule_value"])
     return rows.where("NOT (rule_value <=> previous.rule_value)")
 
 
 def _until_next(events: DataFrame, keys: list[str]) -> DataFrame:
     """Events as intervals from their `ts` to the next event of their key."""
-    rows = with_previous(events, keys, "ts DESC", slot("ts", _PIECE_SECONDS), ["ts"], "_next")
+    rows = with_previous(events, keys, "ts DESC", time_pieces(), ["ts"], "_next")
     return rows.selectExpr("*", "ts AS valid_from", "_next.ts AS valid_to").drop("ts", "_next")
 
 

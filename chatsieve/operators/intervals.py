@@ -7,29 +7,11 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.operators.joins import join_skewed
+from chatsieve.operators.ordering import numbered
 from chatsieve.sources.scratch import materialize
 
-# A key with more intervals than this gets a time grid, with about the second number in each cell.
+# A row is compared with at most this many intervals in any one join.
 MAX_SCANNED_INTERVALS = 64
-_INTERVALS_PER_CELL = 8
-
-
-def _cell(instant: str) -> str:
-    """SQL for the grid cell of an instant: the last cell for null, and 0 for a key without a grid."""
-    inside = f"greatest(least(unix_micros({instant}), _grid_end), _grid_start)"
-    return f"coalesce(({inside} - _grid_start) div _cell_width, 0)"
-
-
-def _grids(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where the grid of each key that needs one starts and ends, and the width of its cells."""
-    extent = named(_grid_start="unix_micros(min(valid_from))", _grid_end="unix_micros(max(valid_from))")
-    width = f"(_grid_end - _grid_start) div (n div {_INTERVALS_PER_CELL}) + 1"
-    return (
-        intervals.groupBy(*keys)
-        .agg(F.count("*").alias("n"), *extent)
-        .where(f"n > {MAX_SCANNED_INTERVALS}")
-        .selectExpr(*keys, "_grid_start", "_grid_end", f"{width} AS _cell_width")
-    )
 
 
 class IntervalLookup:
@@ -38,28 +20,31 @@ class IntervalLookup:
     `intervals` has the key columns, valid_from (inclusive), valid_to (exclusive; null while it lasts)
     and any values. Intervals of one key must not overlap.
 
-    Joining on the key alone would compare every row of a busy key with all of its intervals. So a key
-    that changes often gets a time grid of its own, and the cell becomes part of the join key. Since
-    intervals do not overlap, the grid adds at most one row for each cell.
+    Joining on the key alone would compare every row of a busy key with all of its intervals. So the
+    intervals of such a key are cut into cells of equal count, however their times are spread, and the
+    cell becomes part of the join key. The cells are intervals themselves, and are looked up the same way.
     """
 
-    def __init__(self, intervals: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._intervals = materialize(intervals, "intervals")
-        self._grids = materialize(_grids(self._intervals, keys), "grids")
-        self._gridded = not self._grids.isEmpty()
-        if self._gridded:
-            cells = F.expr(f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell")
-            busy = join_skewed(self._intervals, self._grids, keys).select(*intervals.columns, cells)
-            calm = join_skewed(self._intervals, self._grids, keys, "left_anti").selectExpr("*", "0L AS _cell")
-            self._intervals = calm.union(materialize(busy, "cells"))
+    def __init__(self, intervals: DataFrame, keys: Sequence[str], level: int = 0):
+        self._keys, self._cell = list(keys), f"_cell{level}"
+        self.table = materialize(intervals, "intervals")
+        self.cells: IntervalLookup | None = None
+        busy_keys = self.table.groupBy(*keys).count().where(f"count > {MAX_SCANNED_INTERVALS}")
+        if busy_keys.isEmpty():
+            return
+        busy, calm = (join_skewed(self.table, busy_keys, keys, how) for how in ("left_semi", "left_anti"))
+        busy = numbered(busy, [*keys, "valid_from"], "_rank").selectExpr(
+            "* EXCEPT (_rank)", f"_rank div {MAX_SCANNED_INTERVALS} AS {self._cell}"
+        )
+        extent = named(valid_from="min(valid_from)", valid_to="max_by(valid_to, valid_from)")
+        self.cells = IntervalLookup(busy.groupBy(*keys, self._cell).agg(*extent), keys, level + 1)
+        self.table = busy.union(calm.selectExpr("*", "-1L"))
 
     def attach(self, rows: DataFrame, at: str = "ts") -> DataFrame:
         """Add the values of the interval that holds at the instant `at`; null if none does."""
         keys = self._keys
-        if self._gridded:
-            cell = F.expr(f"{_cell(at)} AS _cell")
-            rows = join_skewed(rows, self._grids, keys, "left").select(*rows.columns, cell)
-            keys = [*keys, "_cell"]
+        if self.cells:
+            rows = self.cells.attach(rows, at).withColumn(self._cell, F.expr(f"coalesce({self._cell}, -1)"))
+            keys = [*keys, self._cell]
         holds = f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)"
-        return join_skewed(rows, self._intervals, keys, "left", holds).drop("_cell", "valid_from", "valid_to")
+        return join_skewed(rows, self.table, keys, "left", holds).drop(self._cell, "valid_from", "valid_to")

@@ -72,29 +72,31 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    piece: Column,
+    pieces: Column | Sequence[Column],
     values: Sequence[str],
     into: str = "previous",
 ) -> DataFrame:
     """Add the `values` of the row before, within each key, as a struct that is null for the first.
 
-    One window per key would put a hot key into one task. So `piece`, which has to follow the SQL
-    sort `order`, cuts every key into consecutive pieces. Rows find their neighbour within their
-    piece, and only the first and last row of each piece meet in a window over the whole key.
+    One window per key would put a hot key into one task. So `pieces`, integers that follow the SQL sort
+    `order`, cut every key into consecutive pieces: one cut, or several from fine to coarse. Rows find
+    their neighbour within their piece. Only its first and last row go on to the next coarser piece, and
+    at last to a window over the whole key.
     """
-
-    def over(part: str) -> str:
-        return f"OVER (PARTITION BY {', '.join([*keys, part])} ORDER BY {order})"
-
-    lag = f"lag(struct({', '.join(values)}))"
-    within = rows.withColumn("_piece", piece).selectExpr(
-        "*",
-        f"{lag} {over('_piece')} AS _before",
-        f"lead(true) {over('_piece')} AS _followed",
-    )
-    inner_piece = "if(_before IS NOT NULL AND _followed, _piece, NULL)"
-    across = within.selectExpr("*", f"coalesce(_before, {lag} {over(inner_piece)}) AS {into}")
-    return across.drop("_piece", "_before", "_followed")
+    window = f"OVER (PARTITION BY {', '.join(keys)}, _level, _piece ORDER BY {order})"
+    settled = F.expr("_before IS NOT NULL AND _followed")
+    state = ["_level", "_piece", "_before", "_followed"]
+    rows = rows.withColumns(dict.fromkeys(state, F.lit(None)))
+    for level, piece in enumerate([*([pieces] if isinstance(pieces, Column) else pieces), 0]):
+        places = {"_level": level, "_piece": piece}
+        rows = rows.withColumns({name: F.when(settled, F.col(name)).otherwise(new) for name, new in places.items()})
+        rows = rows.withColumns(
+            {
+                "_before": F.expr(f"coalesce(_before, lag(struct({', '.join(values)})) {window})"),
+                "_followed": F.expr(f"coalesce(_followed, lead(true) {window})"),
+            }
+        )
+    return rows.withColumn(into, F.col("_before")).drop(*state)
 
 
 def with_running_max(rows: DataFrame, order: str, value: str, into: str) -> DataFrame:
@@ -119,13 +121,13 @@ def with_running_max(rows: DataFrame, order: str, value: str, into: str) -> Data
     )
 
 
-def numbered(rows: DataFrame, order: str, into: str) -> DataFrame:
-    """Number all rows from 1 by a unique column, without bringing them into one task.
+def numbered(rows: DataFrame, order: str | Sequence[str], into: str) -> DataFrame:
+    """Number all rows from 1 by a unique order of columns, without bringing them into one task.
 
     The rows are sorted into ranges and counted within each. Only one count per range is summed up
     in one place.
     """
-    ranges = in_ranges(rows, [order])
+    ranges = in_ranges(rows, [order] if isinstance(order, str) else order)
     shifts = (
         ranges.groupBy("_range")
         .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
