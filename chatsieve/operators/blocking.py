@@ -32,7 +32,12 @@ def block_edges(block_rows: DataFrame, *keep: str) -> DataFrame:
 
 def drop_blocked(messages: DataFrame, block_table: DataFrame) -> DataFrame:
     """The messages whose recipient does not block their author. A null name is never blocked."""
-    return join_skewed(messages, blocked_pairs(block_table), PAIR, "left_anti")
+    return drop_pairs(messages, blocked_pairs(block_table))
+
+
+def drop_pairs(messages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Like `drop_blocked`, for `blocked_pairs` that are already at hand."""
+    return join_skewed(messages, pairs, PAIR, "left_anti")
 
 
 def mark_blocked(rows: DataFrame, block_table: DataFrame) -> DataFrame:

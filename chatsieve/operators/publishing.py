@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsieve.errors import OnError
 from chatsieve.functions.lists import joined_list
 from chatsieve.functions.wire import key_bytes, payload_bytes
 from chatsieve.operators.records import decode_messages, distinct_records, encode_messages
@@ -11,15 +12,21 @@ from chatsieve.sources.topics import Span, Topic
 from chatsieve.sources.versioned import Batch, VersionedTable
 
 
-def read_messages(source: Topic, streaming: bool = False) -> DataFrame:
-    """A message log as decoded records. A batch read returns each record once."""
+def read_messages(source: Topic, streaming: bool = False, on_error: OnError = "quarantine") -> DataFrame:
+    """A message log as decoded records. A batch read returns each record once.
+
+    A bad record comes with its `status`, or under "fail" fails the job that reads it.
+    """
     records = source.read(streaming)
-    return decode_messages(records if streaming else distinct_records(records))
+    return decode_messages(records if streaming else distinct_records(records), on_error)
 
 
 def read_changelog(source: Topic, streaming: bool = False) -> DataFrame:
-    """A rule log as a changelog. A batch read returns each record once."""
-    records = source.read(streaming)
+    """A rule log as a changelog. A batch read returns each record once.
+
+    Changes carry their positions, so a stream may take a backlog in bounded batches of any order.
+    """
+    records = source.read(streaming, any_order=True)
     return decode_changelog(records if streaming else distinct_records(records))
 
 

@@ -1,12 +1,15 @@
-"""Second thoughts about stored results: corrections to past deliveries, and quarantine replay."""
+"""Second thoughts about stored results: corrections to deliveries, catching up, and quarantine replay."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chatsieve.concurrency import side_by_side
 from chatsieve.functions import named
 from chatsieve.operators.blocking import mark_blocked
+from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.publishing import write_filtered
-from chatsieve.operators.records import salvage_messages
+from chatsieve.operators.records import bad_records, decode_messages, distinct_records, salvage_messages
 from chatsieve.schemas import POSITION
 from chatsieve.sources.scratch import materialize
 from chatsieve.sources.topics import Topic
@@ -48,13 +51,52 @@ def correct_deliveries(table: VersionedTable, wanted: DataFrame) -> DataFrame:
     return corrections
 
 
+def not_in(records: DataFrame, *tables: VersionedTable) -> DataFrame:
+    """The records at positions that none of the tables holds."""
+    for table in tables:
+        if table.version():
+            records = join_skewed(records, table.read(), POSITION, "left_anti")
+    return records
+
+
+def catch_up(
+    records: DataFrame,
+    block_table: DataFrame,
+    word_table: DataFrame,
+    sink: Topic,
+    blocked: VersionedTable,
+    quarantine: VersionedTable,
+) -> None:
+    """Moderate, in one batch, the raw records that earlier calls have not dealt with.
+
+    A record ends up in `sink`, by its position in `blocked`, or with its bytes and status in `quarantine`.
+    These are all the progress there is, so a call that failed between its writes is simply made again.
+    """
+    if not sink.is_unused():
+        sent = sink.read().select("source_partition", "source_offset").toDF(*POSITION)
+        records = join_skewed(records, sent, POSITION, "left_anti")
+    decoded = decode_messages(distinct_records(not_in(records, blocked, quarantine)))
+    decoded = decoded.withColumn("record_value", F.expr("if(status = 'ok', NULL, record_value)"))
+    judged = materialize(mark_blocked(decoded, block_table), "judged")
+    good, span = judged.where("status = 'ok'"), judged.selectExpr("min(log_offset)", "max(log_offset)").first()
+    side_by_side(
+        lambda: write_filtered(mask_words(good.where("NOT blocked"), word_table), sink, span=span),
+        lambda: blocked.append(good.where("blocked").select(*POSITION)),
+        lambda: quarantine.append(bad_records(judged.drop("blocked"))),
+    )
+
+
 def replay_quarantine(
-    quarantine: VersionedTable, block_table: DataFrame, word_table: DataFrame, sink: Topic
+    quarantine: VersionedTable,
+    block_table: DataFrame,
+    word_table: DataFrame,
+    sink: Topic,
+    recovered: VersionedTable | None = None,
 ) -> DataFrame:
     """Moderate the quarantined records that only had a bad key or extra fields.
 
     Returns the records with their `outcome`: 'delivered' ones are appended to `sink`, 'blocked' ones
-    are dropped, and 'unrecoverable' ones stay in quarantine.
+    are dropped, and 'unrecoverable' ones stay in quarantine. `recovered` keeps the first two kinds.
     """
     version = quarantine.version()
     held = quarantine.read(version)
@@ -78,5 +120,7 @@ def replay_quarantine(
     if taken := sink.last_batch(writer):
         delivered = delivered.join(quarantine.read(taken), list(POSITION), "left_anti")
     write_filtered(delivered, sink, Batch(writer, version))
+    if recovered:
+        recovered.append(not_in(judged.where("outcome <> 'unrecoverable'"), recovered))
     quarantine.replace(judged.where("outcome = 'unrecoverable'").select(*held.columns), after=version)
     return judged

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.operators import moderation, publishing, records, repair, rules
+from chatsieve.operators import publishing, records, repair, rules
 from chatsieve.plans.shared_sql import PAYLOAD, WITH, in_turn, masked
 from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS, POSITION
 from chatsieve.sources import topics
 from chatsieve.sources.tables import Tables
-from chatsieve.sources.versioned import Batch
 
-# Names the one pass over the raw message log, so that a second run does not store its rows again.
-_WHOLE_LOG = Batch("message_topic")
+
+def _final_rules(tables: Tables) -> list[DataFrame]:
+    """The block table and the word table after the whole of their raw logs."""
+    return [rules.rule_table(rules.decode_changelog(tables[name])) for name in ("block_topic", "word_topic")]
 
 
 def _published_rules(log: topics.Topic) -> DataFrame:
@@ -129,18 +130,13 @@ FROM (SELECT 'blocks' AS log_name, * FROM block_changes UNION ALL SELECT 'words'
 def write_filtered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate the raw logs in one batch into an output log, and show its records as sent.
 
-    This catches an output log up without a stream. Bad records are left out, and every row names the
-    position of its source record.
+    This catches an output log up without a stream. Each run takes the records that no earlier run with the
+    same `work_dir` has. Bad records go to quarantine, and every row names the position of its source record.
     """
     work = Workspace(spark, data_dir, work_dir)
     tables, log = work.tables, work.log(topics.OUTPUT_TOPIC)
-    delivered = moderation.moderate(
-        publishing.read_messages(tables.topic("message_topic")),
-        rules.decode_changelog(tables["block_topic"]),
-        rules.decode_changelog(tables["word_topic"]),
-    )
-    span = tables["message_topic"].selectExpr("min(log_offset)", "max(log_offset)").first()
-    publishing.write_filtered(delivered, log, _WHOLE_LOG, span)
+    held_back = work.table("blocked"), work.table("quarantine")
+    repair.catch_up(tables["message_topic"], *_final_rules(tables), log, *held_back)
     return log.read().selectExpr(
         "source_partition",
         "source_offset",
@@ -162,19 +158,17 @@ def replay_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Quarantine the bad records, then recover and moderate those with only minor faults.
 
     A bad key or an extra field should not cost a user a message. Each quarantined record is returned with
-    its original status and its outcome: 'delivered', 'blocked' or 'unrecoverable'.
+    its original status and its outcome: 'delivered', 'blocked' or 'unrecoverable'. A later run with the same
+    `work_dir` adds the bad records that have come since, and delivers nothing twice.
     """
     work = Workspace(spark, data_dir, work_dir)
-    tables, quarantine = work.tables, work.table("quarantine")
-    decoded = publishing.read_messages(tables.topic("message_topic"))
-    quarantine.append(records.bad_records(decoded), _WHOLE_LOG)
-    replayed = repair.replay_quarantine(
-        quarantine,
-        rules.rule_table(rules.decode_changelog(tables["block_topic"])),
-        rules.rule_table(rules.decode_changelog(tables["word_topic"])),
-        work.log(topics.OUTPUT_TOPIC),
-    )
-    return replayed.select(*POSITION, "status", "outcome", *MESSAGE_FIELDS)
+    tables, quarantine, recovered = work.tables, work.table("quarantine"), work.table("recovered")
+    bad = records.bad_records(records.decode_messages(tables["message_topic"]))
+    quarantine.append(repair.not_in(records.distinct_records(bad), quarantine, recovered))
+    output = work.log(topics.OUTPUT_TOPIC)
+    replayed = repair.replay_quarantine(quarantine, *_final_rules(tables), output, recovered)
+    outcomes = recovered.read().unionByName(replayed.where("outcome = 'unrecoverable'"))
+    return outcomes.select(*POSITION, "status", "outcome", *MESSAGE_FIELDS)
 
 
 REPLAY_QUARANTINE_SQL = f"""{WITH},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.analytics.logs import halt_report
 from chatsieve.concurrency import side_by_side
-from chatsieve.errors import BadRecordError
+from chatsieve.errors import BAD_RECORD, BadRecordError
 from chatsieve.functions.lists import list_items
 from chatsieve.operators.records import decode_messages
 from chatsieve.operators.rules import decode_changelog
@@ -17,8 +17,8 @@ from chatsieve.plans.shared_sql import ITEMS, WITH, in_turn, live, masked
 from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS
 from chatsieve.sources.replay import Replay
+from chatsieve.sources.scratch import materialize
 from chatsieve.sources.topics import OUTPUT_TOPIC
-from chatsieve.sources.versioned import Batch
 from chatsieve.streaming.batches import running
 from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, store_rules
@@ -31,7 +31,9 @@ WAVE_STARTS = ("2025-03-24", "2025-04-14")
 def _maintained(work: Workspace, topic: str) -> DataFrame:
     """The rule table that a stream builds from one of the raw logs."""
     table = StoredRules(work.spark, work.path("table"))
-    work.run_stream(topic, lambda stream: maintain_rule_table(decode_changelog(stream), table, work.progress))
+    work.run_stream(
+        topic, lambda rows: maintain_rule_table(decode_changelog(rows), table, work.progress), any_order=True
+    )
     return table.live()
 
 
@@ -99,20 +101,25 @@ FROM (SELECT *, {in_turn("topic_words")} AS words
 def moderate_stream_strict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate until a bad record halts the stream, and report where each partition is stuck.
 
-    The stream is restarted once, as a supervisor would do. It halts again and publishes nothing more.
-    Each log partition gets a row with its first bad record, the records before it and waiting from it on,
-    and its number of bad records.
+    A later run with the same `work_dir` halts again and publishes nothing more. Each log partition gets a
+    row with its first bad record, the records before it and waiting from it on, and its number of bad
+    records. It is an error if the stream's halt is not one of those in the report.
     """
     work = Workspace(spark, data_dir, work_dir)
     records = work.tables.stream("message_topic")
     tables = *_topic_rules(work), work.log(OUTPUT_TOPIC), work.table("quarantine")
-    for _ in range(2):
-        try:
-            moderate_stream(records, *tables, work.progress, on_error="fail").awaitTermination()
-        except StreamingQueryException as error:
-            if BadRecordError.__name__ not in str(error):
-                raise
-    return halt_report(work.tables["message_topic"])
+    halt = ""
+    try:
+        moderate_stream(records, *tables, work.progress, on_error="fail").awaitTermination()
+    except StreamingQueryException as error:
+        halt = str(error)
+        if BadRecordError.__name__ not in halt:
+            raise
+    report = materialize(halt_report(work.tables["message_topic"]), "halts")
+    stuck = report.select("log_partition", "halt_offset", "status").dropna().collect()
+    if (halt or stuck) and not any(BAD_RECORD % record in halt for record in stuck):
+        raise RuntimeError(f"the stream should have halted at one of {stuck}: {halt or 'it ran to the end'}")
+    return report
 
 
 MODERATE_STREAM_STRICT_SQL = f"""{WITH}
@@ -180,15 +187,13 @@ MODERATE_STREAM_LIVE_RULES_SQL = WITH + " UNION ALL ".join(
 def run_moderation_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole application from empty logs: publish, build the rule tables and moderate.
 
-    The service is started twice. The second start finds everything done and delivers nothing. The result
-    is the output log as typed messages.
+    A later run with the same `work_dir` resumes: it publishes and moderates the rows that the tables have
+    gained, and delivers nothing twice. The result is the output log as typed messages.
     """
     work = Workspace(spark, data_dir, work_dir)
-    inputs = [work.tables[name] for name in ("messages", "block_requests", "word_requests")]
-    for _ in range(2):
-        service = ModerationService(spark, ServiceSettings.in_folder(work.folder))
-        service.publish(*inputs, Batch("archive"))
-        service.run()
+    service = ModerationService(spark, ServiceSettings.in_folder(work.folder))
+    service.publish_new(*(work.tables[name] for name in ("messages", "block_requests", "word_requests")))
+    service.run()
     return decode_messages(service.filtered_messages.read()).selectExpr(
         "source_id AS seq", "ts", "msg_key", *MESSAGE_FIELDS
     )

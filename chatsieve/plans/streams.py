@@ -62,7 +62,9 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str, work_dir: str | N
         lambda: store_rules(work.tables["word_log"], work.path("word-table")),
     )
     counts = counters.verdict_counts_table(spark, work.path("counts"))
-    work.run_stream("messages", lambda rows: counters.count_verdicts(rows, *rules, counts, work.progress))
+    work.run_stream(
+        "messages", lambda rows: counters.count_verdicts(rows, *rules, counts, work.progress), any_order=True
+    )
     return counts.read()
 
 
@@ -97,7 +99,9 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     work = Workspace(spark, data_dir, work_dir)
     table = alerts.flood_table(spark, work.path("alerts"))
-    work.run_stream("messages", lambda rows: alerts.alert_on_floods(rows, table, work.progress))
+    work.run_stream(
+        "messages", lambda rows: alerts.alert_on_floods(rows, table, work.progress), any_order=True
+    )
     return table.read()
 
 
@@ -117,7 +121,9 @@ def stream_pile_on_alerts(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     work = Workspace(spark, data_dir, work_dir)
     banned, table = banned_index(work.tables["word_log"]), alerts.pile_on_table(spark, work.path("alerts"))
-    work.run_stream("messages", lambda rows: alerts.alert_on_pile_ons(rows, banned, table, work.progress))
+    work.run_stream(
+        "messages", lambda rows: alerts.alert_on_pile_ons(rows, banned, table, work.progress), any_order=True
+    )
     return table.read()
 
 
@@ -136,7 +142,9 @@ def stream_repeat_offenders(spark: SparkSession, data_dir: str, work_dir: str |
     work = Workspace(spark, data_dir, work_dir)
     banned, table = banned_index(work.tables["word_log"]), alerts.offender_table(spark, work.path("alerts"))
     work.run_stream(
-        "messages", lambda rows: alerts.alert_on_repeat_offenders(rows, banned, table, work.progress)
+        "messages",
+        lambda rows: alerts.alert_on_repeat_offenders(rows, banned, table, work.progress),
+        any_order=True,
     )
     return table.read()
 

@@ -5,12 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.replay import Replay
 from chatsieve.sources.scratch import scratch_path
 from chatsieve.sources.tables import Tables
 from chatsieve.sources.topics import FolderTopic
 from chatsieve.sources.versioned import VersionedTable
 
+# No more than this is ever copied in order to be played back.
+_REPLAYED_BYTES = 64 << 20
+
 
 class Workspace:
     """A job's input tables, and the folder for its own tables, logs and saved progress.
@@ -24,7 +28,7 @@ class Workspace:
         self.tables = Tables(spark, data_dir)
         self.folder = work_dir or scratch_path(spark, "job")
         self.progress = self.path("progress")
-        self._lasts = bool(work_dir)
+        self.lasts = bool(work_dir)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -40,14 +44,18 @@ class Workspace:
         table = self.table(name, partition_by)
         return table.read(table.replace(rows))
 
-    def run_stream(self, name: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    def run_stream(
+        self, name: str, start: Callable[[DataFrame], StreamingQuery], any_order: bool = False
+    ) -> None:
         """Run a streaming job until it has read all of an input table.
 
-        A lasting workspace streams the table in place, so each run takes only the files that are new.
-        Otherwise the table is played back in order of arrival, with a stop and a restart half-way.
+        The table is streamed in place, so each run in a lasting workspace takes only the files that are
+        new. A stream cannot stop within a file. So where nothing lasts, a lone small file is played back
+        in order of arrival instead, with a stop and a restart half-way. See `Tables.stream` for `any_order`.
         """
-        if self._lasts:
-            start(self.tables.stream(name)).awaitTermination()
+        source = SharedPath(self.spark, self.tables.path(name))
+        if self.lasts or not source.is_file() or source.size() > _REPLAYED_BYTES:
+            start(self.tables.stream(name, any_order)).awaitTermination()
         else:
             rows = self.tables[name]
             Replay.in_halves(rows, "seq" if "seq" in rows.columns else "log_offset").run(start)

@@ -11,10 +11,14 @@ def read_files(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(str(path), recursiveFileLookup=True)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The same files as a stream, from the first one on."""
+def stream_files(
+    spark: SparkSession, path: str, schema: str | StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """The same files as a stream, from the first one on. A batch takes all new files, or `max_bytes` of them."""
     source = SharedPath(spark, path).require()
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if not source.is_file():
         return reader.parquet(str(source))
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatsieve import schemas
 from chatsieve.sources.files import stream_files
 from chatsieve.sources.paths import SharedPath
-from chatsieve.sources.topics import FolderTopic
+from chatsieve.sources.topics import BATCH_BYTES, FolderTopic
 
 SCHEMAS = {
     "messages": schemas.MESSAGES,
@@ -39,9 +39,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream. A batch takes all files that are new, so their order does not matter."""
-        return self._spread(name, stream_files(self.spark, self.path(name), SCHEMAS[name]))
+    def stream(self, name: str, any_order: bool = False) -> DataFrame:
+        """The table as a stream. A batch takes all files that are new, so their order does not matter.
+
+        For a job that takes rows in `any_order`, a backlog comes in batches of bounded size instead.
+        """
+        max_bytes = BATCH_BYTES if any_order else None
+        return self._spread(name, stream_files(self.spark, self.path(name), SCHEMAS[name], max_bytes))
 
     def topic(self, name: str) -> FolderTopic:
         """One of the raw logs, to be read as a topic."""

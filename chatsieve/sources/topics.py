@@ -17,6 +17,11 @@ WORDS_TOPIC = "deprecated-words"
 OUTPUT_TOPIC = "filtered-messages"
 PARTITIONS = 3
 RETRIES = 3
+ACKS = "all"
+
+# A stream takes a backlog in steps of at most this many records, or this many bytes of files.
+BATCH_RECORDS = 100_000_000
+BATCH_BYTES = 4 << 30
 
 # Optional columns that say where a record came from: a table row, or a record of another log.
 LINEAGE = {"source_id": "bigint", "source_partition": "int", "source_offset": "bigint"}
@@ -39,8 +44,14 @@ class Topic(Protocol):
     def create(self) -> None:
         """Make the log readable even if nothing is ever appended."""
 
-    def read(self, streaming: bool = False) -> DataFrame:
-        """The records from the earliest offset on. A missing log is an error."""
+    def is_unused(self) -> bool:
+        """Whether the log is known to hold no record."""
+
+    def read(self, streaming: bool = False, any_order: bool = False) -> DataFrame:
+        """The records from the earliest offset on. A missing log is an error.
+
+        With `any_order`, a stream may bring a higher offset in an earlier batch.
+        """
 
     def append(self, records: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
         """Add records behind those already there, each partition in the order of `position`.
@@ -61,19 +72,26 @@ def _with_optional_columns(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A log in Parquet files. An append shows up whole or not at all, and a batch only once."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = PARTITIONS):
+    def __init__(
+        self, spark: SparkSession, path: str, name: str, partitions: int = PARTITIONS, retries: int = RETRIES
+    ):
         self.spark = spark
         self.path = str(path)
         self.name = name
         self.partitions = partitions
-        self._table = VersionedTable(spark, path, LOG, retries=RETRIES)
+        self._table = VersionedTable(spark, path, LOG, retries=retries)
 
     def create(self) -> None:
         if not self._table.folder.exists():
             self._table.folder.make_folder()
 
-    def read(self, streaming: bool = False) -> DataFrame:
-        return (stream_files if streaming else read_files)(self.spark, self.path, LOG)
+    def is_unused(self) -> bool:
+        return not (self._table.version() or self._table.folder.names())
+
+    def read(self, streaming: bool = False, any_order: bool = False) -> DataFrame:
+        if streaming:
+            return stream_files(self.spark, self.path, LOG, BATCH_BYTES if any_order else None)
+        return read_files(self.spark, self.path, LOG)
 
     def append(self, records: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
         """Offsets are the positions, shifted past the end of the log.
@@ -127,6 +145,8 @@ class KafkaTopic:
         name: str,
         partitions: int = PARTITIONS,
         options: Mapping[str, str] | None = None,
+        retries: int = RETRIES,
+        acks: str = ACKS,
     ):
         self.spark = spark
         self.name = name
@@ -141,30 +161,34 @@ class KafkaTopic:
         }
         self.write_options = {
             "topic": name,
-            "kafka.acks": "all",
-            "kafka.retries": str(RETRIES),
-            "kafka.enable.idempotence": "true",
+            "kafka.acks": acks,
+            "kafka.retries": str(retries),
+            "kafka.enable.idempotence": str(acks == "all" and retries > 0).lower(),
             **common,
         }
 
     def create(self) -> None:
         """Topics are created on the brokers."""
 
-    def read(self, streaming: bool = False) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
+    def is_unused(self) -> bool:
+        return False
+
+    def read(self, streaming: bool = False, any_order: bool = False) -> DataFrame:
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", BATCH_RECORDS) if streaming else self.spark.read
         return from_kafka_rows(reader.format("kafka").options(**self.read_options).load())
 
     def append(self, records: DataFrame, batch: Batch | None = None, span: Span | None = None) -> None:
-        to_kafka_rows(records).write.format("kafka").options(**self.write_options).save()
+        to_kafka_rows(records, self.partitions).write.format("kafka").options(**self.write_options).save()
 
     def last_batch(self, writer: str) -> int | None:
         return None
 
 
-def to_kafka_rows(records: DataFrame) -> DataFrame:
+def to_kafka_rows(records: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """Records as the Kafka sink takes them.
 
-    A broker orders records as they reach it, so each partition has to be sent by one task.
+    A broker orders records as they reach it, so each partition has to be sent by one task, and to one
+    partition of the topic. Left to itself, the producer would scatter the records that have no key.
     """
     values = {"ts": "unix_micros(ts)", **{name: name for name in LINEAGE}}
     own = ", ".join(
@@ -179,6 +203,7 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
             "record_key AS key",
             "record_value AS value",
             f"concat(coalesce(headers, array()), filter(array({own}), h -> h.value IS NOT NULL)) AS headers",
+            f"pmod(log_partition, {partitions}) AS partition",
         )
     )
 
@@ -208,9 +233,14 @@ def open_topic(
     name: str,
     partitions: int = PARTITIONS,
     kafka_options: Mapping[str, str] | None = None,
+    retries: int = RETRIES,
+    acks: str = ACKS,
 ) -> Topic:
-    """The log at `kafka://host:port[,host:port][/topic]`, or else in the folder `location`."""
+    """The log at `kafka://host:port[,host:port][/topic]`, or else in the folder `location`.
+
+    A failed write is tried `retries` more times. `acks` says how many Kafka replicas have to confirm one.
+    """
     if not location.startswith("kafka://"):
-        return FolderTopic(spark, location, name, partitions)
+        return FolderTopic(spark, location, name, partitions, retries)
     servers, _, topic = location.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, topic or name, partitions, kafka_options)
+    return KafkaTopic(spark, servers, topic or name, partitions, kafka_options, retries, acks)

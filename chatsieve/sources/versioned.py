@@ -6,7 +6,6 @@ for streaming checkpoints, the file system has to rename atomically.
 """
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
@@ -21,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 Notes = dict[str, Any]
 
+# A table keeps this many notes in memory, the most recently used.
+_REMEMBERED_NOTES = 128
+
 
 class Batch(NamedTuple):
     """Names a unit of work, so that a table can tell a repeat. A writer's numbers only rise."""
@@ -48,17 +50,15 @@ class VersionedTable:
         self._schema = schema
         self._partition_by = list(partition_by)
         self._retries = retries
-        self._newest: int | None = None
-        self._notes: dict[int, Notes] = {0: {"batches": {}}}
+        self._newest = 0
+        self._notes: dict[int, Notes] = {}
 
     def version(self) -> int:
-        """The newest complete version; 0 before the first."""
-        newest = self._newest
-        if newest is None:
-            names = self.folder.names()
-            newest = max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
-        while self.location(newest + 1).exists():
-            newest += 1
+        """The newest complete version; 0 before the first. Versions have no gaps, so it is found in leaps."""
+        newest, step = self._newest, 1
+        while step:
+            found = self.location(newest + step).exists()
+            newest, step = (newest + step, 2 * step) if found else (newest, step // 2)
         self._newest = newest
         return newest
 
@@ -68,9 +68,10 @@ class VersionedTable:
 
     def notes(self, version: int) -> Notes:
         """What was recorded with a version."""
-        if version not in self._notes:
-            self._notes[version] = (self.location(version) / "_notes.json").read_json()
-        return self._notes[version]
+        if not version:
+            return {"batches": {}}
+        notes = self._notes.pop(version, None) or (self.location(version) / "_notes.json").read_json()
+        return self._remember(version, notes)
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch that a writer stored here."""
@@ -123,9 +124,15 @@ class VersionedTable:
         notes |= {"parent": parent, "batches": batches, "schema": rows.schema.jsonValue()}
         (staged / "_notes.json").write_json(notes)
         staged.move_to(self.location(after + 1))
-        self._notes[after + 1] = notes
+        self._remember(after + 1, notes)
         return after + 1
 
+    def _remember(self, version: int, notes: Notes) -> Notes:
+        self._notes[version] = notes
+        for unused in list(self._notes)[:-_REMEMBERED_NOTES]:
+            self._notes.pop(unused, None)
+        return notes
+
     def _describe(self, staged: SharedPath, schema: StructType) -> Notes:
         """Further notes about the rows of a version, for subclasses."""
         return {}
@@ -186,3 +193,26 @@ class MergedTable(VersionedTable):
             stored = self.scan(absorbed)
             rows = stored.union(rows.select(*stored.columns))
         return self.commit(self._merge(rows), newest, batch, kept[0] if kept else 0, rank=rank, **notes)
+
+
+class TieredTable(VersionedTable):
+    """An append-only table whose older parts are gathered in tiers, so that it has O(log n) of them.
+
+    Unlike in a `MergedTable`, gathering makes a version of its own ahead of an append. The version that an
+    append returns therefore holds its rows and no others.
+    """
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> int:
+        while not self.has(batch):
+            parts, size = self.parts(), MergedTable.FAN_IN
+            peers = [self.notes(part) for part in parts[:size]]
+            ranks = {peer.get("rank", 0) for peer in peers}
+            if len(peers) < size or len(ranks) > 1:
+                break
+            gathered, summary = self._gathered(self.scan(parts[:size]), peers)
+            self.commit(gathered, parts[0], None, peers[-1]["parent"], rank=ranks.pop() + 1, **summary)
+        return super().append(rows, batch, **notes)
+
+    def _gathered(self, rows: DataFrame, notes: list[Notes]) -> tuple[DataFrame, Notes]:
+        """The rows of several parts as they are to be stored, and their notes, newest first, as one."""
+        return rows, {}

@@ -1,76 +1,131 @@
 """The first step of every job on the raw message log: decode, and take each record once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsieve.errors import BAD_RECORD, BadRecordError, OnError, check_on_error
+from chatsieve.functions import named
 from chatsieve.operators.records import decode_messages, distinct_records, first_bad_records
 from chatsieve.schemas import POSITION
-from chatsieve.sources.scratch import materialize
-from chatsieve.sources.topics import Span
-from chatsieve.sources.versioned import Batch, VersionedTable
+from chatsieve.sources.scratch import materialize, scratch_step
+from chatsieve.sources.topics import BATCH_RECORDS, Span
+from chatsieve.sources.versioned import Batch, Notes, TieredTable
 
 Handler = Callable[[DataFrame, Batch, Span], None]
 Ranges = dict[str, Span]
 
+# A backlog is counted in this many ranges of offsets at a time.
+_CELLS = 1024
+
+
+class Extent(NamedTuple):
+    """The least and greatest offset in each log partition, and the numbers of rows and distinct records."""
+
+    ranges: Ranges
+    n_rows: int
+    n_records: int
+
+    @property
+    def span(self) -> Span:
+        lows, highs = zip(*self.ranges.values())
+        return min(lows), max(highs)
+
+
+class SeenPositions(TieredTable):
+    """The positions of the records taken so far. Each part notes its `ranges` of offsets."""
+
+    def overlapping(self, ranges: Ranges) -> list[int]:
+        return [part for part in self.parts() if _overlap(self.notes(part)["ranges"], ranges)]
+
+    def _gathered(self, rows: DataFrame, notes: list[Notes]) -> tuple[DataFrame, Notes]:
+        ranges: Ranges = {}
+        for partition, span in (item for part in notes for item in part["ranges"].items()):
+            ends = [*span, *ranges.get(partition, ())]
+            ranges[partition] = min(ends), max(ends)
+        return rows.sortWithinPartitions("log_offset"), {"ranges": ranges, "halts": notes[0]["halts"]}
+
 
 class Intake:
     """Hands each distinct record to a job once, however late or often the log repeats it.
 
-    The positions of every batch are stored along with their range of offsets in each partition. A
-    new batch is compared only with the batches whose ranges it overlaps, which normally are none.
+    A backlog is taken in steps of rising offsets with at most `max_records` each. Every step is stored by
+    itself, so a failure repeats one step, and each partition keeps its order whatever files it lies in.
+    A step is compared only with the stored positions whose ranges it overlaps, which normally are none.
     """
 
-    def __init__(self, spark: SparkSession, progress: str, on_error: OnError = "quarantine"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        progress: str,
+        on_error: OnError = "quarantine",
+        max_records: int = BATCH_RECORDS,
+    ):
         check_on_error(on_error)
         self._strict = on_error == "fail"
-        self._seen = VersionedTable(spark, f"{progress}/seen", "log_partition int, log_offset bigint")
+        self._max_records = max_records
+        self._seen = SeenPositions(spark, f"{progress}/seen", "log_partition int, log_offset bigint")
 
     def process(self, records: DataFrame, batch: Batch, handle: Handler) -> None:
-        """Call `handle` with the new records, decoded, and with bounds for their offsets.
+        """Call `handle` for each step with its new records, decoded, its name and bounds for its offsets.
 
         Under "fail", a partition's first bad record and all behind it are held back. What came before
         is handled under a batch name of its own, so that the rest can still follow once the job is
         set to "quarantine".
         """
-        halted = Batch(f"{batch.writer}-before-halt", batch.number)
-        if not (self._seen.has(batch) or (self._strict and self._seen.has(halted))):
-            raw_if_bad = F.expr("if(status = 'ok', NULL, record_value)")
-            decoded = decode_messages(distinct_records(records)).withColumn("record_value", raw_if_bad)
-            self._take(materialize(decoded, "decoded"), batch, halted, handle)
-        if self._strict and self._seen.has(halted):
-            raise BadRecordError(self._seen.notes(self._seen.version())["halts"])
-
-    def _take(self, decoded: DataFrame, batch: Batch, halted: Batch, handle: Handler) -> None:
-        ranges = _offset_ranges(decoded)
-        if not ranges:
+        for number, (rows, extent) in enumerate(self._steps(records), batch.number << 32):
+            step, halted = Batch(batch.writer, number), Batch(f"{batch.writer}-before-halt", number)
+            if not (self._seen.has(step) or (self._strict and self._seen.has(halted))):
+                with scratch_step(records.sparkSession):
+                    self._take(rows, extent, step, halted, handle)
+            if self._strict and self._seen.has(halted):
+                raise BadRecordError(self._seen.notes(self._seen.version())["halts"])
+
+    def _steps(self, records: DataFrame) -> Iterator[tuple[DataFrame, Extent]]:
+        """The records in consecutive ranges of offsets. The cuts depend on the records alone."""
+        extent = _extent(records)
+        if not extent.ranges:
             return
-        lows, highs = zip(*ranges.values())
-        span = min(lows), max(highs)
-        fresh = self._unseen(decoded, ranges, span)
+        low, high = extent.span
+        if extent.n_records <= self._max_records or low == high:
+            yield records, extent
+            return
+        shift = ((high - low) // _CELLS).bit_length()
+        cells = records.groupBy(F.shiftright("log_offset", shift)).count().collect()
+        starts, size = [low], 0
+        for cell, count in sorted(cells):
+            if size and size + count > self._max_records:
+                starts, size = [*starts, cell << shift], 0
+            size += count
+        for start, end in zip(starts, [*starts[1:], high + 1]):
+            yield from self._steps(records.where(F.col("log_offset").between(start, end - 1)))
+
+    def _take(self, records: DataFrame, extent: Extent, batch: Batch, halted: Batch, handle: Handler) -> None:
+        if parts := self._seen.overlapping(extent.ranges):
+            seen = self._seen.scan(parts).where(F.col("log_offset").between(*extent.span))
+            records = records.join(seen, list(POSITION), "left_anti").select(*records.columns)
+        if extent.n_rows > extent.n_records:
+            records = distinct_records(records)
+        raw_if_bad = F.expr("if(status = 'ok', NULL, record_value)")
+        fresh = materialize(decode_messages(records).withColumn("record_value", raw_if_bad), "decoded")
         halts = sorted(first_bad_records(fresh).collect()) if self._strict else []
         if halts:
             batch = halted
             stops = ", ".join(f"{partition}, {offset}L" for partition, offset, _ in halts)
             fresh = fresh.where(f"(log_offset >= map({stops})[log_partition]) IS NOT TRUE")
-        handle(fresh, batch, span)
+        handle(fresh, batch, extent.span)
         report = "; ".join(BAD_RECORD % halt for halt in halts)
-        self._seen.append(fresh.select(*POSITION), batch, ranges=ranges, halts=report)
-
-    def _unseen(self, records: DataFrame, ranges: Ranges, span: Span) -> DataFrame:
-        parts = [p for p in self._seen.parts() if _overlap(self._seen.notes(p)["ranges"], ranges)]
-        if not parts:
-            return records
-        seen = self._seen.scan(parts).where(F.col("log_offset").between(*span))
-        return records.join(seen, list(POSITION), "left_anti")
+        self._seen.append(fresh.select(*POSITION), batch, ranges=extent.ranges, halts=report)
 
 
-def _offset_ranges(records: DataFrame) -> Ranges:
-    """The least and greatest offset of each log partition."""
-    bounds = records.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset"))
-    return {str(partition): (low, high) for partition, low, high in bounds.collect()}
+def _extent(records: DataFrame) -> Extent:
+    """Reads the positions alone, so that payloads are shuffled only if some record is repeated."""
+    summary = named(low="min(log_offset)", high="max(log_offset)", n="count(*)", once="count(DISTINCT log_offset)")
+    found = records.groupBy("log_partition").agg(*summary).collect()
+    ranges = {str(row.log_partition): (row.low, row.high) for row in found}
+    return Extent(ranges, sum(row.n for row in found), sum(row.once for row in found))
 
 
 def _overlap(ours: Ranges, theirs: Ranges) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from chatsieve.functions.clock import utc_day
 from chatsieve.sources.paths import SharedPath
-from chatsieve.sources.versioned import Batch, Notes, VersionedTable
+from chatsieve.sources.versioned import Batch, Notes, TieredTable
 
 
 def days_of(rows: DataFrame) -> list[int]:
@@ -22,7 +22,7 @@ def days_around(days: Collection[int]) -> set[int]:
     return {day + shift for day in days for shift in (-1, 0, 1)}
 
 
-class DayTable(VersionedTable):
+class DayTable(TieredTable):
     """An append-only table of rows with a `ts`, in which each version notes the days that it holds.
 
     A batch asks only for the days that its rows can affect, so what it reads depends on how late
@@ -51,5 +51,8 @@ class DayTable(VersionedTable):
         """The rows of one day and of all later ones."""
         return self.on_days({day for part in self.parts() for day in self.days(part) if day >= first})
 
+    def _gathered(self, rows: DataFrame, notes: list[Notes]) -> tuple[DataFrame, Notes]:
+        return rows.hint("rebalance", "day").sortWithinPartitions("day"), {}
+
     def _describe(self, staged: SharedPath, schema: StructType) -> Notes:
         return {"days": days_of(self.spark.read.schema(schema).parquet(str(staged)))}

@@ -1,17 +1,20 @@
 """Continuous moderation under rule tables that may change while the job runs."""
 
+from weakref import finalize
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.concurrency import side_by_side
 from chatsieve.errors import OnError, check_on_error
-from chatsieve.operators.blocking import drop_blocked
-from chatsieve.operators.masking import mask_words
+from chatsieve.operators.blocking import blocked_pairs, drop_pairs
+from chatsieve.operators.masking import mask_words, masking_index
+from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.moderation import complete_messages, incomplete_messages
 from chatsieve.operators.publishing import partition_of, write_filtered
 from chatsieve.operators.records import bad_records
 from chatsieve.sources.paths import SharedPath
-from chatsieve.sources.topics import Span, Topic
+from chatsieve.sources.topics import BATCH_RECORDS, Span, Topic
 from chatsieve.sources.versioned import Batch, VersionedTable
 from chatsieve.streaming.batches import start_batches
 from chatsieve.streaming.intake import Intake
@@ -22,6 +25,7 @@ class LiveRules:
     """Moderates each batch by the rule versions that were newest when it was first tried.
 
     The versions are recorded before any output, so a batch that is tried again gives the same rows.
+    What is built from a version is kept until the next one comes.
     """
 
     def __init__(self, blocks: StoredRules, words: StoredRules, progress: str):
@@ -30,6 +34,9 @@ class LiveRules:
         self._blocks = blocks
         self._words = words
         self._records = SharedPath(blocks.spark, progress) / "rule-versions"
+        self._pairs: dict[int, DataFrame] = {}
+        self._indexes: dict[int, WordIndex] = {}
+        finalize(self, _uncache, self._pairs).atexit = False
 
     def versions(self, batch: Batch) -> dict[str, int]:
         """The versions of the block table and the word table that a batch uses."""
@@ -42,8 +49,31 @@ class LiveRules:
 
     def moderate(self, messages: DataFrame, batch: Batch) -> DataFrame:
         versions = self.versions(batch)
-        delivered = drop_blocked(messages, self._blocks.live(versions["blocks"]))
-        return mask_words(delivered, self._words.live(versions["words"]))
+        delivered = drop_pairs(messages, self._blocked_pairs(versions["blocks"]))
+        return mask_words(delivered, self._index(versions["words"]))
+
+    def _blocked_pairs(self, version: int) -> DataFrame:
+        """The pairs are cached from their second use on, since lists may well change with every batch."""
+        if version not in self._pairs:
+            _uncache(self._pairs)
+            self._pairs[version] = blocked_pairs(self._blocks.live(version))
+        elif not self._pairs[version].is_cached:
+            self._pairs[version].cache()
+        return self._pairs[version]
+
+    def _index(self, version: int) -> WordIndex:
+        if version not in self._indexes:
+            for outdated in self._indexes.values():
+                outdated.release()
+            self._indexes = {version: masking_index(self._words.live(version))}
+        return self._indexes[version]
+
+
+def _uncache(tables: dict[int, DataFrame]) -> None:
+    for table in tables.values():
+        if table.is_cached:
+            table.unpersist()
+    tables.clear()
 
 
 def moderate_stream(
@@ -55,13 +85,15 @@ def moderate_stream(
     progress: str,
     on_error: OnError = "quarantine",
     interval: str | None = None,
+    max_records: int = BATCH_RECORDS,
 ) -> StreamingQuery:
     """Moderate a stream of raw message records into `sink`. Output is never revised.
 
-    A bad record goes to `quarantine` with its bytes and status, or under "fail" halts the job.
+    A bad record goes to `quarantine` with its bytes and status, or under "fail" halts the job. A backlog
+    is moderated and stored in steps of at most `max_records`.
     """
     rules = LiveRules(blocks, words, progress)
-    intake = Intake(records.sparkSession, progress, on_error)
+    intake = Intake(records.sparkSession, progress, on_error, max_records)
     sink.create()
 
     def deliver(decoded: DataFrame, batch: Batch, span: Span) -> None:

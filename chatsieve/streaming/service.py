@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.moderation import OnError
 from chatsieve.operators.publishing import (
     publish_banned_words,
@@ -33,6 +35,9 @@ class ServiceSettings:
     progress: str
     on_error: OnError = "quarantine"
     partitions: int = topics.PARTITIONS
+    retries: int = topics.RETRIES
+    acks: str = topics.ACKS
+    max_batch_records: int = topics.BATCH_RECORDS
     kafka_options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -52,7 +57,8 @@ class ModerationService:
 
     def __init__(self, spark: SparkSession, settings: ServiceSettings):
         def topic(location: str, name: str) -> topics.Topic:
-            return topics.open_topic(spark, location, name, settings.partitions, settings.kafka_options)
+            writing = settings.partitions, settings.kafka_options, settings.retries, settings.acks
+            return topics.open_topic(spark, location, name, *writing)
 
         self.settings = settings
         self.messages = topic(settings.messages, topics.MESSAGES_TOPIC)
@@ -79,6 +85,28 @@ class ModerationService:
         if messages is not None:
             publish_messages(messages, self.messages, batch)
 
+    def publish_new(self, messages: DataFrame, block_requests: DataFrame, word_requests: DataFrame) -> None:
+        """Publish those rows of three growing tables whose ids the logs do not hold yet.
+
+        A list is left out if a later request of its user is already published, since it would replace it.
+        """
+
+        def unpublished(rows: DataFrame, row_id: str, log: topics.Topic) -> DataFrame:
+            if log.is_unused():
+                return rows
+            return rows.join(log.read().selectExpr(f"source_id AS {row_id}"), row_id, "left_anti")
+
+        lists = unpublished(block_requests, "request_id", self.block_lists)
+        if self.rejected_requests.version():
+            lists = lists.join(self.rejected_requests.read(), "request_id", "left_anti")
+        if not self.block_lists.is_unused():
+            by_user = self.block_lists.read().groupBy(F.expr("string(record_key) AS user_name"))
+            outdated = "blocked_users IS NOT NULL AND request_id < newest"
+            newest = by_user.agg(F.max("source_id").alias("newest"))
+            lists = join_skewed(lists, newest, ["user_name"], "left_anti", outdated)
+        words = unpublished(word_requests, "request_id", self.banned_words)
+        self.publish(unpublished(messages, "seq", self.messages), lists, words)
+
     def run(self, interval: str | None = None) -> None:
         """Moderate what has arrived, or with an `interval` keep running until a query fails.
 
@@ -106,4 +134,5 @@ class ModerationService:
             f"{self.settings.progress}/moderation",
             self.settings.on_error,
             interval,
+            self.settings.max_batch_records,
         )

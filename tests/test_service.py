@@ -3,19 +3,23 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatsieve import schemas
 from chatsieve.cli import main
-from chatsieve.operators.publishing import read_messages
+from chatsieve.operators.publishing import read_changelog, read_messages
 from chatsieve.operators.records import bad_records, decode_messages
 from chatsieve.operators.repair import replay_quarantine
 from chatsieve.operators.rules import decode_changelog
+from chatsieve.sources import topics
+from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.topics import FolderTopic
-from chatsieve.sources.versioned import VersionedTable
-from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
+from chatsieve.sources.versioned import Batch, MergedTable, VersionedTable
+from chatsieve.streaming.intake import Intake, SeenPositions
+from chatsieve.streaming.moderation import LiveRules, moderate_stream, moderate_typed_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, store_rules
 from chatsieve.streaming.service import ModerationService, ServiceSettings
 from tests.support import model
@@ -97,6 +101,56 @@ def test_output_keeps_partition_order_keys_and_each_record_once(moderator):
     assert rows(quarantined, "log_offset", "record_value", "status") == [(7, b"{bad", "malformed")]
 
 
+def test_a_backlog_is_taken_in_bounded_steps_in_order_through_a_crash(moderator, monkeypatch):
+    offsets = [-(2**40), *range(5), 2**50]
+    for part in (offsets[1::2], offsets[::2], offsets[:1]):
+        moderator.feed.send([record(0, offset, "a") for offset in part])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        crash_after_each_commit(patch, moderator.output.path)
+        moderator.start(max_records=4).awaitTermination()
+    assert moderator.delivered("source_offset") == [(offsets[0],)]
+    moderator.start(max_records=4).awaitTermination()
+    assert moderator.delivered("source_offset") == [(offset,) for offset in offsets]
+    steps = VersionedTable(moderator.spark, moderator.output.path)
+    assert max(steps.scan([part]).count() for part in steps.parts()) <= 4
+
+
+def test_unchanged_rules_are_not_rebuilt(moderator, monkeypatch):
+    for table in (moderator.blocks, moderator.words):
+        monkeypatch.setattr(table, "live", Mock(wraps=table.live))
+    rules, sent = LiveRules(moderator.blocks, moderator.words, moderator.progress), ("a", "darn", "r")
+    for number, expected in enumerate([[("darn",)], [("darn",)], [("*",)], []]):
+        if number > 1:
+            moderator.change(*[(moderator.words, "darn", "darn"), (moderator.blocks, "r", "a")][number - 2])
+        assert rows(rules.moderate(messages(moderator.spark, sent), Batch("w", number)), "message") == expected
+    assert moderator.blocks.live.call_count == moderator.words.live.call_count == 2
+
+
+def test_a_restart_reads_few_notes_and_still_knows_every_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergedTable, "FAN_IN", 2)
+    seen = SeenPositions(spark, tmp_path / "seen")
+    for offset in range(0, 36, 2):
+        position = spark.range(1, numPartitions=1).selectExpr("0 AS log_partition", f"{offset}L AS log_offset")
+        seen.append(position, ranges={"0": (offset, offset)}, halts="")
+    read, notes, taken = SharedPath.read_json, [], []
+    monkeypatch.setattr(SharedPath, "read_json", lambda path: notes.append(path) or read(path))
+    monkeypatch.setattr(SharedPath, "names", None)
+    records = frame(spark, [record(0, offset, "a") for offset in (0, 7, 20, 34, 99)], schemas.RECORDS)
+    Intake(spark, tmp_path).process(records, Batch("w"), lambda fresh, *_: taken.extend(rows(fresh, "log_offset")))
+    assert sorted(taken) == [(7,), (99,)]
+    assert len(notes) <= 5
+
+
+def test_a_rule_backlog_comes_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES", 1)
+    feed, table = Feed(spark, tmp_path / "in", schemas.RECORDS), StoredRules(spark, tmp_path / "table")
+    for offset in (2, 3, 1):
+        feed.send([(offset, 0, "t", at(0), b"r", b"%d" % offset)])
+    changes = read_changelog(FolderTopic(spark, tmp_path / "in", "t"), streaming=True)
+    maintain_rule_table(changes, table, tmp_path / "progress").awaitTermination()
+    assert (table.version(), rows(table.live(), "rule_value")) == (3, [("3",)])
+
+
 def test_a_retried_batch_uses_the_rules_of_its_first_try(moderator, monkeypatch):
     moderator.feed.send([record(0, 0, "a")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -2,6 +2,7 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -143,7 +144,7 @@ def test_kafka_rows_keep_order_time_lineage_and_headers(spark):
     sent = topics.to_kafka_rows(records.selectExpr("*", "position AS source_id", f"{trace} AS headers"))
     assert sent.dtypes[2] == ("headers", "array<struct<key:string,value:binary>>")
     stored = sent.selectExpr(
-        "*", "monotonically_increasing_id() AS offset", "0 AS partition", "'t' AS topic", "now() AS timestamp"
+        "*", "monotonically_increasing_id() AS offset", "'t' AS topic", "now() AS timestamp"
     )
     received = topics.from_kafka_rows(stored).orderBy("log_offset").selectExpr("*", "headers.key")
     assert rows(received, "source_id", "source_offset", "ts", "record_key", "record_value", "key") == [
@@ -151,6 +152,26 @@ def test_kafka_rows_keep_order_time_lineage_and_headers(spark):
     ]
 
 
+def test_kafka_rows_without_a_key_stay_in_their_partition_and_order(spark):
+    schema = "log_partition int, position bigint, ts timestamp, record_key binary, record_value binary"
+    records = frame(spark, [(n % 5, -n, at(0), None, bytes([n])) for n in range(20)], schema)
+    sent = rows(topics.to_kafka_rows(records, partitions=3), "value", "partition")
+    for source in range(5):
+        assert [row for row in sent if row[0][0] % 5 == source] == [
+            (bytes([n]), source % 3) for n in reversed(range(source, 20, 5))
+        ]
+
+
+def test_retries_and_acknowledgements_can_be_set(spark, tmp_path, monkeypatch):
+    options = topics.open_topic(spark, "kafka://one:9092", "messages", retries=7, acks="1").write_options
+    assert options.items() >= {"kafka.acks": "1", "kafka.retries": "7", "kafka.enable.idempotence": "false"}.items()
+    write = Mock(side_effect=OSError("connection lost"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    with pytest.raises(OSError, match="connection lost"):
+        publish_messages(messages(spark, ("a", "hi", "r")), topics.open_topic(spark, str(tmp_path), "t", retries=1))
+    assert write.call_count == 2
+
+
 def test_scratch_tables_are_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(changelog(spark), "x").inputFiles())
 

@@ -6,7 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from chatsieve.concurrency import side_by_side
+from chatsieve.plans import workspace
+from chatsieve.schemas import POSITION
 from chatsieve.sources.tables import SCHEMAS
+from chatsieve.sources.topics import OUTPUT_TOPIC, FolderTopic
+from chatsieve.sources.versioned import VersionedTable
 from tests.support.awkward import awkward_rows
 from tests.support.frames import arrow_table, bag, rows
 from tests.support.runs import JOBS, run_sql
@@ -18,6 +22,18 @@ def run_each(spark, names, data_dir, folder):
     return dict(zip(names, side_by_side(*runs)))
 
 
+def add_files(folder, number, tables):
+    """Add one file to each of some tables in the folder's `data`."""
+    for name, table_rows in tables.items():
+        table = folder / "data" / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table_rows, SCHEMAS[name]), table / f"{number}.parquet")
+
+
+def output_log(spark, folder):
+    return FolderTopic(spark, folder / OUTPUT_TOPIC, OUTPUT_TOPIC).read()
+
+
 @pytest.mark.parametrize(
     ("growing", "names"),
     [
@@ -27,25 +43,57 @@ def run_each(spark, names, data_dir, folder):
     ],
 )
 def test_a_second_run_adds_what_has_arrived_since(spark, folders, tmp_path, growing, names):
-    def add_file(table, number, table_rows):
-        folder = tmp_path / "data" / f"{table}.parquet"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table_rows, SCHEMAS[table]), folder / f"{number}.parquet")
-
     tables = awkward_rows()
-    for table, table_rows in tables.items():
-        add_file(table, 1, table_rows[::2] if table == growing else table_rows)
+    add_files(tmp_path, 1, tables | {growing: tables[growing][::2]})
     run_each(spark, names, tmp_path / "data", tmp_path)
-    add_file(growing, 2, tables[growing][1::2])
+    add_files(tmp_path, 2, {growing: tables[growing][1::2]})
     for name, result in run_each(spark, names, tmp_path / "data", tmp_path).items():
         assert bag(result) == bag(run_sql(name, folders["awkward"]))
 
 
+def test_output_logs_grow_to_those_of_a_fresh_run_and_no_further(spark, folders, tmp_path):
+    names, growing = ["run_moderation_service", "write_filtered", "replay_quarantine"], ("messages", "message_topic")
+    tables, data = awkward_rows(), tmp_path / "data"
+    add_files(tmp_path, 1, tables | {name: tables[name][::2] for name in growing})
+    run_each(spark, names, data, tmp_path)
+    add_files(tmp_path, 2, {name: tables[name][1::2] for name in growing})
+    run_each(spark, names, data, tmp_path / "fresh")
+    for _ in ("second", "third"):
+        for name, result in run_each(spark, names, data, tmp_path).items():
+            assert bag(result) == bag(run_sql(name, folders["awkward"]))
+            grown, fresh = (output_log(spark, work / name) for work in (tmp_path, tmp_path / "fresh"))
+            assert bag(grown.drop("log_offset")) == bag(fresh.drop("log_offset"))
+    rejects = VersionedTable(spark, tmp_path / "write_filtered" / "quarantine").read()
+    assert bag(rejects, *POSITION, "status") == bag(run_sql("replay_quarantine", folders["awkward"]), *POSITION, "status")
+    assert set(rows(rejects.drop("status"))) <= set(tables["message_topic"])
+
+
+def test_the_service_takes_in_new_requests_and_ignores_outdated_lists(spark, tmp_path):
+    def delivered(number, lists, words):
+        sent = [(10 * number + i, at(0), 0, author, "darn junk", "r") for i, author in enumerate("abc")]
+        add_files(tmp_path, number, {"messages": sent, "block_requests": lists, "word_requests": words})
+        (result,) = run_each(spark, ["run_moderation_service"], tmp_path / "data", tmp_path).values()
+        return sorted(rows(result.where(f"seq >= {10 * number}"), "author", "message"))
+
+    assert delivered(1, [(5, at(0), "r", ["a"])], [(1, at(0), "darn")]) == [("b", "* junk"), ("c", "* junk")]
+    assert delivered(2, [(4, at(0), "r", ["b"])], [(0, at(0), "junk")]) == [("b", "* *"), ("c", "* *")]
+    assert delivered(3, [(6, at(0), "r", ["c"])], []) == [("a", "* *"), ("b", "* *")]
+
+
+def test_a_folder_is_streamed_without_a_copy(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "Replay", None)
+    add_files(tmp_path, 1, awkward_rows())
+    result = JOBS["maintain_word_table"].run(spark, str(tmp_path / "data"))
+    assert bag(result) == bag(run_sql("maintain_word_table", folders["awkward"]))
+
+
 def test_a_second_run_finds_nothing_left_to_change(spark, folders, tmp_path):
-    names = ["merge_block_updates", "import_words_and_mask", "remoderate_delivered", "replay_quarantine"]
+    names = ["merge_block_updates", "import_words_and_mask", "remoderate_delivered", "moderate_stream_strict"]
     run_each(spark, names, folders["awkward"], tmp_path)
-    merged, imported, corrected, replayed = run_each(spark, names, folders["awkward"], tmp_path).values()
+    published = bag(output_log(spark, tmp_path / "moderate_stream_strict"))
+    merged, imported, corrected, halts = run_each(spark, names, folders["awkward"], tmp_path).values()
     assert set(rows(merged, "effect")) == {("unchanged",)}
     assert imported.isEmpty()
     assert corrected.isEmpty()
-    assert set(rows(replayed, "outcome")) == {("unrecoverable",)}
+    assert bag(halts) == bag(run_sql("moderate_stream_strict", folders["awkward"]))
+    assert bag(output_log(spark, tmp_path / "moderate_stream_strict")) == published
