@@ -107,14 +107,20 @@ def _alerting_stretches(stretches: DataFrame) -> DataFrame:
         return f"""CASE WHEN {unused} = 2 AND s.opener_1 IS NOT NULL THEN 1
                         WHEN {unused} >= 1 AND s.opener_2 IS NOT NULL THEN 2 ELSE 3 END"""
 
-    unused = "element_at(carried, -1)"
-    first = first_alert(unused)
-    left_over = f"if(s.n < {first}, least({unused} + s.n, 2), (s.n - {first}) % 3)"
-    carry = f"aggregate(line, array(0), (carried, s) -> concat(carried, array({left_over})))"
+    def left_over(unused: str) -> str:
+        first = first_alert(unused)
+        return f"if(s.n < {first}, least({unused} + s.n, 2), (s.n - {first}) % 3)"
+
+    # A week is summed up as what it leaves over for each number that it may begin with.
+    exits = f"transform(array(0, 1, 2), entry -> aggregate(line, entry, (held, s) -> {left_over('held')}))"
+    before = "PARTITION BY author ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    entry = f"aggregate(collect_list({exits}) OVER ({before}), 0, (held, leaves) -> leaves[held])"
+    carry = f"aggregate(line, array(entry), (held, s) -> array_append(held, {left_over('element_at(held, -1)')}))"
     so_far = "sum(alerts) OVER (PARTITION BY author ORDER BY stretch)"
     return (
-        stretches.groupBy("author")
+        stretches.groupBy("author", F.expr(f"stretch.hour div {7 * DAY // HOUR} AS week"))
         .agg(F.expr("sort_array(collect_list(struct(stretch, n, opener_1, opener_2))) AS line"))
+        .selectExpr("author", "line", f"{entry} AS entry")
         .selectExpr("author", f"inline(arrays_zip(line, {carry})) AS (s, unused)")
         .selectExpr("author", "s.*", f"{first_alert('unused')} AS first_alert")
         .where("n >= first_alert")

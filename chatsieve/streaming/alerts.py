@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatsieve.functions import named
-from chatsieve.functions.clock import HOUR, MICROS, MINUTE, slot_start
+from chatsieve.functions.clock import HOUR, MICROS, MINUTE, slot_start, utc_day
 from chatsieve.operators.conversations import STRIKE_SECONDS, third_strikes
 from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.moderation import complete_messages
-from chatsieve.operators.ordering import latest
+from chatsieve.operators.ordering import latest, top_per_group
 from chatsieve.sources.scratch import materialize
 from chatsieve.sources.versioned import Batch, MergedTable
 from chatsieve.streaming.batches import start_batches
@@ -75,7 +75,7 @@ def alert_on_floods(
             slot_start("ts", FLOOD_STEP_SECONDS).alias("ts"),
             "author",
             "recipient",
-            F.expr("unhex(md5(message)) AS digest"),
+            F.expr("unhex(sha2(message, 256)) AS digest"),
         )
         version = facts.append(narrow, batch)
         earlier = facts.on_days(days_around(facts.days(version)), version - 1)
@@ -155,38 +155,72 @@ def alert_on_repeat_offenders(
     progress: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Alert at an author's third message with banned words within a day, then count anew."""
-    strikes = DayTable(messages.sparkSession, f"{progress}/strikes")
+    """Alert at an author's third message with banned words within a day, then count anew.
+
+    Each author has a resume point: their number of alerts, their newest strike's time, and the strikes
+    that are still open. Old strikes and alerts are read only for authors with a strike before that point.
+    """
+    spark = messages.sparkSession
+    strikes = DayTable(spark, f"{progress}/strikes")
+    schema = "author string, n_alerts bigint, last_ts timestamp, open array<struct<ts: timestamp, seq: bigint>>"
+    points = AlertTable(spark, f"{progress}/resume-points", schema, ["author"])
 
     def update(rows: DataFrame, batch: Batch) -> None:
         flagged = banned.flag(complete_messages(rows)).where("flagged")
         version = strikes.append(flagged.select("author", "ts", "seq"), batch)
-        if version == 1:
-            alerts.upsert(third_strikes(strikes.added(version)), batch)
-        elif strikes.days(version):
-            nearby = strikes.from_day(strikes.days(version)[0] - 1)
-            alerts.upsert(_recount(strikes.added(version), nearby, alerts.read()), batch)
+        if points.has(batch) or not strikes.days(version):
+            return
+        new = strikes.added(version)
+        touched = new.groupBy("author").agg(F.min("ts").alias("since")).join(points.read(), "author", "left")
+        touched = materialize(touched.withColumn("late", F.expr("(since <= last_ts) IS TRUE")), "touched")
+        timely, late = touched.where("NOT late"), touched.where("late").select("author", "since")
+        counted = timely.selectExpr("author", "n_alerts", "inline(open)").unionByName(
+            join_skewed(new, timely.select("author", "n_alerts"), ["author"])
+        )
+        (first_day,) = late.agg(F.min(F.unix_date(utc_day("since")))).first()
+        if first_day is not None:
+            counted = counted.unionByName(_unsettled(late, strikes.from_day(first_day - 1), alerts.read()))
+        counted = materialize(counted.fillna(0, ["n_alerts"]), "counted")
+        authors = counted.groupBy("author").agg(*named(n_alerts="max(n_alerts)", last_ts="max(ts)"))
+        raised = join_skewed(third_strikes(counted), authors, ["author"])
+        raised = raised.selectExpr("seq", "author", "ts", "first_seq", "n_alerts + alert_no AS alert_no")
+        raised = materialize(raised, "raised")
+        alerts.upsert(raised, batch)
+        points.upsert(_resume_points(authors, counted, raised), batch)
 
     return start_batches(messages, update, progress, interval, alerts)
 
 
-def _recount(new: DataFrame, strikes: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The alerts that `new` strikes add or shift. `strikes` has all from a day before the oldest of them.
+def _unsettled(late: DataFrame, strikes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The strikes to count again for authors with a new one `since` some time, and the n_alerts before them.
 
     An author's count resumes behind the last alert that precedes all of their new strikes. More strikes
     never mean fewer alerts, so every outdated alert is replaced by one with the same number.
     """
-    touched = new.groupBy("author").agg(F.min("ts").alias("since"))
     settled = (
-        join_skewed(alerts, touched, ["author"], where="ts < since")
+        join_skewed(alerts, late, ["author"], where="ts < since")
         .groupBy("author")
-        .agg(*named(settled_no="max(alert_no)", settled_at="max(struct(ts, seq))"))
+        .agg(*named(n_alerts="max(alert_no)", settled_at="max(struct(ts, seq))"))
     )
-    resume = materialize(touched.join(settled, "author", "left"), "resume")
+    resume = materialize(late.join(settled, "author", "left"), "resume")
     unsettled = join_skewed(strikes, resume, ["author"]).where(
         f"""unix_micros(since) - unix_micros(ts) <= {STRIKE_SECONDS * MICROS}
             AND (settled_at IS NULL OR struct(ts, seq) > settled_at)"""
     )
-    return join_skewed(third_strikes(unsettled), resume, ["author"]).selectExpr(
-        "seq", "author", "ts", "first_seq", "coalesce(settled_no, 0) + alert_no AS alert_no"
+    return unsettled.select("author", "n_alerts", "ts", "seq")
+
+
+def _resume_points(authors: DataFrame, counted: DataFrame, raised: DataFrame) -> DataFrame:
+    """Where the authors stand after their `counted` strikes: of the last two, those after an alert are open."""
+    last_alerts = raised.groupBy("author").agg(*named(alert_no="max(alert_no)", used="max(struct(ts, seq))"))
+    last_two = top_per_group(counted, ["author"], "ts DESC, seq DESC", 2).groupBy("author")
+    return (
+        authors.join(last_two.agg(*named(last_two="collect_list(struct(ts, seq))")), "author")
+        .join(last_alerts, "author", "left")
+        .selectExpr(
+            "author",
+            "coalesce(alert_no, n_alerts) AS n_alerts",
+            "last_ts",
+            "filter(last_two, strike -> used IS NULL OR strike > used) AS open",
+        )
     )

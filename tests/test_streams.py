@@ -10,8 +10,9 @@ from chatsieve.sources.versioned import MergedTable
 from chatsieve.streaming import alerts, archive, counters, evidence, sessions
 from chatsieve.streaming.memory import DayTable
 from chatsieve.streaming.rule_tables import store_rules
+from tests.support import model
 from tests.support.awkward import awkward_rows
-from tests.support.frames import at, bag, frame, rows
+from tests.support.frames import at, bag, changelog, frame, rows
 from tests.support.runs import run_sql
 from tests.support.streams import Feed, crash_after_each_commit, run_through_crashes
 
@@ -106,6 +107,26 @@ def test_repeat_offenders(spark, ordeal, banned):
     assert bag(table.read()) == ordeal.expected("stream_repeat_offenders")
 
 
+def test_only_authors_with_late_strikes_are_counted_again(spark, tmp_path, monkeypatch):
+    feed, table = Feed(spark, tmp_path / "in", SCHEMAS["messages"]), alerts.offender_table(spark, tmp_path / "alerts")
+    banned, recounted, unsettled = banned_index(changelog(spark, ("darn", "darn"))), [], alerts._unsettled
+    monkeypatch.setattr(
+        alerts, "_unsettled", lambda late, *old: recounted.append(rows(late, "author")) or unsettled(late, *old)
+    )
+    strikes = []
+    for batch, expected in [
+        ({"a": [10, 20, 30, 40], "b": [10, 20]}, []),
+        ({"a": [50, 60, 70], "b": [30, 40]}, []),
+        ({"a": [15], "b": [50, 60]}, [[("a",)]]),
+    ]:
+        new = [(author, at(second), second + 100 * ord(author)) for author in batch for second in batch[author]]
+        strikes += new
+        feed.send([(seq, ts, 0, author, "darn", "r") for author, ts, seq in new])
+        alerts.alert_on_repeat_offenders(feed.stream, banned, table, tmp_path / "progress").awaitTermination()
+        assert recounted == expected
+    assert sorted(rows(table.read())) == sorted(model.third_strikes(strikes))
+
+
 def test_sessions(spark, ordeal, banned):
     table = sessions.sessions_table(spark, ordeal.table)
     ordeal.run(sessions.track_sessions, ordeal.stream("messages"), banned, table)
