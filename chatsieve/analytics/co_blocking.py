@@ -9,7 +9,7 @@ of their own cohort, so only the first few names of each cohort can be among the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions import named
+from chatsieve.functions import named, once
 from chatsieve.operators.blocking import LONG_LIST, block_edges
 from chatsieve.operators.joins import join_skewed, join_tiled
 from chatsieve.operators.ordering import top_per_group
@@ -18,6 +18,9 @@ from chatsieve.sources.scratch import materialize
 # Two authors, each with their number of blockers.
 _AUTHORS = ["author", "degree", "partner", "partner_degree"]
 
+# A cohort on at most this many long lists takes them along to wherever it is compared.
+CARRIED_LISTS = 1024
+
 
 def co_blocked_authors(
     block_table: DataFrame, partners: int = 5, min_shared: int = 3, long_list: int = LONG_LIST
@@ -73,7 +76,7 @@ def _add_long_lists(short: DataFrame, lists: DataFrame, partners: int, min_share
     at_most = "least(coalesce(cohort.n_blockers, 0), coalesce(other.n_blockers, 0))"
     short = materialize(short.where(f"n_shared + {at_most} >= {min_shared}"), "pairs")
 
-    asked = _close_cohorts(seats, min_shared).union(short.select("cohort", "other").dropna())
+    asked = _close_cohorts(cohorts, seats, partners + 1, min_shared).union(short.select("cohort", "other").dropna())
     overlaps = _shared_on_long_lists(asked, seats)
     completed = join_skewed(short, overlaps, ["cohort", "other"], "left").selectExpr(
         *_AUTHORS, "n_shared + coalesce(n_long, 0) AS n_shared"
@@ -101,16 +104,52 @@ def _cohorts(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cohorts, materialize(seats.distinct(), "seats")
 
 
-def _close_cohorts(seats: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs (cohort, other) that may share `min_shared` blockers on long lists.
+def _close_cohorts(cohorts: DataFrame, seats: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Pairs (cohort, other) that include each cohort's `count` best with `min_shared` blockers on long lists.
 
     Such a pair still meets on some list after each side has left its `min_shared` - 1 longest lists that
-    have a single owner. Those lists, which would give the most pairs, are therefore not searched.
+    have a single owner. Those lists, which would give the most pairs, are therefore not searched. The few
+    cohorts that are on too many lists to carry them are paired with all that they meet.
     """
     longest = top_per_group(seats.where("copies = 1"), ["cohort"], "size DESC, list_id", min_shared - 1)
     searched = seats.select("cohort", "list_id").join(longest, ["cohort", "list_id"], "left_anti")
-    met = join_tiled(searched, searched.withColumnRenamed("cohort", "other"), "list_id", "cohort")
-    return met.where("cohort <= other").select("cohort", "other")
+    searched, carries = materialize(searched, "searched"), F.expr(f"cohort.n_lists <= {CARRIED_LISTS}")
+    others = searched.where(~carries).withColumnRenamed("cohort", "other")
+    uncounted = join_tiled(searched, others, "list_id", "cohort").select("cohort", "other")
+    carriers = materialize(searched.join(_carried_lists(cohorts, seats.where(carries)), "cohort"), "carriers")
+    return _best_met(carriers, count, min_shared).union(uncounted)
+
+
+def _carried_lists(cohorts: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each cohort's first `name`, its `lists`, those that are `copied`, and a 64-bit `sketch` of them."""
+    carried = named(
+        lists="collect_list(xxhash64(list_id))",
+        copied="collect_list(if(copies > 1, struct(xxhash64(list_id) AS id, copies), NULL))",
+        sketch="bit_or(shiftleft(1L, hash(list_id)))",
+    )
+    names = cohorts.groupBy("cohort").agg(F.min("author").alias("name"))
+    return seats.groupBy("cohort").agg(*carried).join(names, "cohort")
+
+
+def _best_met(carriers: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """The `count` best others of each cohort. Overlaps are counted and cut down in the tile where they meet.
+
+    Two cohorts share at most one blocker for each bit that both sketches have, plus those of either that
+    got no bit of their own. That bound dismisses most pairs before their lists are compared.
+    """
+    others = carriers.select("list_id", *(F.col(name).alias(f"other_{name}") for name in carriers.columns))
+    hidden = "least(cohort.n_blockers - bit_count(sketch), other_cohort.n_blockers - bit_count(other_sketch))"
+    further_owners = "aggregate(array_intersect(copied, other_copied), 0L, (n, list) -> n + list.copies - 1)"
+    n_long = once(F.expr(f"size(array_intersect(lists, other_lists)) + {further_owners}"))
+    return (
+        join_tiled(carriers, others, "list_id", "cohort")
+        .where(f"bit_count(sketch & other_sketch) + {hidden} >= {min_shared}")
+        .select("cohort", "other_cohort", "other_name", n_long.alias("n_long"))
+        .where(f"n_long >= {min_shared}")
+        .selectExpr("*", "dense_rank() OVER (PARTITION BY cohort ORDER BY n_long DESC, other_name) AS place")
+        .where(f"place <= {count}")
+        .selectExpr("cohort", "other_cohort AS other")
+    )
 
 
 def _shared_on_long_lists(pairs: DataFrame, seats: DataFrame) -> DataFrame:

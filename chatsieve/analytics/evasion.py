@@ -8,7 +8,7 @@ from chatsieve.functions.lists import listed_names
 from chatsieve.operators.blocking import LONG_LIST, block_edges
 from chatsieve.operators.history import rule_versions
 from chatsieve.operators.intervals import IntervalLookup
-from chatsieve.operators.joins import join_skewed
+from chatsieve.operators.joins import join_skewed, join_tiled
 from chatsieve.operators.moderation import complete_messages
 from chatsieve.sources.scratch import materialize
 
@@ -32,7 +32,8 @@ def evasion_suspects(
 
     entries = block_edges(block_log, "seq").selectExpr("seq AS list_id", "author AS blocked_author")
     candidates = (
-        join_skewed(lists.where(~is_probed), entries, ["list_id"], where="suspect <> blocked_author")
+        join_tiled(lists.where(~is_probed), entries, "list_id", "suspect")
+        .where("suspect <> blocked_author")
         .groupBy(*_KEY, "first_ts", "n_recipients", "n_long")
         .agg(F.count("*").alias("n_expanded"))
         .where(f"n_expanded + n_long >= {needed}")

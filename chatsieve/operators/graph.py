@@ -5,8 +5,11 @@ plans stay short and a lost executor costs at most one step.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from chatsieve.sources.scratch import in_few_files, materialize
 # PageRank takes this many steps in one Spark job before it checks and extrapolates.
 _STEPS_PER_JOB = 7
 
+# Peeling holds this many edges in a task at once, and gathers the removed nodes of this many steps.
+_EDGES_PER_SHARE = 2_000_000
+_STEPS_PER_TABLE = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected links (a, b), named by one of its nodes.
@@ -38,11 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(in_few_files(_follow_merges(merges)), "components")
 
 
-def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected links (a, b, weight), by greedy merging.
 
     Every level merges neighbouring communities and so shrinks the graph severalfold. Levels are added
-    for as long as they raise the modularity by at least `min_gain`.
+    for as long as they raise the modularity at all.
     """
     merges, best = [], -math.inf
     while True:
@@ -56,8 +63,8 @@ def modularity_communities(links: DataFrame, min_gain: float = 0.02) -> DataFram
         merges = merges or [volumes.selectExpr("node", "node AS component")]
         if not total:
             return merges[0]
-        if modularity < best + min_gain:
-            return _follow_merges(merges if modularity > best else merges[:-1])
+        if modularity <= best or math.isclose(modularity, best):
+            return _follow_merges(merges[:-1])
         best = modularity
         merges.append(materialize(_closest_communities(ties, volumes, total), "merges"))
         links = _apply_merges(links, merges[-1])
@@ -100,16 +107,64 @@ def _follow_merges(merges: list[DataFrame]) -> DataFrame:
 
 
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
-    """The largest part of a two-column edge table in which every value has `min_degree` edges."""
-    size = None
+    """The largest part of a table of distinct edges in which every value has `min_degree` edges.
+
+    Both columns have the same type. In a step, every task peels its share of the edges to a fixed point,
+    so a chain within a share unravels at once. A step stores only the nodes that it removed; the edges
+    are written again only when half of them have gone.
+    """
+    sides = edges.columns
+    edges = materialize(edges, "edges")
+    size, removed = edges.count(), []
     while True:
-        for side in edges.columns:
-            weak = edges.groupBy(side).count().where(f"count < {min_degree}")
-            edges = join_skewed(edges, weak, [side], "left_anti")
-        edges = materialize(edges, "core")
-        size, size_before = edges.count(), size
-        if size in (0, size_before):
-            return edges
+        live = edges
+        for number, side in enumerate(sides if removed else ()):
+            gone = reduce(DataFrame.union, removed).where(f"side = {number}").selectExpr(f"node AS {side}")
+            live = join_skewed(live, gone, [side], "left_anti")
+        if removed and 2 * (left := live.count()) <= size:
+            edges = live = materialize(live, "edges")
+            size, removed = left, []
+        removed.append(materialize(_peeled(live, min_degree), "removed"))
+        if removed[-1].isEmpty():
+            return live
+        if len(removed) > _STEPS_PER_TABLE:
+            removed = [materialize(reduce(DataFrame.union, removed), "removed")]
+
+
+def _peeled(edges: DataFrame, min_degree: int) -> DataFrame:
+    """The (side, node) whose degree in the whole graph falls too low through the losses in one share."""
+    sides, shares, share_size = edges.columns, edges, _EDGES_PER_SHARE
+    for number, side in enumerate(sides):
+        degrees = edges.groupBy(side).agg(F.count("*").alias(f"degree{number}"))
+        shares = join_skewed(shares, degrees, [side])
+
+    def peel(share: pa.Table) -> Iterator[pa.RecordBatch]:
+        left, right = (share[side].combine_chunks().dictionary_encode() for side in sides)
+        ends = np.concatenate([left.indices, right.indices.to_numpy() + len(left.dictionary)])
+        degrees = np.empty(len(left.dictionary) + len(right.dictionary), np.int64)
+        degrees[ends] = np.concatenate([share["degree0"], share["degree1"]])
+        neighbours = np.roll(ends, len(share))[np.argsort(ends)]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(ends))])
+        frontier = np.flatnonzero(degrees < min_degree).tolist()
+        while frontier:
+            node = frontier.pop()
+            touched = neighbours[bounds[node] : bounds[node + 1]]
+            degrees[touched] -= 1
+            frontier.extend(touched[degrees[touched] == min_degree - 1].tolist())
+        weak = np.split(degrees < min_degree, [len(left.dictionary)])
+        for number, nodes in enumerate(map(pa.Array.filter, (left.dictionary, right.dictionary), weak)):
+            yield pa.record_batch({"side": np.full(len(nodes), number, np.int32), "node": nodes})
+
+    def peel_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= share_size:
+                yield from peel(pa.Table.from_batches(held))
+                held = []
+        yield from peel(pa.Table.from_batches(held)) if held else ()
+
+    return shares.hint("rebalance", sides[0]).mapInArrow(peel_shares, f"side int, node {edges.dtypes[0][1]}")
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:

@@ -3,17 +3,19 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise, permutations, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatsieve.analytics import co_blocking
 from chatsieve.analytics.co_blocking import co_blocked_authors
 from chatsieve.analytics.evasion import evasion_suspects
 from chatsieve.analytics.similar_lists import similar_block_lists
-from chatsieve.operators import graph, joins, ordering
+from chatsieve.operators import graph, history, joins, ordering
 from chatsieve.operators.conversations import third_strikes
-from chatsieve.operators.intervals import IntervalLookup
+from chatsieve.operators.intervals import MAX_SCANNED_INTERVALS, IntervalLookup
 from chatsieve.sources.tables import Tables
 from tests.support import model
 from tests.support.frames import at, bag, changelog, frame, rows
@@ -25,10 +27,11 @@ def generator():
     return random.Random(7)
 
 
-def test_previous_rows_are_found_across_pieces(spark, generator):
+@pytest.mark.parametrize("widths", [[25], [16, 64, 512]])
+def test_previous_rows_are_found_across_pieces(spark, generator, widths):
     keyed = sorted((generator.choice("aaab"), n) for n in generator.sample(range(2000), 300))
     table = frame(spark, keyed, "key string, n int")
-    found = ordering.with_previous(table, ["key"], "n", F.expr("n div 25"), ["n"])
+    found = ordering.with_previous(table, ["key"], "n", [F.expr(f"n div {width}") for width in widths], ["n"])
     assert sorted(rows(found.selectExpr("key", "n", "previous.n AS before"))) == [
         (key, n, before if key == last_key else None)
         for (last_key, before), (key, n) in pairwise([("", 0), *keyed])
@@ -73,6 +76,20 @@ def test_interval_lookup_handles_a_key_that_changes_often(spark, generator):
     )
 
 
+def test_stray_times_and_a_burst_crowd_neither_a_cell_nor_a_window(spark):
+    burst = f"timestamp_micros({int(at(0).timestamp())}000000 + 3000 * id)"
+    strays = f"CASE id WHEN 0 THEN timestamp_micros(0) WHEN 20001 THEN TIMESTAMP '9999-01-01' ELSE {burst} END"
+    log = spark.range(20_002).selectExpr("id AS seq", f"{strays} AS ts", "'r' AS rule_key", "'a' AS rule_value")
+    lookup = level = history.block_history(log)
+    sent = log.selectExpr("seq", "ts + INTERVAL 1 MILLISECOND AS ts", "'r' AS recipient", "'a' AS author")
+    assert lookup.attach(sent).where("block_seq = seq").count() == 20_002
+    while level:
+        cells = level.table.groupBy(level.table.columns[-1] if level.cells else "author").count()
+        assert cells.agg(F.max("count")).first()[0] <= MAX_SCANNED_INTERVALS
+        level = level.cells
+    assert log.groupBy(history.time_pieces()[0]).count().agg(F.max("count")).first()[0] <= 6
+
+
 def test_third_strikes_equal_counting_one_by_one(spark, generator):
     gaps = [0, 0, 1, 60, 3600, 12 * 3600, 24 * 3600, 25 * 3600]
     strikes = [
@@ -100,8 +117,9 @@ def block_table(spark, lists):
     return changelog(spark, *((user, ";".join(names)) for user, names in lists.items()))
 
 
-@pytest.mark.parametrize("long_list", [0, 10])
-def test_co_blocking_is_exact_with_long_lists(spark, lists, long_list):
+@pytest.mark.parametrize(("long_list", "carried"), [(0, 1024), (0, 15), (10, 1024)])
+def test_co_blocking_is_exact_with_long_lists(spark, monkeypatch, lists, long_list, carried):
+    monkeypatch.setattr(co_blocking, "CARRIED_LISTS", carried)
     degree = Counter(name for names in lists.values() for name in names)
     shared = Counter(pair for names in lists.values() for pair in permutations(names, 2))
     expected, places = Counter(), Counter()
@@ -120,6 +138,19 @@ def test_co_blocking_does_not_pair_up_the_names_of_giant_lists(spark):
     ]
 
 
+def test_co_blocking_is_exact_for_many_long_lists_that_overlap_at_random(spark, generator):
+    listed = np.zeros((50_000, 60), np.int32)
+    for column in listed.T:
+        column[generator.sample(range(len(column)), 3000)] = 1
+    table = block_table(spark, {f"u{i}": [f"{n:05d}" for n in np.flatnonzero(on)] for i, on in enumerate(listed.T)})
+    found = rows(co_blocked_authors(table), "author", "place", "partner", "n_shared")
+    for author in range(0, len(listed), 250):
+        shared = listed @ listed[author] * (np.arange(len(listed)) != author)
+        best = [(f"{n:05d}", shared[n]) for n in np.argsort(-shared, kind="stable")[:5] if shared[n] >= 3]
+        name = f"{author:05d}"
+        assert [row[2:] for row in sorted(row for row in found if row[0] == name)] == best
+
+
 def test_similar_lists_are_all_found(spark, lists, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 2)
     assert bag(similar_block_lists(block_table(spark, lists))) == Counter(
@@ -130,7 +161,8 @@ def test_similar_lists_are_all_found(spark, lists, monkeypatch):
 
 
 @pytest.mark.parametrize("long_list", [3, 7])
-def test_probing_long_lists_finds_the_same_suspects(spark, folders, long_list):
+def test_probing_or_tiling_long_lists_finds_the_same_suspects(spark, folders, monkeypatch, long_list):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 2)
     tables = Tables(spark, folders["awkward"])
     found = evasion_suspects(tables["messages"], tables["block_log"], long_list=long_list)
     assert bag(found) == bag(run_sql("block_evasion_suspects", tables.folder))
@@ -155,6 +187,25 @@ def test_the_core_loses_a_tail_that_unravels_step_by_step(spark):
     assert bag(graph.bipartite_core(frame(spark, dense + tail, "user int, author int"), 2)) == Counter(dense)
 
 
+def test_the_core_loses_a_long_chain_in_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(graph, "materialize", Mock(wraps=graph.materialize))
+    dense = [(user, author) for user in (-1, -2) for author in (-1, -2)]
+    chain = [(n, n + step) for n in range(1500) for step in (-1, 0)]
+    assert bag(graph.bipartite_core(frame(spark, dense + chain, "user int, author int"), 2)) == Counter(dense)
+    assert graph.materialize.call_count <= 4
+
+
+def test_the_core_is_the_same_when_peeled_in_many_shares(spark, generator, monkeypatch):
+    edges = {(generator.randrange(60), generator.randrange(60)) for _ in range(300)}
+    whole = bag(graph.bipartite_core(frame(spark, edges, "user int, author int"), 3))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000")
+    monkeypatch.setattr(graph, "_EDGES_PER_SHARE", 1)
+    monkeypatch.setattr(graph, "_STEPS_PER_TABLE", 1)
+    assert bag(graph.bipartite_core(frame(session, edges, "user int, author int"), 3)) == whole
+    assert set() < whole.keys() < edges
+
+
 def test_page_rank_is_accurate_on_cycles_and_hubs(spark):
     size = 400
     links = [*pairwise([*range(30), 0]), (30, 31), (31, 30), *((n, 30) for n in range(40, 390)), (35, 0)]
