@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from chatsieve.operators.matching import WordIndex
 from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.scratch import materialize
 
-# The model has a weight for each of the most common terms that enough training texts hold.
-_VOCABULARY_SIZE = 1 << 16
-_MIN_TEXTS_PER_TERM = 10
+# Every token counts towards one of this many weights, chosen by its hash.
+_TOKEN_WEIGHTS = 1 << 18
+# The precision of the normal prior on a weight, which keeps those of rare tokens near zero.
+_PRIOR_PRECISION = 8.0
 
 
 def with_labels(messages: DataFrame, reviews: DataFrame, test_one_in: int = 5) -> DataFrame:
@@ -27,31 +28,28 @@ def with_labels(messages: DataFrame, reviews: DataFrame, test_one_in: int = 5) -
 
 
 def _with_terms(rows: DataFrame, banned: WordIndex) -> DataFrame:
-    """Add `flagged` and `terms`: the tokens, and a mark for each of up to three banned words."""
-    marks = F.expr("slice(array('#1', '#2', '#3'), 1, size(found))")
+    """Add `flagged`, the tokens as `terms`, and the logarithm of the number of `banned` words."""
     return banned.find(rows).select(
         *rows.columns,
         F.expr("size(found) > 0 AS flagged"),
-        F.concat(tokens("lower(message)"), marks).alias("terms"),
+        F.expr("log2(1 + size(found)) AS banned"),
+        tokens("lower(message)").alias("terms"),
     )
 
 
 def train_abuse_model(labelled: DataFrame, banned: WordIndex) -> PipelineModel:
     """Fit a logistic regression on the terms of rows with a `message` and a boolean `label`."""
     # A few blank examples of both labels keep the model defined when the data has only one, or none.
-    blanks = labelled.sparkSession.range(0, _MIN_TEXTS_PER_TERM, 1, 1).selectExpr("array('')", "id % 2")
-    examples = _with_terms(labelled, banned).selectExpr("terms", "double(label) AS target").union(blanks)
+    blanks = labelled.sparkSession.range(0, 4, 1, 1).selectExpr("array('')", "0D", "id % 2")
+    examples = _with_terms(labelled, banned).selectExpr("terms", "banned", "double(label) AS target")
+    examples = materialize(examples.union(blanks).hint("rebalance"), "examples")
+    penalty = _PRIOR_PRECISION / examples.count()
     stages = [
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            vocabSize=_VOCABULARY_SIZE,
-            minDF=_MIN_TEXTS_PER_TERM,
-            binary=True,
-        ),
-        LogisticRegression(labelCol="target", regParam=0.1, tol=1e-3),
+        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_TOKEN_WEIGHTS, binary=True),
+        VectorAssembler(inputCols=["hashed", "banned"], outputCol="features"),
+        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(examples.hint("rebalance"), "examples"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def save_model(model: PipelineModel, folder: SharedPath) -> str:

@@ -10,93 +10,110 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named, once
 from chatsieve.functions.text import tokens
-from chatsieve.operators.joins import join_skewed, spread_by
+from chatsieve.operators.joins import join_skewed, join_tiled, spread_by
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.ordering import top_per_group
 from chatsieve.operators.rules import banned_words
 from chatsieve.sources.scratch import materialize
 
-# The most common tokens are the dimensions of the vectors.
-_DIMENSIONS = 1000
+# Similarities are halved for a token that was seen with this many contexts, and at this many shared ones.
+_HALF_TRUSTED_TOKEN, _HALF_TRUSTED_PAIR = 30, 4
 
-# A token seen with fewer contexts than this has too little evidence for a vector.
-_MIN_CONTEXTS_SEEN = 30
+# The vectors of the banned words are broadcast if they have at most this many entries together.
+BROADCAST_WEIGHTS = 1_000_000
 
 # A context describes a token if they meet more than this many times as often as by chance.
 _MIN_LIFT = 2
 
 
-def _context_counts(messages: DataFrame, window: int) -> DataFrame:
-    """How often (`n`) each lower-cased `token` has another, its `context`, at most `window` tokens away.
-
-    Copies of a text count once, so a flood does not teach anything.
-    """
+def _context_counts(texts: DataFrame, window: int) -> DataFrame:
+    """How often (`n`) each `token` has another, its `context`, at most `window` tokens away."""
     steps = range(1, window + 1)
     shifted = ", ".join(f"slice(tokens, {1 + step}, size(tokens))" for step in steps)
     followers = ", ".join(f"next_{step}" for step in steps)
     together = (
-        messages.selectExpr("lower(message) AS message")
-        .distinct()
-        .select(once(tokens()).alias("tokens"))
+        texts.select(once(tokens()).alias("tokens"))
         .selectExpr(f"inline(arrays_zip(tokens, {shifted})) AS (token, {followers})")
         .selectExpr("token", f"explode(array({followers})) AS next")
         .where("token <> next")
         .groupBy(*named(one="least(token, next)", other="greatest(token, next)"))
         .agg(F.count("*").alias("n"))
     )
-    both_ways = "stack(2, one, other, other, one) AS (token, context)"
+    both_ways = "stack(2, one, xxhash64(other), other, xxhash64(one)) AS (token, context)"
     return materialize(together, "contexts").selectExpr(both_ways, "n")
 
 
-def context_vectors(messages: DataFrame, window: int = 2) -> DataFrame:
-    """A sparse unit vector (token, context, weight) for each lower-cased token."""
-    counts = _context_counts(messages, window)
-    totals = materialize(counts.groupBy("token").agg(F.sum("n").alias("n_token")), "totals")
-    (total,) = totals.selectExpr("coalesce(sum(n_token), 1)").first()
-    dimensions = totals.orderBy(F.desc("n_token"), "token").limit(_DIMENSIONS).toDF("context", "n_context")
-
-    by_chance = f"n_token / {total}D * n_context"
-    counts = counts.join(F.broadcast(dimensions), "context")
-    return (
-        join_skewed(counts, totals.where(f"n_token >= {_MIN_CONTEXTS_SEEN}"), ["token"])
-        .selectExpr("token", "context", f"ln((n + 1) / ({_MIN_LIFT} * {by_chance} + 1)) AS weight")
-        .where("weight > 0")
-        .groupBy("token")
-        .agg(*named(norm="sqrt(sum(weight * weight))", entries="collect_list(struct(context, weight))"))
-        .selectExpr("token", "norm", "inline(entries)")
-        .selectExpr("token", "context", "weight / norm AS weight")
+def _word_contexts(texts: DataFrame, banned: DataFrame, window: int) -> DataFrame:
+    """The same counts for each banned word as `token`, wherever it occurs, be it a phrase or part of a token.
+
+    An occurrence is replaced by a capital letter, which the lower-cased texts do not otherwise hold.
+    """
+    around = ", ".join(f"get(tokens, at + {step})" for step in range(-window, window + 1) if step)
+    counts = (
+        WordIndex(banned.selectExpr("word", "lower(word) AS needle"), "needle")
+        .matches(texts)
+        .select("word", once(tokens("replace(message, needle, 'X')")).alias("tokens"))
+        .selectExpr("*", "posexplode(tokens) AS (at, used)")
+        .where("contains(used, 'X')")
+        .selectExpr("word", f"explode(array({around})) AS beside")
+        .where("NOT contains(beside, 'X')")
+        .groupBy(*named(token="word", context="xxhash64(beside)"))
+        .agg(F.count("*").alias("n"))
     )
+    return materialize(counts, "contexts")
 
 
-def word_neighbours(
-    messages: DataFrame, word_table: DataFrame, count: int = 10, min_contexts: int = 4
-) -> DataFrame:
-    """For each banned word, the `count` unmasked tokens that are used most like it.
+def _vectors(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    """A sparse unit vector (token, context, weight) for each token, with its number of contexts `seen`.
 
-    `similarity` is the cosine of the two vectors, and `typicality` the token's mean cosine with all
-    banned words. Tokens are placed by the product of both, which keeps chance likeness to one word out
-    of the top, as does asking for `min_contexts` shared contexts. Rare words and phrases have no rows.
+    `shares` has each context's share of all. A token that meets none beyond chance keeps its least unlikely.
     """
-    banned = banned_words(word_table)
-    vectors = materialize(context_vectors(messages), "vectors")
-    targets = vectors.join(banned.selectExpr("word", "lower(word) AS token"), "token")
-    targets = materialize(targets.selectExpr("word", "context", "weight AS word_weight"), "targets")
-    (n_words,) = targets.selectExpr("greatest(count(DISTINCT word), 1)").first()
-
-    unmasked = WordIndex(banned).flag(vectors, "token").where("NOT flagged")
-    centre = targets.groupBy("context").agg(F.expr(f"sum(word_weight) / {n_words} AS mean_weight"))
-    typical = (
-        unmasked.join(F.broadcast(centre), "context")
-        .groupBy("token")
-        .agg(*named(typicality="bround(sum(weight * mean_weight), 6)"))
+    seen = counts.groupBy("token").agg(F.sum("n").alias("seen"))
+    lifts = join_skewed(join_skewed(counts, shares, ["context"]), seen, ["token"]).selectExpr(
+        "token", "context", "seen", f"ln((n + 1) / ({_MIN_LIFT} * seen * share + 1)) AS lift"
     )
+    lifts = materialize(lifts, "lifts")
+    norms = lifts.groupBy("token").agg(
+        *named(norm="sqrt(sum(pow(greatest(lift, 0), 2)))", best="max(struct(lift, context)).context")
+    )
+    described = join_skewed(lifts, norms, ["token"], where="lift > 0 OR context = best")
+    return described.selectExpr("token", "context", "seen", "if(norm > 0, lift / norm, 1) AS weight")
+
+
+def word_neighbours(messages: DataFrame, word_table: DataFrame, count: int = 10, window: int = 2) -> DataFrame:
+    """For each banned word or phrase that has a context, the `count` unmasked tokens used most like it.
+
+    Texts are read in lower case, and copies count once, so a flood teaches nothing. `similarity` is the
+    cosine of the two vectors, discounted if the token is rare or few contexts are shared. `typicality` is
+    the token's mean discounted cosine with all banned words. Tokens are placed by the product of both,
+    which keeps chance likeness to one word out of the top.
+    """
+    banned = banned_words(word_table)
+    texts = materialize(messages.selectExpr("lower(message) AS message").distinct(), "texts")
+    counts = _context_counts(texts, window)
+    (total,) = counts.selectExpr("coalesce(sum(n), 1)").first()
+    shares = materialize(counts.groupBy("context").agg(F.expr(f"sum(n) / {total}D AS share")), "shares")
+
+    targets = _vectors(_word_contexts(texts, banned, window), shares)
+    targets = materialize(targets.selectExpr("xxhash64(token) AS word_id", "context", "weight AS pull"), "targets")
+    n_weights, n_words = targets.selectExpr("count(*)", "greatest(count(DISTINCT word_id), 1)").first()
+    unmasked = _vectors(WordIndex(banned).flag(counts, "token").where("NOT flagged"), shares)
+    trusted = f"weight * seen / (seen + {_HALF_TRUSTED_TOKEN}) AS weight"
+    unmasked = materialize(unmasked.selectExpr("token", "context", trusted), "vectors")
+
+    centre = targets.groupBy("context").agg(F.expr(f"sum(pull) / {n_words} AS pull"))
+    typical = join_skewed(unmasked, centre, ["context"]).groupBy("token")
+    if n_weights <= BROADCAST_WEIGHTS:
+        met = spread_by(unmasked, "token").join(F.broadcast(targets), "context")
+    else:
+        met = join_tiled(unmasked, targets, "context", "token")
+    similarity = f"bround(sum(weight * pull) * count(*) / (count(*) + {_HALF_TRUSTED_PAIR}), 9)"
     similar = (
-        join_skewed(spread_by(unmasked, "token"), targets, ["context"])
-        .groupBy("word", "token")
-        .agg(*named(similarity="bround(sum(weight * word_weight), 6)", n_contexts="count(*)"))
-        .where(f"n_contexts >= {min_contexts}")
-        .join(typical, "token")
+        met.groupBy("word_id", "token")
+        .agg(*named(similarity=similarity, n_contexts="count(*)"))
+        .join(typical.agg(*named(typicality="bround(sum(weight * pull), 9)")), "token")
     )
-    return top_per_group(similar, ["word"], "similarity * typicality DESC, token", count).selectExpr(
+    best = top_per_group(similar, ["word_id"], "similarity * typicality DESC, token", count)
+    return best.join(banned, F.expr("word_id = xxhash64(word)")).selectExpr(
         "word", "place", "token AS neighbour", "similarity", "typicality", "n_contexts"
     )

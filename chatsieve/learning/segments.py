@@ -9,6 +9,8 @@ from chatsieve.functions import named
 from chatsieve.sources.scratch import materialize
 
 _ATTEMPTS = 20
+# Every step of k-means lowers its cost, so it always comes to rest by itself.
+_NO_LIMIT = 2**31 - 1
 
 FEATURES = {
     "volume": "ln(n_sent)",
@@ -48,7 +50,7 @@ def _fit(points: DataFrame, n_segments: int) -> KMeansModel:
             k=n_segments,
             weightCol="count",
             predictionCol="segment",
-            maxIter=300,
+            maxIter=_NO_LIMIT,
             tol=1e-3,
             initSteps=2 + attempt,
             seed=attempt,

@@ -283,6 +283,19 @@ def test_neighbours_are_unlisted_tokens_in_order_of_similarity(result, data):
         assert not any(map(data.flagged, group.neighbour))
 
 
+@checks("banned_word_neighbours", kinds=["stored"])
+def test_every_banned_word_or_phrase_with_a_context_has_neighbours(result, data):
+    texts = {m.message.lower() for m in data.messages if m.message}
+    in_context = {
+        word
+        for word in data.banned
+        for text in texts
+        if word.lower() in text and any("X" not in token for token in model.tokens(text.replace(word.lower(), "X")))
+    }
+    assert any(" " in word for word in in_context)
+    assert set(result["word"].to_pylist()) == in_context
+
+
 @checks("messaging_communities")
 def test_community_figures_follow_from_the_members(result, data):
     community = dict(rows(result, "user_name", "community"))
