@@ -80,7 +80,8 @@ def _segments(batch: pa.RecordBatch, length: int, anchor: int) -> np.ndarray:
     if "runs" in batch.schema.names:
         windows = marked(texts, batch["runs"])
     else:
-        windows = _between(texts.bounds[:-1], np.maximum(texts.bounds[1:] - length + 1, texts.bounds[:-1]), len(texts.data))
+        firsts = texts.bounds[:-1]
+        windows = _between(firsts, np.maximum(texts.bounds[1:] - length + 1, firsts), len(texts.data))
     moved = np.zeros(len(windows), bool)
     moved[1 : len(anchors)] = anchors[1:] != anchors[:-1]
     starts, ends, bounds = buffers.runs(texts, windows, moved)

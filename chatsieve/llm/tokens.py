@@ -18,7 +18,10 @@ from chatsieve.llm.buffers import Spans, Texts, in_range
 REMEMBERED_IDS = 1 << 23
 
 # Made-up text with every kind of place at which `split_terms` cuts or changes a text.
-_PROBE = "The Cat's hat, it's  Red.\nAnd so...\tOn,off\r\n\x0b\x0cNASA 12.5, Éa b.' x.y é!? A-B:c <Tag> Ab\u0301. \u0301a "
+_PROBE = (
+    "The Cat's hat, it's  Red.\nAnd so...\tOn,off\r\n\x0b\x0cNASA 12.5, "
+    "Éa b.' x.y é!? A-B:c <Tag> Ab\u0301. \u0301a "
+)
 # The letters of Latin-1. A word of these alone is normalised letter by letter and never split further.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _WORDS_PER_CALL = 256
@@ -128,16 +131,16 @@ class Encoder:
 
 
 class _PlainWords:
-    """Takes words of `_PLAIN_LETTERS` straight to a model that marks word ends, which is four times as fast."""
+    """Takes words of `_PLAIN_LETTERS` straight to a model that marks word ends, which is much faster."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._bare = Tokenizer(tokenizer.model)
         self._bare.pre_tokenizer = WhitespaceSplit()
         normal, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(" "): " ", **{ord(char): split(normal(char))[0][0] for char in _PLAIN_LETTERS}}
-        tokens = self._bare.get_vocab()
+        tokens, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[list(tokens.values())] = [token.endswith(tokenizer.model.end_of_word_suffix) for token in tokens]
+        self._ends_word[list(tokens.values())] = [token.endswith(suffix) for token in tokens]
 
     @staticmethod
     def suit(tokenizer: Tokenizer) -> bool:

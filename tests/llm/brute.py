@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import regex
 from xxhash import xxh64_intdigest
@@ -80,7 +80,7 @@ def similar_lines(one: tuple[str, ...], other: tuple[str, ...]) -> bool:
     differing = line_simhash(one) ^ line_simhash(other)
     if differing.bit_count() > 16:
         return False
-    blocks = [differing >> low & (1 << high - low) - 1 for low, high in ((0, 12), (12, 25), (25, 38), (38, 51), (51, 64))]
+    blocks = [differing >> low & (1 << high - low) - 1 for low, high in pairwise([0, 12, 25, 38, 51, 64])]
     return blocks.count(0) >= 2 and 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 

@@ -56,7 +56,8 @@ def test_odd_texts_get_scores_that_do_not_depend_on_their_neighbours(spark, mode
     assert all(0 <= score <= 1 for _, score in scores)
     assert {(9001, 0), (9002, 0), (None, 0)} <= scores.keys()
     reordered = score_quality(documents(spark, odd_rows()[::-1]).coalesce(1), model)
-    assert sorted(score for (score,) in rows(reordered, "score")) == pytest.approx(sorted(s for _, s in scores.elements()))
+    expected = sorted(score for _, score in scores.elements())
+    assert sorted(score for (score,) in rows(reordered, "score")) == pytest.approx(expected)
 
 
 def test_a_model_without_labels_is_undecided(spark):

@@ -47,7 +47,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name, by_term
         encoder = tokens.Encoder(file.read())
     assert encoder.by_term == by_term
     generator = random.Random(0)
-    parts = [*"aAsSJIkΣςéÉÿßµª×÷!#-:?.,'1 \n\t\u00a0\u0301\u030c\u0307\x1c😀<", " The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+    parts = [*"aAsSJIkΣςéÉÿßµª×÷!#-:?.,'1 \n\t\u00a0\u0301\u030c\u0307\x1c😀<"]
+    parts += [" The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
     for _ in range(12):
         texts = [None, *("".join(generator.choices(parts, k=generator.randrange(25))) for _ in range(300))]
         ids, bounds = encoder.encode(pa.array(texts), *terms_of(texts))
@@ -58,8 +59,9 @@ def test_the_index_scores_by_the_bm25_formula():
     texts = ["red fox red den", "red red red hen", "fox", "blue hen", "", "den of the fox and the hen"]
     terms, vocabulary = terms_of(texts)
     index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(np.full(8, math.e), mean_terms=3.0), query_terms=9)
+    query = ["red", "fox", "den"]
     expected = [
-        sum(math.e * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 3)) for n in map(words.count, ["red", "fox", "den"]))
+        sum(math.e * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 3)) for n in map(words.count, query))
         for words in map(str.split, texts)
     ]
     assert index.scores(0) == pytest.approx(expected)

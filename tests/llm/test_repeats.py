@@ -26,7 +26,8 @@ def test_passages_copies_and_overlaps_are_removed_to_the_byte(spark):
         *((20 + i, edited(prose(2, 300), *range(i, 300, 10 + i))) for i in range(25)),
         *[(50, digits[:100]), (51, f"<{digits[:99]}>"), (52, f"({digits[:100]})")],
         *[(60, digits[200:260]), (61, digits[260:320]), (62, digits[200:320])],
-        *[(70, "a" * 100), (71, "b" * 101), (72, "é" * 80), (73, f"è{digits[400:500]}é"), (74, f"Ĩ{digits[400:500]}ê")],
+        *[(70, "a" * 100), (71, "b" * 101), (72, "é" * 80)],
+        *[(73, f"è{digits[400:500]}é"), (74, f"Ĩ{digits[400:500]}ê")],
         *odd_rows(),
     ]
     found = removed(spark, corpus, 100)
