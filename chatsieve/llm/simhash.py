@@ -18,7 +18,7 @@ from chatsieve.llm.buckets import as_other, bit_masks, bit_segments, split_by_si
 from chatsieve.llm.buffers import in_slices
 from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, stored, stored_summary, unpacked
 from chatsieve.operators.graph import connected_components
-from chatsieve.operators.joins import join_skewed
+from chatsieve.operators.joins import join_skewed, spread_by
 
 _SEED = 42
 
@@ -93,7 +93,7 @@ def _halfway_links(prints: DataFrame, max_distance: int) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The `doc`, `fingerprint` and `group` of each row. Copies enter the search as one fingerprint."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored_summary(prints.select("fingerprint").distinct(), "distinct")
+    distinct = stored_summary(spread_by(prints.select("fingerprint").distinct(), "fingerprint"), "distinct")
     components = connected_components(stored_summary(close_links(distinct, max_distance), "links"))
     linked = join_skewed(prints, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
     return linked.withColumn("group", F.coalesce("group", "fingerprint"))
