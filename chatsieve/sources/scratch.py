@@ -65,5 +65,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """At most two partitions per core, so that a narrow table is not written as a file per shuffle partition."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    """Fewer partitions, so that a narrow table is not written as a file per shuffle partition.
+
+    Each core still gets two tasks, and no task more than sixteen shuffle partitions.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, -(-shuffle_partitions // 16)))
