@@ -83,7 +83,7 @@ class Intake:
             if self._strict and self._seen.has(halted):
                 raise BadRecordError(self._seen.notes(self._seen.version())["halts"])
 
-    def _steps(self, records: DataFrame) -> Iterator[tuple[DataFrame, Extent]]:
+    def _steps(self, records: DataFrame, is_stored: bool = False) -> Iterator[tuple[DataFrame, Extent]]:
         """The records in consecutive ranges of offsets. The cuts depend on the records alone."""
         extent = _extent(records)
         if not extent.ranges:
@@ -92,6 +92,9 @@ class Intake:
         if extent.n_records <= self._max_records or low == high:
             yield records, extent
             return
+        if not is_stored:
+            # Filters do not reach the source of a micro-batch, but they skip most of a sorted copy.
+            records = materialize(records.sortWithinPartitions("log_offset"), "backlog")
         shift = ((high - low) // _CELLS).bit_length()
         cells = records.groupBy(F.shiftright("log_offset", shift)).count().collect()
         starts, size = [low], 0
@@ -100,7 +103,7 @@ class Intake:
                 starts, size = [*starts, cell << shift], 0
             size += count
         for start, end in zip(starts, [*starts[1:], high + 1]):
-            yield from self._steps(records.where(F.col("log_offset").between(start, end - 1)))
+            yield from self._steps(records.where(F.col("log_offset").between(start, end - 1)), is_stored=True)
 
     def _take(self, records: DataFrame, extent: Extent, batch: Batch, halted: Batch, handle: Handler) -> None:
         if parts := self._seen.overlapping(extent.ranges):
