@@ -6,6 +6,7 @@ suffix, and one with many by its own pages. How alike the members of a level are
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ PUBLIC_SUFFIX = r"(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*"
 # Prior strengths, in pages: the limits of an estimate, and the value where the labels allow none.
 _WEAKEST, _STRONGEST, _UNKNOWN = 2.0, 1000.0, 20.0
 
+_DOMAIN = ["suffix", "domain"]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,16 +76,16 @@ def judge_urls(
 def site_reputations(outcomes: DataFrame, confidence: float, public_suffix: str) -> DataFrame:
     """The posterior mean `reputation` and `upper_bound` of each host name `site`, from outcomes `good`.
 
-    The belief starts uniform and walks down the levels. At each it takes in the labels outside the host's
-    own branch, so that no label counts twice, and is then widened by the spread of the next level. The
-    bound is that of a normal distribution with the posterior's mean and variance.
+    Evidence goes up the levels, where a member's labels tell its parent only as much as siblings are alike,
+    so that one large host does not speak for its domain. A uniform belief then walks down. At each level it
+    takes in the evidence outside the host's own branch, so that no label counts twice, and is widened by
+    the next level's spread. The bound is that of a normal distribution with the posterior's mean and variance.
     """
 
     def ending(pattern: str) -> Column:
         return F.regexp_extract("site", rf"(?:^|\.)({pattern})\z", 1)
 
     address = F.col("site").rlike(r"^[\d.]*\z|^\[")
-    counts = named(n="sum(n)", good="sum(good)")
     sites = outcomes.groupBy("site").agg(*named(n="count(good)", good="count_if(good)"))
     sites = sites.withColumns(
         {
@@ -92,26 +94,37 @@ def site_reputations(outcomes: DataFrame, confidence: float, public_suffix: str)
         }
     )
     sites = stored_summary(sites, "sites")
-    domains = stored_summary(sites.groupBy("suffix", "domain").agg(*counts), "domains")
-    suffixes = domains.groupBy("suffix").agg(*counts)
-    all_n, all_good = (count or 0 for count in suffixes.agg(*counts).first())
-    rate = (all_good + 1) / (all_n + 2)
-
-    beliefs = join_skewed(sites, domains.toDF("suffix", "domain", "domain_n", "domain_good"), ["suffix", "domain"])
+    (rate,) = sites.selectExpr("coalesce((sum(good) + 1) / (sum(n) + 2), 0.5D)").first()
+    site_likeness = _prior_strength(sites, _DOMAIN, rate)
+    domains = stored_summary(sites.groupBy(*_DOMAIN).agg(*_evidence(site_likeness)), "domains")
+    domain_likeness = _prior_strength(domains, ["suffix"], rate)
+    suffixes = stored_summary(domains.groupBy("suffix").agg(*_evidence(domain_likeness)), "suffixes")
+    suffix_likeness = _prior_strength(suffixes, [], rate)
+    all_n, all_good = (F.lit(count or 0.0) for count in suffixes.agg(*_evidence(suffix_likeness)).first())
+
+    beliefs = join_skewed(sites, domains.toDF(*_DOMAIN, "domain_n", "domain_good"), _DOMAIN)
     beliefs = join_skewed(beliefs, suffixes.toDF("suffix", "suffix_n", "suffix_good"), ["suffix"])
-    beliefs = beliefs.withColumns({"mean": F.lit(0.5), "strength": F.lit(2.0)})
-    for n, good, likeness in (
-        (f"{all_n} - suffix_n", f"{all_good} - suffix_good", _prior_strength(suffixes, [], rate)),
-        ("suffix_n - domain_n", "suffix_good - domain_good", _prior_strength(domains, ["suffix"], rate)),
-        ("domain_n - n", "domain_good - good", _prior_strength(sites, ["suffix", "domain"], rate)),
-    ):
-        widened = F.expr(f"1 / (1 / strength + 1 / {likeness!r}D)")
-        beliefs = _updated(beliefs, n, good).withColumn("strength", widened)
+    beliefs = beliefs.withColumns({"all_n": all_n, "all_good": all_good, "mean": F.lit(0.5), "strength": F.lit(2.0)})
+    levels = pairwise(["all_", "suffix_", "domain_", ""])
+    for (parent, own), likeness in zip(levels, (suffix_likeness, domain_likeness, site_likeness)):
+        others = (f"({parent}{count} - {_passed_up(own, count, likeness)})" for count in ("n", "good"))
+        beliefs = _updated(beliefs, *others).withColumn("strength", F.expr(f"1 / (1 / strength + 1 / {likeness!r}D)"))
     spread = f"{NormalDist().inv_cdf(confidence)!r}D * sqrt(mean * (1 - mean) / (strength + 1))"
-    posteriors = beliefs.selectExpr("site", "mean AS reputation", f"least(mean + {spread}, 1D) AS upper_bound")
+    posteriors = _updated(beliefs, "n", "good").selectExpr(
+        "site", "mean AS reputation", f"least(mean + {spread}, 1D) AS upper_bound"
+    )
     return stored_summary(posteriors, "reputations")
 
 
+def _passed_up(level: str, count: str, likeness: float) -> str:
+    """SQL for what a count of a member is worth to its parent: all of it if small, and `likeness` at most."""
+    return f"{level}{count} / (1 + {level}n / {likeness!r}D)"
+
+
+def _evidence(likeness: float) -> list[Column]:
+    return named(**{count: f"sum({_passed_up('', count, likeness)})" for count in ("n", "good")})
+
+
 def _updated(beliefs: DataFrame, n: str, good: str) -> DataFrame:
     """The beta distributions (mean, strength) after `n` more labels of which `good` are good."""
     strength = f"(strength + {n})"

@@ -15,7 +15,8 @@ SPOILERS = [
     lambda text: text.replace(" ", " ~ "),
     lambda text: " ".join([text.split()[1]] * 60),
 ]
-CORPUS = [(i, paragraphs(i, 1 + i % 5) if i % 4 else SPOILERS[i % 3](paragraphs(i, 3))) for i in range(400)]
+TEXTS = [paragraphs(i, n_lines=1 + i % 5, n_words=5 + i % 97) for i in range(400)]
+CORPUS = [(i, text if i % 4 else SPOILERS[i % 3](text)) for i, text in enumerate(TEXTS)]
 
 
 @pytest.fixture(scope="module")
