@@ -17,15 +17,20 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words in a window of three that occurs more than once in the text.
 
-    Sorting a text's windows puts equal ones side by side, so the work on a long text is n log n.
+    Sorting a text's windows puts equal ones side by side, so the work on a long text is n log n. All are
+    sorted as numbers, a hash above a position. Only those whose hash repeats are then sorted by their words.
     """
-    window = "struct(concat_ws(' ', word, words[at + 1], words[at + 2]) AS phrase, at)"
+    number = "shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 31) | at"
+    same_hash = " OR ".join(f"shiftright(number ^ get(numbers, i {step} 1), 31) = 0" for step in "-+")
+    suspects = f"transform(filter(numbers, (number, i) -> {same_hash}), number -> int(number & {2**31 - 1}))"
+    window = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at)"
     texts = (
         docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", F.expr(f"regexp_extract_all(text, {_WORD}, 0)"))
         .withColumn("lines", F.expr(rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})"))
         .withColumn("starts", F.expr("slice(words, 1, greatest(size(words) - 2, 0))"))
-        .withColumn("windows", F.expr(f"sort_array(transform(starts, (word, at) -> {window}))"))
+        .withColumn("numbers", F.expr(f"sort_array(transform(starts, (word, at) -> {number}))"))
+        .withColumn("windows", F.expr(f"sort_array(transform({suspects}, at -> {window}))"))
     )
     repeated = "filter(windows, (w, i) -> w.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase))"
     covered = f"array_distinct(flatten(transform({repeated}, w -> array(w.at, w.at + 1, w.at + 2))))"
