@@ -12,7 +12,7 @@ from chatsieve.sources.tables import SCHEMAS
 from chatsieve.sources.topics import OUTPUT_TOPIC, FolderTopic
 from chatsieve.sources.versioned import VersionedTable
 from tests.support.awkward import awkward_rows
-from tests.support.frames import arrow_table, bag, rows
+from tests.support.frames import arrow_table, at, bag, rows
 from tests.support.runs import JOBS, run_sql
 
 
@@ -62,9 +62,12 @@ def test_output_logs_grow_to_those_of_a_fresh_run_and_no_further(spark, folders,
         for name, result in run_each(spark, names, data, tmp_path).items():
             assert bag(result) == bag(run_sql(name, folders["awkward"]))
             grown, fresh = (output_log(spark, work / name) for work in (tmp_path, tmp_path / "fresh"))
-            assert bag(grown.drop("log_offset")) == bag(fresh.drop("log_offset"))
+            # Offsets depend on the loads, also those of the service's own message log.
+            offsets = ["log_offset", "source_offset"] if name == "run_moderation_service" else ["log_offset"]
+            assert bag(grown.drop(*offsets)) == bag(fresh.drop(*offsets))
     rejects = VersionedTable(spark, tmp_path / "write_filtered" / "quarantine").read()
-    assert bag(rejects, *POSITION, "status") == bag(run_sql("replay_quarantine", folders["awkward"]), *POSITION, "status")
+    bad = run_sql("replay_quarantine", folders["awkward"])
+    assert bag(rejects, *POSITION, "status") == bag(bad, *POSITION, "status")
     assert set(rows(rejects.drop("status"))) <= set(tables["message_topic"])
 
 
