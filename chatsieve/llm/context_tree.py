@@ -21,6 +21,7 @@ from chatsieve.llm import buffers
 from chatsieve.llm.buffers import Texts
 from chatsieve.llm.documents import keyed_texts, stored_step, stored_summary
 from chatsieve.llm.key_tables import count_keys, sum_values
+from chatsieve.operators.joins import spread_by
 
 # This byte is not valid in UTF-8. It fills the context before a text and marks the text's end.
 BOUNDARY = 0xFF
@@ -68,17 +69,25 @@ def _gram_costs(grams: DataFrame, depth: int) -> DataFrame:
     Grams that were never learned from take part with a count of zero. That changes no weight, and gives
     every context a path down to a leaf. No join has a hot key, as a node has at most 256 children.
     """
-    byte, context = f"256 + shiftright(key, {8 * depth})", f"key & {256**depth - 1}L"
-    decisions = grams.selectExpr("*", "explode(sequence(0, 7)) AS place").selectExpr(
-        "key",
-        "n",
-        f"shiftleft(shiftright({byte}, place + 1), {8 * depth}) | {context} AS node",
-        f"getbit({byte}, place) = 1 AS one",
+
+    def decision(place: int | str) -> str:
+        return f"shiftright(256 + byte, {place} + 1)"
+
+    def chance(place: int) -> str:
+        return f"abs(1 - getbit(byte, {place}) - chances[{decision(place)}])"
+
+    mask = f"{256**depth - 1}L"
+    grams = grams.selectExpr("*", f"key & {mask} AS context", f"shiftright(key, {8 * depth}) AS byte")
+    leaves = (
+        spread_by(grams, "context")
+        .selectExpr("*", "explode(sequence(0, 7)) AS place")
+        .groupBy("context", F.expr(f"shiftleft({decision('place')}, {8 * depth}) | context AS node"))
+        .agg(*named(zeros="sum(n - n * getbit(byte, place))", ones="sum(n * getbit(byte, place))"))
     )
-    leaves = decisions.groupBy("node").agg(*named(zeros="sum(if(one, 0, n))", ones="sum(if(one, n, 0))"))
-    chances = stored_step(leaves, partial(_leaf_chances, depth=depth), "chances")
-    costs = decisions.join(chances, "node").groupBy("key", "n")
-    return costs.agg(F.expr("-sum(log2(if(one, chance, 1 - chance))) AS bits"))
+    by_context = _leaf_chances(leaves.drop("context"), depth).groupBy(F.expr(f"node & {mask} AS context"))
+    chances = F.expr(f"map_from_entries(collect_list((shiftright(node, {8 * depth}), chance))) AS chances")
+    bits = f"-log2({' * '.join(map(chance, range(8)))})"
+    return grams.join(by_context.agg(chances), "context").selectExpr("key", "n", f"{bits} AS bits")
 
 
 def _leaf_chances(leaves: DataFrame, depth: int) -> DataFrame:

@@ -23,6 +23,9 @@ type KeyFinder = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 FREQUENT_KEYS = 1 << 20
 # A task merges its partial counts at this many, and hands them on once half as many are distinct.
 _HELD_COUNTS = 1 << 21
+# The hash tables of pandas crowd keys that differ in few bits. An odd factor scatters them one to one.
+_SCATTER = 0x2545F4914F6CDD1D
+_GATHER = np.uint64(pow(_SCATTER, -1, 2**64)).astype(np.int64)
 
 
 def count_keys(rows: DataFrame, find_keys: KeyFinder) -> DataFrame:
@@ -51,15 +54,16 @@ def sum_values(rows: DataFrame, find_keys: KeyFinder, table: DataFrame) -> DataF
     where the text is. Only the others, each once per document, go through a join with the whole table.
     """
     names = [name for name in table.columns if name not in ("key", "n")]
-    frequent = _most_frequent(table).select("key", *names).toArrow()
+    # The keys that enter a hash table first are found fastest.
+    frequent = _most_frequent(table).toArrow().sort_by([("n", "descending")]).select(["key", *names])
     shared = rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value[0])
+        index = pd.Index(shared.value[0] * _SCATTER)
         columns = [np.append(values, 0.0) for values in shared.value[1:]]
         for batch in buffers.in_slices(batches):
             keys, bounds = find_keys(buffers.as_texts(batch["text"]))
-            found = index.get_indexer(keys)
+            found = index.get_indexer(keys * _SCATTER)
             sums = {name: range_sums(values[found], bounds) for name, values in zip(names, columns)}
             rare = _counted_by_text(keys, np.flatnonzero(found < 0), bounds)
             yield pa.record_batch(
@@ -93,8 +97,8 @@ def _most_frequent(table: DataFrame) -> DataFrame:
 def _totals(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some (keys, counts), and their summed counts."""
     keys, counts = (np.concatenate(arrays) for arrays in zip(*parts))
-    codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, counts, len(distinct)).astype(np.int64)
+    codes, distinct = pd.factorize(keys * _SCATTER, size_hint=len(keys) // 4)
+    return distinct * _GATHER, np.bincount(codes, counts, len(distinct)).astype(np.int64)
 
 
 def _counted_by_text(keys: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
