@@ -68,7 +68,7 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     coarse = stored_summary(sift_windows(texts, n_bytes, length, (length + 1) // 2), "coarse")
     (n_open,) = coarse.where("NOT repeated").selectExpr("coalesce(sum(n), 0)").first()
-    fine = stored_summary(sift_windows(_with_open_runs(texts, coarse), n_open, length, length - length // 32), "fine")
+    fine = stored_summary(sift_windows(_with_open_runs(texts, coarse), n_open, length, length - length // 50), "fine")
     suffixes = stored_summary(_suffixes(_with_open_runs(texts, fine), length), "suffixes")
     found = [
         coarse.where("repeated").drop("repeated"),
