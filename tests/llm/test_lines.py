@@ -27,7 +27,8 @@ def fuzzy_corpus():
         *((i, f"{prose(100 + i)}\n\n{line}\n* * *") for i, line in enumerate(variants)),
         (200, "Accept all cookies!\nACCEPT   all, cookies\nAccept no cookies"),
         (201, "accept all cookies"),
-        (202, edited(prose(9008, 20_000), 5)[::-1]),
+        *[(202, f"{paragraphs(202, 2)}\nAccept all cookies")] * 2,
+        *[(203, f"{prose(203, 200)}\n{prose(203, 200)} More.")] * 400,
         *odd_rows(),
     ]
 
