@@ -70,8 +70,8 @@ def pack_by_retrieval(
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
     schema = f"doc {DOC_TYPE}, key_term bigint, n_bytes bigint, n_terms bigint, block int, counts binary"
-    survey = stored(texts.mapInArrow(_surveyed, schema), "survey")
-    statistics = context.broadcast(tuple(_statistics(survey)))
+    census = stored(texts.mapInArrow(_counted, schema), "census")
+    statistics = context.broadcast(tuple(_statistics(census)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
@@ -102,7 +102,7 @@ def pack_by_retrieval(
 
     # Repeats of a row are interchangeable, so any numbering spreads them over the shards that they span.
     repeat = f"pmod(spark_partition_id(), copies) * (octet_length(text) + {_ROW_BYTES})"
-    sharded = join_skewed(texts, _positions(survey.where("doc IS NOT NULL")), ["doc"]).selectExpr(
+    sharded = join_skewed(texts, _positions(census.where("doc IS NOT NULL")), ["doc"]).selectExpr(
         f"(position + if(size > {shard_bytes}, {repeat}, 0)) div {shard_bytes} AS shard",
         "position",
         "doc.id AS doc_id",
@@ -164,7 +164,7 @@ def _filled(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[
             start, room = start + length, room - length or window
 
 
-def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and then rows without a `doc`: the task's document `counts` in each `block`."""
     frequencies, rows = np.zeros(TERM_SLOTS, "<i4"), None
     for batch in buffers.in_slices(batches):
@@ -193,14 +193,14 @@ def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(blank | {"block": np.arange(_SLOT_BLOCKS, dtype=np.int32), "counts": counts})
 
 
-def _statistics(survey: DataFrame) -> Statistics:
+def _statistics(census: DataFrame) -> Statistics:
     def summed(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (buffers.as_texts(batch["counts"]).data.view("<i4").reshape(len(batch), -1) for batch in batches)
         total = sum(part.sum(axis=0, dtype=np.int64) for part in parts)
         yield pa.record_batch({"block": pa.array(block), "counts": [total]})
 
-    n_docs, mean_terms = survey.selectExpr("count(n_terms)", "avg(n_terms)").first()
-    blocks = survey.where("block IS NOT NULL").select("block", "counts").groupBy("block")
+    n_docs, mean_terms = census.selectExpr("count(n_terms)", "avg(n_terms)").first()
+    blocks = census.where("block IS NOT NULL").select("block", "counts").groupBy("block")
     totals = blocks.applyInArrow(summed, "block int, counts array<bigint>").toArrow().sort_by("block")
     frequencies = totals["counts"].combine_chunks().flatten().to_numpy()
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
