@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.functions import once
-
 
 def split_lines(texts: DataFrame) -> DataFrame:
     """One row for each `line` of `text`, with its `line_no` from 0. The empty text is one empty line."""
@@ -12,11 +10,11 @@ def split_lines(texts: DataFrame) -> DataFrame:
 
 
 def without_lines(rows: DataFrame) -> DataFrame:
-    """Add the `lines` of `row.text`, and as `kept_text` the text without the line numbers in `removed`.
+    """Add as `kept_text` the text `row.text` without the line numbers in `removed`.
 
-    Where `removed` is null, the text stays as it is, a null text too.
+    Where `removed` is null, the text stays as it is, a null text too. The lines are bound to a variable, so
+    that a text is split once wherever Spark copies the expression to.
     """
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
-    return rows.select("*", once(F.split(F.coalesce("row.text", F.lit("")), "\n")).alias("lines")).withColumn(
-        "kept_text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(F.expr(kept), "\n"))
-    )
+    kept = "transform(array_except(sequence(0, size(parts) - 1), removed), number -> parts[number])"
+    shortened = rf"transform(array(split(row.text, '\n')), parts -> array_join({kept}, '\n'))[0]"
+    return rows.withColumn("kept_text", F.expr(f"if(removed IS NULL, row.text, {shortened})"))

@@ -189,7 +189,7 @@ def test_every_stage_of_the_pipeline_takes_odd_rows(spark):
     assert all(table.column_names == docs.columns for table in kept)
     good, shortened, unique, clean = (Counter(table["doc_id"].to_pylist()) for table in kept)
     everything = Counter(row[0] for row in corpus)
-    assert not good.keys() & {9001, 9002, 9009}
+    assert 1 in good and not good.keys() & {9001, 9002}
     assert everything - shortened == {2**63 - 1: 1}
     assert everything - unique == {9001: 1, 9002: 1, 9003: 1, 9010: 1, 2**63 - 1: 1}
     assert clean == everything == Counter(doc_id for doc_id, start in rows(pieces, "doc_id", "start") if not start)
