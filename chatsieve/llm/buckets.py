@@ -38,3 +38,10 @@ def split_by_size(members: DataFrame, count_one_in: int = 1) -> tuple[DataFrame,
 def as_other(members: DataFrame) -> DataFrame:
     """The right side of a join on `bucket`, with `other_` before the name of every other column."""
     return members.withColumnsRenamed({name: f"other_{name}" for name in members.columns if name != "bucket"})
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Each member of a small bucket beside each `as_other`. Renaming last lets both sides share one shuffle."""
+    others = (f"other.{name} AS other_{name}" for name in members.columns if name != "bucket")
+    joined = members.alias("one").join(members.alias("other"), F.expr("one.bucket = other.bucket"))
+    return joined.selectExpr("one.*", *others)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chatsieve.llm.buckets import as_other, bit_masks, bit_segments, split_by_size
+from chatsieve.llm.buckets import bit_masks, bit_segments, meetings, split_by_size
 from chatsieve.llm.buffers import in_slices
 from chatsieve.llm.documents import DOC_TYPE, keyed_texts, packed, stored, stored_summary, unpacked
 from chatsieve.operators.graph import connected_components
@@ -67,7 +67,7 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     # Equal segments meet under every wildcard, of which only the first counts.
     firsts = ", ".join(str(segment.start) for segment in segments)
     verified = (
-        small.join(as_other(small), "bucket")
+        meetings(small)
         .selectExpr("fingerprint AS a", "other_fingerprint AS b", "wildcard", "other_wildcard")
         .where(f"a < b AND wildcard = other_wildcard AND bit_count(a ^ b) <= {max_distance}")
         .where(f"getbit(a ^ b, wildcard) = 1 OR wildcard IN ({firsts})")
