@@ -14,7 +14,7 @@ from chatsieve.sources.paths import SharedPath
 from chatsieve.sources.scratch import materialize
 
 # Every token counts towards one of this many weights, chosen by its hash.
-_TOKEN_WEIGHTS = 1 << 18
+_TOKEN_WEIGHTS = 1 << 16
 # The precision of the normal prior on a weight, which keeps those of rare tokens near zero.
 _PRIOR_PRECISION = 8.0
 
@@ -47,7 +47,7 @@ def train_abuse_model(labelled: DataFrame, banned: WordIndex) -> PipelineModel:
     stages = [
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_TOKEN_WEIGHTS, binary=True),
         VectorAssembler(inputCols=["hashed", "banned"], outputCol="features"),
-        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=1e-4),
+        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, tol=1e-3, maxIter=2**31 - 1),
     ]
     return Pipeline(stages=stages).fit(examples)
 
