@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.functions import named
 from chatsieve.functions.lists import listed_names
+from chatsieve.operators.graph import connected_components
 from chatsieve.operators.joins import join_skewed, join_tiled
 from chatsieve.sources.scratch import materialize
 
@@ -23,13 +24,10 @@ def similar_block_lists(
 
     Copies of a list are compared once, and their owners are paired up only for the result.
     """
-    owners = materialize(
-        block_table.select("rule_key", F.sort_array(listed_names("rule_value")).alias("names"))
-        .where(f"size(names) >= {min_names}")
-        .selectExpr("*", "unhex(sha2(array_join(names, ';'), 256)) AS set_id"),
-        "owners",
-    )
-    similar = _similar_sets(owners.select("set_id", "names").distinct(), threshold)
+    owners = _owners(block_table, min_names)
+    sets = owners.select("set_id", "names").distinct()
+    candidates = _candidates(_rarest_names(sets, threshold), threshold).union(sets.select("set_id", "set_id"))
+    similar = _verified(candidates, sets, threshold)
     ones = join_skewed(owners.selectExpr("rule_key AS one", "set_id"), similar, ["set_id"])
     others = owners.selectExpr("rule_key AS other", "set_id AS other_id")
     return (
@@ -39,9 +37,64 @@ def similar_block_lists(
     )
 
 
-def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each similar pair (set_id, other_id) once, and every set with itself."""
-    candidates = _candidates(sets, threshold).union(sets.select("set_id", "set_id"))
+def shared_list_groups(block_table: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+    """Each user who blocks anybody, in the group that chains of lists with at least that similarity connect.
+
+    Copies of a list are one set in the search, so the work and the result stay linear in their owners.
+    """
+    owners = _owners(block_table, 1)
+    sets = owners.groupBy("set_id").agg(*named(names="first(names)", n_equal="count(*)", owner="min(rule_key)"))
+    sets = materialize(sets, "sets")
+    linked = _linked_sets(sets.select("set_id", "names"), threshold)
+    sets = sets.join(linked, "set_id", "left").selectExpr(
+        "set_id", "bigint(size(names)) AS n_names", "n_equal", "owner", "coalesce(group, set_id) AS group"
+    )
+    groups = sets.groupBy("group").agg(*named(group_name="min(owner)", group_size="sum(n_equal)", n_lists="count(*)"))
+    users = owners.selectExpr("rule_key AS user_name", "set_id")
+    return join_skewed(users, join_skewed(sets, groups, ["group"]), ["set_id"]).select(
+        "user_name", "n_names", "n_equal", "group_name", "group_size", "n_lists"
+    )
+
+
+def _owners(block_table: DataFrame, min_names: int) -> DataFrame:
+    """Each rule_key with its sorted, distinct `names` and their digest `set_id`."""
+    return materialize(
+        block_table.select("rule_key", F.sort_array(listed_names("rule_value")).alias("names"))
+        .where(f"size(names) >= {min_names}")
+        .selectExpr("*", "unhex(sha2(array_join(names, ';'), 256)) AS set_id"),
+        "owners",
+    )
+
+
+def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The connected `group` of each `set_id` that is similar to another.
+
+    The sets that share a rare name are first compared with one of them, its pivot, which connects a family of
+    near copies in linear work. Only those left outside the pivot's group then meet the other sets of that name.
+    """
+
+    def links(met: DataFrame) -> DataFrame:
+        pairs = met.selectExpr("least(set_id, other_id) AS set_id", "greatest(set_id, other_id) AS other_id")
+        similar = _verified(pairs.where("set_id <> other_id").distinct(), sets, threshold)
+        return materialize(similar.selectExpr("set_id AS a", "other_id AS b"), "links")
+
+    rarest = _rarest_names(sets, threshold)
+    luck = "struct(xxhash64(name, set_id), set_id)"
+    pivots = rarest.groupBy("name").agg(*named(other_id=f"min_by(set_id, {luck})"))
+    families = connected_components(links(join_skewed(rarest, pivots, ["name"]))).toDF("set_id", "group")
+
+    members = join_skewed(rarest, families, ["set_id"], "left").withColumn("group", F.coalesce("group", "set_id"))
+    members = materialize(members, "members")
+    pivots = members.groupBy("name").agg(*named(pivot_group=f"min_by(group, {luck})"))
+    strays = join_skewed(members, pivots, ["name"], where="group <> pivot_group").selectExpr(
+        "set_id AS other_id", "size AS other_size", "rest AS other_rest", "name", "group AS other_group"
+    )
+    met = join_tiled(members, strays, "name", "set_id").where(f"group <> other_group AND {_can_be_similar(threshold)}")
+    return connected_components(links(met).union(families)).toDF("set_id", "group")
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs (set_id, other_id) among the candidates."""
     candidates = join_skewed(candidates, sets, ["set_id"])
     return (
         join_skewed(candidates, sets.toDF("other_id", "other_names"), ["other_id"])
@@ -52,17 +105,15 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different sets that share a name rare enough for them to be similar.
+def _rarest_names(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `name` that can be the first that a set of this `size` shares with a similar one.
 
-    With each set's rarest names first, `rest` counts its names from one name on. From their first
-    common name on, both sets must still have as many names as they need to share, which for a
-    threshold t is t / (1 + t) of their two sizes together.
+    With each set's rarest names first, `rest` counts its names from that one on.
     """
     entries = sets.selectExpr("set_id", "explode(names) AS name")
     popularity = entries.groupBy("name").agg(F.count("*").alias("n_sets"))
     top, bottom = threshold.numerator, threshold.denominator
-    rarest = materialize(
+    return materialize(
         join_skewed(entries, popularity, ["name"])
         .groupBy("set_id")
         .agg(*named(size="count(*)", ranked="sort_array(collect_list(struct(n_sets, name)))"))
@@ -72,12 +123,23 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"rest * {bottom} >= size * {top}"),
         "rarest",
     )
+
+
+def _can_be_similar(threshold: Fraction) -> str:
+    """From their first common name on, two sets must still have the t / (1 + t) of their sizes that they share."""
+    top, bottom = threshold.numerator, threshold.denominator
+    return f"least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}"
+
+
+def _candidates(rarest: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different sets that share a name rare enough for them to be similar."""
+    top, bottom = threshold.numerator, threshold.denominator
     smaller = rarest.where(f"rest * {top + bottom} >= size * {2 * top}")
     larger = rarest.toDF("other_id", "other_size", "other_rest", "name")
     return (
         join_tiled(smaller, larger, "name", "set_id")
         .where("size < other_size OR (size = other_size AND set_id < other_id)")
-        .where(f"least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}")
+        .where(_can_be_similar(threshold))
         .select("set_id", "other_id")
         .distinct()
     )

@@ -1,18 +1,26 @@
 """Jobs that write, read, convert and repair raw logs."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chatsieve.operators import publishing, records, repair, rules
+from chatsieve.concurrency import side_by_side
+from chatsieve.operators import publishing, records, repair, rollback, rules
 from chatsieve.plans.shared_sql import PAYLOAD, WITH, in_turn, masked
 from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS, POSITION
 from chatsieve.sources import topics
 from chatsieve.sources.tables import Tables
 
+RESTORE_POINT = datetime(2025, 5, 5, tzinfo=UTC)
+
+_RULE_TOPICS = {"block_topic": topics.BLOCKS_TOPIC, "word_topic": topics.WORDS_TOPIC}
+
 
 def _final_rules(tables: Tables) -> list[DataFrame]:
     """The block table and the word table after the whole of their raw logs."""
-    return [rules.rule_table(rules.decode_changelog(tables[name])) for name in ("block_topic", "word_topic")]
+    return [rules.rule_table(rules.decode_changelog(tables[name])) for name in _RULE_TOPICS]
 
 
 def _published_rules(log: topics.Topic) -> DataFrame:
@@ -127,6 +135,30 @@ SELECT log_name, log_partition, log_offset, ts, rule_key, rule_value,
 FROM (SELECT 'blocks' AS log_name, * FROM block_changes UNION ALL SELECT 'words', * FROM word_changes)"""
 
 
+def roll_back_rules(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    restore_point: datetime = RESTORE_POINT,
+    retries: int = topics.RETRIES,
+    acks: str = topics.ACKS,
+) -> DataFrame:
+    """Undo bad rule changes: append what returns copies of both rule logs to their state at an earlier instant.
+
+    The result is the appended records as read back: for each key whose rule has changed since, an 'upsert' or a
+    'delete' with the old and the restored value. Run again on the same logs and `work_dir`, it appends nothing.
+    To roll back a live log in place, give it to `chatsieve.operators.rollback.roll_back`.
+    """
+    work = Workspace(spark, data_dir, work_dir)
+
+    def roll_back(log_name: str, table: str) -> DataFrame:
+        log = topics.open_topic(spark, work.copy_of_log(table), _RULE_TOPICS[table], retries=retries, acks=acks)
+        return rollback.roll_back(log, restore_point).selectExpr(f"'{log_name}' AS log_name", "*")
+
+    blocks, words = side_by_side(partial(roll_back, "blocks", "block_topic"), partial(roll_back, "words", "word_topic"))
+    return blocks.union(words)
+
+
 def write_filtered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate the raw logs in one batch into an output log, and show its records as sent.
 

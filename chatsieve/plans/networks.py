@@ -89,6 +89,30 @@ FROM counted a JOIN counted b ON a.author = b.author AND a.user_name < b.user_na
 GROUP BY user_a, user_b, a.size, b.size HAVING 10 * n_shared >= 7 * (a.size + b.size - n_shared)"""
 
 
+def shared_list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each user in the group of equal or nearly equal block lists.
+
+    Two users are linked if at least 70% of the names of either are on both lists, and chains of links make a
+    group. Each user who blocks anybody gets one row: their number of names and of users with just that set, and
+    their group's first user, size and number of different lists.
+    """
+    return similar_lists.shared_list_groups(rule_table(Tables(spark, data_dir)["block_log"]))
+
+
+SHARED_LIST_GROUPS_SQL = f"""{WITH},
+lists AS (SELECT user_name, list(author ORDER BY author) AS names, count(*) AS size FROM edges GROUP BY user_name),
+counted AS (SELECT user_name, author, size FROM edges JOIN lists USING (user_name)),
+links AS (
+    SELECT a.user_name, b.user_name AS other FROM counted a JOIN counted b USING (author)
+    GROUP BY a.user_name, b.user_name, a.size, b.size HAVING 10 * count(*) >= 7 * (a.size + b.size - count(*))
+),
+reached AS (FROM links UNION SELECT r.user_name, l.other FROM reached r JOIN links l ON l.user_name = r.other),
+grouped AS (SELECT user_name, min(other) AS group_name, count(*) AS group_size FROM reached GROUP BY user_name)
+SELECT user_name, size AS n_names, count(*) OVER (PARTITION BY names) AS n_equal, group_name, group_size,
+       count(DISTINCT names) OVER (PARTITION BY group_name) AS n_lists
+FROM lists JOIN grouped USING (user_name)"""
+
+
 def block_evasion_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new accounts that mainly write to people who had blocked one and the same other author.
 

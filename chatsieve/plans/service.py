@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.analytics.logs import halt_report
 from chatsieve.concurrency import side_by_side
-from chatsieve.errors import BAD_RECORD, BadRecordError
+from chatsieve.errors import BAD_RECORD, BadRecordError, OnError
 from chatsieve.functions.lists import list_items
 from chatsieve.operators.records import decode_messages
 from chatsieve.operators.rules import decode_changelog
@@ -18,7 +18,9 @@ from chatsieve.plans.workspace import Workspace
 from chatsieve.schemas import MESSAGE_FIELDS
 from chatsieve.sources.replay import Replay
 from chatsieve.sources.scratch import materialize
-from chatsieve.sources.topics import OUTPUT_TOPIC
+from chatsieve.sources.topics import OUTPUT_TOPIC, RETRIES, FolderTopic
+from chatsieve.sources.versioned import VersionedTable
+from chatsieve.streaming.backlog import Backlog
 from chatsieve.streaming.batches import running
 from chatsieve.streaming.moderation import moderate_stream, moderate_typed_stream
 from chatsieve.streaming.rule_tables import StoredRules, maintain_rule_table, store_rules
@@ -27,6 +29,9 @@ from chatsieve.streaming.service import ModerationService, ServiceSettings
 # The UTC dates on which the second and the third wave of the archive begin.
 WAVE_STARTS = ("2025-03-24", "2025-04-14")
 
+# Unless told otherwise, a step through a backlog takes at most this many records of each log partition.
+STEP_RECORDS = 100_000
+
 
 def _maintained(work: Workspace, topic: str) -> DataFrame:
     """The rule table that a stream builds from one of the raw logs."""
@@ -98,6 +103,51 @@ FROM (SELECT *, {in_turn("topic_words")} AS words
       FROM decoded ANTI JOIN topic_pairs USING (recipient, author) WHERE status = 'ok')"""
 
 
+def drain_message_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    step_records: int | None = None,
+    max_steps: int | None = None,
+    on_error: OnError = "quarantine",
+    retries: int = RETRIES,
+) -> DataFrame:
+    """Catch up after an outage: moderate the backlog in bounded steps, each saved before the next begins.
+
+    A step takes the next `step_records` of each log partition: by default a quarter of the largest one, but
+    at most 100,000. The result is the ledger. For each step and partition it has the offsets taken, the records
+    rejected, blocked, delivered and masked, and those still waiting. A later run with the same `work_dir` goes
+    on after a failure or after `max_steps`, and takes the records that have come since.
+    """
+    work = Workspace(spark, data_dir, work_dir)
+    records = work.tables["message_topic"]
+    if step_records is None:
+        sizes = records.groupBy("log_partition").agg(F.count_distinct("log_offset").alias("n"))
+        step_records = min(sizes.selectExpr("coalesce((max(n) + 3) div 4, 1)").first()[0], STEP_RECORDS)
+    output = FolderTopic(spark, work.path(OUTPUT_TOPIC), OUTPUT_TOPIC, retries=retries)
+    quarantine = VersionedTable(spark, work.path("quarantine"), retries=retries)
+    backlog = Backlog(*_topic_rules(work), output, quarantine, work.progress, on_error, retries)
+    return backlog.drain(records, step_records, max_steps)
+
+
+DRAIN_MESSAGE_BACKLOG_SQL = f"""{WITH},
+queued AS (
+    SELECT d.*, {in_turn("topic_words")} AS words, status = 'ok' AND p.author IS NULL AS passes,
+           row_number() OVER (PARTITION BY log_partition ORDER BY log_offset) AS place,
+           count(*) OVER (PARTITION BY log_partition) AS total
+    FROM decoded d LEFT JOIN topic_pairs p ON p.recipient = d.recipient AND p.author = d.author
+),
+stepped AS (
+    SELECT *, CAST((place - 1) // least((max(total) OVER () + 3) // 4, {STEP_RECORDS}) + 1 AS INTEGER) AS step_no
+    FROM queued
+)
+SELECT step_no, log_partition, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       count(*) FILTER (status <> 'ok') AS n_rejected, count(*) FILTER (status = 'ok' AND NOT passes) AS n_blocked,
+       count(*) FILTER (passes) AS n_delivered, count(*) FILTER (passes AND {masked("words")} <> message) AS n_masked,
+       min(total - place) AS n_waiting
+FROM stepped GROUP BY step_no, log_partition"""
+
+
 def moderate_stream_strict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Moderate until a bad record halts the stream, and report where each partition is stuck.
 

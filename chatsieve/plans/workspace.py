@@ -39,6 +39,16 @@ class Workspace:
     def log(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, self.path(name), name)
 
+    def copy_of_log(self, name: str) -> str:
+        """The folder of a writable copy of an input log. Once that has grown it gets a new one, or offsets clash."""
+        records = self.tables[name]
+        folder = SharedPath(self.spark, self.path(f"{name}-{records.count()}"))
+        if not (folder / "copied").exists():
+            staged = folder.unused_child("_staged")
+            records.write.parquet(str(staged))
+            staged.move_to(folder / "copied")
+        return str(folder)
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the newest version of a table, and read that back."""
         table = self.table(name, partition_by)
