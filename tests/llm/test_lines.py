@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from chatsieve.llm import buckets
-from chatsieve.llm.fuzzy_lines import dedupe_lines
+from chatsieve.llm.documents import keyed_texts
+from chatsieve.llm.fuzzy_lines import dedupe_lines, line_fingerprints
 from chatsieve.llm.line_frequency import remove_frequent_lines
 from chatsieve.llm.text_counts import with_text_counts
 from tests.llm import brute
@@ -45,6 +46,16 @@ def test_line_dedup_equals_comparing_all_pairs(spark, monkeypatch, small_bucket)
     assert 40 < sum(len(texts[i].split("\n")) == 3 for i in range(64)) <= 60
 
 
+def test_line_fingerprints_count_every_word_at_the_ends_of_runs_and_chunks(spark):
+    sizes = 1, 2, 7, 8, 9, 16, 17, 4087, 4088, 4089, 4096, 8177
+    lines = [line for size in sizes for line in (" ".join(f"w{i}" for i in range(size)), "same " * size)]
+    found = line_fingerprints(keyed_texts(documents(spark, list(enumerate([*lines, "* * *", ""])))))
+    found = rows(found.select("place.doc.id", "n_words", "fingerprint"))
+    assert sorted((doc_id, size, value % 2**64) for doc_id, size, value in found) == [
+        (doc_id, len(words), brute.line_simhash(words)) for doc_id, words in enumerate(map(brute.line_words, lines))
+    ]
+
+
 def test_line_dedup_verifies_very_long_lines_quickly(spark):
     line = prose(1, 200_000)
     result = dedupe_lines(documents(spark, [(1, line), (2, edited(line, 90_000))]))
