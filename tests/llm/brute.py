@@ -77,11 +77,10 @@ def edit_distance(one, other) -> int:
 
 
 def similar_lines(one: tuple[str, ...], other: tuple[str, ...]) -> bool:
-    differing = line_simhash(one) ^ line_simhash(other)
-    if differing.bit_count() > 16:
+    allowed = max(len(one), len(other)) // 5
+    if abs(len(one) - len(other)) > allowed or len(set(one) - set(other)) > allowed:
         return False
-    blocks = [differing >> low & (1 << high - low) - 1 for low, high in pairwise([0, 12, 25, 38, 51, 64])]
-    return blocks.count(0) >= 2 and 5 * edit_distance(one, other) <= max(len(one), len(other))
+    return edit_distance(one, other) <= allowed
 
 
 def deduplicated_lines(docs) -> Counter:

@@ -1,5 +1,6 @@
 """The two line filters and the text counts, on made-up documents."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -46,6 +47,23 @@ def test_line_dedup_equals_comparing_all_pairs(spark, monkeypatch, small_bucket)
     assert 40 < sum(len(texts[i].split("\n")) == 3 for i in range(64)) <= 60
 
 
+def test_line_dedup_finds_every_pair_up_to_the_allowed_edits(spark):
+    generator, lines = random.Random(0), []
+    for size in range(1, 61):
+        for kind, replacement in enumerate((["new"], [], ["new", "words"])):
+            for beyond in (0, 1):
+                words = prose(100 * size + 10 * kind + beyond, size).split()
+                lines.append(" ".join(words))
+                for place in sorted(generator.sample(range(size), size // 5 + beyond), reverse=True):
+                    words[place : place + 1] = replacement
+                lines.append(" ".join(words))
+        lines += [prose(size, size), edited(prose(size, size), *range(4, size, 5))]
+    lines += [" ".join(generator.choices("abcd", k=generator.randint(4, 11))) for _ in range(200)]
+    corpus = list(enumerate(lines))
+    result = dedupe_lines(documents(spark, corpus))
+    assert bag(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute.deduplicated_lines(corpus)
+
+
 def test_line_fingerprints_count_every_word_at_the_ends_of_runs_and_chunks(spark):
     sizes = 1, 2, 7, 8, 9, 16, 17, 4087, 4088, 4089, 4096, 8177
     lines = [line for size in sizes for line in (" ".join(f"w{i}" for i in range(size)), "same " * size)]
