@@ -1,24 +1,24 @@
 """Packs documents into training sequences so that lexically related ones share a context window.
 
-1. One pass counts document frequencies over the whole corpus, and gives each document a key term by
-   MinHash. The more words two documents share, the likelier they have the same key term.
-2. Documents are sorted by key term and cut into shards of equal size. So related documents from anywhere in
-   the corpus meet in a shard, and a large group of copies is spread over many.
-3. Each shard is a BM25 inverted index of its documents, weighted by the statistics of the whole corpus. A
-   seed document asks it for its unused neighbours, which fill the seed's window in order of their score.
-
-A document belongs to one shard alone, so shards are packed independently and none is used twice.
+1. One pass counts document frequencies over the whole corpus.
+2. Documents are numbered and cut into shards of equal size. Each shard is a BM25 inverted index of its
+   documents, weighted by the statistics of the whole corpus.
+3. Many windows are filled side by side, each at the end of a lane. In every step their seeds query all
+   shards, the best unused hits are merged, and the seeds take them in turn, so none is used twice. A seed whose
+   hits run out asks again in the next step: it always gets its best unused neighbour in the whole corpus.
 """
 
+import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
@@ -37,12 +37,48 @@ _K1, _B = 1.2, 0.75
 # What a row adds to the size of its shard besides its text, so that empty texts fill shards too.
 _ROW_BYTES = 256
 
+# A lane gets about this many windows, one in each step.
+_LANE_WINDOWS = 8
+# A step gathers at most this many hits, and at least so many for each seed that asks.
+_STEP_HITS, _SEED_HITS = 1 << 20, 64
+# Queries are scored in blocks of this many, whose scores stay in a core's cache.
+_QUERY_BLOCK = 32
+# A hit is a number with the bits of its score above these, which name its document.
+_DOC_MASK = (1 << 32) - 1
+
 
 class Statistics(NamedTuple):
-    """The inverse document frequency for each term slot, and the mean number of terms in a document."""
+    """The inverse document frequency for each term slot, and the mean number of terms in a document.
+
+    `lone_idf` is that of a term which a single document has.
+    """
 
     idf: np.ndarray
     mean_terms: float
+    lone_idf: float = np.inf
+
+
+class Layout(NamedTuple):
+    """The `lane` of each document and the `place` of its first token there.
+
+    A lane's first `full` tokens make whole windows. Its others lie in one further lane, from `tail` on.
+    """
+
+    lane: np.ndarray
+    place: np.ndarray
+    full: np.ndarray
+    tail: np.ndarray
+
+    def pieces(self, doc: int, size: int, window: int) -> Iterator[tuple[int, int, int, int]]:
+        """The (start, length, sequence_id, offset) of each piece of a document."""
+        start = 0
+        while start < size:
+            lane, place = int(self.lane[doc]), int(self.place[doc]) + start
+            if place >= self.full[lane]:
+                lane, place = len(self.full), int(self.tail[lane] + place - self.full[lane])
+            length = min(window - place % window, size - start)
+            yield start, length, (lane << 32) + place // window, place % window
+            start += length
 
 
 def pack_by_retrieval(
@@ -57,8 +93,9 @@ def pack_by_retrieval(
     """Cut all documents into pieces that fill sequences of `window` tokens.
 
     A document is the ids of its text and then `end_id`. A seed's query is its `query_terms` weightiest
-    terms. The neighbour that overflows a window is cut, and its rest seeds the next one, so every sequence
-    but a shard's last is full. Equal scores go by the order of documents.
+    terms. The neighbour that overflows a window is cut, and its rest seeds the next one. The windows that are
+    open when no document is left are joined, so every sequence but the last is full. Equal scores go by a fixed
+    order that differs from seed to seed. `shard_bytes` sizes the work of a task and does not limit the search.
 
     Each piece has `doc_id`, its `start` within the document, its `length`, `ids_crc32` over its ids as
     little-endian 32-bit numbers, `doc_tokens`, its `sequence_id` and `offset` there, and `ids` unless only
@@ -69,13 +106,13 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    schema = f"doc {DOC_TYPE}, key_term bigint, n_bytes bigint, n_terms bigint, block int, counts binary"
+    schema = f"doc {DOC_TYPE}, n_bytes bigint, n_terms bigint, block int, counts binary"
     census = stored(texts.mapInArrow(_counted, schema), "census")
     statistics = context.broadcast(tuple(_statistics(census)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def packed_shard(shard: pa.Table) -> pa.Table:
+    def indexed_shard(shard: pa.Table) -> pa.Table:
         if "encoder" not in tokenizer.value:
             tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
         shard = shard.take(pc.sort_indices(shard["position"])).combine_chunks().to_batches()[0]
@@ -84,21 +121,17 @@ def pack_by_retrieval(
         ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms, vocabulary)
         ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4", copy=False), bounds + np.arange(len(bounds))
         index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(*statistics.value), query_terms)
-        rows, starts, lengths = np.array(list(_filled(index, np.diff(bounds).tolist(), window))).T
-        places = buffers.bounds_of(lengths)
-        cuts = [ids[first : first + length] for first, length in zip(bounds[rows] + starts, lengths)]
-        pieces = pa.table(
+        blanks = [None] * (len(shard) - 1)
+        return pa.table(
             {
-                "doc_id": shard["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
-                "ids_crc32": [zlib.crc32(cut) for cut in cuts],
-                "doc_tokens": np.diff(bounds)[rows],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + places[:-1] // window,
-                "offset": places[:-1] % window,
+                "shard": shard["shard"],
+                "row": np.arange(len(shard)),
+                "doc_id": shard["doc_id"],
+                "ids": buffers.as_binary(buffers.Texts(ids.view(np.uint8), 4 * bounds)),
+                "sizes": [np.diff(bounds).astype("<i4").tobytes(), *blanks],
+                "postings": [index.to_bytes(), *blanks],
             }
         )
-        return pieces.append_column("ids", buffers.as_lists(np.concatenate(cuts), places)) if with_ids else pieces
 
     # Repeats of a row are interchangeable, so any numbering spreads them over the shards that they span.
     repeat = f"pmod(spark_partition_id(), copies) * (octet_length(text) + {_ROW_BYTES})"
@@ -108,33 +141,78 @@ def pack_by_retrieval(
         "doc.id AS doc_id",
         "text",
     )
-    numbers = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    columns = [*(f"{name} bigint" for name in numbers), *["ids array<int>"] * with_ids]
-    return spread_by(sharded, "shard").groupBy("shard").applyInArrow(packed_shard, ", ".join(columns))
+    schema = "shard bigint, row bigint, doc_id bigint, ids binary, sizes binary, postings binary"
+    indexed = stored(spread_by(sharded, "shard").groupBy("shard").applyInArrow(indexed_shard, schema), "indexed")
+    shards = indexed.where("row = 0")
+    sizes = {shard: np.frombuffer(data, "<i4") for shard, data in sorted(shards.select("shard", "sizes").collect())}
+    firsts = dict(zip(sizes, buffers.bounds_of([*map(len, sizes.values())]).tolist()))
+    indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism).rdd
+    layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
+    return _pieces(indexed.select("shard", "row", "doc_id", "ids"), firsts, layout, window, with_ids)
 
 
 class ShardIndex:
     """A BM25 inverted index over the documents of a shard, numbered from 0. `bounds` delimit their terms."""
 
     def __init__(self, vocabulary: Vocabulary, bounds: np.ndarray, statistics: Statistics, query_terms: int):
-        codes, distinct = vocabulary
-        terms, self._docs, counts = _postings(codes, len(distinct), bounds)
-        self._idf = statistics.idf[distinct % np.uint64(len(statistics.idf))]
-        self._sizes = np.bincount(terms, minlength=len(distinct))
-        self._firsts = buffers.bounds_of(self._sizes)
-        damping = _K1 * (1 - _B + _B * np.diff(bounds) / statistics.mean_terms)
-        self._weights = np.repeat(self._idf * (_K1 + 1), self._sizes) * counts / (counts + damping[self._docs])
-        self._codes, self._bounds, self._query_terms = codes.astype(np.int32), bounds, query_terms
+        codes, self._terms = vocabulary
+        terms, docs, counts = _postings(codes, len(self._terms), bounds)
+        self._sizes, self._docs, self._counts = (
+            values.astype(np.min_scalar_type(values.max(initial=0)))
+            for values in (np.bincount(terms, minlength=len(self._terms)), docs, counts)
+        )
+        self._idf = statistics.idf[self._terms % np.uint64(len(statistics.idf))]
+        self._damping = _K1 * (1 - _B + _B * np.diff(bounds) / statistics.mean_terms)
+        self._lone_idf, self._query_terms = statistics.lone_idf, query_terms
+
+    def __len__(self) -> int:
+        return len(self._damping)
+
+    def to_bytes(self) -> bytes:
+        np.savez(file := io.BytesIO(), **vars(self))
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "ShardIndex":
+        index = cls.__new__(cls)
+        vars(index).update(np.load(io.BytesIO(data)))
+        return index
+
+    def queries(self, seeds: np.ndarray) -> Iterator[np.ndarray]:
+        """The hashes of each seed's weightiest terms, of those that other documents of the corpus have too."""
+        places = np.flatnonzero(np.isin(np.arange(len(self)), seeds)[self._docs])
+        terms = np.searchsorted(buffers.bounds_of(self._sizes), places, "right") - 1
+        idf, counts = self._idf[terms], self._counts[places]
+        order = np.argsort(-idf * counts / (counts + _K1), kind="stable")
+        order = order[idf[order] < self._lone_idf]
+        hashes, docs = self._terms[terms[order]], self._docs[places[order]]
+        return (hashes[docs == seed][: self._query_terms] for seed in seeds)
+
+    def search(self, asked: Vocabulary, bounds: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each block of the queries, whose terms `bounds` delimit, with its scores for the `wanted` documents."""
+        kept, width = wanted[self._docs], int(wanted.sum())
+        sizes = buffers.range_sums(kept, buffers.bounds_of(self._sizes), np.int64)
+        docs, counts = self._docs[kept], self._counts[kept]
+        weights = np.repeat(self._idf * (_K1 + 1), sizes) * counts / (counts + self._damping[docs])
+        columns = (np.cumsum(wanted) - 1)[docs]
+        firsts, ends = (
+            buffers.bounds_of(sizes)[np.searchsorted(self._terms, asked.distinct, side)][asked.codes]
+            for side in ("left", "right")
+        )
+        for first in range(0, len(bounds) - 1, _QUERY_BLOCK):
+            block = bounds[first : first + _QUERY_BLOCK + 1]
+            terms, height = slice(block[0], block[-1]), len(block) - 1
+            lengths = ends[terms] - firsts[terms]
+            hits = buffers.ranges(firsts[terms], lengths)
+            cells = np.repeat(buffers.owners(block) * width, lengths) + columns[hits]
+            yield slice(first, first + height), np.bincount(cells, weights[hits], height * width).reshape(height, width)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Each document's score for the seed's weightiest terms, of those that other documents have too."""
-        own = self._codes[self._bounds[seed] : self._bounds[seed + 1]]
-        query, counts = np.unique(own[self._sizes[own] > 1], return_counts=True)
-        if len(query) > self._query_terms:
-            lightness = -self._idf[query] * counts / (counts + _K1)
-            query = query[np.argpartition(lightness, self._query_terms)[: self._query_terms]]
-        hits = buffers.ranges(self._firsts[query], self._sizes[query])
-        return np.bincount(self._docs[hits], self._weights[hits], len(self._bounds) - 1)
+        """Each document's score for a seed of this shard."""
+        (query,) = self.queries(np.array([seed]))
+        asked = Vocabulary(np.arange(len(query)), query)
+        ((_, scores),) = self.search(asked, np.array([0, len(query)]), np.ones(len(self), bool))
+        return scores[0]
 
 
 def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -145,23 +223,105 @@ def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.n
     return pairs >> doc_bits, pairs & (1 << doc_bits) - 1, counts
 
 
-def _filled(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int, int]]:
-    """The pieces (document, start, length) of a shard in the order in which they fill its windows."""
-    used = np.zeros(len(sizes), bool)
-    seed, scores, room = 0, None, window
-    for _ in sizes:
-        if room == window:
-            doc = int(used.argmin())
-        else:
-            scores = index.scores(seed) if scores is None else scores
-            doc = int(np.where(used, -1, scores).argmax())
-        used[doc], start = True, 0
-        while start < sizes[doc]:
-            if room == window:
-                seed, scores = doc, None
-            length = min(room, sizes[doc] - start)
-            yield doc, start, length
-            start, room = start + length, room - length or window
+def _neighbours(indexes: RDD, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int) -> np.ndarray:
+    """The `depth` best unused documents of all shards for each seed, best first. That many have to be left."""
+
+    def own_queries(shard: Row) -> Iterable[tuple[int, np.ndarray]]:
+        index, first = ShardIndex.from_bytes(shard.postings), firsts[shard.shard]
+        own = seeds[(first <= seeds) & (seeds < first + len(index))]
+        return zip(own.tolist(), index.queries(own - first))
+
+    found = indexes.flatMap(own_queries).collectAsMap()
+    queries = [found[seed] for seed in seeds.tolist()]
+    distinct, codes = np.unique(np.concatenate(queries), return_inverse=True)
+    step = indexes.context.broadcast((codes, distinct, buffers.bounds_of([*map(len, queries)]), used))
+    # Each seed breaks ties in its own way, or all seeds of a group of copies would claim the same few.
+    salts = buffers.mix(seeds.astype(np.uint64)).view(np.int64)[:, None] & _DOC_MASK
+
+    def merged(hits: np.ndarray, more: np.ndarray) -> np.ndarray:
+        return np.partition(np.hstack([hits, more]), -depth)[:, -depth:]
+
+    def best_hits(shards: Iterable[Row]) -> Iterator[np.ndarray]:
+        *asked, bounds, taken = step.value
+        best = np.full((len(seeds), depth), -1)
+        for shard in shards:
+            index, first = ShardIndex.from_bytes(shard.postings), firsts[shard.shard]
+            wanted = ~taken[first : first + len(index)]
+            docs = first + np.flatnonzero(wanted)
+            for block, scores in index.search(Vocabulary(*asked), bounds, wanted):
+                hits = scores.astype(np.float32).view(np.int32).astype(np.int64) << 32 | docs ^ salts[block]
+                best[block] = merged(best[block], hits)
+        yield best
+
+    best = indexes.mapPartitions(best_hits).reduce(merged)
+    step.destroy()
+    return np.sort(best)[:, ::-1] & _DOC_MASK ^ salts
+
+
+def _laid_out(indexes: RDD, firsts: dict[int, int], sizes: np.ndarray, window: int) -> Layout:
+    """Put every document into a lane. `sizes` are their numbers of tokens, and `firsts` each shard's first."""
+    n_lanes = min(-(-int(sizes.sum()) // (window * _LANE_WINDOWS)), _STEP_HITS // _SEED_HITS)
+    lanes, places, used = (np.zeros(len(sizes), kind) for kind in (np.int32, np.int64, bool))
+    lengths, seeds = np.zeros((2, n_lanes), np.int64)
+
+    def fill(lane: int, neighbours: list[int]) -> bool:
+        """Whether the lane's window became full, or its new seed was taken as a neighbour meanwhile."""
+        is_new = lengths[lane] % window == 0
+        if is_new and used[seeds[lane]]:
+            return True
+        for doc in [seeds[lane], *neighbours]:
+            if not used[doc]:
+                used[doc], lanes[doc], places[doc] = True, lane, lengths[lane]
+                lengths[lane] += sizes[doc]
+                overflows = doc != seeds[lane] and lengths[lane] // window > places[doc] // window
+                if overflows or lengths[lane] % window == 0:
+                    seeds[lane] = doc
+                    return True
+        return False
+
+    depth = _SEED_HITS
+    while len(unused := np.flatnonzero(~used)):
+        idle = np.flatnonzero(lengths % window == 0)[: len(unused)]
+        seeds[idle] = unused[np.linspace(0, len(unused), len(idle), endpoint=False, dtype=np.int64)]
+        depth = min(depth, len(unused), _STEP_HITS)
+        asking = np.concatenate([np.flatnonzero(lengths % window), idle])[: _STEP_HITS // depth]
+        found = _neighbours(indexes, firsts, seeds[asking], used, depth)
+        n_served = sum(fill(lane, neighbours.tolist()) for lane, neighbours in zip(asking, found))
+        # Seeds that compete for the same documents need longer lists.
+        depth = depth * 4 if 4 * n_served < 3 * len(asking) else max(depth * 3 // 4, _SEED_HITS)
+    return Layout(lanes, places, lengths - lengths % window, buffers.bounds_of(lengths % window))
+
+
+def _pieces(tokens: DataFrame, firsts: dict[int, int], layout: Layout, window: int, with_ids: bool) -> DataFrame:
+    """Cut the `ids` of each `row` of each `shard` as the layout says."""
+    shared = tokens.sparkSession.sparkContext.broadcast(tuple(layout))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = Layout(*shared.value)
+        for batch in buffers.in_slices(batches, "ids"):
+            data, bounds = buffers.as_texts(batch["ids"])
+            ids, bounds = data.view("<i4"), bounds // 4
+            docs = [firsts[shard] + row for shard, row in zip(batch["shard"].to_pylist(), batch["row"].to_pylist())]
+            sizes = np.diff(bounds)
+            spans = [(row, *piece) for row, doc in enumerate(docs) for piece in layout.pieces(doc, sizes[row], window)]
+            rows, starts, lengths, sequences, offsets = np.array(spans).T
+            cuts = [ids[first : first + length] for first, length in zip(bounds[rows] + starts, lengths)]
+            pieces = {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": starts,
+                "length": lengths,
+                "ids_crc32": [zlib.crc32(cut) for cut in cuts],
+                "doc_tokens": sizes[rows],
+                "sequence_id": sequences,
+                "offset": offsets,
+            }
+            if with_ids:
+                pieces["ids"] = buffers.as_lists(np.concatenate(cuts), buffers.bounds_of(lengths))
+            yield pa.record_batch(pieces)
+
+    numbers = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    columns = [*(f"{name} bigint" for name in numbers), *["ids array<int>"] * with_ids]
+    return tokens.mapInArrow(cut, ", ".join(columns))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +332,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, spans, hashes = split_terms(texts)
         slots, _, _ = _postings(hashes.view(np.int64) & TERM_SLOTS - 1, TERM_SLOTS, spans.bounds)
         np.add.at(frequencies, slots, np.int32(1))
-        # Long words say more about a topic, so they draw smaller numbers.
-        draws = (hashes >> np.uint64(1)).view(np.int64) >> np.minimum(spans.ends - spans.starts, 8)
-        key_terms, filled = np.zeros(len(batch), np.int64), np.flatnonzero(np.diff(spans.bounds))
-        key_terms[filled] = np.minimum.reduceat(draws, spans.bounds[filled])
         rows = pa.record_batch(
             {
                 "doc": batch["doc"],
-                "key_term": key_terms,
                 "n_bytes": np.diff(texts.bounds),
                 "n_terms": np.diff(spans.bounds),
                 "block": pa.nulls(len(batch), pa.int32()),
@@ -203,19 +358,19 @@ def _statistics(census: DataFrame) -> Statistics:
     blocks = census.where("block IS NOT NULL").select("block", "counts").groupBy("block")
     totals = blocks.applyInArrow(summed, "block int, counts array<bigint>").toArrow().sort_by("block")
     frequencies = totals["counts"].combine_chunks().flatten().to_numpy()
-    idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
-    return Statistics(idf.astype(np.float32), mean_terms or 1.0)
+    idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
+    return Statistics(idf, mean_terms or 1.0, idf[frequencies == 1].min(initial=np.inf))
 
 
 def _positions(documents: DataFrame) -> DataFrame:
-    """The `position` of each `doc`: the bytes before it when the corpus is sorted by key term.
+    """The `position` of each `doc`: the bytes before it when the corpus is sorted by `doc`.
 
     The sums run within ranges of that order. Only one total for each range is gathered and broadcast.
     """
-    sizes = documents.groupBy("key_term", "doc").agg(
+    sizes = documents.groupBy("doc").agg(
         F.sum(F.col("n_bytes") + _ROW_BYTES).alias("size"), F.count("*").alias("copies")
     )
-    ranges = in_ranges(sizes, ["key_term", "doc"])
+    ranges = in_ranges(sizes, ["doc"])
     totals = ranges.groupBy("_range").agg(F.sum("size").alias("total"))
     before = totals.selectExpr("_range", "sum(total) OVER (ORDER BY _range) - total AS before")
     positions = ranges.join(F.broadcast(before), "_range").selectExpr(

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chatsieve.llm import buffers, tokens
+from chatsieve.llm import buffers, packing, tokens
 from chatsieve.llm.packing import ShardIndex, Statistics, pack_by_retrieval
 from chatsieve.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import documents, odd_rows, prose
@@ -93,3 +93,21 @@ def test_windows_are_filled_with_documents_on_one_topic(spark):
     corpus = [(i, " ".join(generator.choices(topics[i % 3], k=10) + common)) for i in range(48)]
     pieces = pack_by_retrieval(documents(spark, corpus), tokenizer_file(), 2, window=64)
     assert len(set(rows(pieces.selectExpr("sequence_id", "doc_id % 3")))) == 48 * 16 // 64
+
+
+def test_seeds_find_their_neighbours_in_other_shards(spark):
+    topics = ["cat dog pet fur paw", "sea sail boat wave fish", "bread oven salt egg milk"]
+    corpus = [(i, f"{topics[i % 3]} the and") for i in range(48)]
+    pieces = pack_by_retrieval(documents(spark, corpus), tokenizer_file(), 2, window=128, shard_bytes=600).toArrow()
+    assert sequence_sizes(pieces) == [128] * 3
+    assert len({(sequence, doc_id % 3) for sequence, doc_id in rows(pieces, "sequence_id", "doc_id")}) == 3
+
+
+def test_the_layout_is_the_same_for_any_shard_size_when_seeds_have_to_ask_again(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SEED_HITS", 2)
+    docs = documents(spark, [(i, prose(i, i % 40)) for i in range(150)])
+    one, many = (
+        sorted(rows(pack_by_retrieval(docs, tokenizer_file(), 2, 512, shard_bytes=size, with_ids=False)))
+        for size in (1 << 20, 200)
+    )
+    assert one == many
