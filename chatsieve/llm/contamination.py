@@ -70,6 +70,17 @@ def drop_contaminated(
     return unpacked(join_skewed(packed(docs), found, ["doc"], "left_anti"))
 
 
+def with_long_lines(items: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and each line of `min_words` words or more as a further text under its item's `item_id`.
+
+    Shorter lines, such as the wording of a question, say too little on their own to show a leak.
+    """
+    lines = items.select("item_id", "text", F.explode(F.split("text", "\n")).alias("line"))
+    n_words = F.regexp_count("line", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    long = lines.where("line <> text").where(n_words >= min_words)
+    return items.select("item_id", "text").union(long.select("item_id", "line"))
+
+
 def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     """The verified (doc, item, containment), where `item` is the hash of an item's text."""
     if not 0 < min_containment <= 1:

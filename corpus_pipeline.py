@@ -6,7 +6,7 @@ Each stage takes the documents that the one before has kept. All but the last re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm.contamination import drop_contaminated
+from chatsieve.llm.contamination import drop_contaminated, with_long_lines
 from chatsieve.llm.documents import stored_step
 from chatsieve.llm.fuzzy_lines import dedupe_lines
 from chatsieve.llm.line_crf import drop_low_quality
@@ -42,8 +42,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of a benchmark item's five-word shingles. Null texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, min_containment=0.8)
+    """Drop the documents that hold 80% of the five-word shingles of a benchmark item or of a long line of one.
+
+    Line dedup may have taken the item's other lines out of a document. Null texts stay.
+    """
+    items = with_long_lines(read_table(spark, sf_dir, "benchmark"), min_words=13)
+    return drop_contaminated(docs, items, shingle_words=5, min_containment=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import corpus_pipeline
 from chatsieve.llm import documents as steps
 from chatsieve.llm import queries
 from tests.llm import brute
-from tests.llm.corpus import DOCS, documents, odd_rows, paragraphs
+from tests.llm.corpus import DOCS, documents, odd_rows, paragraphs, prose
 from tests.llm.test_packing import plain_ids, sequence_sizes
 from tests.support.frames import arrow_table, bag, rows
 
@@ -174,13 +174,25 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     assert good.items() < raw.items() and len(good) > 0.8 * len(raw)
     assert shortened.keys() < good.keys() and not shortened.items() <= good.items()
     assert unique.keys() == {name for *_, name in brute.simhash_classes(shortened.items())}
-    leaks = {doc_id for doc_id, *_ in brute.containments(unique.items(), sample("benchmark"))}
+    items = sample("benchmark")
+    lines = [(i, line) for i, text in items for line in text.split("\n") if len(brute.line_words(line)) >= 13]
+    leaks = {doc_id for doc_id, *_ in brute.containments(unique.items(), [*items, *lines])}
     assert leaks and clean.keys() == unique.keys() - leaks
     sizes = {doc_id: len(ids) + 1 for doc_id, ids in zip(clean, plain_ids(clean.values()))}
     assert dict(rows(pieces, "doc_id", "doc_tokens")) == sizes
     assert sum(sequence_sizes(pieces)) == sum(sizes.values())
 
 
+def test_a_leak_is_dropped_after_line_dedup_has_removed_part_of_it(spark, tmp_path):
+    # The benchmark item and the documents that hold it are made up for the test.
+    item = f"{prose(1, 20)}\n{prose(2, 20)}\nWhich one of these is true?"
+    pq.write_table(arrow_table([(1, item)], SCHEMAS["benchmark"]), tmp_path / "benchmark.parquet")
+    corpus = [(1, f"{prose(3)} {item}"), (2, f"{prose(4)} {item}"), (3, f"{prose(5)} Which one of these is true?")]
+    shortened = corpus_pipeline.remove_repeated_lines(spark, documents(spark, corpus), str(tmp_path))
+    assert dict(rows(shortened, "doc_id", "text"))[2] == f"{prose(4)} {prose(1, 20)}"
+    assert rows(corpus_pipeline.remove_benchmark_leaks(spark, shortened, str(tmp_path)), "doc_id") == [(3,)]
+
+
 def test_every_stage_of_the_pipeline_takes_odd_rows(spark):
     corpus = [(*row, None, None, None) for row in [*odd_rows(), (1, paragraphs(1, 3))]]
     docs = documents(spark, corpus, SCHEMAS["documents"])
