@@ -44,6 +44,14 @@ def test_code_lengths_follow_from_the_weighted_probabilities(spark, depth):
     assert bits[41] > 2 * max(bits[doc_id] for doc_id in range(1, 40, 2))
 
 
+def test_the_default_context_reaches_five_bytes_back(spark):
+    corpus = [(1, "xabcd1 yabcd2 " * 20), (2, "xabcd1"), (3, "xabcd2")]
+    result = code_lengths(documents(spark, corpus), F.expr("doc_id = 1"))
+    trees = brute.ContextTrees([corpus[0][1]], 5)
+    expected = [(doc_id, trees.log10_probability(text)) for doc_id, text in corpus]
+    assert_close(rows(result, "doc_id", "log10_probability"), expected)
+
+
 def test_a_model_that_has_learned_nothing_spends_eight_bits_a_byte(spark):
     result = code_lengths(documents(spark, [(1, "abc"), (2, None)]), F.lit(None).cast("boolean"), depth=1)
     assert rows(result, "learned_from", "bits_per_byte") == [(False, pytest.approx(8))] * 2
