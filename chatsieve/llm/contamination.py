@@ -36,9 +36,9 @@ def find_contamination(
     """Every (doc_id, item_id, containment) where a document holds that share of an item's distinct shingles.
 
     `items` has `item_id` and `text`. Words are compared in lower case, and ASCII punctuation and white
-    space only separate them. A text with fewer than `shingle_words` words, null and empty ones too, has no
-    shingle and matches nothing. A containment of exactly `min_containment` counts. Rows that repeat an id
-    and text are reported once; other columns are ignored.
+    space only separate them. An item with fewer than `shingle_words` words is one shingle of its own length.
+    A text without a word, null and empty ones too, matches nothing. A containment of exactly `min_containment`
+    counts. Rows that repeat an id and text are reported once; other columns are ignored.
     """
     ids = items.select("item_id", F.xxhash64("text").alias("item")).distinct()
     matches = join_skewed(_matches(docs, items, shingle_words, min_containment), ids, ["item"])
@@ -88,7 +88,7 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
     texts = keyed_texts(docs)
     items = items.select(F.xxhash64("text").alias("item"), "text").distinct()
     sketches = stored_summary(_sketches(items, shingle_words, min_containment), "sketches")
-    hits = join_skewed(_screened(texts, sketches, shingle_words), sketches, ["value"])
+    hits = join_skewed(_screened(texts, sketches), sketches, ["value"])
     candidates = hits.groupBy("doc", "item", "needed").count().where("count >= needed")
     candidates = stored_summary(candidates.select("doc", "item"), "candidates")
     suspects = join_skewed(texts, candidates.select("doc"), ["doc"], "left_semi")
@@ -97,10 +97,12 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.in_slices(batches):
-            held = _shingle_sets(batch["text"], shingle_words)
             claims, rows = batch["claims"].flatten(), pc.list_parent_indices(batch["claims"])
-            wanted = _shingle_sets(claims.field("text"), shingle_words)
-            found = [len(item & held[row]) for item, row in zip(wanted, rows.to_pylist())]
+            doc_words, item_words = _word_lists(batch["text"]), _word_lists(claims.field("text"))
+            searches = [(row, min(len(words), shingle_words)) for row, words in zip(rows.to_pylist(), item_words)]
+            held = {(row, width): _shingles(doc_words[row], width) for row, width in set(searches)}
+            wanted = [_shingles(words, width) for words, (_, width) in zip(item_words, searches)]
+            found = [len(item & held[search]) for item, search in zip(wanted, searches)]
             pairs = {
                 "doc": batch["doc"].take(rows),
                 "item": claims.field("item"),
@@ -114,7 +116,7 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
 
 
 def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """Each sketch `value` of each `item`, and how many of them are `needed` in a document that holds it.
+    """Each sketch `value` of each `item`, its `width` in words, and how many are `needed` in a document.
 
     Shingles that many items share, such as the wording of a question, are taken last. That loses no match,
     and keeps a common phrase from pairing many documents with many items.
@@ -122,16 +124,20 @@ def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> D
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.in_slices(batches):
-            hashes = buffers.as_lists(*_shingle_hashes(batch["text"], shingle_words))
-            yield pa.record_batch({"item": batch["item"], "hashes": hashes})
+            words, bounds = _word_hashes(batch["text"])
+            widths = np.minimum(np.diff(bounds), shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                hashes = buffers.as_lists(*_shingle_hashes(words, bounds, width))
+                rows = pa.record_batch({"item": batch["item"], "width": widths, "hashes": hashes})
+                yield rows.filter(pa.array(widths == width))
 
     def may_miss(size: str) -> str:
         return f"{size} - ceil({size} * {min_containment!r}BD)"
 
     shingles = (
-        items.mapInArrow(hashed, "item bigint, hashes array<bigint>")
+        items.mapInArrow(hashed, "item bigint, width bigint, hashes array<bigint>")
         .withColumn("hashes", F.array_distinct("hashes"))
-        .selectExpr("item", "size(hashes) AS size", "explode(hashes) AS value")
+        .selectExpr("item", "width", "size(hashes) AS size", "explode(hashes) AS value")
     )
     return (
         join_skewed(shingles, shingles.groupBy("value").count(), ["value"])
@@ -139,11 +145,11 @@ def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> D
         .withColumn("partition_size", F.expr("shiftleft(1L, int(ceil(log2(size))))"))
         .withColumn("sketch_size", F.expr(f"least(size, {may_miss('partition_size')} + {_SPARE_VALUES})"))
         .where("place <= sketch_size")
-        .selectExpr("item", "value", f"bigint(sketch_size - ({may_miss('size')})) AS needed")
+        .selectExpr("item", "width", "value", f"bigint(sketch_size - ({may_miss('size')})) AS needed")
     )
 
 
-def _screened(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
+def _screened(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The distinct shingle hashes (doc, value) of each row that may be in a sketch."""
     set_bits = (
         sketches.groupBy(F.expr(f"int(shiftright(value & {SCREEN_BITS - 1}, 6)) AS cell"))
@@ -153,13 +159,16 @@ def _screened(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> Data
     cells = np.zeros(SCREEN_BITS // 64, np.int64)
     cells[set_bits["cell"].to_numpy()] = set_bits["bits"].to_numpy()
     screen = texts.sparkSession.sparkContext.broadcast(cells)
+    widths = [width for (width,) in sketches.select("width").distinct().collect()]
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.in_slices(batches):
-            hashes, bounds = _shingle_hashes(batch["text"], shingle_words)
-            hits = np.flatnonzero(screen.value[(hashes >> 6) & (len(screen.value) - 1)] >> (hashes & 63) & 1)
-            values = buffers.as_lists(hashes[hits], np.searchsorted(hits, bounds))
-            yield pa.record_batch({"doc": batch["doc"], "hits": values})
+            words = _word_hashes(batch["text"])
+            for width in widths:
+                hashes, bounds = _shingle_hashes(*words, width)
+                hits = np.flatnonzero(screen.value[(hashes >> 6) & (len(screen.value) - 1)] >> (hashes & 63) & 1)
+                values = buffers.as_lists(hashes[hits], np.searchsorted(hits, bounds))
+                yield pa.record_batch({"doc": batch["doc"], "hits": values})
 
     hits = texts.mapInArrow(passed, f"doc {DOC_TYPE}, hits array<bigint>")
     return hits.selectExpr("doc", "explode(array_distinct(hits)) AS value")
@@ -172,15 +181,23 @@ def _normalised(column: pa.Array) -> Texts:
     return Texts(data * in_word + ~in_word * np.uint8(ord(" ")), bounds)
 
 
-def _shingle_hashes(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each shingle of the texts, and the bounds that say which belong to which text."""
+def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the texts, and the bounds that say which belong to which text."""
     texts = _normalised(column)
     words = buffers.words(texts)
-    counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
-    hashes = buffers.sliding_hashes(buffers.span_hashes(texts.data, words), width)
-    return hashes[buffers.ranges(words.bounds[:-1], counts)].view(np.int64), buffers.bounds_of(counts)
+    return buffers.span_hashes(texts.data, words), words.bounds
 
 
-def _shingle_sets(column: pa.Array, width: int) -> list[set[tuple[bytes, ...]]]:
-    split = (text.split() for text in buffers.as_binary(_normalised(column)).to_pylist())
-    return [set(zip(*(words[skip:] for skip in range(width)))) for words in split]
+def _shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for each shingle, from the hashes and bounds of the words."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    hashes = buffers.sliding_hashes(words, width)
+    return hashes[buffers.ranges(bounds[:-1], counts)].view(np.int64), buffers.bounds_of(counts)
+
+
+def _word_lists(column: pa.Array) -> list[list[bytes]]:
+    return [text.split() for text in buffers.as_binary(_normalised(column)).to_pylist()]
+
+
+def _shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+    return set(zip(*(words[skip:] for skip in range(width))))

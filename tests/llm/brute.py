@@ -145,16 +145,20 @@ def without_repeats(docs, length: int) -> Counter:
 def containments(docs, items, min_containment: float = 0.8) -> set[tuple]:
     """(doc_id, item_id, containment)"""
 
-    def shingles(text: str | None) -> set[tuple[str, ...]]:
-        found = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").lower())
-        return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+    @cache
+    def split(text: str | None) -> list[str]:
+        return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").lower())
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    @cache
+    def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
+        found = split(text)
+        return {tuple(found[i : i + width]) for i in range(len(found) - width + 1)}
+
+    wanted = [(item_id, text, min(len(split(text)), 5)) for item_id, text in items if split(text)]
     shares = (
-        (doc_id, item_id, len(item & held) / len(item))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in docs)
-        for item_id, item in wanted
-        if item
+        (doc_id, item_id, len(shingles(item, width) & shingles(text, width)) / len(shingles(item, width)))
+        for doc_id, text in docs
+        for item_id, item, width in wanted
     )
     return {row for row in shares if row[2] >= min_containment}
 

@@ -54,5 +54,13 @@ def test_flagged_rows_are_the_dropped_ones(spark):
     assert bag(kept, "doc_id", "text") == Counter(CORPUS) - dirty
 
 
+def test_an_item_shorter_than_a_shingle_is_found_as_a_whole(spark):
+    items = [(1, "Zebra"), (2, "red fox"), (3, "one two three"), (4, "to be or not"), (5, "?!")]
+    corpus = [(1, "zebra"), (2, f"{prose(2)} Red, fox! {prose(3)}"), (3, "one two three"), (4, "To be or not to be")]
+    corpus += [(5, "zebras fox red"), (6, "fox one two and three, to be or ?!")]
+    found = find_contamination(documents(spark, corpus), documents(spark, items, ITEM_SCHEMA))
+    assert sorted(rows(found)) == [(i, i, 1.0) for i in range(1, 5)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, CORPUS), documents(spark, [], ITEM_SCHEMA)).count() == len(CORPUS)
