@@ -60,6 +60,7 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("max_distance must be from 0 to 4")
     segments = bit_segments(max_distance // 2 + 1)
     variants = bit_masks(set(segment) - {wildcard} for segment in segments for wildcard in segment)
+    prints = spread_by(prints, "fingerprint")
     signatures = prints.select("fingerprint", F.posexplode(variants).alias("wildcard", "mask")).selectExpr(
         "xxhash64(wildcard, fingerprint & mask) AS bucket", "wildcard", "fingerprint"
     )
@@ -84,16 +85,18 @@ def _halfway_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     near, far = max_distance // 2, (max_distance + 1) // 2
     flips = bit_masks(bits for count in range(far + 1) for bits in combinations(range(64), count))
-    flipped = stored_summary(prints.distinct(), "crowd").select("fingerprint", F.explode(flips).alias("flip"))
+    crowd = spread_by(stored_summary(prints.distinct(), "crowd"), "fingerprint")
+    flipped = crowd.select("fingerprint", F.explode(flips).alias("flip"))
     visits = flipped.selectExpr("fingerprint ^ flip AS point", "fingerprint AS b", "bit_count(flip) AS steps")
     hubs = visits.where(f"steps <= {near}").groupBy("point").agg(F.min("b").alias("a"))
-    return join_skewed(visits, hubs, ["point"], where="a <> b").select("a", "b")
+    # Both sides are many times larger than the stored crowd, by whose size Spark would broadcast one.
+    return join_skewed(visits, hubs.hint("merge"), ["point"], where="a <> b").select("a", "b")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The `doc`, `fingerprint` and `group` of each row. Copies enter the search as one fingerprint."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored_summary(spread_by(prints.select("fingerprint").distinct(), "fingerprint"), "distinct")
+    distinct = stored_summary(prints.select("fingerprint").distinct(), "distinct")
     components = connected_components(stored_summary(close_links(distinct, max_distance), "links"))
     linked = join_skewed(prints, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
     return linked.withColumn("group", F.coalesce("group", "fingerprint"))

@@ -53,3 +53,7 @@ def inner_joins_on(spark, key: str) -> list[str]:
 
 def test_signatures_are_never_broadcast(spark):
     assert inner_joins_on(spark, "bucket") == ["SortMergeJoin"]
+
+
+def test_halfway_points_are_never_broadcast(spark):
+    assert inner_joins_on(spark, "point") == ["SortMergeJoin"]
