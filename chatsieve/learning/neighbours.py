@@ -5,12 +5,14 @@ information, which is what skip-gram word vectors approximate (Levy and Goldberg
 directly takes a few aggregations and keeps the vocabulary distributed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions import named, once
 from chatsieve.functions.text import tokens
-from chatsieve.operators.joins import join_skewed, join_tiled, spread_by
+from chatsieve.operators.joins import join_skewed
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.ordering import top_per_group
 from chatsieve.operators.rules import banned_words
@@ -19,9 +21,12 @@ from chatsieve.sources.scratch import materialize
 # Similarities are halved for a token that was seen with this many contexts, and at this many shared ones.
 _HALF_TRUSTED_TOKEN, _HALF_TRUSTED_PAIR = 30, 4
 
-# The vectors of the banned words are broadcast if they have at most this many entries together.
+# The vectors of the banned words are broadcast in blocks of about this many entries, one block at a time.
 BROADCAST_WEIGHTS = 1_000_000
 
+# A task sums the products of about this many pairs of a word and a token at most, so that they fit in memory.
+_PAIRS_PER_TASK = 500_000
+
 # A context describes a token if they meet more than this many times as often as by chance.
 _MIN_LIFT = 2
 
@@ -67,8 +72,9 @@ def _vectors(counts: DataFrame, shares: DataFrame) -> DataFrame:
     """A sparse unit vector (token, context, weight) for each token, with its number of contexts `seen`.
 
     `shares` has each context's share of all. A token that meets none beyond chance keeps its least unlikely.
+    The totals of the tokens are stored, or Spark would shuffle all counts before it learns how small those are.
     """
-    seen = counts.groupBy("token").agg(F.sum("n").alias("seen"))
+    seen = materialize(counts.groupBy("token").agg(F.sum("n").alias("seen")), "seen")
     lifts = join_skewed(join_skewed(counts, shares, ["context"]), seen, ["token"]).selectExpr(
         "token", "context", "seen", f"ln((n + 1) / ({_MIN_LIFT} * seen * share + 1)) AS lift"
     )
@@ -76,10 +82,26 @@ def _vectors(counts: DataFrame, shares: DataFrame) -> DataFrame:
     norms = lifts.groupBy("token").agg(
         *named(norm="sqrt(sum(pow(greatest(lift, 0), 2)))", best="max(struct(lift, context)).context")
     )
-    described = join_skewed(lifts, norms, ["token"], where="lift > 0 OR context = best")
+    described = join_skewed(lifts, materialize(norms, "norms"), ["token"], where="lift > 0 OR context = best")
     return described.selectExpr("token", "context", "seen", "if(norm > 0, lift / norm, 1) AS weight")
 
 
+def _nearest(vectors: DataFrame, targets: DataFrame, typical: DataFrame, count: int) -> DataFrame:
+    """The `count` best tokens for each word of a block of `targets`.
+
+    `vectors` are partitioned by token. So all products of a word and a token are summed in the task that
+    makes them, and only the best sums of each task are shuffled.
+    """
+    similarity = f"bround(sum(weight * pull) * count(*) / (count(*) + {_HALF_TRUSTED_PAIR}), 9)"
+    similar = (
+        vectors.join(F.broadcast(targets), "context")
+        .groupBy("word_id", "token")
+        .agg(*named(similarity=similarity, n_contexts="count(*)"))
+        .join(typical.hint("shuffle_hash"), "token")
+    )
+    return materialize(top_per_group(similar, ["word_id"], "similarity * typicality DESC, token", count), "nearest")
+
+
 def word_neighbours(messages: DataFrame, word_table: DataFrame, count: int = 10, window: int = 2) -> DataFrame:
     """For each banned word or phrase that has a context, the `count` unmasked tokens used most like it.
 
@@ -102,18 +124,14 @@ def word_neighbours(messages: DataFrame, word_table: DataFrame, count: int = 10,
     unmasked = materialize(unmasked.selectExpr("token", "context", trusted), "vectors")
 
     centre = targets.groupBy("context").agg(F.expr(f"sum(pull) / {n_words} AS pull"))
-    typical = join_skewed(unmasked, centre, ["context"]).groupBy("token")
-    if n_weights <= BROADCAST_WEIGHTS:
-        met = spread_by(unmasked, "token").join(F.broadcast(targets), "context")
-    else:
-        met = join_tiled(unmasked, targets, "context", "token")
-    similarity = f"bround(sum(weight * pull) * count(*) / (count(*) + {_HALF_TRUSTED_PAIR}), 9)"
-    similar = (
-        met.groupBy("word_id", "token")
-        .agg(*named(similarity=similarity, n_contexts="count(*)"))
-        .join(typical.agg(*named(typicality="bround(sum(weight * pull), 9)")), "token")
-    )
-    best = top_per_group(similar, ["word_id"], "similarity * typicality DESC, token", count)
+    typical = join_skewed(unmasked, materialize(centre, "centre"), ["context"]).groupBy("token")
+    typical = materialize(typical.agg(*named(typicality="bround(sum(weight * pull), 9)")), "typical")
+    n_blocks = n_weights // BROADCAST_WEIGHTS + 1
+    n_tasks = typical.count() * n_words // (n_blocks * _PAIRS_PER_TASK)
+    n_tasks = max(n_tasks, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    vectors = unmasked.repartition(n_tasks, "token")
+    blocks = (targets.where(f"pmod(word_id, {n_blocks}) = {block}") for block in range(n_blocks))
+    best = reduce(DataFrame.union, (_nearest(vectors, block, typical, count) for block in blocks))
     return best.join(banned, F.expr("word_id = xxhash64(word)")).selectExpr(
         "word", "place", "token AS neighbour", "similarity", "typicality", "n_contexts"
     )

@@ -2,12 +2,15 @@
 
 import os
 import random
+import re
 from collections import Counter
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
 from chatsieve.analytics import sketches
+from chatsieve.learning import neighbours
 from chatsieve.learning.neighbours import word_neighbours
 from chatsieve.learning.risk import block_risk
 from chatsieve.learning.segments import author_segments
@@ -51,6 +54,20 @@ def test_slang_that_is_used_like_a_banned_word_comes_first(spark):
     assert dict(rows(found.where("place = 1"), "word", "neighbour")) == {"darn": "dang", "junk": "jonk"}
 
 
+def test_large_word_vectors_give_the_same_neighbours_without_shuffling_products(spark, monkeypatch):
+    # Made-up messages of random letters.
+    generator = random.Random(0)
+    sent = messages(spark, *(("a", " ".join(generator.sample("abcdefghijklmnopqrst", 3)), "r") for _ in range(30)))
+    words = changelog(spark, *((word, word) for word in "abcd"))
+    at_once = bag(word_neighbours(sent, words))
+    monkeypatch.setattr(neighbours, "BROADCAST_WEIGHTS", 8)
+    monkeypatch.setattr(neighbours, "top_per_group", rank := Mock(wraps=neighbours.top_per_group))
+    assert bag(word_neighbours(sent, words)) == at_once != Counter()
+    plans = [call.args[0]._jdf.queryExecution().executedPlan().toString() for call in rank.call_args_list]
+    assert not any(re.search(r"Exchange hashpartitioning\(word_id", plan) for plan in plans)
+    assert len(plans) > 1
+
+
 def test_neighbours_recover_words_held_out_of_the_dictionary(spark):
     tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     words = sorted(Data(tables.folder).banned)
