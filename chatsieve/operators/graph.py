@@ -111,7 +111,8 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
 
     Both columns have the same type. In a step, every task peels its share of the edges to a fixed point,
     so a chain within a share unravels at once. A step stores only the nodes that it removed; the edges
-    are written again only when half of them have gone.
+    are written again only when half of them have gone. No join broadcasts, as that would send the nodes
+    of the graph through one process in every step.
     """
     sides = edges.columns
     edges = materialize(edges, "edges")
@@ -120,7 +121,7 @@ def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
         live = edges
         for number, side in enumerate(sides if removed else ()):
             gone = reduce(DataFrame.union, removed).where(f"side = {number}").selectExpr(f"node AS {side}")
-            live = join_skewed(live, gone, [side], "left_anti")
+            live = join_skewed(live, gone.hint("merge"), [side], "left_anti")
         if removed and 2 * (left := live.count()) <= size:
             edges = live = materialize(live, "edges")
             size, removed = left, []
@@ -136,7 +137,7 @@ def _peeled(edges: DataFrame, min_degree: int) -> DataFrame:
     sides, shares, share_size = edges.columns, edges, _EDGES_PER_SHARE
     for number, side in enumerate(sides):
         degrees = edges.groupBy(side).agg(F.count("*").alias(f"degree{number}"))
-        shares = join_skewed(shares, degrees, [side])
+        shares = join_skewed(shares, degrees.hint("merge"), [side])
 
     def peel(share: pa.Table) -> Iterator[pa.RecordBatch]:
         left, right = (share[side].combine_chunks().dictionary_encode() for side in sides)

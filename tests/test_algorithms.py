@@ -226,3 +226,12 @@ def test_communities_recover_planted_circles(spark):
     found = dict(rows(graph.modularity_communities(frame(spark, links, "a int, b int, weight int"))))
     assert [len({found[node] for node in circle}) for circle in circles] == [1] * 10
     assert len({found[circle[0]] for circle in circles}) == 10
+
+
+def test_peeling_broadcasts_nothing(spark, monkeypatch):
+    monkeypatch.setattr(graph, "materialize", store := Mock(wraps=graph.materialize))
+    dense = list(product(range(3), repeat=2))
+    core = graph.bipartite_core(frame(spark, [*dense, (0, 9), (9, 0)], "user int, author int"), 3)
+    assert bag(core) == Counter(dense)
+    for table in [core, *(call.args[0] for call in store.call_args_list)]:
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
