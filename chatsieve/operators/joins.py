@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # In a many-to-many join, a task pairs about this many left rows of a key with its right rows.
 ROWS_PER_TILE = 512
 
+# A screen has at most this many 64-bit cells however many keys it holds, so it is safe to broadcast.
+SCREEN_CELLS = 1 << 20
+
 
 def join_skewed(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
@@ -27,6 +30,21 @@ def join_skewed(
     return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*twins)
 
 
+def split_by_screen(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among those of `others`, and all the rest, whose keys certainly are not.
+
+    Where few rows have a match, only the first part has to be shuffled for a join. The screen is a Bloom filter
+    with two bits of one cell for each key. With tens of millions of keys it fills up and clears fewer rows.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    cell = f"pmod({hashed}, {SCREEN_CELLS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (52, 58))
+    alike = others.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    screen = alike.groupBy(F.expr(f"{cell} AS _cell")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    held = F.expr(f"{cell} = _cell AND (~_bits & ({bits})) = 0")
+    return tuple(rows.join(F.broadcast(screen), held, how) for how in ("left_semi", "left_anti"))
+
+
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition rows that a join will multiply. Adaptive execution would merge them for being small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

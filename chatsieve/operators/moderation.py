@@ -1,13 +1,16 @@
 """Moderation proper: drop the messages that their recipient blocks, then mask the rest."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.concurrency import side_by_side
 from chatsieve.errors import BadRecordError, OnError, check_on_error
 from chatsieve.functions import named
-from chatsieve.operators.blocking import drop_blocked, mark_blocked
+from chatsieve.operators.blocking import PAIR, blocked_pairs, drop_blocked, mark_blocked
 from chatsieve.operators.history import in_force, rule_histories
+from chatsieve.operators.joins import split_by_screen
 from chatsieve.operators.masking import banned_index, mask_words, masked
 from chatsieve.operators.matching import WordIndex
 from chatsieve.operators.rules import rule_table
@@ -93,6 +96,17 @@ def moderate_as_of(
     return found.withColumn("message", masked_text).select(*messages.columns)
 
 
+def screened(
+    operator: Callable[..., DataFrame], messages: DataFrame, block_log: DataFrame, word_log: DataFrame
+) -> DataFrame:
+    """The result of `moderate` or `moderate_as_of`, for a second scan of the messages instead of a whole shuffle.
+
+    Most authors were never on any list of their recipient. Their messages need not be joined with the lists.
+    """
+    suspects, cleared = split_by_screen(messages, blocked_pairs(block_log), PAIR)
+    return operator(suspects, block_log, word_log).unionByName(operator(cleared, block_log.limit(0), word_log))
+
+
 def with_verdict(messages: DataFrame, block_table: DataFrame, banned: WordIndex) -> DataFrame:
     """Add `blocked`, `flagged` (the text holds a banned word) and the `verdict`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatsieve.concurrency import side_by_side
 from chatsieve.functions import named
 from chatsieve.operators.blocking import mark_blocked
-from chatsieve.operators.joins import join_skewed
+from chatsieve.operators.joins import join_skewed, split_by_screen
 from chatsieve.operators.masking import mask_words
 from chatsieve.operators.publishing import write_filtered
 from chatsieve.operators.records import bad_records, decode_messages, distinct_records, salvage_messages
@@ -40,7 +40,8 @@ def find_corrections(delivered: DataFrame, wanted: DataFrame) -> DataFrame:
 def apply_corrections(delivered: DataFrame, corrections: DataFrame) -> DataFrame:
     """The deliveries with the corrections merged in. Merging them again changes nothing."""
     corrected = corrections.where("new_row IS NOT NULL").select("new_row.*")
-    return delivered.join(corrections, "seq", "left_anti").unionByName(corrected)
+    suspects, untouched = split_by_screen(delivered, corrections, ["seq"])
+    return suspects.join(corrections, "seq", "left_anti").unionByName(untouched).unionByName(corrected)
 
 
 def correct_deliveries(table: VersionedTable, wanted: DataFrame) -> DataFrame:

@@ -136,8 +136,8 @@ def remoderate_delivered(spark: SparkSession, data_dir: str, work_dir: str | Non
     work = Workspace(spark, data_dir, work_dir)
     archive, delivered = work.tables.archive(), work.table("delivered")
     if not delivered.version():
-        delivered.replace(moderation.moderate_as_of(*archive))
-    return repair.correct_deliveries(delivered, moderation.moderate(*archive)).drop("new_row")
+        delivered.replace(moderation.screened(moderation.moderate_as_of, *archive))
+    return repair.correct_deliveries(delivered, moderation.screened(moderation.moderate, *archive)).drop("new_row")
 
 
 REMODERATE_DELIVERED_SQL = f"""{WITH}

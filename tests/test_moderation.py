@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from chatsieve import schemas
 from chatsieve.functions.lists import list_items
 from chatsieve.operators.blocking import drop_blocked
-from chatsieve.operators.moderation import backfill, moderate, moderate_as_of
+from chatsieve.operators.moderation import backfill, moderate, moderate_as_of, screened
 from chatsieve.operators.repair import apply_corrections, correct_deliveries
 from chatsieve.operators.rules import apply_changes, import_words, last_changes, rule_table
 from chatsieve.plans.moderation import moderate_messages
@@ -161,3 +161,16 @@ def test_corrections_turn_stored_deliveries_into_the_wanted_ones(spark, tmp_path
     assert dict(rows(corrections, "seq", "correction")) == {0: "release", 1: "retract", 2: "rewrite"}
     assert bag(table.read()) == bag(wanted) == bag(apply_corrections(table.read(), corrections))
     assert correct_deliveries(table, wanted).isEmpty()
+
+
+@pytest.mark.parametrize("operator", [moderate, moderate_as_of])
+def test_only_messages_of_pairs_that_were_ever_listed_meet_the_block_lists(spark, operator):
+    sent = messages(spark, *((author, "darn", "r") for author in [*"aabb", "", None, *map(str, range(100))]))
+    logs, joined = (changelog(spark, ("r", "a"), ("r", ";b"), (None, "1")), changelog(spark, ("darn", "darn"))), []
+
+    def watched(part, block_log, word_log):
+        joined.extend([] if block_log.isEmpty() else rows(part, "author"))
+        return operator(part, block_log, word_log)
+
+    assert bag(screened(watched, sent, *logs)) == bag(operator(sent, *logs))
+    assert sorted(author for (author,) in joined) == ["", *"aabb"]
