@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
-from chatsieve.llm import buckets
+from chatsieve.llm import buckets, fuzzy_lines
 from chatsieve.llm.documents import keyed_texts
 from chatsieve.llm.fuzzy_lines import dedupe_lines, line_fingerprints
 from chatsieve.llm.line_frequency import remove_frequent_lines
@@ -64,6 +65,18 @@ def test_line_dedup_finds_every_pair_up_to_the_allowed_edits(spark):
     assert bag(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute.deduplicated_lines(corpus)
 
 
+def test_line_dedup_loses_no_link_between_passes(spark, monkeypatch):
+    for name, value in {"_PASS_WORDS": 1, "_SEARCH_PARTS": 2, "_COMPARED_PARTS": 2}.items():
+        monkeypatch.setattr(fuzzy_lines, name, value)
+    monkeypatch.setattr(fuzzy_lines, "_probes", probes := Mock(wraps=fuzzy_lines._probes))
+    monkeypatch.setattr(fuzzy_lines, "_verified", verified := Mock(wraps=fuzzy_lines._verified))
+    lines = [edited(prose(seed, 20), place) for seed in range(12) for place in range(12 if seed == 0 else 4)]
+    corpus = list(enumerate(lines))
+    result = dedupe_lines(documents(spark, corpus))
+    assert bag(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute.deduplicated_lines(corpus)
+    assert probes.call_count > 1 and verified.call_count > 2
+
+
 def test_line_fingerprints_count_every_word_at_the_ends_of_runs_and_chunks(spark):
     sizes = 1, 2, 7, 8, 9, 16, 17, 4087, 4088, 4089, 4096, 8177
     lines = [line for size in sizes for line in (" ".join(f"w{i}" for i in range(size)), "same " * size)]
