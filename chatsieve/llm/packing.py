@@ -1,7 +1,7 @@
 """Packs documents into training sequences so that lexically related ones share a context window.
 
 1. One pass counts document frequencies over the whole corpus.
-2. Documents are numbered and cut into shards of equal size. Each shard is a BM25 inverted index of its
+2. Documents are numbered and cut into shards of bounded size. Each shard is a BM25 inverted index of its
    documents, weighted by the statistics of the whole corpus.
 3. Many windows are filled side by side, each at the end of a lane. In every step their seeds query all
    shards, the best unused hits are merged, and the seeds take them in turn, so none is used twice. A seed whose
@@ -11,21 +11,20 @@
 import io
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
-from chatsieve.llm.documents import DOC_TYPE, keyed_texts, stored, stored_summary
+from chatsieve.llm.documents import keyed_texts, stored
 from chatsieve.llm.tokens import Encoder, Vocabulary, split_terms, vocabulary_of
-from chatsieve.operators.joins import join_skewed, spread_by
-from chatsieve.operators.ordering import in_ranges
 
 # Document frequencies are counted in this many hash slots, which bounds the table that is broadcast.
 TERM_SLOTS = 1 << 20
@@ -106,25 +105,23 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    schema = f"doc {DOC_TYPE}, n_bytes bigint, n_terms bigint, block int, counts binary"
-    census = stored(texts.mapInArrow(_counted, schema), "census")
+    census = stored(texts.select("text").mapInArrow(_counted, "n_terms bigint, block int, counts binary"), "census")
     statistics = context.broadcast(tuple(_statistics(census)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def indexed_shard(shard: pa.Table) -> pa.Table:
+    def indexed_shard(number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
         if "encoder" not in tokenizer.value:
             tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
-        shard = shard.take(pc.sort_indices(shard["position"])).combine_chunks().to_batches()[0]
         terms = split_terms(buffers.as_texts(shard["text"]))
         vocabulary = vocabulary_of(terms)
         ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms, vocabulary)
         ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4", copy=False), bounds + np.arange(len(bounds))
         index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(*statistics.value), query_terms)
         blanks = [None] * (len(shard) - 1)
-        return pa.table(
+        return pa.record_batch(
             {
-                "shard": shard["shard"],
+                "shard": np.full(len(shard), number),
                 "row": np.arange(len(shard)),
                 "doc_id": shard["doc_id"],
                 "ids": buffers.as_binary(buffers.Texts(ids.view(np.uint8), 4 * bounds)),
@@ -133,20 +130,20 @@ def pack_by_retrieval(
             }
         )
 
-    # Repeats of a row are interchangeable, so any numbering spreads them over the shards that they span.
-    repeat = f"pmod(spark_partition_id(), copies) * (octet_length(text) + {_ROW_BYTES})"
-    sharded = join_skewed(texts, _positions(census.where("doc IS NOT NULL")), ["doc"]).selectExpr(
-        f"(position + if(size > {shard_bytes}, {repeat}, 0)) div {shard_bytes} AS shard",
-        "position",
-        "doc.id AS doc_id",
-        "text",
-    )
+    def indexed_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in enumerate(_in_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+            yield indexed_shard(number, shard)
+
+    # Repeats of a row are interchangeable, so they may lie in several ranges.
+    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, "doc", "origin")
+    ordered = ranges.sortWithinPartitions("doc").selectExpr("doc.id AS doc_id", "text")
     schema = "shard bigint, row bigint, doc_id bigint, ids binary, sizes binary, postings binary"
-    indexed = stored(spread_by(sharded, "shard").groupBy("shard").applyInArrow(indexed_shard, schema), "indexed")
+    indexed = stored(ordered.mapInArrow(indexed_shards, schema), "indexed", compression="zstd")
     shards = indexed.where("row = 0")
     sizes = {shard: np.frombuffer(data, "<i4") for shard, data in sorted(shards.select("shard", "sizes").collect())}
     firsts = dict(zip(sizes, buffers.bounds_of([*map(len, sizes.values())]).tolist()))
-    indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism).rdd
+    indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism)
     layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
     return _pieces(indexed.select("shard", "row", "doc_id", "ids"), firsts, layout, window, with_ids)
 
@@ -223,42 +220,68 @@ def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.n
     return pairs >> doc_bits, pairs & (1 << doc_bits) - 1, counts
 
 
-def _neighbours(indexes: RDD, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int) -> np.ndarray:
+def _in_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, cut each time that another `shard_bytes` have gone by."""
+    held, position = [], 0
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
+        bounds, start = position + buffers.bounds_of(sizes), 0
+        for end in (np.flatnonzero(np.diff(bounds // shard_bytes)) + 1).tolist():
+            yield pa.concat_batches([*held, batch[start:end]])
+            held, start = [], end
+        held, position = [*held, batch[start:]], bounds[-1]
+    if any(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _opened(batches: Iterable[pa.RecordBatch], firsts: dict[int, int]) -> Iterator[tuple[ShardIndex, int]]:
+    """The index of each stored shard, with the number of its first document."""
+    for batch in batches:
+        for shard, postings in zip(batch["shard"].to_pylist(), batch["postings"]):
+            yield ShardIndex.from_bytes(postings.as_py()), firsts[shard]
+
+
+def _neighbours(
+    indexes: DataFrame, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int
+) -> np.ndarray:
     """The `depth` best unused documents of all shards for each seed, best first. That many have to be left."""
 
-    def own_queries(shard: Row) -> Iterable[tuple[int, np.ndarray]]:
-        index, first = ShardIndex.from_bytes(shard.postings), firsts[shard.shard]
-        own = seeds[(first <= seeds) & (seeds < first + len(index))]
-        return zip(own.tolist(), index.queries(own - first))
+    def own_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, first in _opened(batches, firsts):
+            if len(own := seeds[(first <= seeds) & (seeds < first + len(index))]):
+                yield pa.record_batch({"seed": own, "terms": [terms.tobytes() for terms in index.queries(own - first)]})
 
-    found = indexes.flatMap(own_queries).collectAsMap()
-    queries = [found[seed] for seed in seeds.tolist()]
+    found = dict(indexes.mapInArrow(own_queries, "seed bigint, terms binary").collect())
+    queries = [np.frombuffer(found[seed], np.uint64) for seed in seeds.tolist()]
     distinct, codes = np.unique(np.concatenate(queries), return_inverse=True)
-    step = indexes.context.broadcast((codes, distinct, buffers.bounds_of([*map(len, queries)]), used))
+    context = indexes.sparkSession.sparkContext
+    step = context.broadcast((codes, distinct, buffers.bounds_of([*map(len, queries)]), used))
     # Each seed breaks ties in its own way, or all seeds of a group of copies would claim the same few.
     salts = buffers.mix(seeds.astype(np.uint64)).view(np.int64)[:, None] & _DOC_MASK
 
     def merged(hits: np.ndarray, more: np.ndarray) -> np.ndarray:
         return np.partition(np.hstack([hits, more]), -depth)[:, -depth:]
 
-    def best_hits(shards: Iterable[Row]) -> Iterator[np.ndarray]:
+    def best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *asked, bounds, taken = step.value
         best = np.full((len(seeds), depth), -1)
-        for shard in shards:
-            index, first = ShardIndex.from_bytes(shard.postings), firsts[shard.shard]
+        for index, first in _opened(batches, firsts):
             wanted = ~taken[first : first + len(index)]
             docs = first + np.flatnonzero(wanted)
             for block, scores in index.search(Vocabulary(*asked), bounds, wanted):
-                hits = scores.astype(np.float32).view(np.int32).astype(np.int64) << 32 | docs ^ salts[block]
-                best[block] = merged(best[block], hits)
-        yield best
-
-    best = indexes.mapPartitions(best_hits).reduce(merged)
+                bits = scores.astype(np.float32).view(np.int32)
+                # A document below the worst hit of every seed of the block changes none of their lists.
+                rivals = (bits >= (best[block].min(axis=1, keepdims=True) >> 32).astype(np.int32)).any(axis=0)
+                best[block] = merged(best[block], bits[:, rivals].astype(np.int64) << 32 | docs[rivals] ^ salts[block])
+        yield pa.record_batch({"hits": [best.tobytes()]})
+
+    lists = indexes.mapInArrow(best_hits, "hits binary").toArrow()["hits"]
+    best = reduce(merged, (np.frombuffer(hits.as_buffer(), np.int64).reshape(-1, depth) for hits in lists))
     step.destroy()
     return np.sort(best)[:, ::-1] & _DOC_MASK ^ salts
 
 
-def _laid_out(indexes: RDD, firsts: dict[int, int], sizes: np.ndarray, window: int) -> Layout:
+def _laid_out(indexes: DataFrame, firsts: dict[int, int], sizes: np.ndarray, window: int) -> Layout:
     """Put every document into a lane. `sizes` are their numbers of tokens, and `firsts` each shard's first."""
     n_lanes = min(-(-int(sizes.sum()) // (window * _LANE_WINDOWS)), _STEP_HITS // _SEED_HITS)
     lanes, places, used = (np.zeros(len(sizes), kind) for kind in (np.int32, np.int64, bool))
@@ -325,7 +348,7 @@ def _pieces(tokens: DataFrame, firsts: dict[int, int], layout: Layout, window: i
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and then rows without a `doc`: the task's document `counts` in each `block`."""
+    """A row for each document, and then rows without `n_terms`: the task's document `counts` in each `block`."""
     frequencies, rows = np.zeros(TERM_SLOTS, "<i4"), None
     for batch in buffers.in_slices(batches):
         texts = buffers.as_texts(batch["text"])
@@ -334,8 +357,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(frequencies, slots, np.int32(1))
         rows = pa.record_batch(
             {
-                "doc": batch["doc"],
-                "n_bytes": np.diff(texts.bounds),
                 "n_terms": np.diff(spans.bounds),
                 "block": pa.nulls(len(batch), pa.int32()),
                 "counts": pa.nulls(len(batch), pa.binary()),
@@ -360,20 +381,3 @@ def _statistics(census: DataFrame) -> Statistics:
     frequencies = totals["counts"].combine_chunks().flatten().to_numpy()
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
     return Statistics(idf, mean_terms or 1.0, idf[frequencies == 1].min(initial=np.inf))
-
-
-def _positions(documents: DataFrame) -> DataFrame:
-    """The `position` of each `doc`: the bytes before it when the corpus is sorted by `doc`.
-
-    The sums run within ranges of that order. Only one total for each range is gathered and broadcast.
-    """
-    sizes = documents.groupBy("doc").agg(
-        F.sum(F.col("n_bytes") + _ROW_BYTES).alias("size"), F.count("*").alias("copies")
-    )
-    ranges = in_ranges(sizes, ["doc"])
-    totals = ranges.groupBy("_range").agg(F.sum("size").alias("total"))
-    before = totals.selectExpr("_range", "sum(total) OVER (ORDER BY _range) - total AS before")
-    positions = ranges.join(F.broadcast(before), "_range").selectExpr(
-        "doc", "size", "copies", "before + sum(size) OVER (PARTITION BY _range ORDER BY _id) - size AS position"
-    )
-    return stored_summary(positions, "positions")

@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from chatsieve.llm import buffers, packing, tokens
 from chatsieve.llm.packing import ShardIndex, Statistics, pack_by_retrieval
 from chatsieve.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support.frames import rows
+from tests.support.frames import frame, rows
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
@@ -111,3 +112,11 @@ def test_the_layout_is_the_same_for_any_shard_size_when_seeds_have_to_ask_again(
         for size in (1 << 20, 200)
     )
     assert one == many
+
+
+def test_texts_are_shuffled_once_on_their_way_into_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "stored", store := Mock(wraps=packing.stored))
+    docs = frame(spark, [(i, "cat dog") for i in range(5)], "doc_id bigint, text string")
+    assert sequence_sizes(pack_by_retrieval(docs, tokenizer_file(), 2)) == [15]
+    (indexed,) = (call.args[0] for call in store.call_args_list if call.args[1] == "indexed")
+    assert indexed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
