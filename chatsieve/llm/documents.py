@@ -7,7 +7,7 @@ each row gets the same result. Documents are ordered by `doc`: by id, null first
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ DOC_TYPE = "struct<id: bigint, version: int>"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPRESSION = "spark.sql.parquet.compression.codec"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -67,6 +68,11 @@ def stored_step(
         return _written(in_few_files(result) if is_summary else result, path)
 
 
+def small_batches(spark: SparkSession, size: int = 1 << 20) -> AbstractContextManager[None]:
+    """Let the jobs of a block hand rows to Python about `size` bytes at a time, as both sides hold several copies."""
+    return _setting(spark, _BATCH_BYTES, str(size))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Nothing reads the shuffle files behind a written table again, so Spark is told to free them."""
     with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.llm import buffers
-from chatsieve.llm.documents import keyed_texts, stored
+from chatsieve.llm.documents import keyed_texts, small_batches, stored
 from chatsieve.llm.tokens import Encoder, Vocabulary, split_terms, vocabulary_of
 
 # Document frequencies are counted in this many hash slots, which bounds the table that is broadcast.
@@ -105,7 +105,8 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    census = stored(texts.select("text").mapInArrow(_counted, "n_terms bigint, block int, counts binary"), "census")
+    with small_batches(docs.sparkSession):
+        census = stored(texts.select("text").mapInArrow(_counted, "n_terms bigint, block int, counts binary"), "census")
     statistics = context.broadcast(tuple(_statistics(census)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
@@ -133,18 +134,24 @@ def pack_by_retrieval(
     def indexed_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_in_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
             yield indexed_shard(number, shard)
+            pa.default_memory_pool().release_unused()
 
     # Repeats of a row are interchangeable, so they may lie in several ranges.
     n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, "doc", "origin")
     ordered = ranges.sortWithinPartitions("doc").selectExpr("doc.id AS doc_id", "text")
     schema = "shard bigint, row bigint, doc_id bigint, ids binary, sizes binary, postings binary"
-    indexed = stored(ordered.mapInArrow(indexed_shards, schema), "indexed", compression="zstd")
+    with small_batches(docs.sparkSession):
+        indexed = stored(ordered.mapInArrow(indexed_shards, schema), "indexed", compression="zstd")
+    # Otherwise the workers would hold on to their encoders throughout the search.
+    tokenizer.destroy()
+    statistics.destroy()
     shards = indexed.where("row = 0")
     sizes = {shard: np.frombuffer(data, "<i4") for shard, data in sorted(shards.select("shard", "sizes").collect())}
     firsts = dict(zip(sizes, buffers.bounds_of([*map(len, sizes.values())]).tolist()))
     indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism)
-    layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
+    with small_batches(docs.sparkSession):
+        layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
     return _pieces(indexed.select("shard", "row", "doc_id", "ids"), firsts, layout, window, with_ids)
 
 

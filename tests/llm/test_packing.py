@@ -120,3 +120,22 @@ def test_texts_are_shuffled_once_on_their_way_into_shards(spark, monkeypatch):
     assert sequence_sizes(pack_by_retrieval(docs, tokenizer_file(), 2)) == [15]
     (indexed,) = (call.args[0] for call in store.call_args_list if call.args[1] == "indexed")
     assert indexed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_search_task_holds_few_of_its_shards_at_a_time(spark, monkeypatch):
+    laid_out, sizes = packing._laid_out, []
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured(indexes, *more):
+        sizes.extend(size for (size,) in indexes.coalesce(1).mapInArrow(batch_sizes, "size bigint").collect())
+        return laid_out(indexes, *more)
+
+    monkeypatch.setattr(packing, "_laid_out", measured)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, text = spark.conf.get(setting), " ".join(f"w{i}" for i in range(4000))
+    docs = documents(spark, [(i, text) for i in range(100)])
+    pack_by_retrieval(docs, tokenizer_file(), 2, window=1 << 20, shard_bytes=1000)
+    assert max(sizes) < 2 << 20 < sum(sizes) / 2
+    assert spark.conf.get(setting) == before
