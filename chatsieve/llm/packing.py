@@ -16,6 +16,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -40,8 +41,10 @@ _ROW_BYTES = 256
 _LANE_WINDOWS = 8
 # A step gathers at most this many hits, and at least so many for each seed that asks.
 _STEP_HITS, _SEED_HITS = 1 << 20, 64
-# Queries are scored in blocks of this many, whose scores stay in a core's cache.
-_QUERY_BLOCK = 32
+# Queries are scored in blocks with about this many scores, which stay in a core's cache.
+_BLOCK_SCORES = 1 << 17
+# A term is common in a shard if over one in this many documents has it.
+_COMMON_ONE_IN = 6
 # A hit is a number with the bits of its score above these, which name its document.
 _DOC_MASK = (1 << 32) - 1
 
@@ -117,7 +120,8 @@ def pack_by_retrieval(
         terms = split_terms(buffers.as_texts(shard["text"]))
         vocabulary = vocabulary_of(terms)
         ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms, vocabulary)
-        ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4", copy=False), bounds + np.arange(len(bounds))
+        ids, bounds = np.insert(ids, bounds[1:], end_id).view(np.uint32), bounds + np.arange(len(bounds))
+        ids = ids.astype("<u4" if ids.max() >> 16 else "<u2", copy=False)
         index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(*statistics.value), query_terms)
         blanks = [None] * (len(shard) - 1)
         return pa.record_batch(
@@ -125,7 +129,8 @@ def pack_by_retrieval(
                 "shard": np.full(len(shard), number),
                 "row": np.arange(len(shard)),
                 "doc_id": shard["doc_id"],
-                "ids": buffers.as_binary(buffers.Texts(ids.view(np.uint8), 4 * bounds)),
+                "id_bytes": np.full(len(shard), ids.itemsize),
+                "ids": buffers.as_binary(buffers.Texts(ids.view(np.uint8), ids.itemsize * bounds)),
                 "sizes": [np.diff(bounds).astype("<i4").tobytes(), *blanks],
                 "postings": [index.to_bytes(), *blanks],
             }
@@ -140,7 +145,7 @@ def pack_by_retrieval(
     n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, "doc", "origin")
     ordered = ranges.sortWithinPartitions("doc").selectExpr("doc.id AS doc_id", "text")
-    schema = "shard bigint, row bigint, doc_id bigint, ids binary, sizes binary, postings binary"
+    schema = "shard bigint, row bigint, doc_id bigint, id_bytes bigint, ids binary, sizes binary, postings binary"
     with small_batches(docs.sparkSession):
         indexed = stored(ordered.mapInArrow(indexed_shards, schema), "indexed", compression="zstd")
     # Otherwise the workers would hold on to their encoders throughout the search.
@@ -152,7 +157,7 @@ def pack_by_retrieval(
     indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism)
     with small_batches(docs.sparkSession):
         layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
-    return _pieces(indexed.select("shard", "row", "doc_id", "ids"), firsts, layout, window, with_ids)
+    return _pieces(indexed.drop("sizes", "postings"), firsts, layout, window, with_ids)
 
 
 class ShardIndex:
@@ -182,41 +187,122 @@ class ShardIndex:
         vars(index).update(np.load(io.BytesIO(data)))
         return index
 
-    def queries(self, seeds: np.ndarray) -> Iterator[np.ndarray]:
-        """The hashes of each seed's weightiest terms, of those that other documents of the corpus have too."""
-        places = np.flatnonzero(np.isin(np.arange(len(self)), seeds)[self._docs])
-        terms = np.searchsorted(buffers.bounds_of(self._sizes), places, "right") - 1
-        idf, counts = self._idf[terms], self._counts[places]
-        order = np.argsort(-idf * counts / (counts + _K1), kind="stable")
+    def queries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each document's weightiest terms, of those that others in the corpus have, and their bounds."""
+        idf = np.repeat(self._idf, self._sizes)
+        ranks, weights = pd.factorize(-idf * self._counts / (self._counts + _K1), sort=True)
+        order = np.lexsort((ranks.astype(np.min_scalar_type(len(weights))), self._docs))
         order = order[idf[order] < self._lone_idf]
-        hashes, docs = self._terms[terms[order]], self._docs[places[order]]
-        return (hashes[docs == seed][: self._query_terms] for seed in seeds)
+        sizes = np.bincount(self._docs[order], minlength=len(self))
+        lengths = np.minimum(sizes, self._query_terms)
+        chosen = order[buffers.ranges(buffers.bounds_of(sizes)[:-1], lengths)]
+        return np.repeat(self._terms, self._sizes)[chosen], buffers.bounds_of(lengths)
 
     def search(self, asked: Vocabulary, bounds: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Each block of the queries, whose terms `bounds` delimit, with its scores for the `wanted` documents."""
-        kept, width = wanted[self._docs], int(wanted.sum())
-        sizes = buffers.range_sums(kept, buffers.bounds_of(self._sizes), np.int64)
-        docs, counts = self._docs[kept], self._counts[kept]
-        weights = np.repeat(self._idf * (_K1 + 1), sizes) * counts / (counts + self._damping[docs])
-        columns = (np.cumsum(wanted) - 1)[docs]
-        firsts, ends = (
-            buffers.bounds_of(sizes)[np.searchsorted(self._terms, asked.distinct, side)][asked.codes]
-            for side in ("left", "right")
-        )
-        for first in range(0, len(bounds) - 1, _QUERY_BLOCK):
-            block = bounds[first : first + _QUERY_BLOCK + 1]
-            terms, height = slice(block[0], block[-1]), len(block) - 1
-            lengths = ends[terms] - firsts[terms]
+        """Each block of the queries, whose terms `bounds` delimit, with its scores for the `wanted` documents.
+
+        A block that shares no term with these documents is left out. One that asks for many common terms adds
+        their weights as whole rows, not posting by posting.
+        """
+        if not (len(asked.distinct) and (width := int(wanted.sum()))):
+            return
+        codes, sizes, columns, weights = self._weighted(asked.distinct, wanted)
+        firsts, is_common = buffers.bounds_of(sizes)[:-1], sizes > width // _COMMON_ONE_IN + 1
+        table = np.zeros((is_common.sum(), width))
+        hits = buffers.ranges(firsts[is_common], sizes[is_common])
+        table.ravel()[np.repeat(np.arange(len(table)) * width, sizes[is_common]) + columns[hits]] = weights[hits]
+        table_rows = np.cumsum(is_common) - 1
+
+        numbers = np.full(len(asked.distinct), -1, np.int32)
+        numbers[codes] = np.arange(len(codes))
+        present = np.flatnonzero((numbers >= 0)[asked.codes])
+        all_terms, bounds = numbers[asked.codes[present]].astype(np.intp), np.searchsorted(present, bounds)
+        most = -(-_BLOCK_SCORES // max(width, len(table)))
+        for first in range(0, len(bounds) - 1, most):
+            block = bounds[first : first + most + 1]
+            if block[0] == block[-1]:
+                continue
+            terms, askers, height = all_terms[block[0] : block[-1]], buffers.owners(block), len(block) - 1
+            lengths = sizes[terms]
+            common = np.flatnonzero(is_common[terms])
+            if 2 * lengths[common].sum() > height * width:
+                asks = np.zeros((height, len(table)))
+                asks[askers[common], table_rows[terms[common]]], lengths[common] = 1, 0
+                scores = asks @ table
+            else:
+                scores = np.zeros((height, width))
             hits = buffers.ranges(firsts[terms], lengths)
-            cells = np.repeat(buffers.owners(block) * width, lengths) + columns[hits]
-            yield slice(first, first + height), np.bincount(cells, weights[hits], height * width).reshape(height, width)
+            cells = np.repeat(askers * width, lengths)
+            cells += columns[hits]
+            np.add.at(scores.ravel(), cells, weights[hits])
+            yield slice(first, first + height), scores
+
+    def _weighted(self, hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The postings of the `wanted` documents for the terms with some rising `hashes`.
+
+        Each term found has its place among the hashes and its number of postings. Each posting has its
+        document's place among the wanted ones and its BM25 weight.
+        """
+        codes = np.searchsorted(hashes, self._terms)
+        is_asked = hashes.take(codes, mode="clip") == self._terms
+        kept = np.flatnonzero(wanted.take(self._docs) & np.repeat(is_asked, self._sizes))
+        terms = np.flatnonzero(is_asked)
+        sizes = np.diff(np.searchsorted(kept, buffers.bounds_of(self._sizes)[terms]), append=len(kept))
+        terms, sizes = terms[sizes > 0], sizes[sizes > 0]
+        docs, counts = self._docs[kept].astype(np.intp), self._counts[kept]
+        weights = np.repeat(self._idf[terms] * (_K1 + 1), sizes) * counts / (counts + self._damping[docs])
+        return codes[terms], sizes, (np.cumsum(wanted) - 1).astype(self._docs.dtype)[docs], weights
 
     def scores(self, seed: int) -> np.ndarray:
         """Each document's score for a seed of this shard."""
-        (query,) = self.queries(np.array([seed]))
-        asked = Vocabulary(np.arange(len(query)), query)
-        ((_, scores),) = self.search(asked, np.array([0, len(query)]), np.ones(len(self), bool))
-        return scores[0]
+        hashes, bounds = self.queries()
+        asked = Vocabulary(*pd.factorize(hashes[bounds[seed] : bounds[seed + 1]], sort=True))
+        blocks = self.search(asked, np.array([0, len(asked.codes)]), np.ones(len(self), bool))
+        return sum((scores[0] for _, scores in blocks), np.zeros(len(self)))
+
+
+class _BestHits:
+    """The `depth` best `hits` with a score above zero for each seed, in no order. A vacant place holds -1."""
+
+    def __init__(self, salts: np.ndarray, depth: int):
+        self.hits, self._salts = np.full((len(salts), depth), -1), salts
+        self._floors = np.zeros((len(salts), 1))
+
+    def offer(self, seeds: slice, docs: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of some seeds for some documents. Only those that reach a seed's worst hit are ranked."""
+        if not len(cells := np.flatnonzero(scores > self._floors[seeds])):
+            return
+        counts = np.diff(np.searchsorted(cells, np.arange(len(scores) + 1) * len(docs)))
+        rows, counts = np.flatnonzero(counts), counts[counts > 0]
+        named = docs.take(cells - np.repeat(rows * len(docs), counts)) ^ np.repeat(self._salts[seeds][rows], counts)
+        bits = scores.take(cells).astype(np.float32).view(np.int32).astype(np.int64)
+        more = np.full((len(rows), counts.max()), -1)
+        more.ravel()[buffers.ranges(np.arange(len(rows)) * more.shape[1], counts)] = bits << 32 | named
+        rows += seeds.start
+        self.hits[rows] = best = _merged(self.hits[rows], more)
+        # A floor lies just below the worst score, as an equal one may win the tie.
+        self._floors[rows] = np.maximum((best[:, :1] >> 32) - 1, 0).astype(np.int32).view(np.float32)
+
+
+def _merged(hits: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The best of both in each row, as many as `hits` has, with the worst of them first."""
+    both = np.hstack([hits, more])
+    both.partition(more.shape[1])
+    return both[:, more.shape[1] :]
+
+
+def _tie_winners(docs: np.ndarray, salt: int, count: int) -> np.ndarray:
+    """The `count` of some rising documents with the greatest `doc ^ salt`, in that order, found bit by bit."""
+    winners = []
+    while len(docs) > count > 0:
+        bit = int(docs[0] ^ docs[-1]).bit_length() - 1
+        cut = docs.searchsorted(docs[-1] >> bit << bit)
+        better, docs = (docs[:cut], docs[cut:]) if salt >> bit & 1 else (docs[cut:], docs[:cut])
+        if len(better) >= count:
+            docs = better
+        else:
+            winners, count = [*winners, better], count - len(better)
+    return np.sort(np.concatenate([*winners, docs[:count]]) ^ salt)[::-1] ^ salt
 
 
 def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -248,44 +334,54 @@ def _opened(batches: Iterable[pa.RecordBatch], firsts: dict[int, int]) -> Iterat
             yield ShardIndex.from_bytes(postings.as_py()), firsts[shard]
 
 
-def _neighbours(
-    indexes: DataFrame, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int
-) -> np.ndarray:
-    """The `depth` best unused documents of all shards for each seed, best first. That many have to be left."""
+def _all_queries(indexes: DataFrame, firsts: dict[int, int]) -> DataFrame:
+    """The `terms` that each document asks for as a `seed`. Stored apart, they spare each step a pass over the index."""
 
     def own_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index, first in _opened(batches, firsts):
-            if len(own := seeds[(first <= seeds) & (seeds < first + len(index))]):
-                yield pa.record_batch({"seed": own, "terms": [terms.tobytes() for terms in index.queries(own - first)]})
-
-    found = dict(indexes.mapInArrow(own_queries, "seed bigint, terms binary").collect())
-    queries = [np.frombuffer(found[seed], np.uint64) for seed in seeds.tolist()]
-    distinct, codes = np.unique(np.concatenate(queries), return_inverse=True)
-    context = indexes.sparkSession.sparkContext
-    step = context.broadcast((codes, distinct, buffers.bounds_of([*map(len, queries)]), used))
-    # Each seed breaks ties in its own way, or all seeds of a group of copies would claim the same few.
-    salts = buffers.mix(seeds.astype(np.uint64)).view(np.int64)[:, None] & _DOC_MASK
+            hashes, bounds = index.queries()
+            terms = buffers.as_binary(buffers.Texts(hashes.view(np.uint8), hashes.itemsize * bounds))
+            yield pa.record_batch({"seed": first + np.arange(len(index)), "terms": terms})
+
+    return stored(indexes.mapInArrow(own_queries, "seed bigint, terms binary"), "queries")
 
-    def merged(hits: np.ndarray, more: np.ndarray) -> np.ndarray:
-        return np.partition(np.hstack([hits, more]), -depth)[:, -depth:]
+
+def _neighbours(
+    indexes: DataFrame, queries: DataFrame, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int
+) -> np.ndarray:
+    """The `depth` best unused documents of all shards for each seed, best first. That many have to be left."""
+    spark = indexes.sparkSession
+    chosen = queries.join(F.broadcast(spark.createDataFrame(pa.table({"seed": seeds}))), "seed", "left_semi").toArrow()
+    found = dict(zip(chosen["seed"].to_pylist(), chosen["terms"].to_pylist()))
+    terms = [np.frombuffer(found[seed], np.uint64) for seed in seeds.tolist()]
+    (codes, distinct), bounds = pd.factorize(np.concatenate(terms), sort=True), buffers.bounds_of([*map(len, terms)])
+    # Queries with common terms are put side by side, so that few blocks need the rows of those terms.
+    order = np.argsort(buffers.range_sums(np.bincount(codes)[codes], bounds), kind="stable")
+    lengths = np.diff(bounds)[order]
+    codes, bounds = codes[buffers.ranges(bounds[order], lengths)], buffers.bounds_of(lengths)
+    step = spark.sparkContext.broadcast((codes, distinct, bounds, used))
+    # Each seed breaks ties in its own way, or all seeds of a group of copies would claim the same few.
+    salts = buffers.mix(seeds[order].astype(np.uint64)).view(np.int64) & _DOC_MASK
 
     def best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *asked, bounds, taken = step.value
-        best = np.full((len(seeds), depth), -1)
+        best = _BestHits(salts, depth)
         for index, first in _opened(batches, firsts):
             wanted = ~taken[first : first + len(index)]
             docs = first + np.flatnonzero(wanted)
             for block, scores in index.search(Vocabulary(*asked), bounds, wanted):
-                bits = scores.astype(np.float32).view(np.int32)
-                # A document below the worst hit of every seed of the block changes none of their lists.
-                rivals = (bits >= (best[block].min(axis=1, keepdims=True) >> 32).astype(np.int32)).any(axis=0)
-                best[block] = merged(best[block], bits[:, rivals].astype(np.int64) << 32 | docs[rivals] ^ salts[block])
-        yield pa.record_batch({"hits": [best.tobytes()]})
+                best.offer(block, docs, scores)
+        yield pa.record_batch({"hits": [best.hits.tobytes()]})
 
     lists = indexes.mapInArrow(best_hits, "hits binary").toArrow()["hits"]
-    best = reduce(merged, (np.frombuffer(hits.as_buffer(), np.int64).reshape(-1, depth) for hits in lists))
+    best = reduce(_merged, (np.frombuffer(hits.as_buffer(), np.int64).reshape(-1, depth) for hits in lists))
     step.destroy()
-    return np.sort(best)[:, ::-1] & _DOC_MASK ^ salts
+    neighbours, unused = np.sort(best)[:, ::-1] & _DOC_MASK ^ salts[:, None], np.flatnonzero(~used)
+    # A seed with vacant places has met all documents that share a term with it. The others tie at zero.
+    for row in np.flatnonzero(best.min(axis=1) < 0):
+        count, rest = np.count_nonzero(best[row] >= 0), _tie_winners(unused, int(salts[row]), depth)
+        neighbours[row, count:] = rest[~np.isin(rest, neighbours[row, :count])][: depth - count]
+    return neighbours[np.argsort(order)]
 
 
 def _laid_out(indexes: DataFrame, firsts: dict[int, int], sizes: np.ndarray, window: int) -> Layout:
@@ -309,13 +405,13 @@ def _laid_out(indexes: DataFrame, firsts: dict[int, int], sizes: np.ndarray, win
                     return True
         return False
 
-    depth = _SEED_HITS
+    depth, queries = _SEED_HITS, _all_queries(indexes, firsts)
     while len(unused := np.flatnonzero(~used)):
         idle = np.flatnonzero(lengths % window == 0)[: len(unused)]
         seeds[idle] = unused[np.linspace(0, len(unused), len(idle), endpoint=False, dtype=np.int64)]
         depth = min(depth, len(unused), _STEP_HITS)
         asking = np.concatenate([np.flatnonzero(lengths % window), idle])[: _STEP_HITS // depth]
-        found = _neighbours(indexes, firsts, seeds[asking], used, depth)
+        found = _neighbours(indexes, queries, firsts, seeds[asking], used, depth)
         n_served = sum(fill(lane, neighbours.tolist()) for lane, neighbours in zip(asking, found))
         # Seeds that compete for the same documents need longer lists.
         depth = depth * 4 if 4 * n_served < 3 * len(asking) else max(depth * 3 // 4, _SEED_HITS)
@@ -330,12 +426,13 @@ def _pieces(tokens: DataFrame, firsts: dict[int, int], layout: Layout, window: i
         layout = Layout(*shared.value)
         for batch in buffers.in_slices(batches, "ids"):
             data, bounds = buffers.as_texts(batch["ids"])
-            ids, bounds = data.view("<i4"), bounds // 4
+            widths = batch["id_bytes"].to_numpy()
+            ids = [data[start:end].view(f"<u{width}") for start, end, width in zip(bounds, bounds[1:], widths.tolist())]
             docs = [firsts[shard] + row for shard, row in zip(batch["shard"].to_pylist(), batch["row"].to_pylist())]
-            sizes = np.diff(bounds)
+            sizes = np.diff(bounds) // widths
             spans = [(row, *piece) for row, doc in enumerate(docs) for piece in layout.pieces(doc, sizes[row], window)]
             rows, starts, lengths, sequences, offsets = np.array(spans).T
-            cuts = [ids[first : first + length] for first, length in zip(bounds[rows] + starts, lengths)]
+            cuts = [ids[row][start : start + length].astype("<i4") for row, start, length, *_ in spans]
             pieces = {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": starts,

@@ -139,3 +139,27 @@ def test_a_search_task_holds_few_of_its_shards_at_a_time(spark, monkeypatch):
     pack_by_retrieval(docs, tokenizer_file(), 2, window=1 << 20, shard_bytes=1000)
     assert max(sizes) < 2 << 20 < sum(sizes) / 2
     assert spark.conf.get(setting) == before
+
+
+def test_the_index_computes_no_scores_for_queries_that_share_no_term_with_it():
+    terms, vocabulary = terms_of(["red fox", "red hen"])
+    index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(np.ones(8), mean_terms=2.0), query_terms=9)
+    assert not list(index.search(terms_of(["blue whale"])[1], np.array([0, 2]), np.ones(2, bool)))
+
+
+def test_the_best_hits_equal_ranking_all_scores():
+    generator = np.random.default_rng(0)
+    scores = generator.integers(0, 4, (30, 200)) * (generator.random((30, 200)) < np.linspace(0, 1, 30)[:, None]) / 3
+    docs, salts = np.arange(200) * 7, generator.integers(0, 2**32, 30)
+    best = packing._BestHits(salts, 8)
+    for first in range(0, 200, 25):
+        best.offer(slice(0, 30), docs[first : first + 25], scores[:, first : first + 25])
+    for hits, salt, row in zip(best.hits, salts.tolist(), scores):
+        ranked = sorted(((score, doc ^ salt) for score, doc in zip(row, docs) if score), reverse=True)
+        assert [hit % 2**32 for hit in sorted(hits, reverse=True) if hit >= 0] == [name for _, name in ranked[:8]]
+        assert packing._tie_winners(docs, salt, 8).tolist() == sorted(docs, key=lambda doc: -(doc ^ salt))[:8]
+
+
+def test_ids_beyond_two_bytes_are_packed_whole(spark):
+    pieces = pack_by_retrieval(documents(spark, [(1, "cat dog")]), tokenizer_file(), 70_000)
+    assert list(pieces.first()["ids"]) == [*plain_ids(["cat dog"])[0], 70_000]
