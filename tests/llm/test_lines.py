@@ -77,6 +77,21 @@ def test_line_dedup_loses_no_link_between_passes(spark, monkeypatch):
     assert probes.call_count > 1 and verified.call_count > 2
 
 
+def test_similar_lines_of_many_lengths_that_repeat_a_phrase_do_not_meet_pairwise(spark, monkeypatch):
+    stray_meetings, counts = fuzzy_lines._stray_meetings, []
+
+    def counted(*tables):
+        met = stray_meetings(*tables)
+        counts.append(met.count())
+        return met
+
+    monkeypatch.setattr(fuzzy_lines, "_stray_meetings", counted)
+    corpus = [(i, f"item{i} " + "buy now " * (10 + i)) for i in range(40)]
+    result = dedupe_lines(documents(spark, corpus))
+    assert sorted(rows(result, "doc_id", "n_removed_lines")) == [(i, min(i, 1)) for i in range(40)]
+    assert counts and sum(counts) < len(corpus)
+
+
 def test_line_fingerprints_count_every_word_at_the_ends_of_runs_and_chunks(spark):
     sizes = 1, 2, 7, 8, 9, 16, 17, 4087, 4088, 4089, 4096, 8177
     lines = [line for size in sizes for line in (" ".join(f"w{i}" for i in range(size)), "same " * size)]
