@@ -1,8 +1,7 @@
 """Packs documents into training sequences so that lexically related ones share a context window.
 
-1. One pass counts document frequencies over the whole corpus.
-2. Documents are numbered and cut into shards of bounded size. Each shard is a BM25 inverted index of its
-   documents, weighted by the statistics of the whole corpus.
+1. One pass numbers the documents, cuts them into shards of bounded size and counts document frequencies.
+2. Each shard is a BM25 inverted index of its documents, weighted by the statistics of the whole corpus.
 3. Many windows are filled side by side, each at the end of a lane. In every step their seeds query all
    shards, the best unused hits are merged, and the seeds take them in turn, so none is used twice. A seed whose
    hits run out asks again in the next step: it always gets its best unused neighbour in the whole corpus.
@@ -10,8 +9,8 @@
 
 import io
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +47,8 @@ _COMMON_ONE_IN = 6
 # A hit is a number with the bits of its score above these, which name its document.
 _DOC_MASK = (1 << 32) - 1
 
+_Opener = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple["ShardIndex", int]]]
+
 
 class Statistics(NamedTuple):
     """The inverse document frequency for each term slot, and the mean number of terms in a document.
@@ -108,13 +109,10 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("window must be positive")
     texts, context = keyed_texts(docs), docs.sparkSession.sparkContext
-    with small_batches(docs.sparkSession):
-        census = stored(texts.select("text").mapInArrow(_counted, "n_terms bigint, block int, counts binary"), "census")
-    statistics = context.broadcast(tuple(_statistics(census)))
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
     tokenizer = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def indexed_shard(number: int, shard: pa.RecordBatch) -> pa.RecordBatch:
+    def indexed_shard(number: int, shard: pa.RecordBatch, frequencies: np.ndarray) -> pa.RecordBatch:
         if "encoder" not in tokenizer.value:
             tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
         terms = split_terms(buffers.as_texts(shard["text"]))
@@ -122,7 +120,8 @@ def pack_by_retrieval(
         ids, bounds = tokenizer.value["encoder"].encode(shard["text"], terms, vocabulary)
         ids, bounds = np.insert(ids, bounds[1:], end_id).view(np.uint32), bounds + np.arange(len(bounds))
         ids = ids.astype("<u4" if ids.max() >> 16 else "<u2", copy=False)
-        index = ShardIndex(vocabulary, terms.spans.bounds, Statistics(*statistics.value), query_terms)
+        index = ShardIndex(vocabulary, terms.spans.bounds, None, query_terms)
+        index.count_into(frequencies)
         blanks = [None] * (len(shard) - 1)
         return pa.record_batch(
             {
@@ -133,66 +132,95 @@ def pack_by_retrieval(
                 "ids": buffers.as_binary(buffers.Texts(ids.view(np.uint8), ids.itemsize * bounds)),
                 "sizes": [np.diff(bounds).astype("<i4").tobytes(), *blanks],
                 "postings": [index.to_bytes(), *blanks],
+                "n_terms": np.diff(terms.spans.bounds),
+                "block": pa.nulls(len(shard), pa.int32()),
+                "counts": pa.nulls(len(shard), pa.binary()),
             }
         )
 
     def indexed_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document, and then rows with nothing but the task's document `counts` in each `block`."""
+        frequencies, rows = np.zeros(TERM_SLOTS, "<i4"), None
         for number, shard in enumerate(_in_shards(batches, shard_bytes), TaskContext.get().partitionId() << 32):
-            yield indexed_shard(number, shard)
+            yield (rows := indexed_shard(number, shard, frequencies))
             pa.default_memory_pool().release_unused()
+        if rows:
+            blank = {field.name: pa.nulls(_SLOT_BLOCKS, field.type) for field in rows.schema}
+            counts = [block.tobytes() for block in np.split(frequencies, _SLOT_BLOCKS)]
+            yield pa.record_batch(blank | {"block": np.arange(_SLOT_BLOCKS, dtype=np.int32), "counts": counts})
 
     # Repeats of a row are interchangeable, so they may lie in several ranges.
     n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_ranges, "doc", "origin")
     ordered = ranges.sortWithinPartitions("doc").selectExpr("doc.id AS doc_id", "text")
     schema = "shard bigint, row bigint, doc_id bigint, id_bytes bigint, ids binary, sizes binary, postings binary"
+    schema += ", n_terms bigint, block int, counts binary"
     with small_batches(docs.sparkSession):
         indexed = stored(ordered.mapInArrow(indexed_shards, schema), "indexed", compression="zstd")
     # Otherwise the workers would hold on to their encoders throughout the search.
     tokenizer.destroy()
-    statistics.destroy()
+    statistics = context.broadcast(tuple(_statistics(indexed)))
     shards = indexed.where("row = 0")
     sizes = {shard: np.frombuffer(data, "<i4") for shard, data in sorted(shards.select("shard", "sizes").collect())}
     firsts = dict(zip(sizes, buffers.bounds_of([*map(len, sizes.values())]).tolist()))
     indexes = shards.select("shard", "postings").coalesce(context.defaultParallelism)
+    doc_sizes = np.concatenate([np.empty(0, "<i4"), *sizes.values()])
     with small_batches(docs.sparkSession):
-        layout = _laid_out(indexes, firsts, np.concatenate([np.empty(0, "<i4"), *sizes.values()]), window)
-    return _pieces(indexed.drop("sizes", "postings"), firsts, layout, window, with_ids)
+        layout = _laid_out(indexes, partial(_opened, firsts, statistics), doc_sizes, window)
+    statistics.destroy()
+    tokens = indexed.where("block IS NULL").select("shard", "row", "doc_id", "id_bytes", "ids")
+    return _pieces(tokens, firsts, layout, window, with_ids)
 
 
 class ShardIndex:
-    """A BM25 inverted index over the documents of a shard, numbered from 0. `bounds` delimit their terms."""
+    """A BM25 inverted index over the documents of a shard, numbered from 0. `bounds` delimit their terms.
+
+    It can be built, counted and stored without `statistics`, which only queries and searches need.
+    """
+
+    _STORED = "_terms", "_sizes", "_docs", "_counts", "_lengths", "_query_terms"
 
-    def __init__(self, vocabulary: Vocabulary, bounds: np.ndarray, statistics: Statistics, query_terms: int):
+    def __init__(self, vocabulary: Vocabulary, bounds: np.ndarray, statistics: Statistics | None, query_terms: int):
         codes, self._terms = vocabulary
-        terms, docs, counts = _postings(codes, len(self._terms), bounds)
+        terms, docs, counts = _postings(codes, buffers.owners(bounds), len(self._terms), len(bounds))
         self._sizes, self._docs, self._counts = (
             values.astype(np.min_scalar_type(values.max(initial=0)))
             for values in (np.bincount(terms, minlength=len(self._terms)), docs, counts)
         )
-        self._idf = statistics.idf[self._terms % np.uint64(len(statistics.idf))]
-        self._damping = _K1 * (1 - _B + _B * np.diff(bounds) / statistics.mean_terms)
-        self._lone_idf, self._query_terms = statistics.lone_idf, query_terms
+        self._lengths, self._query_terms, self._statistics = np.diff(bounds), np.array([query_terms]), statistics
 
     def __len__(self) -> int:
-        return len(self._damping)
+        return len(self._lengths)
 
     def to_bytes(self) -> bytes:
-        np.savez(file := io.BytesIO(), **vars(self))
+        file = io.BytesIO()
+        for name in self._STORED:
+            np.save(file, getattr(self, name))
         return file.getvalue()
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "ShardIndex":
-        index = cls.__new__(cls)
-        vars(index).update(np.load(io.BytesIO(data)))
+    def from_bytes(cls, data: bytes, statistics: Statistics) -> "ShardIndex":
+        index, file = cls.__new__(cls), io.BytesIO(data)
+        vars(index).update({name: np.load(file) for name in cls._STORED}, _statistics=statistics)
         return index
 
+    def count_into(self, frequencies: np.ndarray) -> None:
+        """Add the number of documents in each term slot. One that has several terms of a slot counts once."""
+        slots = (self._terms % np.uint64(len(frequencies))).view(np.int64)
+        is_shared = pd.Index(slots).duplicated(keep=False)
+        frequencies[slots[~is_shared]] += self._sizes[~is_shared]
+        shared, docs = np.repeat(slots[is_shared], self._sizes[is_shared]), self._docs[is_shared.repeat(self._sizes)]
+        np.add.at(frequencies, _postings(shared, docs, len(frequencies), len(self))[0], np.int32(1))
+
+    def _idf(self, hashes: np.ndarray) -> np.ndarray:
+        return self._statistics.idf.take((hashes % np.uint64(len(self._statistics.idf))).view(np.int64))
+
     def queries(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each document's weightiest terms, of those that others in the corpus have, and their bounds."""
-        idf = np.repeat(self._idf, self._sizes)
+        idf = np.repeat(self._idf(self._terms), self._sizes)
         ranks, weights = pd.factorize(-idf * self._counts / (self._counts + _K1), sort=True)
         order = np.lexsort((ranks.astype(np.min_scalar_type(len(weights))), self._docs))
-        order = order[idf[order] < self._lone_idf]
+        order = order[idf[order] < self._statistics.lone_idf]
         sizes = np.bincount(self._docs[order], minlength=len(self))
         lengths = np.minimum(sizes, self._query_terms)
         chosen = order[buffers.ranges(buffers.bounds_of(sizes)[:-1], lengths)]
@@ -250,7 +278,8 @@ class ShardIndex:
         sizes = np.diff(np.searchsorted(kept, buffers.bounds_of(self._sizes)[terms]), append=len(kept))
         terms, sizes = terms[sizes > 0], sizes[sizes > 0]
         docs, counts = self._docs[kept].astype(np.intp), self._counts[kept]
-        weights = np.repeat(self._idf[terms] * (_K1 + 1), sizes) * counts / (counts + self._damping[docs])
+        damping = _K1 * (1 - _B + _B * self._lengths / self._statistics.mean_terms)
+        weights = np.repeat(self._idf(self._terms[terms]) * (_K1 + 1), sizes) * counts / (counts + damping.take(docs))
         return codes[terms], sizes, (np.cumsum(wanted) - 1).astype(self._docs.dtype)[docs], weights
 
     def scores(self, seed: int) -> np.ndarray:
@@ -305,10 +334,10 @@ def _tie_winners(docs: np.ndarray, salt: int, count: int) -> np.ndarray:
     return np.sort(np.concatenate([*winners, docs[:count]]) ^ salt)[::-1] ^ salt
 
 
-def _postings(terms: np.ndarray, n_terms: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _postings(terms: np.ndarray, docs: np.ndarray, n_terms: int, n_docs: int) -> tuple[np.ndarray, ...]:
     """The distinct (term, document) in rising order, and how often each occurs."""
-    doc_bits = len(bounds).bit_length()
-    pairs = (terms << doc_bits | buffers.owners(bounds)).astype(np.uint32 if n_terms << doc_bits < 2**32 else np.int64)
+    doc_bits = n_docs.bit_length()
+    pairs = (terms << doc_bits | docs).astype(np.uint32 if n_terms << doc_bits < 2**32 else np.int64)
     pairs, counts = np.unique(pairs, return_counts=True)
     return pairs >> doc_bits, pairs & (1 << doc_bits) - 1, counts
 
@@ -327,18 +356,20 @@ def _in_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[
         yield pa.concat_batches(held)
 
 
-def _opened(batches: Iterable[pa.RecordBatch], firsts: dict[int, int]) -> Iterator[tuple[ShardIndex, int]]:
+def _opened(
+    firsts: dict[int, int], statistics: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[ShardIndex, int]]:
     """The index of each stored shard, with the number of its first document."""
     for batch in batches:
         for shard, postings in zip(batch["shard"].to_pylist(), batch["postings"]):
-            yield ShardIndex.from_bytes(postings.as_py()), firsts[shard]
+            yield ShardIndex.from_bytes(postings.as_py(), Statistics(*statistics.value)), firsts[shard]
 
 
-def _all_queries(indexes: DataFrame, firsts: dict[int, int]) -> DataFrame:
+def _all_queries(indexes: DataFrame, opened: _Opener) -> DataFrame:
     """The `terms` that each document asks for as a `seed`. Stored apart, they spare each step a pass over the index."""
 
     def own_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index, first in _opened(batches, firsts):
+        for index, first in opened(batches):
             hashes, bounds = index.queries()
             terms = buffers.as_binary(buffers.Texts(hashes.view(np.uint8), hashes.itemsize * bounds))
             yield pa.record_batch({"seed": first + np.arange(len(index)), "terms": terms})
@@ -347,7 +378,7 @@ def _all_queries(indexes: DataFrame, firsts: dict[int, int]) -> DataFrame:
 
 
 def _neighbours(
-    indexes: DataFrame, queries: DataFrame, firsts: dict[int, int], seeds: np.ndarray, used: np.ndarray, depth: int
+    indexes: DataFrame, queries: DataFrame, opened: _Opener, seeds: np.ndarray, used: np.ndarray, depth: int
 ) -> np.ndarray:
     """The `depth` best unused documents of all shards for each seed, best first. That many have to be left."""
     spark = indexes.sparkSession
@@ -366,7 +397,7 @@ def _neighbours(
     def best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *asked, bounds, taken = step.value
         best = _BestHits(salts, depth)
-        for index, first in _opened(batches, firsts):
+        for index, first in opened(batches):
             wanted = ~taken[first : first + len(index)]
             docs = first + np.flatnonzero(wanted)
             for block, scores in index.search(Vocabulary(*asked), bounds, wanted):
@@ -384,8 +415,8 @@ def _neighbours(
     return neighbours[np.argsort(order)]
 
 
-def _laid_out(indexes: DataFrame, firsts: dict[int, int], sizes: np.ndarray, window: int) -> Layout:
-    """Put every document into a lane. `sizes` are their numbers of tokens, and `firsts` each shard's first."""
+def _laid_out(indexes: DataFrame, opened: _Opener, sizes: np.ndarray, window: int) -> Layout:
+    """Put every document into a lane. `sizes` are their numbers of tokens, and `opened` reads the indexes."""
     n_lanes = min(-(-int(sizes.sum()) // (window * _LANE_WINDOWS)), _STEP_HITS // _SEED_HITS)
     lanes, places, used = (np.zeros(len(sizes), kind) for kind in (np.int32, np.int64, bool))
     lengths, seeds = np.zeros((2, n_lanes), np.int64)
@@ -405,13 +436,13 @@ def _laid_out(indexes: DataFrame, firsts: dict[int, int], sizes: np.ndarray, win
                     return True
         return False
 
-    depth, queries = _SEED_HITS, _all_queries(indexes, firsts)
+    depth, queries = _SEED_HITS, _all_queries(indexes, opened)
     while len(unused := np.flatnonzero(~used)):
         idle = np.flatnonzero(lengths % window == 0)[: len(unused)]
         seeds[idle] = unused[np.linspace(0, len(unused), len(idle), endpoint=False, dtype=np.int64)]
         depth = min(depth, len(unused), _STEP_HITS)
         asking = np.concatenate([np.flatnonzero(lengths % window), idle])[: _STEP_HITS // depth]
-        found = _neighbours(indexes, queries, firsts, seeds[asking], used, depth)
+        found = _neighbours(indexes, queries, opened, seeds[asking], used, depth)
         n_served = sum(fill(lane, neighbours.tolist()) for lane, neighbours in zip(asking, found))
         # Seeds that compete for the same documents need longer lists.
         depth = depth * 4 if 4 * n_served < 3 * len(asking) else max(depth * 3 // 4, _SEED_HITS)
@@ -451,28 +482,6 @@ def _pieces(tokens: DataFrame, firsts: dict[int, int], layout: Layout, window: i
     return tokens.mapInArrow(cut, ", ".join(columns))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and then rows without `n_terms`: the task's document `counts` in each `block`."""
-    frequencies, rows = np.zeros(TERM_SLOTS, "<i4"), None
-    for batch in buffers.in_slices(batches):
-        texts = buffers.as_texts(batch["text"])
-        _, spans, hashes = split_terms(texts)
-        slots, _, _ = _postings(hashes.view(np.int64) & TERM_SLOTS - 1, TERM_SLOTS, spans.bounds)
-        np.add.at(frequencies, slots, np.int32(1))
-        rows = pa.record_batch(
-            {
-                "n_terms": np.diff(spans.bounds),
-                "block": pa.nulls(len(batch), pa.int32()),
-                "counts": pa.nulls(len(batch), pa.binary()),
-            }
-        )
-        yield rows
-    if rows:
-        blank = {field.name: pa.nulls(_SLOT_BLOCKS, field.type) for field in rows.schema}
-        counts = [block.tobytes() for block in np.split(frequencies, _SLOT_BLOCKS)]
-        yield pa.record_batch(blank | {"block": np.arange(_SLOT_BLOCKS, dtype=np.int32), "counts": counts})
-
-
 def _statistics(census: DataFrame) -> Statistics:
     def summed(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (buffers.as_texts(batch["counts"]).data.view("<i4").reshape(len(batch), -1) for batch in batches)

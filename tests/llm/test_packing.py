@@ -122,6 +122,22 @@ def test_texts_are_shuffled_once_on_their_way_into_shards(spark, monkeypatch):
     assert indexed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_texts_are_split_into_terms_in_one_step_only(spark, monkeypatch):
+    monkeypatch.setattr(packing, "stored", store := Mock(wraps=packing.stored))
+    docs = frame(spark, [(i, "cat dog") for i in range(5)], "doc_id bigint, text string")
+    assert sequence_sizes(pack_by_retrieval(docs, tokenizer_file(), 2)) == [15]
+    plans = [call.args[0]._jdf.queryExecution().executedPlan().toString() for call in store.call_args_list]
+    assert sum("text#" in plan for plan in plans) == 1
+
+
+def test_a_document_counts_once_in_a_slot_that_several_of_its_terms_share():
+    texts = ["", *(prose(seed % 7, seed) for seed in range(20))]
+    (terms, vocabulary), frequencies = terms_of(texts), np.zeros(64, np.int32)
+    ShardIndex(vocabulary, terms.spans.bounds, None, query_terms=9).count_into(frequencies)
+    expected = Counter(slot for text in texts for slot in set((terms_of([text])[0].hashes % 64).tolist()))
+    assert frequencies.tolist() == [expected[slot] for slot in range(64)]
+
+
 def test_a_search_task_holds_few_of_its_shards_at_a_time(spark, monkeypatch):
     laid_out, sizes = packing._laid_out, []
 
