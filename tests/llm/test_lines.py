@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -92,6 +93,33 @@ def test_similar_lines_of_many_lengths_that_repeat_a_phrase_do_not_meet_pairwise
     assert counts and sum(counts) < len(corpus)
 
 
+def test_unlike_lines_of_common_words_stay_out_of_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_stray_meetings", strays := Mock(wraps=fuzzy_lines._stray_meetings))
+    generator = random.Random(0)
+    halves = [" ".join(generator.choices("abcdefghijklmnop", k=10)) for _ in range(300)]
+    lines = [f"{first} {second}" for first, second in pairwise(halves)]
+    result = dedupe_lines(documents(spark, list(enumerate([*lines, edited(lines[7], 3, 12)]))))
+    assert rows(result.where("n_removed_lines > 0"), "doc_id") == [(len(lines),)]
+    assert not strays.called
+
+
+def test_only_lines_around_a_common_passage_are_searched_by_single_words(spark, monkeypatch):
+    short_runs, counts = fuzzy_lines._short_runs, []
+
+    def counted(lines, min_similarity):
+        counts.append(lines.count())
+        return short_runs(lines, min_similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "_short_runs", counted)
+    lines = [f"{prose(0, 18)} {prose(seed, 12)}" for seed in range(1, 61)]
+    # These share no whole triple with their originals outside the passage.
+    lines += [edited(line, 19, 22, 25, 28, word=f"new{i}") for i, line in enumerate(lines[:10])]
+    corpus = list(enumerate([*lines, prose(99), edited(prose(99), 5)]))
+    result = dedupe_lines(documents(spark, corpus))
+    assert bag(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute.deduplicated_lines(corpus)
+    assert counts == [len(lines)]
+
+
 def test_line_fingerprints_count_every_word_at_the_ends_of_runs_and_chunks(spark):
     sizes = 1, 2, 7, 8, 9, 16, 17, 4087, 4088, 4089, 4096, 8177
     lines = [line for size in sizes for line in (" ".join(f"w{i}" for i in range(size)), "same " * size)]
